@@ -1,0 +1,86 @@
+"""Finding out what an unknown JSON Lines dump holds."""
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from starsift.session import default_settings
+from starsift.sources.json_lines import REPEATED_KEYS, parse_objects
+
+CORRUPT_COLUMN = "_corrupt_record"
+
+# Digits beyond the 18th of a number. Without them every integer literal is typed as an integer.
+_EXCESS_DIGITS = r"(\d{18})\d++(?=\s*[,\]}])"
+
+
+@dataclass(frozen=True)
+class DumpProfile:
+    """The number of non-blank lines of a dump and the schema that covers all of them."""
+
+    row_count: int
+    schema: StructType
+
+    def report(self) -> str:
+        """The profile as a titled text."""
+        title = "JSON Lines dump profile"
+        lines = [
+            title,
+            "-" * len(title),
+            f"Rows: {self.row_count}",
+            f"Columns: {len(self.schema)}",
+            f"Column names: {','.join(self.schema.names)}",
+            f"Schema: {self.schema.simpleString()}",
+        ]
+        return "\n".join(lines)
+
+
+def profile_lines(lines: DataFrame) -> DumpProfile:
+    """Count the lines and derive the schema of all of them, in one pass.
+
+    Keys are sorted, values of conflicting kinds are strings, and lines that are not a JSON object
+    add the column `_corrupt_record`.
+    """
+    shortened = lines.select(F.regexp_replace("value", _EXCESS_DIGITS, "$1").alias("value"))
+    with default_settings(lines.sparkSession, REPEATED_KEYS):
+        row_count, object_count, merged_type = (
+            parse_objects(shortened, VariantType())
+            .agg(F.count("*"), F.count("record"), F.schema_of_variant_agg("record"))
+            .first()
+        )
+    schema = _parse_variant_type(merged_type) if object_count else StructType()
+    if object_count < row_count:
+        fields = [field for field in schema if field.name != CORRUPT_COLUMN]
+        schema = StructType(fields).add(CORRUPT_COLUMN, StringType())
+    return DumpProfile(row_count, _as_json_type(schema))
+
+
+def _parse_variant_type(text: str) -> DataType:
+    """Read `OBJECT<...>` as a struct, leaving quoted field names as they are."""
+    return DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT< ", text))
+
+
+def _as_json_type(data_type: DataType) -> DataType:
+    match data_type:
+        case StructType(fields=fields):
+            ordered = sorted(fields, key=lambda field: field.name)
+            return StructType([StructField(f.name, _as_json_type(f.dataType)) for f in ordered])
+        case ArrayType(elementType=element):
+            return ArrayType(_as_json_type(element))
+        case DecimalType():
+            return DoubleType()
+        case NullType() | VariantType():
+            return StringType()
+    return data_type
