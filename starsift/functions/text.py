@@ -4,17 +4,20 @@
 them. *Terms* are lower-case ASCII words without punctuation; the content reports use them.
 """
 
+import string
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName, as_column
 
-# White space is Unicode's plus the separators U+001C to U+001F. Printable ASCII is listed first
-# as a shortcut; spelling the white space out as ranges makes the JVM's matcher 15 times slower.
-WORD = r"[!-~[^\p{IsWhite_Space}\x1C-\x1F]]+"
+# These two patterns look at every character of every text. Neither starts with a class made of
+# several ranges, which the JVM matches over ten times slower when many threads do it at once.
 
-# Everything but letters, digits, the underscore and white space.
-PUNCTUATION = r"[^\w\s]+"
+# White space other than the plain space: Unicode's, and the separators U+001C to U+001F.
+_OTHER_SPACE = r"[^ -~](?<=[\p{IsWhite_Space}\x1C-\x1F])"
+# Everything but ASCII letters, digits, the underscore and white space.
+PUNCTUATION = rf"[^{string.ascii_letters}{string.digits}_ \t\n\x0B\f\r]"
 
 # What JSON syntax leaves on a word that was counted in an unparsed line.
 _WORD_WRAPPING = "'\", "
@@ -22,7 +25,7 @@ _WORD_WRAPPING = "'\", "
 
 def split_words(text: ColumnOrName) -> Column:
     """The words of a text, in order. Null gives null and blank text an empty array."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(text, _OTHER_SPACE, " "), " "), "")
 
 
 def lowercase_words(text: ColumnOrName) -> Column:
@@ -32,20 +35,21 @@ def lowercase_words(text: ColumnOrName) -> Column:
 
 def word_count(text: ColumnOrName) -> Column:
     """The number of words in a text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0))
+    return F.coalesce(F.array_size(split_words(text)), F.lit(0))
 
 
 def register_word_count(spark: SparkSession) -> None:
     """Make `word_count(text)` callable from SQL. It is inlined into the plan, with no UDF."""
+    words = f"array_remove(split(regexp_replace(text, r'{_OTHER_SPACE}', ' '), ' '), '')"
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION word_count(text STRING) RETURNS INT "
-        f"RETURN coalesce(regexp_count(text, r'{WORD}'), 0)"
+        f"RETURN coalesce(array_size({words}), 0)"
     )
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether a text has no words; null for null."""
-    return ~as_column(text).rlike(WORD)
+    return as_column(text).rlike(rf"\A(?: |{_OTHER_SPACE})*+\z")
 
 
 def strip_punctuation(text: ColumnOrName, unicode: bool = False) -> Column:
@@ -53,12 +57,12 @@ def strip_punctuation(text: ColumnOrName, unicode: bool = False) -> Column:
 
     Only ASCII letters, digits and white space are kept, unless `unicode` is set.
     """
-    return F.regexp_replace(text, f"(?U){PUNCTUATION}" if unicode else PUNCTUATION, "")
+    return F.regexp_replace(text, r"(?U)[^\w\s]" if unicode else PUNCTUATION, "")
 
 
 def split_terms(text: ColumnOrName) -> Column:
     """The terms of a text, in order and with stop words still among them."""
-    return F.regexp_extract_all(F.lower(strip_punctuation(text)), F.lit(r"\w+"), 0)
+    return F.array_remove(F.split(F.lower(strip_punctuation(text)), r"\s"), "")
 
 
 def trim_token(word: ColumnOrName) -> Column:

@@ -19,7 +19,7 @@ _ESCAPE = rf"""\\(?:[\\'"nrt]|x{_HEX}{{2}}|u{_BASIC_PLANE}|U{_ANY_PLANE})"""
 # The quantifiers are possessive, so that a very long word cannot overflow the matcher's stack.
 _QUOTED = "|".join(rf"{quote}(?:[^{quote}\\]++|{_ESCAPE})*+{quote}" for quote in "'\"")
 _LINE = rf"\A\(({_QUOTED}), ('?)(-?[0-9]++)\2\)\z"
-_UNPRINTABLE = r"[[^ -~]&&[\p{C}\p{Z}]]"
+_UNPRINTABLE = r"(?![ -~])[\p{C}\p{Z}]"
 
 
 def format_count_line(word: ColumnOrName, count: ColumnOrName) -> Column:

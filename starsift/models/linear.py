@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.models.features import vocabulary_of
 from starsift.session import small_frame
 from starsift.sources import files
+from starsift.sources.scratch import materialize
 
 # Gradients are summed in a tree of this depth, so that no machine receives more than the cube
 # root of the number of partitions.
@@ -20,9 +21,11 @@ def fit_on_features(
     features: PipelineModel, estimator: Estimator, train: DataFrame
 ) -> PipelineModel:
     """Fit the estimator on the features of the training rows, and return both as one model."""
-    if train.isEmpty():
-        raise NoTrainingData("No review with the needed fields is in the training set")
-    return PipelineModel([*features.stages, fit_weights(estimator, features.transform(train))])
+    # The solver reads its input up to three times and ships its lineage with every task. Stored
+    # vectors spare it both the tokenizing and the vocabulary.
+    columns = estimator.getLabelCol(), estimator.getFeaturesCol()
+    vectors = materialize(features.transform(train).select(*columns), "training-vectors")
+    return PipelineModel([*features.stages, fit_weights(estimator, vectors)])
 
 
 def fit_weights(estimator: Estimator, vectors: DataFrame) -> Model:
@@ -31,6 +34,8 @@ def fit_weights(estimator: Estimator, vectors: DataFrame) -> Model:
     The summary refers to the session and travels with the model into every scoring task. In Spark
     4.1 that fails in any session that has used an `Observation`.
     """
+    if vectors.isEmpty():
+        raise NoTrainingData("No review with the needed fields is in the training set")
     model = estimator.fit(vectors)
     model._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
     return model

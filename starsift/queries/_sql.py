@@ -1,5 +1,7 @@
 """Pieces of DuckDB SQL that the statements beside the queries have in common."""
 
+from starsift.schema import RECORD_FIELDS
+
 # Unicode's white space and the separators U+001C to U+001F.
 _WHITE_SPACE = (
     r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -13,11 +15,12 @@ RATED_TEXT = "rating IS NOT NULL AND text IS NOT NULL"
 COMPLETE = f"{RATED_TEXT} AND verified_purchase IS NOT NULL"
 IS_TRAINING = "(CAST('0x' || substr(md5('42:' || review_id), 1, 8) AS BIGINT) % 100 < 80)"
 CLEAN_TEXT = r"regexp_replace(text, '[^A-Za-z0-9_ \x09-\x0D]', '', 'g')"
-IMAGE_COUNT = "CAST(len(images) AS INTEGER) AS image_count"
-RECORD = (
-    "asin, helpful_vote, images, parent_asin, rating, text, timestamp, title, user_id, "
-    "verified_purchase"
-)
+RECORD = ", ".join(RECORD_FIELDS)
+FLAT_RECORD = RECORD.replace("images", "CAST(len(images) AS INTEGER) AS image_count")
+COVERAGE = """
+       CAST(count(*) FILTER (known) AS INTEGER) AS known_tokens,
+       CAST(count(*) FILTER (NOT known) AS INTEGER) AS unknown_tokens,
+       CAST(count(DISTINCT term) FILTER (known) AS INTEGER) AS known_terms"""
 
 
 def lower(text: str) -> str:
@@ -80,6 +83,20 @@ def place(group: str, order: str) -> str:
     return f"CAST(row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS INTEGER) AS place"
 
 
+def position(items: str) -> str:
+    """The `position` of each item of an unnested list, from 0."""
+    return f"CAST(generate_subscripts({items}, 1) - 1 AS INTEGER) AS position"
+
+
+def vocabulary(occurrences: str) -> str:
+    """The 5000 commonest terms found in five or more reviews, from a row per occurrence."""
+    return f"""
+SELECT term, CAST(row_number() OVER (ORDER BY count(*) DESC, term) - 1 AS INTEGER) AS term_index,
+       count(*) AS total_count, count(DISTINCT review_id) AS review_count
+FROM {occurrences} GROUP BY term HAVING review_count >= 5 QUALIFY term_index < 5000
+"""
+
+
 WORD_COUNT = f"CAST(coalesce(len({split_words('text')}), 0) AS INTEGER)"
 
 # One row per review and occurrence of a term.
@@ -90,6 +107,13 @@ TERMS = f"""(
         FROM reviews)
     WHERE term NOT IN (SELECT word FROM stop_words))"""
 
+# One row per rated text and occurrence of a token that is not a stop word.
+CONTENT_TOKENS = f"""(
+    SELECT * FROM (
+        SELECT review_id, {LABEL} AS label, unnest({tokens("text")}) AS term
+        FROM reviews WHERE {RATED_TEXT})
+    WHERE term NOT IN (SELECT word FROM stop_words))"""
+
 LEGACY_REVIEWS = """(
     SELECT * RENAME (legacy_id AS review_id, overall AS rating, reviewtext AS text)
     FROM legacy_reviews)"""

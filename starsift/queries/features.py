@@ -11,10 +11,6 @@ from starsift.queries import _sql as sql
 from starsift.queries._tables import load_reviews, load_stop_words, table_path
 from starsift.sources.scratch import scratch_path
 
-_EXAMPLE_TOKENS = f"""(
-    SELECT review_id, {sql.LABEL} AS label, unnest({sql.tokens("text")}) AS term
-    FROM reviews WHERE {sql.RATED_TEXT})"""
-
 
 def cleaned_review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete reviews as the rating model sees them: without punctuation and stop words."""
@@ -43,12 +39,7 @@ def review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.fit_vocabulary(examples, load_stop_words(spark, data_dir), sentiment.FEATURES)
 
 
-REVIEW_VOCABULARY_SQL = f"""
-SELECT term, CAST(row_number() OVER (ORDER BY count(*) DESC, term) - 1 AS INTEGER) AS term_index,
-       count(*) AS total_count, count(DISTINCT review_id) AS review_count
-FROM {_EXAMPLE_TOKENS} WHERE term NOT IN (SELECT word FROM stop_words)
-GROUP BY term HAVING review_count >= 5 QUALIFY term_index < 5000
-"""
+REVIEW_VOCABULARY_SQL = sql.vocabulary(sql.CONTENT_TOKENS)
 
 
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +52,7 @@ def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REVIEW_TERM_COUNTS_SQL = f"""
 SELECT review_id, term, CAST(count(*) AS INTEGER) AS term_count, label
-FROM {_EXAMPLE_TOKENS} SEMI JOIN ({REVIEW_VOCABULARY_SQL}) USING (term) GROUP BY ALL
+FROM {sql.CONTENT_TOKENS} SEMI JOIN ({REVIEW_VOCABULARY_SQL}) USING (term) GROUP BY ALL
 """
 
 
@@ -102,9 +93,7 @@ WITH texts AS (SELECT * FROM {sql.DELIVERIES} WHERE text IS NOT NULL), tokens AS
     SELECT delivery_id, term, term IN (SELECT term FROM ({REVIEW_VOCABULARY_SQL})) AS known
     FROM (SELECT delivery_id, unnest({sql.tokens("text")}) AS term FROM texts)
     WHERE term NOT IN (SELECT word FROM stop_words))
-SELECT delivery_id, review_id, CAST(count(*) FILTER (known) AS INTEGER) AS known_tokens,
-       CAST(count(*) FILTER (NOT known) AS INTEGER) AS unknown_tokens,
-       CAST(count(DISTINCT term) FILTER (known) AS INTEGER) AS known_terms
+SELECT delivery_id, review_id, {sql.COVERAGE}
 FROM texts LEFT JOIN tokens USING (delivery_id) GROUP BY delivery_id, review_id
 """
 

@@ -16,7 +16,6 @@ RETURNS_AND_FAILURES = "[Rr]efund|[Rr]eturned|stopped working"
 _BOTH_LAYOUTS = f"""(
     SELECT 'current' AS layout, review_id AS record_id, {sql.RECORD} FROM reviews
     UNION ALL SELECT 'legacy', review_id, {sql.RECORD} FROM {sql.LEGACY_REVIEWS})"""
-_FLAT_RECORD = sql.RECORD.replace("images", sql.IMAGE_COUNT)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_REVIEW_LINES_SQL = f"""
 WITH dump AS {sql.PARSED_LINES}
-SELECT line_id, status, {_FLAT_RECORD} FROM dump WHERE status = 'ok'
+SELECT line_id, status, {sql.FLAT_RECORD} FROM dump WHERE status = 'ok'
 UNION ALL BY NAME SELECT line_id, status FROM dump WHERE status <> 'ok'
 """
 
@@ -118,7 +117,7 @@ def five_star_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIVE_STAR_REVIEWS_SQL = f"""
-SELECT layout, record_id, {_FLAT_RECORD} FROM {_BOTH_LAYOUTS} WHERE rating = 5 AND text IS NOT NULL
+SELECT layout, record_id, {sql.FLAT_RECORD} FROM {_BOTH_LAYOUTS} WHERE rating = 5 AND text IS NOT NULL
 """
 
 
@@ -136,11 +135,9 @@ def flatten_review_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.flatten_images(load_reviews(spark, data_dir))
 
 
-FLATTEN_REVIEW_IMAGES_SQL = """
-SELECT review_id, CAST(number - 1 AS INTEGER) AS position, parent_asin, image.*
-FROM (SELECT review_id, parent_asin, generate_subscripts(images, 1) AS number,
-             unnest(images) AS image
-      FROM reviews)
+FLATTEN_REVIEW_IMAGES_SQL = f"""
+SELECT review_id, position, parent_asin, image.*
+FROM (SELECT review_id, parent_asin, {sql.position("images")}, unnest(images) AS image FROM reviews)
 """
 
 
