@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.operators.versions import VERSION_COLUMNS, newest_versions, superseding_versions
 from starsift.plans.layouts import merge_layouts
 from starsift.schema import RECORD
-from starsift.session import default_settings
+from starsift.session import settings
 from starsift.sources.inputs import (
     read_feed,
     read_legacy_reviews,
@@ -29,7 +29,7 @@ def ingest_review_lines(spark: SparkSession, input_path: str, output_path: str)
     accepted = F.col("status") == OK
     fields = {name: F.when(accepted, F.col(name)) for name in RECORD.names}
     rows = records.withColumns(fields | {"review_id": F.when(accepted, F.col("line_id"))})
-    with default_settings(spark, REPEATED_KEYS):
+    with settings(spark, REPEATED_KEYS):
         return write_with_quarantine(rows, accepted, output_path)
 
 

@@ -12,12 +12,18 @@ shares with someone busier, so the work of the k-th busiest is within about k ti
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import every_salt, one_salt, salt_count, with_group_totals
+from starsift.operators.skew import (
+    every_salt,
+    one_salt,
+    salt_count,
+    with_group_totals,
+    with_hot_size,
+)
 from starsift.session import shuffle_width
 from starsift.sources.scratch import materialize
 
-# Proposing a pair costs far less than shuffling a row, so a task can take this many more of them.
-_PAIRS_PER_ROW = 25
+# The pairs of a member with more sets than this are shared out, about this many left sets per part.
+SETS_PER_PART = 200
 
 
 def overlapping_sets(rows: DataFrame, set_column: str, member_column: str) -> DataFrame:
@@ -44,7 +50,9 @@ def overlapping_sets(rows: DataFrame, set_column: str, member_column: str) -> Da
 def _candidates(prefixes: DataFrame) -> DataFrame:
     """Pairs of sets with their number of common members that neither has put aside."""
     spark = prefixes.sparkSession
-    salts = salt_count(spark, F.pow("degree", 2) / _PAIRS_PER_ROW)
+    lengths = prefixes.groupBy("member").count()
+    prefixes = with_hot_size(prefixes, lengths, ["member"], "count", SETS_PER_PART)
+    salts = salt_count(spark, "hot_size", SETS_PER_PART)
     entry = F.struct("set", "size", "busiest")
     left = prefixes.select("member", one_salt(salts, "set").alias("salt"), entry.alias("a"))
     right = prefixes.select("member", every_salt(salts).alias("salt"), entry.alias("b"))

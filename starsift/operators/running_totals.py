@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import sums
+from starsift.session import shuffle_width
 from starsift.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -32,7 +33,9 @@ def totals_before(
     sliced = materialize(
         rows.repartitionByRange(*position).withColumn(_SLICE, F.spark_partition_id()), "slices"
     )
-    result = _add_preceding(sliced, sliced, keys, position, totals)
+    # Hashing the slice numbers would put several slices into some tasks and none into others.
+    one_slice_per_task = sliced.repartitionById(shuffle_width(rows.sparkSession), _SLICE)
+    result = _add_preceding(one_slice_per_task, sliced, keys, position, totals)
     if row_id:
         tied = {f"_tied_{name}": source for name, source in totals.items()}
         result = _add_preceding(result, sliced, [*keys, *order], position, tied)

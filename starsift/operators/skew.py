@@ -15,9 +15,9 @@ from starsift.session import shuffle_width
 ROWS_PER_SALT = 10_000
 
 
-def salt_count(spark: SparkSession, rows_with_key: ColumnOrName) -> Column:
-    """Into how many parts to split a key; 1 for all but the large ones."""
-    wanted = F.ceil(as_column(rows_with_key) / ROWS_PER_SALT)
+def salt_count(spark: SparkSession, size: ColumnOrName, per_salt: int | None = None) -> Column:
+    """Into how many parts to split a key with so many rows; 1 for all but the large ones."""
+    wanted = F.ceil(as_column(size) / (per_salt or ROWS_PER_SALT))
     return F.greatest(F.least(wanted, F.lit(_max_parts(spark))), F.lit(1)).cast("int")
 
 
@@ -31,25 +31,33 @@ def every_salt(salts: ColumnOrName) -> Column:
     return F.explode(F.sequence(F.lit(0), as_column(salts) - 1))
 
 
+def with_hot_size(
+    rows: DataFrame, sizes: DataFrame, keys: Sequence[str], size: str, above: int
+) -> DataFrame:
+    """Add `hot_size`: the key's `size` if it is among the largest and over `above`, else 0.
+
+    The list that is broadcast has a length that depends on the shuffle width, not on the data.
+    """
+    largest = (
+        sizes.where(F.col(size) > above)
+        .orderBy(F.desc(size), *keys)
+        .limit(_max_parts(rows.sparkSession))
+        .select(*keys, F.col(size).alias("hot_size"))
+    )
+    return rows.join(F.broadcast(largest), list(keys), "left").fillna(0, "hot_size")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Inner-join distinct rows to a table that has one row per key, of any size.
+    """Inner-join distinct rows to a table of any size that has one row per key.
 
-    The lookup's column `size` says how many of the rows have the key. Only the list of the
-    largest keys is broadcast, and its length depends on the shuffle width, not on the data.
+    The lookup's column `size` says how many of the rows have the key.
     """
     spark = rows.sparkSession
-    salts = salt_count(spark, size)
-    hot_keys = (
-        lookup.where(F.col(size) > ROWS_PER_SALT)
-        .orderBy(F.desc(size))
-        .limit(_max_parts(spark))
-        .select(*keys, salts.alias("_salts"))
-    )
-    salted = rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn(
-        "_salt", F.coalesce(one_salt("_salts", *rows.columns), F.lit(0))
+    salted = with_hot_size(rows, lookup, keys, size, ROWS_PER_SALT).select(
+        *rows.columns, one_salt(salt_count(spark, "hot_size"), *rows.columns).alias("_salt")
     )
-    copies = lookup.withColumn("_salt", every_salt(salts))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt", "_salts")
+    copies = lookup.withColumn("_salt", every_salt(salt_count(spark, size)))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
 def with_group_totals(
@@ -65,5 +73,5 @@ def with_group_totals(
 
 
 def _max_parts(spark: SparkSession) -> int:
-    """A key outside this many largest ones fills under a quarter of an average task."""
-    return 4 * shuffle_width(spark)
+    """Enough parts to even out over the tasks. No key beyond this many largest ones is hot."""
+    return 16 * shuffle_width(spark)

@@ -82,6 +82,8 @@ def approx_top_words(reviews: DataFrame, n: int = 100) -> DataFrame:
         reviews.select(F.explode(lowercase_words("text")).alias("word"))
         .groupBy(_merge_group())
         .agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch"))
+        # Without a key, a task that gets no sketch would emit an empty one, on which Spark fails.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS})").alias("sketch"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(n)})")))
         .collect()

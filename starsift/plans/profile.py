@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from starsift.session import default_settings
+from starsift.session import settings
 from starsift.sources.json_lines import REPEATED_KEYS, parse_objects
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -54,7 +54,7 @@ def profile_lines(lines: DataFrame) -> DumpProfile:
     add the column `_corrupt_record`.
     """
     shortened = lines.select(F.regexp_replace("value", _EXCESS_DIGITS, "$1").alias("value"))
-    with default_settings(lines.sparkSession, REPEATED_KEYS):
+    with settings(lines.sparkSession, REPEATED_KEYS | {"spark.sql.caseSensitive": "true"}):
         row_count, object_count, merged_type = (
             parse_objects(shortened, VariantType())
             .agg(F.count("*"), F.count("record"), F.schema_of_variant_agg("record"))

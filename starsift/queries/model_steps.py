@@ -99,14 +99,14 @@ def fit_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That model's probabilities and predictions for the test reviews."""
+    """The test reviews' probabilities and predictions under the training-only sentiment model."""
     model = _sentiment_model(spark, data_dir)
     scored = sentiment.score_test_reviews(model, load_reviews(spark, data_dir))
     return scored.select("review_id", "label", "probability", "prediction")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That model's exact test AUC."""
+    """The exact test AUC of the training-only sentiment model."""
     return metrics.roc_auc(metrics.outcomes(predict_sentiment(spark, data_dir)))
 
 

@@ -3,23 +3,32 @@
 import gzip
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.schema import RECORD_FIELDS, REVIEWS
+from starsift.sources.versioned import VersionedTable
 
 TABLES = ("reviews", "review_lines", "legacy_reviews", "review_feed", "saved_counts", "stop_words")
 
 FEED_START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
+TRICKY_TEXT = st.text(
+    st.sampled_from("ab \t\n\r\x00\x1f\x85\xa0\u200b\u2028\ufeff\"',\\#😀") | st.characters(codec="utf-8")
+)
+
 # DuckDB's names for the types that results have, and Spark's.
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -31,6 +40,26 @@ _SPARK_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at_commit(number: int, written: bool = False) -> Iterator[None]:
+    """Stop a job at its n-th commit to a stored table, just before or after it is `written`."""
+    write, commits = VersionedTable._write, count(1)
+
+    def write_or_stop(*arguments, **options) -> None:
+        stops = next(commits) == number
+        if written or not stops:
+            write(*arguments, **options)
+        if stops:
+            raise Stopped
+
+    with mock.patch.object(VersionedTable, "_write", write_or_stop):
+        yield
+
+
 def epoch_ms(moment: str) -> int:
     return int(datetime.fromisoformat(moment).replace(tzinfo=timezone.utc).timestamp() * 1000)
 
