@@ -120,7 +120,7 @@ def fit_text_features(
 ) -> None:
     """Fit the sentiment model's tokenizer, stop list and vocabulary, and save them as one unit."""
     files.require_absent(spark, features_path)
-    examples = filter_rated_text(read_reviews(spark, input_path, ["rating", "text"]))
+    examples = filter_rated_text(read_reviews(spark, input_path, ["rating", "text"], spread=True))
     features = fit_features(examples, read_stop_words(spark, stop_words_path), sentiment.FEATURES)
     save_model(spark, features, features_path)
 
@@ -139,4 +139,4 @@ def measure_feed_coverage(
 
 def read_training_reviews(spark: SparkSession, path: str) -> DataFrame:
     """The columns that the models use, ready for the several passes of a fit."""
-    return read_reviews(spark, path, TRAINING_COLUMNS, reread=True)
+    return read_reviews(spark, path, TRAINING_COLUMNS, reread=True, spread=True)

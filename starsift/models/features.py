@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.text import PUNCTUATION, join_tokens
+from starsift.operators.ranking import most_frequent
 from starsift.session import small_frame
 
 # No token can hold white space. So a space separates terms in transit, and a tab can fill the one
@@ -92,15 +93,12 @@ def fit_vocabulary(
     tokenized = PipelineModel(settings.tokenizer()).transform(examples.select("text"))
     # Listing a review's distinct tokens ahead of all its tokens yields both counts per term
     # without ever shuffling by review.
-    occurrences = tokenized.select("tokens", F.array_distinct("tokens").alias("distinct")).select(
-        F.array_size("distinct").alias("distinct_count"), "distinct", "tokens"
-    )
+    listing = F.posexplode(F.concat("distinct", "tokens")).alias("position", "term")
     listed_ahead = F.col("position") < F.col("distinct_count")
-    order = [F.desc("total_count"), "term"]
-    chosen = (
-        occurrences.select(
-            "distinct_count", F.posexplode(F.concat("distinct", "tokens")).alias("position", "term")
-        )
+    counts = (
+        tokenized.withColumn("distinct", F.array_distinct("tokens"))
+        .withColumn("distinct_count", F.array_size("distinct"))
+        .select("distinct_count", listing)
         .where(~F.col("term").isin(*stop_words))
         .groupBy("term")
         .agg(
@@ -108,11 +106,11 @@ def fit_vocabulary(
             F.count_if(listed_ahead).alias("review_count"),
         )
         .where(F.col("review_count") >= settings.min_df)
-        .orderBy(*order)
-        .limit(settings.size)
     )
-    term_index = F.row_number().over(Window.orderBy(*order)) - 1
-    return chosen.select("term", term_index.alias("term_index"), "total_count", "review_count")
+    term_index = F.row_number().over(Window.orderBy(F.desc("total_count"), "term")) - 1
+    return most_frequent(counts, "total_count", "term", settings.size).select(
+        "term", term_index.alias("term_index"), "total_count", "review_count"
+    )
 
 
 def fit_features(

@@ -12,6 +12,9 @@ from starsift.sources.scratch import materialize
 # root of the number of partitions.
 AGGREGATION_DEPTH = 3
 
+_MIN_TASKS = 4
+_MIN_VECTORS_PER_TASK = 50_000
+
 
 class NoTrainingData(ValueError):
     """There is no review to fit a model on."""
@@ -34,13 +37,19 @@ def fit_weights(estimator: Estimator, vectors: DataFrame) -> Model:
     The summary refers to the session and travels with the model into every scoring task. In Spark
     4.1 that fails in any session that has used an `Observation`.
     """
-    if vectors.isEmpty():
-        raise NoTrainingData("No review with the needed fields is in the training set")
-    model = estimator.fit(vectors)
+    model = estimator.fit(for_iterating(vectors))
     model._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
     return model
 
 
+def for_iterating(vectors: DataFrame) -> DataFrame:
+    """Stored or cached vectors, in tasks large enough to be worth starting in every iteration."""
+    count = vectors.count()
+    if count == 0:
+        raise NoTrainingData("No review with the needed fields is in the training set")
+    return vectors.coalesce(max(_MIN_TASKS, count // _MIN_VECTORS_PER_TASK))
+
+
 def term_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The model's `weight` for each `term`, and its intercept under a null term."""
     terms, fitted = vocabulary_of(model), model.stages[-1]

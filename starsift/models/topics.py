@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.models.features import letter_tokenizer, term_counter
+from starsift.models.linear import for_iterating
 from starsift.models.sentiment import sentiment_examples
 from starsift.models.split import SEED
 from starsift.session import cached, empty_frame, small_frame
@@ -55,7 +56,7 @@ def complaint_topics(
     )
     with cached(complaints):
         themed = complaints.where(F.array_size(F.unwrap_udt("term_counts")["indices"]) > 0)
-        model = _allocation(topics, negatives).fit(themed)
+        model = _allocation(topics, negatives).fit(for_iterating(themed))
         mixture = vector_to_array(F.col("topicDistribution"))
         main_theme = F.array_position("mixture", F.array_max("mixture")) - 1
         themes = (

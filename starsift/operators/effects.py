@@ -19,9 +19,11 @@ from starsift.operators.skew import (
     salt_count,
     with_group_totals,
 )
-from starsift.session import cached, shuffle_width
+from starsift.session import cached, settings, shuffle_width
 from starsift.sources.scratch import materialize
 
+_MIN_CELLS_PER_TASK = 25_000
+
 
 class ConvergenceError(RuntimeError):
     """An iterative fit ran out of iterations before reaching its tolerance."""
@@ -57,10 +59,15 @@ def fit_item_effects(
         "rater-cells",
     )
     items = materialize(_item_equations(cells, penalty), "items")
-    links = _links(cells, items)
-    with cached(_laid_out(links, "item")) as by_item, cached(_laid_out(by_item, "rater")) as by_rater:
+    links = materialize(_links(cells, items), "links")
+    with (
+        settings(cells.sparkSession, _fixed_plan_settings(cells)),
+        cached(_laid_out(links, "item")) as by_item,
+        cached(_laid_out(links, "rater")) as by_rater,
+    ):
         effects = _solve(items, by_item, by_rater, tolerance, max_iterations)
-    return effects.select("item", "count", "mean", (F.col("effect") + overall_mean).alias("adjusted"))
+    adjusted = F.col("effect") + overall_mean
+    return effects.select("item", "count", "mean", adjusted.alias("adjusted"))
 
 
 def _item_equations(cells: DataFrame, penalty: float) -> DataFrame:
@@ -99,6 +106,12 @@ def _links(cells: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _fixed_plan_settings(cells: DataFrame) -> dict[str, str]:
+    """Every iteration has the same plan and size, so both are chosen once instead of adaptively."""
+    width = min(shuffle_width(cells.sparkSession), 2 + cells.count() // _MIN_CELLS_PER_TASK)
+    return {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(width)}
+
+
 def _laid_out(links: DataFrame, end: str) -> DataFrame:
     """Partition and sort the links by one end, so that iterations shuffle only the vectors."""
     keys = [end, f"{end}_salt"]

@@ -1,4 +1,4 @@
-"""The leading rows of each group."""
+"""The leading rows of a table and of each of its groups."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName
+from starsift.operators.running_totals import totals_before
 from starsift.session import shuffle_width
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# The most rows that the last task of a top-n may have to merge.
+MAX_MERGED_ROWS = 5_000_000
+
+
+def most_frequent(counts: DataFrame, count: str, key: str, n: int) -> DataFrame:
+    """The `n` rows of an aggregate with the highest `count`, ties by its unique `key`.
+
+    Spark's top-n sends `n` rows of every partition to one task, which for a large `n` on a wide
+    cluster can be the whole table. Then the ranks are worked out in parallel instead.
+    """
+    if n * shuffle_width(counts.sparkSession) <= MAX_MERGED_ROWS:
+        return counts.orderBy(F.desc(count), key).limit(n)
+    ranked = totals_before(
+        counts.withColumns({"_descending": -F.col(count), "_one": F.lit(1)}),
+        keys=[],
+        order=["_descending", key],
+        totals={"_ahead": "_one"},
+    )
+    return ranked.where(F.col("_ahead") < n).select(*counts.columns)
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from starsift.functions.columns import sums
 from starsift.functions.text import lowercase_words, word_count
 from starsift.functions.times import review_year
+from starsift.operators.quantiles import describe_counts
 from starsift.plans.selection import drop_incomplete
 from starsift.plans.words import top_words, word_frequencies
 from starsift.session import small_frame
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six standard errors away.
 DISTINCT_PRECISION = 14
-# A quantile's rank is off by at most 1 / accuracy of the rows.
-QUANTILE_ACCURACY = 2_000
 # This selects a table of 2^16 counters, whose error is at most 3.5 / 2^16 of all occurrences.
 TRACKED_WORDS = 40_000
 # Sketches are merged in two steps, so that no task has to take those of all the scan's tasks.
@@ -59,16 +58,14 @@ def approx_vocabulary_growth(reviews: DataFrame) -> DataFrame:
 
 
 def approx_length_quantiles(reviews: DataFrame) -> DataFrame:
-    """Per year, estimates of the median and the 90th and 99th percentile of words per review."""
-    quantiles = {"p50_words": 0.5, "p90_words": 0.9, "p99_words": 0.99}
-    estimates = F.percentile_approx("words", list(quantiles.values()), QUANTILE_ACCURACY)
-    return (
-        reviews.select(review_year().alias("year"), word_count("text").alias("words"))
-        .groupBy("year")
-        .agg(
-            F.count("*").alias("review_count"),
-            *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
-        )
+    """Per year, the median and the 90th and 99th percentile of words per review.
+
+    The sketch is a histogram of the lengths. It is as small as a quantile sketch and has no error.
+    """
+    percentiles = {"p50_words": 50, "p90_words": 90, "p99_words": 99}
+    lengths = reviews.select(review_year().alias("year"), word_count("text").alias("words"))
+    return describe_counts(lengths, ["year"], "words", percentiles).select(
+        "year", F.col("row_count").alias("review_count"), *percentiles
     )
 
 

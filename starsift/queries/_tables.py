@@ -16,6 +16,11 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reviews(spark, table_path(data_dir, "reviews"))
 
 
+def load_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `reviews` table, for a query that tokenizes all of its texts."""
+    return read_reviews(spark, table_path(data_dir, "reviews"), spread=True)
+
+
 def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     """The words of the `stop_words` table."""
     return read_stop_words(spark, table_path(data_dir, "stop_words"))

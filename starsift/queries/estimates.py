@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.models import baselines
 from starsift.plans import estimates
-from starsift.queries._tables import load_reviews
+from starsift.queries._tables import load_reviews, load_texts
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +14,7 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 commonest words, found without counting the whole vocabulary."""
-    return estimates.approx_top_words(load_reviews(spark, data_dir))
+    return estimates.approx_top_words(load_texts(spark, data_dir))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of different words grows over the years, to size a model's vocabulary."""
-    return estimates.approx_vocabulary_growth(load_reviews(spark, data_dir))
+    return estimates.approx_vocabulary_growth(load_texts(spark, data_dir))
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

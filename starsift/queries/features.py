@@ -8,13 +8,13 @@ from starsift.models import features, rating, sentiment
 from starsift.models.split import is_training
 from starsift.plans.selection import drop_incomplete
 from starsift.queries import _sql as sql
-from starsift.queries._tables import load_reviews, load_stop_words, table_path
+from starsift.queries._tables import load_reviews, load_stop_words, load_texts, table_path
 from starsift.sources.scratch import scratch_path
 
 
 def cleaned_review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete reviews as the rating model sees them: without punctuation and stop words."""
-    examples = drop_incomplete(load_reviews(spark, data_dir))
+    examples = drop_incomplete(load_texts(spark, data_dir))
     return features.cleaned_tokens(examples, load_stop_words(spark, data_dir))
 
 
@@ -35,7 +35,7 @@ FROM filtered
 
 def review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment model's vocabulary: the commonest terms that occur in enough reviews."""
-    examples = sentiment.sentiment_examples(load_reviews(spark, data_dir))
+    examples = sentiment.sentiment_examples(load_texts(spark, data_dir))
     return features.fit_vocabulary(examples, load_stop_words(spark, data_dir), sentiment.FEATURES)
 
 
@@ -44,7 +44,7 @@ REVIEW_VOCABULARY_SQL = sql.vocabulary(sql.CONTENT_TOKENS)
 
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment model's labelled term counts, one row per review and term."""
-    examples = sentiment.sentiment_examples(load_reviews(spark, data_dir))
+    examples = sentiment.sentiment_examples(load_texts(spark, data_dir))
     fitted = features.fit_features(examples, load_stop_words(spark, data_dir), sentiment.FEATURES)
     rows = features.term_rows(fitted, examples, ["review_id", "label"])
     return rows.select("review_id", "term", "term_count", "label")
@@ -58,7 +58,7 @@ FROM {sql.CONTENT_TOKENS} SEMI JOIN ({REVIEW_VOCABULARY_SQL}) USING (term) GROUP
 
 def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating model's TF-IDF features, one row per complete review and term."""
-    examples = drop_incomplete(load_reviews(spark, data_dir))
+    examples = drop_incomplete(load_texts(spark, data_dir))
     fitted = features.fit_features(examples, load_stop_words(spark, data_dir), rating.FULL_FEATURES)
     return features.term_rows(fitted, examples, ["review_id"])
 

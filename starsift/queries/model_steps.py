@@ -13,7 +13,7 @@ from starsift.models.linear import term_weights
 from starsift.models.split import train_test_split
 from starsift.plans.selection import drop_incomplete
 from starsift.queries import _sql as sql
-from starsift.queries._tables import load_reviews, load_stop_words
+from starsift.queries._tables import load_stop_words, load_texts
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ WHERE {sql.RATED_TEXT} AND NOT {sql.IS_TRAINING} GROUP BY review_id
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test reviews' features for the small rating model, weighted by the training reviews."""
-    train, test = train_test_split(drop_incomplete(load_reviews(spark, data_dir)))
+    train, test = train_test_split(drop_incomplete(load_texts(spark, data_dir)))
     fitted = features.fit_features(train, load_stop_words(spark, data_dir), rating.COMPACT_FEATURES)
     return features.term_rows(fitted, test, ["review_id"])
 
@@ -101,7 +101,7 @@ def fit_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test reviews' probabilities and predictions under the training-only sentiment model."""
     model = _sentiment_model(spark, data_dir)
-    scored = sentiment.score_test_reviews(model, load_reviews(spark, data_dir))
+    scored = sentiment.score_test_reviews(model, load_texts(spark, data_dir))
     return scored.select("review_id", "label", "probability", "prediction")
 
 
@@ -111,16 +111,16 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sentiment_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return train_test_split(sentiment.sentiment_examples(load_reviews(spark, data_dir)))
+    return train_test_split(sentiment.sentiment_examples(load_texts(spark, data_dir)))
 
 
 def _sentiment_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    reviews, stop_words = load_reviews(spark, data_dir), load_stop_words(spark, data_dir)
+    reviews, stop_words = load_texts(spark, data_dir), load_stop_words(spark, data_dir)
     return sentiment.fit_sentiment_model(reviews, stop_words, hide_test_texts=True)
 
 
 def _rating_experiment(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
-    examples = drop_incomplete(load_reviews(spark, data_dir))
+    examples = drop_incomplete(load_texts(spark, data_dir))
     model = rating.fit_rating_model(
         examples,
         load_stop_words(spark, data_dir),

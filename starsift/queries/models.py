@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.jobs import training
 from starsift.models import baselines, rating, sentiment, topics
 from starsift.queries import _sql as sql
-from starsift.queries._tables import load_reviews, load_stop_words, table_path
+from starsift.queries._tables import load_reviews, load_stop_words, load_texts, table_path
 from starsift.sources.scratch import scratch_path
 
 
@@ -23,7 +23,7 @@ def rating_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stars estimated from the text for unrated reviews, and for held-out ones to judge them by."""
-    reviews = load_reviews(spark, data_dir)
+    reviews = load_texts(spark, data_dir)
     return rating.estimate_missing_ratings(reviews, load_stop_words(spark, data_dir))
 
 
@@ -50,13 +50,13 @@ def rating_text_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment model's penalty, chosen by three-fold cross-validation."""
-    reviews = load_reviews(spark, data_dir)
+    reviews = load_texts(spark, data_dir)
     return sentiment.cross_validate_penalties(reviews, load_stop_words(spark, data_dir))
 
 
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring themes of negative reviews, with their leading terms and their share."""
-    return topics.complaint_topics(load_reviews(spark, data_dir), load_stop_words(spark, data_dir))
+    return topics.complaint_topics(load_texts(spark, data_dir), load_stop_words(spark, data_dir))
 
 
 def rating_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +112,6 @@ def _job_paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
 
 
 def _scored_test_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = load_reviews(spark, data_dir)
+    reviews = load_texts(spark, data_dir)
     model = sentiment.fit_sentiment_model(reviews, load_stop_words(spark, data_dir))
     return sentiment.score_test_reviews(model, reviews)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.functions.text import register_word_count
 from starsift.plans import terms, words
 from starsift.queries import _sql as sql
-from starsift.queries._tables import load_reviews, load_stop_words
+from starsift.queries._tables import load_reviews, load_stop_words, load_texts
 
 
 def review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ REVIEW_WORD_COUNTS_SQL = f"SELECT review_id, {sql.WORD_COUNT} AS word_count FROM
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the texts of all reviews."""
-    return words.word_frequencies(load_reviews(spark, data_dir))
+    return words.word_frequencies(load_texts(spark, data_dir))
 
 
 WORD_FREQUENCIES_SQL = f"SELECT * FROM {sql.word_counts('text', 'reviews')}"
@@ -40,7 +40,7 @@ FROM (SELECT rating, {sql.WORD_COUNT} AS words FROM reviews) GROUP BY rating
 
 def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 commonest two-word phrases in positive and in negative reviews."""
-    return words.top_phrases(load_reviews(spark, data_dir))
+    return words.top_phrases(load_texts(spark, data_dir))
 
 
 TOP_PHRASES_SQL = f"""
@@ -57,7 +57,7 @@ FROM phrases GROUP BY label, phrase QUALIFY place <= 100
 
 def top_terms_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 commonest content words at each star level."""
-    reviews = load_reviews(spark, data_dir)
+    reviews = load_texts(spark, data_dir)
     return terms.top_terms_by_rating(reviews, load_stop_words(spark, data_dir))
 
 
@@ -70,7 +70,7 @@ FROM {sql.TERMS} WHERE rating IN (1, 2, 3, 4, 5) GROUP BY rating, term QUALIFY p
 
 def product_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms that best set each product's reviews apart from those of other products."""
-    return terms.product_keywords(load_reviews(spark, data_dir), load_stop_words(spark, data_dir))
+    return terms.product_keywords(load_texts(spark, data_dir), load_stop_words(spark, data_dir))
 
 
 PRODUCT_KEYWORDS_SQL = f"""
@@ -87,7 +87,7 @@ FROM scored QUALIFY place <= 10
 
 def sentiment_term_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which terms go with positive and which with negative reviews."""
-    reviews = load_reviews(spark, data_dir)
+    reviews = load_texts(spark, data_dir)
     return terms.sentiment_term_lift(reviews, load_stop_words(spark, data_dir))
 
 
@@ -104,7 +104,7 @@ GROUP BY term HAVING count(*) >= 5
 
 def rising_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms whose use grew most from each year to the next."""
-    return terms.rising_terms(load_reviews(spark, data_dir), load_stop_words(spark, data_dir))
+    return terms.rising_terms(load_texts(spark, data_dir), load_stop_words(spark, data_dir))
 
 
 RISING_TERMS_SQL = f"""

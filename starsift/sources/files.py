@@ -1,6 +1,7 @@
 """Questions about paths, answered by whichever Hadoop file system a path belongs to."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +9,8 @@ SUCCESS_MARKER = "_SUCCESS"
 # Restarts rely on the marker, so writers ask for it even where the cluster has turned it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_PARQUET_MAGIC = b"PAR1"
+
 
 def child(path: str, name: str) -> str:
     """The path of an entry in a folder."""
@@ -37,11 +40,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the path, or a file in it, is named `*.parquet`."""
-    if path.rstrip("/").endswith(".parquet"):
+def is_parquet(spark: SparkSession, pattern: str) -> bool:
+    """Whether the path is named `*.parquet`, or the first data file under it is Parquet."""
+    if pattern.rstrip("/").endswith(".parquet"):
         return True
-    return len(_matches(spark, child(path, "*.parquet"))) > 0
+    file_system, _ = _resolve(spark, pattern)
+    first = next(_data_files(file_system, _matches(spark, pattern)), None)
+    if first is None:
+        return False
+    stream = file_system.open(first)
+    try:
+        return stream.readInt() == int.from_bytes(_PARQUET_MAGIC, "big")
+    finally:
+        stream.close()
 
 
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:
@@ -66,6 +77,17 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def _data_files(file_system, entries) -> Iterator:
+    for entry in entries:
+        location = entry.getPath()
+        if location.getName().startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            yield from _data_files(file_system, file_system.listStatus(location))
+        elif entry.getLen() >= len(_PARQUET_MAGIC):
+            yield location
+
+
 def _matches(spark: SparkSession, pattern: str):
     file_system, location = _resolve(spark, pattern)
     return file_system.globStatus(location) or []

@@ -20,8 +20,8 @@ from starsift.sources.versioned import KeyedTable
 # A stop list travels inside query plans and saved models, so its length is checked.
 MAX_STOP_WORDS = 50_000
 
-# The stored bytes that a task should get when compressed text is spread over the cluster.
-_MIN_TASK_BYTES = 2**20
+# The stored bytes that a task should get when an input is spread over the cluster.
+_MIN_TASK_BYTES = 2**19
 _MAX_TASK_BYTES = 64 * 2**20
 
 _STORED_REVIEWS = "stored-reviews"
@@ -39,18 +39,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_reviews(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, *, reread: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    *,
+    reread: bool = False,
+    spread: bool = False,
 ) -> DataFrame:
     """Reviews from a dump, a Parquet table or a table that `upsert_reviews` keeps.
 
     Every non-blank line of a dump is a review; a broken line has only nulls, and a record without
-    a `review_id` gets its negated line id. Naming the `columns` saves decoding the others. A job
-    that makes several passes sets `reread`, so that a dump is parsed only once.
+    a `review_id` gets its negated line id. Naming the `columns` saves decoding the others.
+
+    A job that makes several passes sets `reread`, so that a dump is parsed only once. One that
+    tokenizes every text sets `spread`, so that a table with too few splits still uses all cores.
     """
     schema = select_fields(REVIEWS, columns)
     if files.exists(spark, files.child(path, _STORED_REVIEWS)):
         return stored_reviews(spark, path).read().select(*schema.names)
-    return _read_records(spark, path, schema, "review_id", reread)
+    return _read_records(spark, path, schema, "review_id", reread, spread)
 
 
 def read_legacy_reviews(spark: SparkSession, path: str, *, reread: bool = False) -> DataFrame:
@@ -96,11 +103,13 @@ def _read_records(
     schema: StructType,
     id_column: str | None = None,
     reread: bool = False,
+    spread: bool = False,
 ) -> DataFrame:
     if files.is_parquet(spark, path):
         table = spark.read.parquet(path)
         if table.columns != LINES.names:
-            return table.select(*schema.names).to(schema)
+            records = table.select(*schema.names).to(schema)
+            return _spread(records, path) if spread else records
     records = parse_records(read_lines(spark, path), schema)
     if id_column in schema.names:
         records = records.withColumn(id_column, F.coalesce(id_column, -F.col("line_id")))
@@ -108,12 +117,16 @@ def _read_records(
     return materialize(records, "records") if reread else records
 
 
-def _spread(lines: DataFrame, path: str) -> DataFrame:
-    """Deal out the lines of files that cannot be split, so that only unpacking them is serial."""
-    spark = lines.sparkSession
-    cores, splits = spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions()
+def _spread(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Deal out the rows of an input that has far fewer splits than there are cores.
+
+    That is a small table, or a few gzip files of any size, of which then only the unpacking is
+    serial. Any other input is left as it is.
+    """
+    spark = rows.sparkSession
+    cores, splits = spark.sparkContext.defaultParallelism, rows.select().rdd.getNumPartitions()
     if splits >= cores:
-        return lines
+        return rows
     size = files.size_in_bytes(spark, path)
     wanted = max(min(cores, size // _MIN_TASK_BYTES), size // _MAX_TASK_BYTES)
-    return lines.repartition(wanted, "line_id") if wanted > 2 * splits else lines
+    return rows.repartition(wanted, *keys) if wanted > 2 * splits else rows

@@ -43,7 +43,7 @@ class Pace:
 def stream_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """The lines of arriving files, as `value`.
 
-    Files are text unless the folder, or a file that is already in it, is named `*.parquet`.
+    Files are text, unless the folder is named `*.parquet` or already holds Parquet files.
     """
     source_format = "parquet" if files.is_parquet(spark, path) else "text"
     return _arriving(spark, path, source_format, StructType().add("value", "string"), pace)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import overlaps
 from starsift.operators.effects import ConvergenceError, fit_item_effects
-from starsift.operators.ranking import top_per_group
+from starsift.operators.ranking import most_frequent, top_per_group
 from starsift.operators.running_totals import totals_before
 from starsift.operators.sessions import with_session_start
 from starsift.operators.skew import with_group_totals
@@ -79,6 +79,15 @@ def test_group_totals_spread_a_hot_key(spark):
     assert largest_task_share(result) < 0.3
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("merged_rows", [1000, 10], ids=["merged in one task", "ranked in slices"])
+def test_the_most_frequent_keys(spark, monkeypatch, merged_rows):
+    monkeypatch.setattr("starsift.operators.ranking.MAX_MERGED_ROWS", merged_rows)
+    rows = [(f"k{number}", number % 7) for number in range(200)]
+    top = most_frequent(frame(spark, rows, "key string, count long"), "count", "key", 40)
+    assert_same_rows(top, sorted(rows, key=lambda row: (-row[1], row[0]))[:40])
+
+
 @pytest.mark.parametrize("group_limit", ["1000", "2"], ids=["cut by spark", "salted"])
 def test_top_rows_per_group(spark, configure, group_limit):
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": group_limit})
