@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starsift.jobs import exports, loading, reports, training, word_counts
 from starsift.queries import all_queries
 from starsift.sources.csv_files import write_csv
+from starsift.sources.versioned import VersionedTable
 from starsift.streaming import products, records, sittings, summaries
 from starsift.streaming.runtime import Pace
 
@@ -21,7 +23,7 @@ from starsift.streaming.runtime import Pace
 def write_query(
     spark: SparkSession, name: str, data_dir: str, output_path: str, csv: bool = False
 ) -> None:
-    """Run a ready-made query over a folder of tables and write it to a new Parquet or CSV folder."""
+    """Run a ready-made query over a folder of tables; write a new Parquet or CSV folder."""
     queries = all_queries()
     if name not in queries:
         raise SystemExit(f"Unknown query {name!r}. Choose from: {', '.join(queries)}")
@@ -32,6 +34,12 @@ def write_query(
         result.write.parquet(output_path)
 
 
+def list_superseded(spark: SparkSession, table_path: str) -> None:
+    """Print the commit folders that a stored table no longer needs, for a retention job."""
+    for folder in VersionedTable(spark, table_path, StructType()).superseded_folders():
+        print(folder)
+
+
 COMMANDS: dict[str, Callable] = {
     "profile": reports.profile_dump,
     "ingest": loading.ingest_review_lines,
@@ -54,6 +62,7 @@ COMMANDS: dict[str, Callable] = {
     "evaluate-sentiment": training.evaluate_sentiment_model,
     "train-rating": training.train_rating_model,
     "train-sentiment": training.train_sentiment_model,
+    "score": training.score_reviews,
     "fit-features": training.fit_text_features,
     "feed-coverage": training.measure_feed_coverage,
     "stream-summary": summaries.start_yearly_summary,
@@ -66,6 +75,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-trending": products.start_trending_products,
     "stream-sittings": sittings.start_sittings,
     "query": write_query,
+    "superseded": list_superseded,
 }
 
 

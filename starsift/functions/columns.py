@@ -21,3 +21,8 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 def sums(*names: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def comparable(score: ColumnOrName) -> Column:
+    """A score at nine decimals, for ranking: scores that differ only in their last bits tie."""
+    return F.rint(as_column(score) * 1e9)

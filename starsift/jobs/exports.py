@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.plans.layouts import CURRENT, LEGACY, with_origin
 from starsift.plans.selection import filter_rating
 from starsift.schema import REVIEWS
+from starsift.sources import files
 from starsift.sources.csv_files import write_csv
 from starsift.sources.inputs import read_legacy_reviews, read_reviews
 from starsift.sources.json_lines import write_json_lines
@@ -24,6 +25,7 @@ def export_rated_reviews(
 
     Another `rating` or a `pattern` that the text must contain selects other reviews.
     """
+    files.require_apart(spark, output_path, reviews_path, legacy_path)
     inputs = []
     if reviews_path:
         inputs.append(with_origin(read_reviews(spark, reviews_path), CURRENT))
@@ -46,6 +48,7 @@ def export_reviews_csv(
 
     `single_file` writes through one task, so it suits only what one machine can hold.
     """
+    files.require_apart(spark, output_path, input_path)
     reviews = read_reviews(spark, input_path, [name for name in REVIEWS.names if name != "images"])
     file_count = 1 if single_file else None
     return write_csv(reviews, output_path, overwrite=overwrite, file_count=file_count)

@@ -7,6 +7,7 @@ from starsift.operators.versions import VERSION_COLUMNS, newest_versions, supers
 from starsift.plans.layouts import merge_layouts
 from starsift.schema import RECORD
 from starsift.session import settings
+from starsift.sources import files
 from starsift.sources.inputs import (
     read_feed,
     read_legacy_reviews,
@@ -15,6 +16,7 @@ from starsift.sources.inputs import (
     stored_reviews,
 )
 from starsift.sources.json_lines import OK, REPEATED_KEYS, parse_records
+from starsift.sources.parquet import write_table
 from starsift.sources.quarantine import write_with_quarantine
 
 
@@ -25,6 +27,7 @@ def ingest_review_lines(spark: SparkSession, input_path: str, output_path: str)
     `outcome=quarantined` has the other lines, with their raw text and status. A rerun replaces
     both, so that no line is loaded twice.
     """
+    files.require_apart(spark, output_path, input_path)
     records = parse_records(read_lines(spark, input_path), RECORD)
     accepted = F.col("status") == OK
     fields = {name: F.when(accepted, F.col(name)) for name in RECORD.names}
@@ -40,12 +43,12 @@ def merge_review_layouts(
 
     A rerun writes the same table, and merging the dump into the result adds nothing.
     """
+    files.require_apart(spark, output_path, reviews_path, legacy_path)
     merged = merge_layouts(
         read_reviews(spark, reviews_path, reread=True),
         read_legacy_reviews(spark, legacy_path, reread=True),
     )
-    merged.write.parquet(output_path, mode="overwrite")
-    return spark.read.schema(merged.schema).parquet(output_path)
+    return write_table(merged, output_path, overwrite=True)
 
 
 def upsert_reviews(

@@ -1,6 +1,7 @@
 """Jobs that describe a dump or a review table."""
 
 import logging
+from itertools import permutations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,7 @@ def profile_dump(spark: SparkSession, input_path: str, output_path: str) -> Dump
 
 def check_review_table(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write, as CSV, how many rows of a Parquet review table fail each quality check."""
+    files.require_apart(spark, output_path, input_path)
     checks = validate_reviews(spark.read.parquet(input_path))
     return write_csv(checks, output_path, overwrite=True)
 
@@ -51,6 +53,7 @@ def write_yearly_summary(
     spark: SparkSession, input_path: str, output_path: str, zone: str | None = None
 ) -> DataFrame:
     """Write verified reviews, mean rating and rating count per year, and total words, as CSV."""
+    files.require_apart(spark, output_path, input_path)
     reviews = read_reviews(spark, input_path, timeline.SUMMARY_COLUMNS)
     return write_csv(timeline.yearly_summary(reviews, zone), output_path, overwrite=True)
 
@@ -59,6 +62,7 @@ def write_top_product_trends(
     spark: SparkSession, input_path: str, output_path: str, k: int = 10
 ) -> DataFrame:
     """Write the yearly volume and rating of the most-reviewed products as CSV."""
+    files.require_apart(spark, output_path, input_path)
     reviews = read_reviews(spark, input_path, products.TREND_COLUMNS, reread=True)
     return write_csv(products.top_product_trends(reviews, k), output_path, overwrite=True)
 
@@ -67,6 +71,7 @@ def write_top_product_words(
     spark: SparkSession, input_path: str, output_path: str, k: int = 10, n: int = 100
 ) -> DataFrame:
     """Write the commonest words in the reviews of the most-reviewed products as CSV."""
+    files.require_apart(spark, output_path, input_path)
     reviews = read_reviews(spark, input_path, ["parent_asin", "text"], reread=True)
     return write_csv(words.top_product_words(reviews, k, n), output_path, overwrite=True)
 
@@ -81,6 +86,8 @@ def write_product_reports(
     n: int = 100,
 ) -> ProductReports:
     """Parse a dump once and write the yearly summary and the top products' trends and words."""
+    for output_path, *other_outputs in permutations([summary_path, trends_path, words_path]):
+        files.require_apart(spark, output_path, input_path, *other_outputs)
     columns = ["parent_asin", *timeline.SUMMARY_COLUMNS]
     reviews = read_reviews(spark, input_path, columns, reread=True)
     return ProductReports(

@@ -5,6 +5,7 @@ import math
 from dataclasses import replace
 from typing import NamedTuple
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.models import rating, sentiment
@@ -16,11 +17,12 @@ from starsift.plans.selection import drop_incomplete, filter_rated_text
 from starsift.sources import files
 from starsift.sources.csv_files import write_csv
 from starsift.sources.inputs import read_feed, read_reviews, read_stop_words
+from starsift.sources.parquet import write_table
 from starsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-TRAINING_COLUMNS = ("review_id", "text", "rating", "verified_purchase")
+_TRAINING_COLUMNS = ("review_id", "text", "rating", "verified_purchase")
 
 
 class Evaluation(NamedTuple):
@@ -40,7 +42,7 @@ def evaluate_rating_model(
 ) -> Evaluation:
     """Predict ratings from TF-IDF features, log the test RMSE and write a new CSV folder."""
     files.require_absent(spark, output_path)
-    examples = drop_incomplete(read_training_reviews(spark, input_path))
+    examples = drop_incomplete(_read_for_training(spark, input_path))
     flags = index_verified_flag(examples).select("verified_purchase_str", "verified_index")
     log.info("Indexed verified flags, not used as a feature: %s", list(map(tuple, flags.take(5))))
 
@@ -69,7 +71,8 @@ def evaluate_sentiment_model(
 
     The export is a single file unless it exceeds `rows_per_file`, more than one task should write.
     """
-    reviews = read_training_reviews(spark, input_path)
+    files.require_apart(spark, output_path, input_path, stop_words_path)
+    reviews = _read_for_training(spark, input_path)
     model = sentiment.fit_sentiment_model(reviews, read_stop_words(spark, stop_words_path), penalty)
     predictions = materialize(sentiment.score_test_reviews(model, reviews), "sentiment-predictions")
 
@@ -89,7 +92,7 @@ def train_sentiment_model(
 ) -> DataFrame:
     """Fit the sentiment model, save it with its vocabulary in a new folder, list its weights."""
     files.require_absent(spark, model_path)
-    reviews = read_training_reviews(spark, input_path)
+    reviews = _read_for_training(spark, input_path)
     model = sentiment.fit_sentiment_model(reviews, read_stop_words(spark, stop_words_path), penalty)
     save_model(spark, model, model_path)
     return term_weights(spark, model)
@@ -105,7 +108,7 @@ def train_rating_model(
     """Fit a small, penalised rating model, save it in a new folder and list its weights."""
     files.require_absent(spark, model_path)
     model = rating.fit_rating_model(
-        drop_incomplete(read_training_reviews(spark, input_path)),
+        drop_incomplete(_read_for_training(spark, input_path)),
         read_stop_words(spark, stop_words_path),
         penalty,
         rating.COMPACT_FEATURES,
@@ -115,6 +118,19 @@ def train_rating_model(
     return term_weights(spark, model)
 
 
+def score_reviews(
+    spark: SparkSession, input_path: str, model_path: str, output_path: str
+) -> DataFrame:
+    """Apply a saved rating or sentiment model to every review with a text; write a new table."""
+    files.require_absent(spark, output_path)
+    model = load_model(spark, model_path)
+    columns = ["review_id", "parent_asin", "rating", "text"]
+    reviews = drop_incomplete(read_reviews(spark, input_path, columns, spread=True), ["text"])
+    is_classifier = isinstance(model.stages[-1], LogisticRegressionModel)
+    predict = sentiment.predict_sentiment if is_classifier else rating.predict_rating
+    return write_table(predict(model, reviews).drop("text", "words"), output_path)
+
+
 def fit_text_features(
     spark: SparkSession, input_path: str, features_path: str, stop_words_path: str | None = None
 ) -> None:
@@ -129,14 +145,14 @@ def measure_feed_coverage(
     spark: SparkSession, feed_path: str, features_path: str, output_path: str
 ) -> DataFrame:
     """Write, for each delivery with a text, how much of it the saved features cover."""
+    files.require_apart(spark, output_path, feed_path, features_path)
     feed = drop_incomplete(read_feed(spark, feed_path), ["text"])
     features = load_model(spark, features_path)
     # Repeats are dropped last, so that the shuffle carries five numbers instead of the text.
     coverage = vocabulary_coverage(features, feed, ["delivery_id", "review_id"]).distinct()
-    coverage.write.parquet(output_path, mode="overwrite")
-    return spark.read.schema(coverage.schema).parquet(output_path)
+    return write_table(coverage, output_path, overwrite=True)
 
 
-def read_training_reviews(spark: SparkSession, path: str) -> DataFrame:
+def _read_for_training(spark: SparkSession, path: str) -> DataFrame:
     """The columns that the models use, ready for the several passes of a fit."""
-    return read_reviews(spark, path, TRAINING_COLUMNS, reread=True, spread=True)
+    return read_reviews(spark, path, _TRAINING_COLUMNS, reread=True, spread=True)

@@ -42,6 +42,7 @@ def rank_saved_words(
 
     Quotes and commas are trimmed from the words. `merge` adds up entries that then are equal.
     """
+    files.require_apart(spark, output_path, input_path)
     if not overwrite:
         files.require_absent(spark, output_path)
     parsed = parse_count_lines(read_lines(spark, input_path))
@@ -59,6 +60,8 @@ def count_and_rank_words(
 
     A restart reuses counts that were finished for the same input path and redoes any others.
     """
+    files.require_apart(spark, counts_path, input_path)
+    files.require_apart(spark, output_path, input_path, counts_path)
     source = hashlib.sha256(input_path.encode()).hexdigest()[:16]
     finished = files.child(counts_path, f"_COUNTED-{source}")
     if files.exists(spark, finished):
@@ -74,6 +77,7 @@ def load_saved_counts(spark: SparkSession, input_path: str, output_path: str) ->
 
     The two are `outcome=accepted` and `outcome=quarantined` under the output path.
     """
+    files.require_apart(spark, output_path, input_path)
     parsed = parse_count_lines(read_lines(spark, input_path))
     return write_with_quarantine(parsed, F.col("valid"), output_path)
 

@@ -149,29 +149,31 @@ def vocabulary_of(model: PipelineModel) -> list[str]:
 
 def term_rows(features: PipelineModel, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The vectors in long form: a row per review and term, with `term_count` and any `tf_idf`."""
-    terms = vocabulary_of(features)
-    scaling = [s.getScalingVec() for s in features.stages if isinstance(s, ElementwiseProduct)]
+    terms, last = vocabulary_of(features), features.stages[-1]
+    weighted = isinstance(last, ElementwiseProduct)
     vocabulary = small_frame(
         examples.sparkSession,
         "term_index int, term string, idf double",
         term_index=np.arange(len(terms)),
         term=terms,
-        idf=scaling[0].toArray()[: len(terms)] if scaling else np.ones(len(terms)),
+        idf=last.getScalingVec()[: len(terms)] if weighted else np.ones(len(terms)),
     )
-    entries = F.arrays_zip(
-        _sparse("term_counts")["indices"].alias("term_index"),
-        _sparse("term_counts")["values"].alias("count"),
-    )
-    values = [F.col("count").cast("int").alias("term_count")]
-    if scaling:
-        values.append((F.col("count") * F.col("idf")).alias("tf_idf"))
+    counts = _sparse("term_counts")
+    entries = F.arrays_zip(counts["indices"].alias("term_index"), counts["values"].alias("count"))
     # The vocabulary is no larger than the size that it was fitted with.
-    return (
-        features.transform(examples)
+    rows = (
+        PipelineModel(features.stages[:-1] if weighted else features.stages)
+        .transform(examples)
         .select(*keep, F.inline(entries))
         .join(F.broadcast(vocabulary), "term_index")
-        .select(*keep, "term", *values)
+        .select(
+            *keep,
+            "term",
+            F.col("count").cast("int").alias("term_count"),
+            (F.col("count") * F.col("idf")).alias("tf_idf"),
+        )
     )
+    return rows if weighted else rows.drop("tf_idf")
 
 
 def vocabulary_coverage(features: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -17,6 +17,16 @@ def rmse(actual: str = "rating", predicted: str = "prediction") -> Column:
     return F.sqrt(F.avg(error * error))
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of predicted `probability`: its mean, beside the share that really is positive."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)) / bands
+    return scored.groupBy(band.alias("band_start")).agg(
+        F.count("*").alias("review_count"),
+        F.avg("probability").alias("avg_probability"),
+        F.avg("label").alias("positive_share"),
+    )
+
+
 def outcomes(scored: DataFrame, score: str = "probability", label: str = "label") -> DataFrame:
     """Add the columns that the ROC measures read: `score`, `positives` and `negatives`."""
     return scored.withColumns(

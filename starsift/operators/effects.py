@@ -95,7 +95,8 @@ def _links(cells: DataFrame, items: DataFrame) -> DataFrame:
         "item", "rater", "count", "rater_cells", "rater_weight"
     )
     rater_salts = salt_count(spark, "rater_cells")
-    return join_lookup(connecting, items.select("item", "item_cells"), ["item"], "item_cells").select(
+    item_sizes = items.select("item", "item_cells")
+    return join_lookup(connecting, item_sizes, ["item"], "item_cells").select(
         "item",
         "rater",
         "count",

@@ -22,7 +22,7 @@ from starsift.operators.skew import (
 from starsift.session import shuffle_width
 from starsift.sources.scratch import materialize
 
-# The pairs of a member with more sets than this are shared out, about this many left sets per part.
+# A member's pairs are shared out in parts that each take about this many of its sets.
 SETS_PER_PART = 200
 
 
@@ -62,14 +62,15 @@ def _candidates(prefixes: DataFrame) -> DataFrame:
         .join(right, ["member", "salt"])
         .where(F.col("a.set") < F.col("b.set"))
     )
-    # Of the two members put aside, only the less busy one can also be in the other set.
-    other_set = F.when(F.col("a.busiest") < F.col("b.busiest"), F.col("b.set"))
+    # Of the two members put aside, only the less busy one can also be in the other set. If they
+    # are the same, either set will do, and the smaller one makes the less crowded join key.
+    a, b = (F.struct(f"{side}.busiest", (-F.col(f"{side}.size")).alias("small")) for side in "ab")
     return proposed.groupBy(
         F.col("a.set").alias("set_a"),
         F.col("b.set").alias("set_b"),
         (F.col("a.size") + F.col("b.size")).alias("sizes"),
         F.least("a.busiest", "b.busiest")["member"].alias("member"),
-        other_set.otherwise(F.col("a.set")).alias("set"),
+        F.when(a < b, F.col("b.set")).otherwise(F.col("a.set")).alias("set"),
     ).agg(F.count("*").alias("shared"))
 
 

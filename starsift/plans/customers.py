@@ -1,12 +1,15 @@
 """What the people behind the reviews do."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import sums
+from starsift.functions.ratings import STARS, mean_rating, rating_totals
 from starsift.functions.text import word_count
-from starsift.functions.times import MINUTE_MS
+from starsift.functions.times import MINUTE_MS, review_year
 from starsift.operators.overlaps import overlapping_sets
 from starsift.operators.sessions import with_session_start
+from starsift.operators.versions import VERSION_COLUMNS, newest_versions
 from starsift.plans.selection import drop_incomplete
 
 SITTING_GAP_MS = 30 * MINUTE_MS
@@ -28,6 +31,66 @@ def reviewer_profiles(reviews: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohorts(reviews: DataFrame) -> DataFrame:
+    """Customers by the year of their first review, and how many of them write in each later year.
+
+    This tells whether a trend in ratings comes from new customers or from old ones changing.
+    """
+    active_years = (
+        drop_incomplete(reviews, ["user_id", "timestamp"])
+        .groupBy("user_id", review_year().alias("year"))
+        .agg(F.count("*").alias("review_count"), *rating_totals())
+        .withColumn("first_year", F.min("year").over(Window.partitionBy("user_id")))
+    )
+    cohort_size = F.max("customers").over(Window.partitionBy("first_year"))
+    return (
+        active_years.groupBy("first_year", "year")
+        .agg(
+            F.count("*").alias("customers"),
+            *sums("review_count"),
+            mean_rating(F.sum("rating_sum"), F.sum("rating_count")).alias("avg_rating"),
+        )
+        .withColumn("retention", F.col("customers") / cohort_size)
+    )
+
+
+def rating_edits(reviews: DataFrame, feed: DataFrame) -> DataFrame:
+    """How many stored reviews the feed moves from each rating to each other, or leaves at it."""
+    newest = newest_versions(feed.select(*VERSION_COLUMNS, F.col("rating").alias("new_rating")))
+    return (
+        reviews.select("review_id", F.col("rating").alias("old_rating"))
+        .join(newest, "review_id")
+        .groupBy("old_rating", "new_rating")
+        .agg(F.count("*").alias("review_count"))
+    )
+
+
+def helpfulness_by_trait(reviews: DataFrame) -> DataFrame:
+    """What makes readers vote for a review: the votes by its length, images, stars and purchase.
+
+    Votes are heavy-tailed, so the share of reviews with any vote is given beside the mean.
+    """
+    words = F.col("words")
+    length = F.when(words < 20, "short").when(words < 100, "medium").otherwise("long")
+    voted_on = drop_incomplete(reviews, ["helpful_vote"]).withColumn("words", word_count("text"))
+    traits = voted_on.select(
+        "helpful_vote",
+        length.alias("length"),
+        F.when(F.array_size("images") > 0, "some").otherwise("none").alias("images"),
+        F.when(F.col("rating").isin(*STARS), F.floor("rating").cast("string")).alias("stars"),
+        F.col("verified_purchase").cast("string").alias("verified"),
+    )
+    return (
+        traits.unpivot("helpful_vote", None, "trait", "value")
+        .groupBy("trait", "value")
+        .agg(
+            F.count("*").alias("review_count"),
+            F.avg((F.col("helpful_vote") > 0).cast("int")).alias("voted_share"),
+            F.avg("helpful_vote").alias("avg_votes"),
+        )
+    )
+
+
 def co_reviewed_products(reviews: DataFrame) -> DataFrame:
     """Pairs of products that two or more people both reviewed.
 

@@ -1,13 +1,13 @@
 """Rankings, trends and ratings of products.
 
 One product can hold a large part of all reviews. Windows by product therefore run only over rows
-that are already one per year or day; anything finer goes through the skew-safe operators.
+that are already one per year, month or day; anything finer goes through the skew-safe operators.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import named
+from starsift.functions.columns import comparable, named
 from starsift.functions.ratings import mean_rating, rating_measures, rating_totals, sentiment_label
 from starsift.functions.times import review_date, review_year
 from starsift.operators.effects import fit_item_effects
@@ -189,6 +189,37 @@ def review_bursts(
     )
 
 
+def rating_shifts(reviews: DataFrame, min_ratings: int = 10) -> DataFrame:
+    """Per product, the month from which its ratings differ most from those before.
+
+    This finds a bad batch or a fixed firmware. `strength` is the difference of the two means,
+    weighted by how many ratings stand behind each: divided by the spread of single ratings, it is
+    the t statistic. Both sides need `min_ratings`, and ties go to the earlier month.
+    """
+    months = (
+        drop_incomplete(reviews, ["parent_asin", "timestamp", "rating"])
+        .groupBy("parent_asin", F.trunc(review_date(), "month").alias("month"))
+        .agg(*rating_totals())
+    )
+    in_order = Window.partitionBy("parent_asin").orderBy("month")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    count, total = F.sum("rating_count"), F.sum("rating_sum")
+    before, after = count.over(earlier), count.over(ever) - count.over(earlier)
+    before_mean = mean_rating(total.over(earlier), before)
+    after_mean = mean_rating(total.over(ever) - total.over(earlier), after)
+    cuts = months.select(
+        "parent_asin",
+        "month",
+        before.alias("before_count"),
+        before_mean.alias("before_avg_rating"),
+        after.alias("after_count"),
+        after_mean.alias("after_avg_rating"),
+        (F.abs(after_mean - before_mean) / F.sqrt(1 / before + 1 / after)).alias("strength"),
+    ).where(F.least("before_count", "after_count") >= min_ratings)
+    return first_per_group(cuts, ["parent_asin"], [comparable("strength").desc(), "month"])
+
+
 def most_helpful_reviews(reviews: DataFrame) -> DataFrame:
     """Each product's positive and its critical review with the most votes, ties by smaller id."""
     candidates = drop_incomplete(reviews, ["parent_asin", "rating", "text"]).select(

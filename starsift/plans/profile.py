@@ -69,7 +69,8 @@ def profile_lines(lines: DataFrame) -> DumpProfile:
 
 def _parse_variant_type(text: str) -> DataType:
     """Read `OBJECT<...>` as a struct, leaving quoted field names as they are."""
-    return DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT< ", text))
+    as_struct = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT< ", text)
+    return DataType.fromDDL(as_struct)
 
 
 def _as_json_type(data_type: DataType) -> DataType:

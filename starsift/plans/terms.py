@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import named
-from starsift.functions.ratings import STARS, sentiment_label
+from starsift.functions.columns import comparable
+from starsift.functions.ratings import STARS, mean_rating, rating_totals, sentiment_label
 from starsift.functions.text import split_terms
 from starsift.functions.times import review_year
 from starsift.operators.ranking import top_per_group
-from starsift.operators.skew import with_group_totals
+from starsift.operators.skew import join_lookup, with_group_totals
 from starsift.operators.totals import attach_total
 from starsift.plans.selection import drop_incomplete, filter_rated_text
 from starsift.sources.scratch import materialize
@@ -21,7 +21,7 @@ def top_terms_by_rating(reviews: DataFrame, stop_words: Sequence[str], n: int =
     starred = reviews.where(F.col("rating").isin(*STARS)).withColumn(
         "stars", F.col("rating").cast("int")
     )
-    counts, _ = _aggregate_terms(starred, ["stars"], stop_words, count=F.count("*"))
+    counts, _ = _aggregate_terms(starred, ["stars"], stop_words, [F.count("*").alias("count")])
     five_totals = counts.groupBy("stars").agg(F.sum("count").alias("total"))
     return (
         top_per_group(counts, ["stars"], [F.desc("count"), "term"], n)
@@ -32,8 +32,9 @@ def top_terms_by_rating(reviews: DataFrame, stop_words: Sequence[str], n: int =
 
 def product_keywords(reviews: DataFrame, stop_words: Sequence[str], n: int = 10) -> DataFrame:
     """Each product's `n` most distinctive terms, by TF-IDF over the products' pooled reviews."""
+    with_product = drop_incomplete(reviews, ["parent_asin"])
     counts, products = _aggregate_terms(
-        drop_incomplete(reviews, ["parent_asin"]), ["parent_asin"], stop_words, count=F.count("*")
+        with_product, ["parent_asin"], stop_words, [F.count("*").alias("count")]
     )
     spread = attach_total(
         with_group_totals(counts, ["term"], "products_with_term"),
@@ -41,13 +42,43 @@ def product_keywords(reviews: DataFrame, stop_words: Sequence[str], n: int = 10)
     )
     rarity = F.log((F.col("products") + 1) / (F.col("products_with_term") + 1))
     scored = spread.select("parent_asin", "term", "count", (F.col("count") * rarity).alias("score"))
-    # Scores that differ only in their last bits are ties.
-    order = [F.rint(F.col("score") * 1e9).desc(), "term"]
+    order = [comparable("score").desc(), "term"]
     return top_per_group(scored, ["parent_asin"], order, n).select(
         "parent_asin", "place", "term", "count", "score"
     )
 
 
+def product_pros_and_cons(
+    reviews: DataFrame, stop_words: Sequence[str], n: int = 3, min_reviews: int = 5
+) -> DataFrame:
+    """Each product's `n` terms whose reviews rate it most above (`pro`) and below (`con`) its mean.
+
+    `effect` is that difference in stars, shrunk as if `min_reviews` further reviews with the term
+    had been average, so that a handful of extreme ratings does not lead the list.
+    """
+    rated = drop_incomplete(reviews, ["parent_asin", "rating"])
+    terms, products = _aggregate_terms(
+        rated, ["parent_asin"], stop_words, rating_totals(), once_per_review=True
+    )
+    count = F.col("rating_count")
+    common = terms.where(count >= min_reviews)
+    means = (
+        common.groupBy("parent_asin")
+        .agg(F.count("*").alias("terms"))
+        .join(products.select("parent_asin", mean_rating().alias("mean")), "parent_asin")
+    )
+    effect = (F.col("rating_sum") - count * F.col("mean")) / (count + min_reviews)
+    effects = (
+        join_lookup(common, means, ["parent_asin"], "terms")
+        .withColumns({"effect": effect, "side": F.when(effect > 0, "pro").otherwise("con")})
+        .where(comparable("effect") != 0)
+    )
+    order = [F.abs(comparable("effect")).desc(), "term"]
+    return top_per_group(effects, ["parent_asin", "side"], order, n).select(
+        "parent_asin", "side", "place", "term", count.alias("review_count"), "effect"
+    )
+
+
 def sentiment_term_lift(
     reviews: DataFrame, stop_words: Sequence[str], min_reviews: int = 5
 ) -> DataFrame:
@@ -55,14 +86,13 @@ def sentiment_term_lift(
 
     Both rates are smoothed, so that a term seen on one side only gets a finite lift.
     """
+    aggregates = [
+        F.count_if(sentiment_label() == 1).alias("positive_reviews"),
+        F.count_if(sentiment_label() == 0).alias("negative_reviews"),
+        F.avg("rating").alias("avg_rating"),
+    ]
     counts, all_reviews = _aggregate_terms(
-        filter_rated_text(reviews),
-        [],
-        stop_words,
-        once_per_review=True,
-        positive_reviews=F.count_if(sentiment_label() == 1),
-        negative_reviews=F.count_if(sentiment_label() == 0),
-        avg_rating=F.avg("rating"),
+        filter_rated_text(reviews), [], stop_words, aggregates, once_per_review=True
     )
     positive, negative = F.col("positive_reviews"), F.col("negative_reviews")
     prior_odds = all_reviews.select(((positive + 2) / (negative + 2)).alias("prior_odds"))
@@ -79,7 +109,7 @@ def rising_terms(
     """Each year's `n` terms whose number of reviews grew most against the year before."""
     dated = drop_incomplete(reviews, ["timestamp"]).withColumn("year", review_year())
     counts, years = _aggregate_terms(
-        dated, ["year"], stop_words, once_per_review=True, review_count=F.count("*")
+        dated, ["year"], stop_words, [F.count("*").alias("review_count")], once_per_review=True
     )
     years_with_a_past = years.select((F.col("year") + 1).alias("year"))
     year_before = Window.partitionBy("term").orderBy("year").rangeBetween(-1, -1)
@@ -100,8 +130,8 @@ def _aggregate_terms(
     reviews: DataFrame,
     keys: Sequence[str],
     stop_words: Sequence[str],
+    aggregates: Sequence[Column],
     once_per_review: bool = False,
-    **aggregates: Column,
 ) -> tuple[DataFrame, DataFrame]:
     """Aggregate the reviews that have a text: per keys and term, and per keys over all reviews.
 
@@ -116,7 +146,7 @@ def _aggregate_terms(
         .withColumn("term", F.explode(F.array_append(terms, F.lit(None).cast("string"))))
         .where(term.isNull() | ~term.isin(*stop_words))
         .groupBy(*keys, term)
-        .agg(*named(aggregates)),
+        .agg(*aggregates),
         "terms",
     )
     return aggregated.where(term.isNotNull()), aggregated.where(term.isNull()).drop("term")

@@ -9,6 +9,7 @@ _WHITE_SPACE = (
 )
 
 DAY = "CAST(epoch_ms(timestamp) AS DATE)"
+MONTH = f"CAST(date_trunc('month', {DAY}) AS DATE)"
 YEAR = f"CAST(year({DAY}) AS INTEGER)"
 LABEL = "CAST(rating >= 4 AS INTEGER)"
 RATED_TEXT = "rating IS NOT NULL AND text IS NOT NULL"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs import training
-from starsift.models import baselines, rating, sentiment, topics
+from starsift.models import baselines, metrics, rating, sentiment, topics
 from starsift.queries import _sql as sql
 from starsift.queries._tables import load_reviews, load_stop_words, load_texts, table_path
 from starsift.sources.scratch import scratch_path
@@ -43,6 +43,18 @@ def sentiment_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.yearly_report(_scored_test_reviews(spark, data_dir))
 
 
+def sentiment_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the sentiment model's probabilities hold on the test reviews, in ten bands."""
+    return metrics.calibration(_scored_test_reviews(spark, data_dir))
+
+
+def score_stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review with a text, rated or not, scored by a saved sentiment model."""
+    reviews, model, stop_words = _job_paths(spark, data_dir)
+    training.train_sentiment_model(spark, reviews, model, stop_words)
+    return training.score_reviews(spark, reviews, model, scratch_path(spark, "scores"))
+
+
 def rating_text_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 held-out reviews whose text most contradicts their stars."""
     return sentiment.strongest_mismatches(_scored_test_reviews(spark, data_dir))

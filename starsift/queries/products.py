@@ -1,10 +1,10 @@
-"""Products and the people who review them."""
+"""Rankings, trends and ratings of products."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs import reports
-from starsift.plans import customers, products
+from starsift.plans import products
 from starsift.queries import _sql as sql
 from starsift.queries._tables import load_reviews, table_path
 from starsift.sources.scratch import scratch_path
@@ -166,6 +166,27 @@ WHERE 6 * review_count > prior_count
 """
 
 
+def product_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month from which each product's ratings differ most from its earlier ones."""
+    return products.rating_shifts(load_reviews(spark, data_dir))
+
+
+PRODUCT_RATING_SHIFTS_SQL = f"""
+WITH cuts AS (
+    SELECT DISTINCT parent_asin, month,
+           count(*) OVER before AS before_count, avg(rating) OVER before AS before_avg_rating,
+           count(*) OVER after AS after_count, avg(rating) OVER after AS after_avg_rating
+    FROM (SELECT parent_asin, {sql.MONTH} AS month, rating FROM {_DATED} WHERE rating IS NOT NULL)
+    WINDOW by_month AS (PARTITION BY parent_asin ORDER BY month),
+           before AS (by_month RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
+           after AS (by_month RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT *, abs(after_avg_rating - before_avg_rating) / sqrt(1 / before_count + 1 / after_count)
+              AS strength
+FROM cuts WHERE before_count >= 10 AND after_count >= 10
+QUALIFY row_number() OVER (PARTITION BY parent_asin ORDER BY round(strength, 9) DESC, month) = 1
+"""
+
+
 def most_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's most helpful positive and most helpful critical review."""
     return products.most_helpful_reviews(load_reviews(spark, data_dir))
@@ -182,33 +203,3 @@ QUALIFY row_number() OVER (
 def adjusted_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ratings corrected for harsh or generous customers and for having few reviews."""
     return products.adjusted_product_ratings(load_reviews(spark, data_dir))
-
-
-def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per customer with activity, mean rating, votes received and words written."""
-    return customers.reviewer_profiles(load_reviews(spark, data_dir))
-
-
-REVIEWER_PROFILES_SQL = f"""
-SELECT user_id, count(*) AS review_count, count(DISTINCT parent_asin) AS product_count,
-       avg(rating) AS avg_rating, count(*) FILTER (verified_purchase) AS verified_count,
-       CAST(sum(coalesce(helpful_vote, 0)) AS BIGINT) AS helpful_votes,
-       CAST(sum({sql.WORD_COUNT}) AS BIGINT) AS word_count
-FROM reviews WHERE user_id IS NOT NULL GROUP BY user_id
-"""
-
-
-def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that at least two people both reviewed."""
-    return customers.co_reviewed_products(load_reviews(spark, data_dir))
-
-
-CO_REVIEWED_PRODUCTS_SQL = """
-WITH links AS (
-    SELECT user_id, parent_asin, count(*) OVER (PARTITION BY parent_asin) AS audience
-    FROM reviews WHERE user_id IS NOT NULL GROUP BY user_id, parent_asin)
-SELECT a.parent_asin AS product_a, b.parent_asin AS product_b, count(*) AS shared_reviewers,
-       count(*) / (a.audience + b.audience - count(*)) AS overlap
-FROM links AS a JOIN links AS b ON a.user_id = b.user_id AND a.parent_asin < b.parent_asin
-GROUP BY product_a, product_b, a.audience, b.audience HAVING shared_reviewers >= 2
-"""

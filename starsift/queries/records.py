@@ -117,7 +117,8 @@ def five_star_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIVE_STAR_REVIEWS_SQL = f"""
-SELECT layout, record_id, {sql.FLAT_RECORD} FROM {_BOTH_LAYOUTS} WHERE rating = 5 AND text IS NOT NULL
+SELECT layout, record_id, {sql.FLAT_RECORD}
+FROM {_BOTH_LAYOUTS} WHERE rating = 5 AND text IS NOT NULL
 """
 
 

@@ -58,8 +58,7 @@ SELECT DISTINCT month,
        avg(rating) OVER (PARTITION BY month) AS avg_rating,
        count(*) OVER twelve_months AS trailing_count,
        avg(rating) OVER twelve_months AS trailing_avg_rating
-FROM (SELECT CAST(date_trunc('month', {sql.DAY}) AS DATE) AS month, rating
-      FROM reviews WHERE timestamp IS NOT NULL)
+FROM (SELECT {sql.MONTH} AS month, rating FROM reviews WHERE timestamp IS NOT NULL)
 WINDOW twelve_months AS (ORDER BY month RANGE INTERVAL 11 MONTH PRECEDING)
 """
 

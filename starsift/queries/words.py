@@ -85,6 +85,27 @@ FROM scored QUALIFY place <= 10
 """
 
 
+def product_pros_and_cons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three terms that go with each product's best and with its worst ratings."""
+    reviews = load_texts(spark, data_dir)
+    return terms.product_pros_and_cons(reviews, load_stop_words(spark, data_dir))
+
+
+PRODUCT_PROS_AND_CONS_SQL = f"""
+WITH means AS (
+    SELECT parent_asin, avg(rating) AS mean FROM reviews WHERE text IS NOT NULL GROUP BY 1
+), effects AS (
+    SELECT parent_asin, term, count(rating) AS review_count,
+           sum(rating - mean) / (review_count + 5) AS effect,
+           CASE WHEN effect > 0 THEN 'pro' ELSE 'con' END AS side
+    FROM (SELECT DISTINCT * FROM {sql.TERMS}) JOIN means USING (parent_asin)
+    GROUP BY parent_asin, term HAVING review_count >= 5 AND round(effect, 9) <> 0)
+SELECT parent_asin, side, {sql.place("parent_asin, side", "round(abs(effect), 9) DESC, term")},
+       term, review_count, effect
+FROM effects QUALIFY place <= 3
+"""
+
+
 def sentiment_term_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which terms go with positive and which with negative reviews."""
     reviews = load_texts(spark, data_dir)

@@ -29,6 +29,18 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Output path already exists: {path}")
 
 
+def require_apart(spark: SparkSession, output_path: str, *other_paths: str | None) -> None:
+    """Fail if replacing an output would destroy one of the job's other paths."""
+
+    def qualified(path: str) -> str:
+        file_system, location = _resolve(spark, path)
+        return child(file_system.makeQualified(location).toString(), "")
+
+    for path in filter(None, other_paths):
+        if qualified(path).startswith(qualified(output_path)):
+            raise ValueError(f"The output {output_path} would replace {path}")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's entries; none if the folder does not exist."""
     return [status.getPath().getName() for status in _matches(spark, child(path, "*"))]

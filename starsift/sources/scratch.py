@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources import files
+from starsift.sources.parquet import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,10 +19,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, as a scratch table, and return a DataFrame that reads that table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -18,7 +18,8 @@ NEW_YEAR = epoch_ms("2024-01-01")
 _WHOLE_TEXTS = [None, "", " ", "\t\n", "null", "\\N", "!!!", '"', "\\", "\xa0", "The", "a\r\nb"]
 _WORDS = [
     *["great", "Great,", '"great"', "BROKEN", "don't", "not", "the", "refund", "5/5", "<br />"],
-    *["stopped working", "café", "ÉTÉ", "ΟΔΟΣ", "İyi", "😀", "\uff21", "a\u200bb", "c:\\new", "\x7f"],
+    *["stopped working", "café", "ÉTÉ", "ΟΔΟΣ", "İyi", "😀", "\uff21"],
+    *["a\u200bb", "c:\\new", "\x7f"],
 ]
 _GAPS = [" "] * 8 + ["  ", "\t", "\n", "\r\n", "\x0b", "\x1f", "\x85", "\xa0", "\u2028", "\u3000"]
 _IMAGE = {"attachment_type": "IMAGE", "large_image_url": "l.jpg", "small_image_url": ""}
@@ -47,7 +48,8 @@ _ODD_LINES = [
     '  {"rating": 5, "style": {"size": 2}} \t',
 ]
 _SAVED_COUNTS = [
-    *["('great', 5)", "('great', 5)", "('\"great', 3)", "('great,', 3)", '("don\'t", 4)', "('', 1)"],
+    *["('great', 5)", "('great', 5)", "('\"great', 3)", "('great,', 3)"],
+    *['("don\'t", 4)', "('', 1)"],
     *["('\",', 2)", "('late', '7')", "('less', -2)", "('big', 5000000000)", "('Great', 007)"],
     *[r"('it\'s-\"so\"', 2)", r"('a\\n', 1)", r"('a\n\t\x7f\u200b\U0001f600', 1)", "(' a ', 1)"],
     *["", "not a tuple", "('bad', 'x')", "(12, 1)", "('cut', 1", "('sum', 1 + 1)", "('none',)"],

@@ -26,7 +26,8 @@ TABLES = ("reviews", "review_lines", "legacy_reviews", "review_feed", "saved_cou
 FEED_START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 TRICKY_TEXT = st.text(
-    st.sampled_from("ab \t\n\r\x00\x1f\x85\xa0\u200b\u2028\ufeff\"',\\#😀") | st.characters(codec="utf-8")
+    st.sampled_from("ab \t\n\r\x00\x1f\x85\xa0\u200b\u2028\ufeff\"',\\#😀")
+    | st.characters(codec="utf-8")
 )
 
 # DuckDB's names for the types that results have, and Spark's.

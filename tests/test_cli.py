@@ -3,6 +3,7 @@
 import pytest
 
 from starsift.cli import COMMANDS, main
+from starsift.sources.versioned import VersionedTable
 from starsift.streaming.summaries import read_word_counts
 from tests.helpers import assert_same_rows, epoch_ms, write_lines, written_lines
 
@@ -49,3 +50,12 @@ def test_any_query_can_be_written(tiny_dir, tmp_path):
     assert len(written_lines(tmp_path / "out")) == 11
     with pytest.raises(SystemExit, match="Choose from: .*yearly_summary"):
         main(["query", "misspelt", tiny_dir, str(tmp_path / "other")])
+
+
+def test_superseded_commits_are_listed(spark, tmp_path, capsys):
+    table = VersionedTable(spark, str(tmp_path), "id long")
+    table.replace(spark.range(1))
+    (first,) = tmp_path.iterdir()
+    table.replace(spark.range(2))
+    main(["superseded", str(tmp_path)])
+    assert capsys.readouterr().out == f"{first}\n"

@@ -38,18 +38,21 @@ def assert_thinned_curve(curve, scores, labels, bins):
     assert len(set(points[:, 0])) == len(points) <= 2 * bins
     assert set(points[:, 0]) <= set(scores) and points[-1, 0] == scores.min()
     for threshold, *rates in points:
-        assert rates == pytest.approx([(scores[side] >= threshold).mean() for side in (labels, ~labels)])
+        reached = scores >= threshold
+        assert rates == pytest.approx([reached[labels].mean(), reached[~labels].mean()])
     area = np.trapezoid([0, *points[:, 1]], [0, *points[:, 2]])
     assert area == pytest.approx(exact.auc(scores, labels), abs=1 / (2 * bins))
 
 
 def test_distinct_customers_and_products(spark, data_dir, reviews):
-    groups = {("year", year): rows for year, rows in reviews.groupby("year")} | {("total", 0): reviews}
+    groups = {("year", year): rows for year, rows in reviews.groupby("year")}
+    groups["total", 0] = reviews
     result = estimates.approx_distinct_reviewers(spark, data_dir).collect()
     assert len(result) == len(groups)
     for level, year, *counts in result:
         rows = groups[level, year or 0]
-        assert counts == [len(rows), roughly(rows.user_id.nunique()), roughly(rows.parent_asin.nunique())]
+        customers, products = rows.user_id.nunique(), rows.parent_asin.nunique()
+        assert counts == [len(rows), roughly(customers), roughly(products)]
 
 
 def test_vocabulary_growth(spark, data_dir, reviews):

@@ -28,7 +28,7 @@ def parse_lines(spark, lines):
 
 def test_exactly_pythons_white_space_separates_words(spark):
     characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
-    texts = ["a".join(characters[start : start + 5000]) for start in range(0, len(characters), 5000)]
+    texts = ["a".join(characters[at : at + 5000]) for at in range(0, len(characters), 5000)]
     assert evaluate(spark, texts, text.split_words("value")) == [t.split() for t in texts]
 
 

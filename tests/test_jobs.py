@@ -139,6 +139,28 @@ def test_some_outputs_are_never_replaced(spark, dumps, output, job):
     assert written_lines(output) == ["precious"]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.write_yearly_summary,
+        reports.write_top_product_trends,
+        reports.write_top_product_words,
+        reports.check_review_table,
+        loading.ingest_review_lines,
+        word_counts.load_saved_counts,
+        training.evaluate_sentiment_model,
+        lambda spark, dump, output: loading.merge_review_layouts(spark, dump, dump, output),
+        lambda spark, dump, output: exports.export_rated_reviews(spark, output, dump),
+        lambda spark, dump, output: word_counts.count_and_rank_words(spark, dump, output, "top"),
+    ],
+)
+def test_no_job_replaces_its_own_input(spark, output, job):
+    dump = write_lines(output / "part-0", ["precious"])
+    with pytest.raises(ValueError, match="would replace"):
+        job(spark, dump, output.as_uri())
+    assert written_lines(output) == ["precious"]
+
+
 def test_five_star_export_holds_whole_records_of_both_layouts(spark, dumps, awkward_dir, output):
     exports.export_rated_reviews(spark, str(output), legacy_path=dumps.legacy, rating=1)
     exports.export_rated_reviews(spark, str(output), dumps.reviews, dumps.legacy)
@@ -190,7 +212,8 @@ def test_merging_a_legacy_dump_again_adds_nothing(spark, dumps, awkward_dir, tmp
 
 
 def test_an_older_feed_never_undoes_a_newer_one(spark, tmp_path, output):
-    stored = write_table(tmp_path / "reviews.parquet", [review(1, text="old", rating=1.0), review(2)])
+    reviews = [review(1, text="old", rating=1.0), review(2)]
+    stored = write_table(tmp_path / "reviews.parquet", reviews)
     feeds = {
         "newer": [delivery(5, 1, hours=9, text="newest"), delivery(6, 3, hours=1, text="first")],
         "older": [delivery(7, 1, hours=8, text="stale"), delivery(8, 3, hours=1, text="second")],
@@ -216,7 +239,7 @@ def test_a_stopped_upsert_leaves_the_earlier_table(spark, dumps, awkward_dir, ou
 
 
 @pytest.mark.parametrize("commit", [2, 3, 4])
-def test_a_refreshed_summary_survives_stops_and_repeats(spark, dumps, awkward_dir, tmp_path, commit):
+def test_a_refresh_survives_stops_and_repeats(spark, dumps, awkward_dir, tmp_path, commit):
     table = str(tmp_path / "table")
     part = write_lines(tmp_path / "part.jsonl", table_rows(awkward_dir, "review_feed")[::2])
     with stopping_at_commit(commit), pytest.raises(Stopped):
@@ -287,6 +310,14 @@ def test_the_rating_job_reports_and_exports(spark, dumps, output, log):
     assert "('true', 0.0)" in log.text
 
 
+def test_a_saved_rating_model_scores_another_dump(spark, dumps, tmp_path, output):
+    model = str(tmp_path / "model")
+    weights = dict(training.train_rating_model(spark, dumps.reviews, model).collect())
+    dump = write_lines(tmp_path / "new.gz", [{"review_id": 1, "text": "unheard of"}, {"rating": 5}])
+    scores = training.score_reviews(spark, dump, model, str(output))
+    assert_same_rows(scores, [(1, None, None, weights[None])])
+
+
 def test_the_sentiment_job_works_on_a_dump_without_ids(spark, dumps, output, log):
     write_lines(output / "part-stale.csv", ["left by an earlier run"])
     predictions, area = training.evaluate_sentiment_model(spark, dumps.raw, str(output))

@@ -1,4 +1,4 @@
-"""Parsing and profiling dumps. All lines are made up for the tests, and many are broken on purpose."""
+"""Parsing and profiling dumps. All lines are made up for the tests; many are broken on purpose."""
 
 import json
 import random
@@ -40,7 +40,8 @@ def test_damaged_lines_are_malformed_exactly_when_python_rejects_them(spark, con
         line = intact
         for _ in range(chance.randint(1, 3)):
             at = chance.randrange(len(line) + 1)
-            line = line[:at] + chance.choice([*"{}[],:\"'\\ 0e.\t", ""]) + line[at + chance.randint(0, 2) :]
+            inserted = chance.choice([*"{}[],:\"'\\ 0e.\t", ""])
+            line = line[:at] + inserted + line[at + chance.randint(0, 2) :]
         lines.append(line)
     parsed = parse(spark, lines)
     assert len(parsed) == len(lines)
@@ -64,7 +65,11 @@ def test_a_mistyped_field_is_null_and_the_others_are_kept(spark):
 
 
 def test_the_last_of_two_equal_keys_counts(spark):
-    lines = ['{"rating": "x", "rating": 4}', '{"rating": 4, "rating": "x"}', '{"text": "a", "text": null}']
+    lines = [
+        '{"rating": "x", "rating": 4}',
+        '{"rating": 4, "rating": "x"}',
+        '{"text": "a", "text": null}',
+    ]
     results = [(row.status, row.rating, row.text) for row in parse(spark, lines)]
     assert results == [("ok", 4.0, None), ("mistyped", None, None), ("ok", None, None)]
 
@@ -77,7 +82,8 @@ def test_numbers_keep_their_exact_value(spark):
 
 
 def test_string_fields_take_other_values_as_json_text(spark):
-    (row,) = parse(spark, ['{"te\\u0078t": {"a": [1, true]}, "asin": 7, "images": [{"attachment_type": 5}]}'])
+    line = '{"te\\u0078t": {"a": [1, true]}, "asin": 7, "images": [{"attachment_type": 5}]}'
+    (row,) = parse(spark, [line])
     assert (row.status, row.text, row.asin) == ("ok", '{"a":[1,true]}', "7")
     assert row.images[0].attachment_type == "5"
 
@@ -88,14 +94,34 @@ def test_string_fields_take_other_values_as_json_text(spark):
         ([], 0, "struct<>"),
         (["", " \t", "{}"], 1, "struct<>"),
         (["[{}]", "x", "x"], 3, "struct<_corrupt_record:string>"),
-        (['{"b": 1}', '{"a": 1} x', '{"B": 1}'], 3, "struct<B:bigint,_corrupt_record:string,b:bigint>"),
-        (['{"a": 1, "b": 1, "c": 5.0}', '{"a": 1.5, "b": 1e2}'], 2, "struct<a:double,b:double,c:double>"),
-        (['{"a": 1, "b": null, "c": ""}', '{"a": true, "c": 1}'], 2, "struct<a:string,b:string,c:string>"),
+        (
+            ['{"b": 1}', '{"a": 1} x', '{"B": 1}'],
+            3,
+            "struct<B:bigint,_corrupt_record:string,b:bigint>",
+        ),
+        (
+            ['{"a": 1, "b": 1, "c": 5.0}', '{"a": 1.5, "b": 1e2}'],
+            2,
+            "struct<a:double,b:double,c:double>",
+        ),
+        (
+            ['{"a": 1, "b": null, "c": ""}', '{"a": true, "c": 1}'],
+            2,
+            "struct<a:string,b:string,c:string>",
+        ),
         (['{"a": [], "b": []}', '{"a": [null, 1]}'], 2, "struct<a:array<bigint>,b:array<string>>"),
-        (['{"a": [{"y": 1}]}', '{"a": [{"x": {}}]}'], 2, "struct<a:array<struct<x:struct<>,y:bigint>>>"),
+        (
+            ['{"a": [{"y": 1}]}', '{"a": [{"x": {}}]}'],
+            2,
+            "struct<a:array<struct<x:struct<>,y:bigint>>>",
+        ),
         (['{"a": {"b": 1}, "c": [1, "x"]}', '{"a": [1]}'], 2, "struct<a:string,c:array<string>>"),
         (['{"a": 99999999999999999999999, "b": "x", "b": true}'], 1, "struct<a:bigint,b:boolean>"),
-        (['{"OBJECT<`a, b": 1, "": 1, "select": 1}'], 1, "struct<:bigint,OBJECT<`a, b:bigint,select:bigint>"),
+        (
+            ['{"OBJECT<`a, b": 1, "": 1, "select": 1}'],
+            1,
+            "struct<:bigint,OBJECT<`a, b:bigint,select:bigint>",
+        ),
     ],
 )
 def test_a_profile_covers_every_line(spark, lines, row_count, schema):

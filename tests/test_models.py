@@ -36,21 +36,25 @@ def reviews(sample_dir):
 def best(reviews, stop_words):
     """The sentiment model's exact minimiser, and its probabilities for the test examples."""
     examples = reviews.dropna(subset=["text", "rating"])
-    return solve_sentiment(examples, exact.Vectorizer(examples.text, exact.split_tokens, stop_words))
+    vectorizer = exact.Vectorizer(examples.text, exact.split_tokens, stop_words)
+    return solve_sentiment(examples, vectorizer)
 
 
 def solve_sentiment(examples, vectorizer):
     counts, training = vectorizer.counts(examples.text), examples.training.to_numpy()
     objective = exact.Objective(counts[training], examples.label.to_numpy()[training], 0.1, True)
     weights = objective.minimiser()
-    probability = exact.sigmoid(exact.with_intercept(counts) @ weights)
+
+    def probabilities(texts):
+        return exact.sigmoid(exact.with_intercept(vectorizer.counts(texts)) @ weights)
+
     return SimpleNamespace(
         examples=examples,
         counts=counts,
         vectorizer=vectorizer,
         objective=objective,
-        weights=weights,
-        test=examples.assign(probability=probability)[~training],
+        probabilities=probabilities,
+        test=examples[~training].assign(probability=lambda test: probabilities(test.text)),
     )
 
 
@@ -91,11 +95,13 @@ def test_sentiment_weights(spark, sample_dir, best):
 
 def test_yearly_sentiment_report(spark, sample_dir, best):
     years = pd.to_datetime(best.test.timestamp, unit="ms").dt.year.fillna(0)
-    report = {row.year or 0: row for row in models.sentiment_model_report(spark, sample_dir).collect()}
+    result = models.sentiment_model_report(spark, sample_dir)
+    report = {row.year or 0: row for row in result.collect()}
     assert report.keys() == set(years)
     for year, rows in best.test.groupby(years):
         got = report[year]
-        for label, count, hits in [(1, got.positives, got.true_positives), (0, got.negatives, got.true_negatives)]:
+        classes = [(1, got.positives, got.true_positives), (0, got.negatives, got.true_negatives)]
+        for label, count, hits in classes:
             miss = (label - rows.probability[rows.label == label]).abs()
             assert count == len(miss)
             assert (miss < 0.495).sum() <= hits <= (miss < 0.505).sum()
@@ -110,6 +116,22 @@ def test_mismatches_are_the_most_contradicted_reviews(spark, sample_dir, best):
     assert disagreement.drop(result.index).max() < disagreement[result.index].min() + 0.01
 
 
+def test_calibration_bands(spark, sample_dir, best):
+    expected = best.test.groupby(np.floor(best.test.probability * 10) / 10)
+    result = by_id(models.sentiment_calibration(spark, sample_dir), "band_start")
+    assert dict(result.review_count) == pytest.approx(dict(expected.size()), abs=2)
+    mean_probability = dict(expected.probability.mean())
+    assert dict(result.avg_probability) == pytest.approx(mean_probability, abs=0.01)
+    assert result.positive_share @ result.review_count == pytest.approx(best.test.label.sum())
+
+
+def test_stored_reviews_are_scored_by_the_saved_model(spark, sample_dir, reviews, best):
+    texts = reviews.text.dropna()
+    result = by_id(models.score_stored_reviews(spark, sample_dir))
+    assert list(result.index) == list(texts.index)
+    assert (result.probability - best.probabilities(texts)).abs().max() < 0.005
+
+
 def test_cross_validation(spark, sample_dir, best):
     folds = np.array([exact.bucket(review_id, 3) for review_id in best.examples.index])
     labels = best.examples.label.to_numpy()
@@ -130,15 +152,15 @@ def test_cross_validation(spark, sample_dir, best):
 def test_streamed_scores(spark, sample_dir, best):
     feed = pd.read_parquet(f"{sample_dir}/review_feed.parquet").dropna(subset="text")
     feed = feed.drop_duplicates("delivery_id").set_index("delivery_id").sort_index()
-    expected = exact.sigmoid(exact.with_intercept(best.vectorizer.counts(feed.text)) @ best.weights)
     result = by_id(streams.stream_sentiment_scores(spark, sample_dir), "delivery_id")
     pd.testing.assert_series_equal(result.review_id, feed.review_id)
-    assert (result.probability - expected).abs().max() < 0.005
+    assert (result.probability - best.probabilities(feed.text)).abs().max() < 0.005
 
 
 def test_sentiment_without_test_texts(spark, sample_dir, best, stop_words):
     training_texts = best.examples.text[best.examples.training]
-    strict = solve_sentiment(best.examples, exact.Vectorizer(training_texts, exact.split_tokens, stop_words))
+    vectorizer = exact.Vectorizer(training_texts, exact.split_tokens, stop_words)
+    strict = solve_sentiment(best.examples, vectorizer)
     listed = model_steps.fit_sentiment_model(spark, sample_dir)
     assert_nearly_minimal(listed, strict.vectorizer.terms, strict.objective)
     predicted = by_id(model_steps.predict_sentiment(spark, sample_dir))
@@ -178,7 +200,8 @@ def test_the_reported_rmse_is_that_of_the_predictions(spark, tiny_dir):
 def test_estimated_ratings_beat_the_mean(spark, sample_dir, reviews):
     texts = reviews.dropna(subset="text")
     result = by_id(models.estimate_missing_ratings(spark, sample_dir))
-    pd.testing.assert_series_equal(result.rating, texts.rating[texts.rating.isna() | ~texts.training])
+    wanted = texts[texts.rating.isna() | ~texts.training]
+    pd.testing.assert_series_equal(result.rating, wanted.rating)
     assert ((result.role == "unrated") == result.rating.isna()).all()
     assert result.estimate.between(1, 5).all()
     always_the_mean = texts.rating[texts.training].mean()
@@ -197,7 +220,7 @@ def test_estimates_ignore_case_stop_words_and_held_out_ratings(spark):
         for row in plain
     ]
     first, second = (
-        rating.estimate_missing_ratings(frame(spark, rows), ["don't"]).select("review_id", "estimate")
+        rating.estimate_missing_ratings(frame(spark, rows), ["don't"]).drop("rating")
         for rows in (plain, disguised)
     )
     assert_same_rows(first, second.collect())
@@ -205,13 +228,16 @@ def test_estimates_ignore_case_stop_words_and_held_out_ratings(spark):
 
 def test_topics_separate_two_kinds_of_complaint(spark):
     # Made-up reviews: two complaints, and small talk that positive reviews share.
-    themes, chance = ["battery drains dead charge".split(), "parcel late crushed lost".split()], random.Random(5)
-    complaints = [" ".join(["my phone", *chance.choices(themes[n % 3 == 0], k=8)]) for n in range(300)]
-    texts = [*zip(complaints, [1.0] * 300), *[("my phone", 2.0)] * 100, *[("my phone rocks", 5.0)] * 400]
+    themes = [["battery", "drains", "dead", "charge"], ["parcel", "late", "crushed", "lost"]]
+    chance = random.Random(5)
+    complaints = [chance.choices(themes[n % 3 == 0], k=8) for n in range(300)]
+    texts = [(" ".join(["my phone", *words]), 1.0) for words in complaints]
+    texts += [("my phone", 2.0)] * 100 + [("my phone rocks", 5.0)] * 400
     rows = [review(n, text=text, rating=stars) for n, (text, stars) in enumerate(texts)]
     found = complaint_topics(frame(spark, rows), ["my"], topics=2, leading_terms=4).collect()
     assert [set(row.terms.split()) for row in found] == [set(theme) for theme in themes]
-    assert [(row.topic, row.review_count, row.review_share) for row in found] == [(1, 200, 0.5), (2, 100, 0.25)]
+    sizes = [(row.topic, row.review_count, row.review_share) for row in found]
+    assert sizes == [(1, 200, 0.5), (2, 100, 0.25)]
 
 
 def test_topics_cover_most_complaints_of_the_sample(spark, sample_dir):

@@ -43,11 +43,13 @@ def solve_effects(observations, penalty):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("times", [range(40), [None, 1, 5, 5, 5, 5, 9], [5]], ids=["few", "many", "all"])
+@pytest.mark.parametrize(
+    "times", [range(40), [None, 1, 5, 5, 5, 5, 9], [5]], ids=["few ties", "many ties", "all tied"]
+)
 def test_running_totals_skip_ties_across_slices(spark, times):
     chance = random.Random(1)
     rows = [
-        (number, chance.choice(["hot", "hot", "hot", None, "a", "z"]), chance.choice(times), number % 7)
+        (number, chance.choice(["hot"] * 3 + [None, "a", "z"]), chance.choice(times), number % 7)
         for number in range(400)
     ]
     table = frame(spark, rows, "id long, key string, time long, amount long")
@@ -117,7 +119,7 @@ def test_overlapping_sets_are_all_found(spark, busy_members):
 
 def test_a_member_of_every_set_is_not_paired_up(spark):
     # Pairing up this member's sets would make twenty billion candidates.
-    everywhere = spark.range(200_000).select(F.col("id").alias("name"), F.lit("bot").alias("member"))
+    everywhere = spark.range(200_000).selectExpr("id AS name", "'bot' AS member")
     others = frame(spark, [(1, "a"), (2, "a"), (3, "b")], "name long, member string")
     found = overlaps.overlapping_sets(everywhere.union(others), "name", "member")
     assert_same_rows(found, [(1, 2, 2, 1.0)])
@@ -126,7 +128,8 @@ def test_a_member_of_every_set_is_not_paired_up(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_sessions_last_while_pauses_are_at_most_the_gap(spark):
     chance, gap = random.Random(2), 10
-    rows = [(chance.choice(["hot", "hot", "a", "b"]), chance.randrange(-500, 500), n) for n in range(300)]
+    keys = ["hot", "hot", "a", "b"]
+    rows = [(chance.choice(keys), chance.randrange(-500, 500), number) for number in range(300)]
     rows += [("edge", time, 0) for time in (-(2**63), 0, 10, 20, 31, 2**63 - 1)]
     expected, previous, start = [], (None, None), None
     for key, time, number in sorted(rows):

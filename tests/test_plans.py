@@ -44,7 +44,7 @@ def test_the_yearly_summary_scans_four_columns_once(plan_of, reviews):
 
 def test_only_the_top_products_keys_are_broadcast(plan_of, reviews):
     plan = plan_of(words.top_product_words(reviews))
-    assert re.search(r"BroadcastExchange.*\n(.*Filter.*\n)?.*TakeOrderedAndProject\(limit=10,", plan)
+    assert re.search(r"BroadcastExchange.*\n(.*Filter.*\n)?.*TakeOrdered\w+\(limit=10,", plan)
     assert scanned_columns(plan) == [{"parent_asin", "text"}, {"parent_asin"}]
 
 
@@ -83,7 +83,7 @@ def test_groups_are_cut_before_they_are_shuffled(spark, tiny_dir, plan_of, name)
 
 def test_no_window_takes_all_reviews_of_a_product(plan_of, reviews):
     plan = plan_of(products.rating_before_review(reviews))
-    over_reviews = [line for line in plan.splitlines() if "Window [" in line and "review_id" in line]
+    over_reviews = re.findall(r"Window \[.*review_id.*", plan)
     assert over_reviews and all("windowspecdefinition(_slice" in line for line in over_reviews)
 
 

@@ -16,7 +16,8 @@ from tests.helpers import TRICKY_TEXT, assert_same_rows, frame, part_files, writ
 
 
 @given(st.lists(st.none() | TRICKY_TEXT, min_size=40))
-@example([None, "", "null", "\\N", " a ", "\r", "a\r\nb", '"', '""', "\\", '\\"', "#", "\0", "\ufeff"])
+@example([None, "", "null", "\\N", " a ", "\r", "a\r\nb"])
+@example(['"', '""', "\\", '\\"', "#", "\0", "\ufeff"])
 @example(["first", "x" * 3_000_000 + '\n"'])
 def test_csv_loses_nothing(spark, tmp_path, values):
     rows = [(value, number, value) for number, value in enumerate(values)]
@@ -26,7 +27,8 @@ def test_csv_loses_nothing(spark, tmp_path, values):
 
 def test_other_tools_can_read_the_csv(spark, tmp_path):
     rows = [("1", ' say "hi",\r\nthen \\ go '), ("2", "\r")]
-    write_csv(frame(spark, rows, "id string, text string"), str(tmp_path), overwrite=True, file_count=1)
+    table = frame(spark, rows, "id string, text string")
+    write_csv(table, str(tmp_path), overwrite=True, file_count=1)
     (part,) = part_files(tmp_path)
     with part.open(newline="") as file:
         header, *records = csv.reader(file)
@@ -51,7 +53,8 @@ def test_one_large_gzip_file_is_spread_and_keeps_its_line_numbers(spark, tmp_pat
 
 
 def test_records_without_an_id_are_numbered_by_their_line(spark, tmp_path):
-    dump = write_lines(tmp_path / "dump.gz", [{"text": "a"}, "", {"review_id": 1, "text": "b"}, "{"])
+    lines = [{"text": "a"}, "", {"review_id": 1, "text": "b"}, "{"]
+    dump = write_lines(tmp_path / "dump.gz", lines)
     reviews = inputs.read_reviews(spark, dump, ["review_id", "text"])
     assert_same_rows(reviews, [(-1, "a"), (1, "b"), (-4, None)])
 
@@ -62,7 +65,8 @@ def test_a_table_in_another_layout_is_refused(spark, tiny_dir):
 
 
 def test_stop_words_come_from_spark_a_table_or_a_file(spark, tiny_dir, tmp_path):
-    assert inputs.read_stop_words(spark) == inputs.read_stop_words(spark, f"{tiny_dir}/stop_words.parquet")
+    from_table = inputs.read_stop_words(spark, f"{tiny_dir}/stop_words.parquet")
+    assert inputs.read_stop_words(spark) == from_table
     assert inputs.read_stop_words(spark, write_lines(tmp_path / "stop.txt", "bab")) == ["a", "b"]
 
 

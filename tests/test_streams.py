@@ -104,7 +104,7 @@ def inbox(spark, tmp_path, configure):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_batches_stops_and_restarts_do_not_change_the_result(spark, awkward_dir, inbox, monkeypatch, job):
+def test_batches_and_stops_do_not_change_the_result(spark, awkward_dir, inbox, monkeypatch, job):
     monkeypatch.setattr("starsift.sources.versioned.FOLD_EVERY", 2)
     table, start, read, statement = JOBS[job]
     stored = [f"{awkward_dir}/reviews.parquet"] if job == "top products" else []
@@ -129,7 +129,9 @@ def test_batches_stops_and_restarts_do_not_change_the_result(spark, awkward_dir,
 
 def test_broken_lines_are_put_aside_once(spark, inbox):
     # Made up for the test: a cut-off line, a blank one and texts that are not strings.
-    inbox.receive(['{"text": "cut', " ", {"text": 5}, {"text": ["a"]}, {"text": "A\na", "rating": "x"}])
+    inbox.receive(
+        ['{"text": "cut', " ", {"text": 5}, {"text": ["a"]}, {"text": "A\na", "rating": "x"}]
+    )
     with stopping_at_commit(2, written=True), pytest.raises(StreamingQueryException):
         inbox.run(summaries.start_word_counts)
     inbox.run(summaries.start_word_counts)
@@ -193,7 +195,8 @@ def test_scoring_resumes_with_the_model_that_it_started_with(spark, awkward_dir,
 
 def test_a_stream_with_an_interval_keeps_running(spark, inbox):
     inbox.receive([review(1, rating=2.0)])
-    query = summaries.start_yearly_summary(spark, inbox.path, inbox.output, Pace("100 milliseconds"))
+    pace = Pace(every="100 milliseconds")
+    query = summaries.start_yearly_summary(spark, inbox.path, inbox.output, pace)
     try:
         query.processAllAvailable()
         time.sleep(0.3)

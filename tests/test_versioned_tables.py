@@ -33,8 +33,9 @@ def test_a_retried_version_is_ignored(spark, tmp_path):
 def test_unfinished_commits_are_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     table.append(frame(spark, [("a", 1)], SCHEMA))
-    write_table(tmp_path / "commit-0000000001-from-1-dump-abc/part-0.parquet", [("half", 1)], table.schema)
-    failing = spark.range(2).select(F.raise_error("stopped").alias("key"), F.col("id").alias("amount"))
+    half_written = tmp_path / "commit-0000000001-from-1-dump-abc" / "part-0.parquet"
+    write_table(half_written, [("half", 1)], table.schema)
+    failing = spark.range(2).toDF("amount").withColumn("key", F.raise_error("stopped"))
     with pytest.raises(Exception, match="stopped"):
         table.append(failing)
     assert_same_rows(table.read(), [("a", 1)])
@@ -67,11 +68,13 @@ def test_folding_keeps_totals_and_shortens_reads(spark, tmp_path):
 
 @pytest.mark.usefixtures("folding_often")
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
-    table, expected, chance = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {}, random.Random(3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    expected, chance = {}, random.Random(3)
     for number in range(7):
         written = dict.fromkeys(chance.sample("abcdefg", 3), number)
         deleted = chance.sample("abcdefg", 2)
-        table.upsert(frame(spark, written.items(), SCHEMA), delete=frame(spark, zip(deleted), "key string"))
+        deleted_keys = frame(spark, zip(deleted), "key string")
+        table.upsert(frame(spark, written.items(), SCHEMA), delete=deleted_keys)
         expected = {key: value for key, value in expected.items() if key not in deleted} | written
         assert_same_rows(table.read(), expected.items())
         assert_same_rows(table.last_upserted(), written.items())
