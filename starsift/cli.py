@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -26,7 +27,7 @@ def write_query(
     """Run a ready-made query over a folder of tables; write a new Parquet or CSV folder."""
     queries = all_queries()
     if name not in queries:
-        raise SystemExit(f"Unknown query {name!r}. Choose from: {', '.join(queries)}")
+        raise ValueError(f"Unknown query {name!r}. Choose from: {', '.join(queries)}")
     result = queries[name](spark, data_dir)
     if csv:
         write_csv(result, output_path, overwrite=False)
@@ -88,7 +89,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"starsift {command}").getOrCreate()
-    result = COMMANDS[command](spark, **options)
+    try:
+        result = COMMANDS[command](spark, **options)
+    except (AnalysisException, OSError, ValueError) as problem:
+        raise SystemExit(f"starsift {command}: {problem}") from problem
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
 

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from starsift.functions.times import review_year
 from starsift.plans import products, timeline, words
-from starsift.plans.profile import DumpProfile, profile_lines
 from starsift.plans.quality import validate_reviews
 from starsift.plans.selection import preview_rows
 from starsift.sources import files
@@ -18,6 +17,7 @@ from starsift.sources.csv_files import write_csv
 from starsift.sources.editable_totals import EditableTotals
 from starsift.sources.inputs import read_feed, read_lines, read_reviews
 from starsift.sources.json_lines import parse_objects
+from starsift.sources.profile import DumpProfile, read_profile
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +33,10 @@ class ProductReports(NamedTuple):
 def profile_dump(spark: SparkSession, input_path: str, output_path: str) -> DumpProfile:
     """Write a text report of a dump's size and schema to a new folder, and log five records."""
     files.require_absent(spark, output_path)
-    lines = read_lines(spark, input_path)
-    records = parse_objects(lines, StructType()).where(F.col("record").isNotNull())
-    for sample in preview_rows(records.select("value")).collect():
+    first_lines = parse_objects(read_lines(spark, input_path, spread=False), StructType())
+    for sample in preview_rows(first_lines.where(F.col("record").isNotNull())).collect():
         log.info("Sample record: %s", sample.value)
-    profile = profile_lines(lines)
+    profile = read_profile(spark, input_path)
     spark.range(1, numPartitions=1).select(F.lit(profile.report())).write.text(output_path)
     return profile
 

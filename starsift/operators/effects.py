@@ -19,7 +19,8 @@ from starsift.operators.skew import (
     salt_count,
     with_group_totals,
 )
-from starsift.session import cached, settings, shuffle_width
+from starsift.session import cached, shuffle_width, side_session
+from starsift.sources.parquet import reopen
 from starsift.sources.scratch import materialize
 
 _MIN_CELLS_PER_TASK = 25_000
@@ -59,13 +60,11 @@ def fit_item_effects(
         "rater-cells",
     )
     items = materialize(_item_equations(cells, penalty), "items")
-    links = materialize(_links(cells, items), "links")
-    with (
-        settings(cells.sparkSession, _fixed_plan_settings(cells)),
-        cached(_laid_out(links, "item")) as by_item,
-        cached(_laid_out(links, "rater")) as by_rater,
-    ):
-        effects = _solve(items, by_item, by_rater, tolerance, max_iterations)
+    solver = side_session(cells.sparkSession, _fixed_plan_settings(cells))
+    links = reopen(materialize(_links(cells, items), "links"), solver)
+    with cached(_laid_out(links, "item")) as by_item, cached(_laid_out(links, "rater")) as by_rater:
+        solved = _solve(reopen(items, solver), by_item, by_rater, tolerance, max_iterations)
+    effects = reopen(solved, observations.sparkSession)
     adjusted = F.col("effect") + overall_mean
     return effects.select("item", "count", "mean", adjusted.alias("adjusted"))
 
@@ -78,6 +77,7 @@ def _item_equations(cells: DataFrame, penalty: float) -> DataFrame:
         F.sum(count).alias("count"),
         (F.sum("total") / F.sum(count)).alias("mean"),
         F.count_if(~is_lone_rater).alias("item_cells"),
+        salt_count(cells.sparkSession, F.count_if(~is_lone_rater)).alias("item_salts"),
         F.sum(F.col("residual") - share * F.col("rater_residual")).alias("residual"),
         (penalty + F.sum(count * (1 - share))).alias("diagonal"),
         # Raters of a single item touch only the diagonal, so they stay out of the iterations.
@@ -90,18 +90,17 @@ def _item_equations(cells: DataFrame, penalty: float) -> DataFrame:
 
 def _links(cells: DataFrame, items: DataFrame) -> DataFrame:
     """The cells of raters who connect items, salted for joins from either end."""
-    spark = cells.sparkSession
     connecting = cells.where(F.col("rater_cells") > 1).select(
         "item", "rater", "count", "rater_cells", "rater_weight"
     )
-    rater_salts = salt_count(spark, "rater_cells")
-    item_sizes = items.select("item", "item_cells")
+    rater_salts = salt_count(cells.sparkSession, "rater_cells")
+    item_sizes = items.select("item", "item_cells", "item_salts")
     return join_lookup(connecting, item_sizes, ["item"], "item_cells").select(
         "item",
         "rater",
         "count",
         (F.col("count") / F.col("rater_weight")).alias("share"),
-        one_salt(salt_count(spark, "item_cells"), "rater").alias("item_salt"),
+        one_salt("item_salts", "rater").alias("item_salt"),
         one_salt(rater_salts, "item").alias("rater_salt"),
         rater_salts.alias("rater_salts"),
     )
@@ -121,8 +120,7 @@ def _laid_out(links: DataFrame, end: str) -> DataFrame:
 
 def _multiply(state: DataFrame, by_item: DataFrame, by_rater: DataFrame) -> DataFrame:
     """Add `step_image`: the system's matrix times the vector `step`."""
-    item_salts = salt_count(state.sparkSession, "item_cells")
-    steps = state.select("item", every_salt(item_salts).alias("item_salt"), "step")
+    steps = state.select("item", every_salt("item_salts").alias("item_salt"), "step")
     raters = (
         by_item.join(steps.hint("merge"), ["item", "item_salt"])
         .groupBy("rater", "rater_salts")
@@ -142,7 +140,11 @@ def _multiply(state: DataFrame, by_item: DataFrame, by_rater: DataFrame) -> Data
 def _solve(
     items: DataFrame, by_item: DataFrame, by_rater: DataFrame, tolerance: float, max_iterations: int
 ) -> DataFrame:
-    """Jacobi-preconditioned conjugate gradients, in Chronopoulos and Gear's one-reduction form."""
+    """Jacobi-preconditioned conjugate gradients, in Chronopoulos and Gear's one-reduction form.
+
+    Each iteration stores the vectors as one table, which also cuts the lineage. A column named
+    `..._image` is the system's matrix times the vector of that name.
+    """
     residual, step = F.col("residual"), F.col("step")
     state = items.withColumns(dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0)))
     previous_energy = length = float("inf")

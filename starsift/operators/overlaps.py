@@ -34,9 +34,7 @@ def overlapping_sets(rows: DataFrame, set_column: str, member_column: str) -> Da
     pairs = rows.select(F.col(set_column).alias("set"), F.col(member_column).alias("member"))
     memberships = materialize(pairs.dropna().distinct(), "memberships")
     ranked = materialize(with_group_totals(memberships, ["member"], "degree"), "ranked-members")
-    sized = with_group_totals(
-        ranked, ["set"], "size", busiest=F.max(F.struct("degree", "member"))
-    )
+    sized = with_group_totals(ranked, ["set"], "size", busiest=F.max(F.struct("degree", "member")))
     can_propose = (F.col("degree") > 1) & (F.col("member") != F.col("busiest.member"))
     candidates = _candidates(materialize(sized.where(can_propose), "prefixes"))
     shared = F.col("shared")

@@ -29,12 +29,12 @@ def totals_before(
     adds up its own rows and is told only what earlier slices hold of its first group.
     """
     position = [*keys, *order, *([row_id] if row_id else [])]
+    slices = shuffle_width(rows.sparkSession)
+    cut = rows.repartitionByRange(slices, *position).withColumn(_SLICE, F.spark_partition_id())
     # The cuts come from a sample, so they are stored to be the same for every reader.
-    sliced = materialize(
-        rows.repartitionByRange(*position).withColumn(_SLICE, F.spark_partition_id()), "slices"
-    )
+    sliced = materialize(cut, "slices")
     # Hashing the slice numbers would put several slices into some tasks and none into others.
-    one_slice_per_task = sliced.repartitionById(shuffle_width(rows.sparkSession), _SLICE)
+    one_slice_per_task = sliced.repartitionById(slices, _SLICE)
     result = _add_preceding(one_slice_per_task, sliced, keys, position, totals)
     if row_id:
         tied = {f"_tied_{name}": source for name, source in totals.items()}

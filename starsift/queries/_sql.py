@@ -84,6 +84,11 @@ def place(group: str, order: str) -> str:
     return f"CAST(row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS INTEGER) AS place"
 
 
+def percentile(value: str, percent: int) -> str:
+    """The smallest value that at least this share of a group does not exceed."""
+    return f"list({value} ORDER BY {value})[({percent} * count(*) + 99) // 100]"
+
+
 def position(items: str) -> str:
     """The `position` of each item of an unnested list, from 0."""
     return f"CAST(generate_subscripts({items}, 1) - 1 AS INTEGER) AS position"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.models import baselines
 from starsift.plans import estimates
+from starsift.queries import _sql as sql
 from starsift.queries._tables import load_reviews, load_texts
 
 
@@ -18,10 +19,17 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of review length in each year."""
+    """The median and upper percentiles of review length in each year."""
     return estimates.approx_length_quantiles(load_reviews(spark, data_dir))
 
 
+APPROX_LENGTH_QUANTILES_SQL = f"""
+SELECT year, count(*) AS review_count, {sql.percentile("words", 50)} AS p50_words,
+       {sql.percentile("words", 90)} AS p90_words, {sql.percentile("words", 99)} AS p99_words
+FROM (SELECT {sql.YEAR} AS year, {sql.WORD_COUNT} AS words FROM reviews) GROUP BY year
+"""
+
+
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of different words grows over the years, to size a model's vocabulary."""
     return estimates.approx_vocabulary_growth(load_texts(spark, data_dir))

@@ -32,8 +32,8 @@ def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REVIEW_LENGTH_BY_RATING_SQL = f"""
 SELECT rating, count(*) AS review_count, avg(words) AS avg_words,
-       list(words ORDER BY words)[(count(*) + 1) // 2] AS median_words,
-       list(words ORDER BY words)[(9 * count(*) + 9) // 10] AS p90_words, max(words) AS max_words
+       {sql.percentile("words", 50)} AS median_words,
+       {sql.percentile("words", 90)} AS p90_words, max(words) AS max_words
 FROM (SELECT rating, {sql.WORD_COUNT} AS words FROM reviews) GROUP BY rating
 """
 

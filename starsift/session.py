@@ -24,6 +24,15 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed, for those that would upset other work."""
+    # `newSession` would drop whatever was set after start-up, such as storage credentials.
+    side = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in changes.items():
+        side.conf.set(key, value)
+    return side
+
+
 def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the settings that the session does not set itself."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -27,15 +27,17 @@ _MAX_TASK_BYTES = 64 * 2**20
 _STORED_REVIEWS = "stored-reviews"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, *, spread: bool = True) -> DataFrame:
     """One row per line, with its text as `value` and a unique `line_id`.
 
     The ids of text files rise in reading order. In a single gzip file they are the line numbers.
+    Turn `spread` off to look at a few lines without unpacking such a file to its end.
     """
     if files.is_parquet(spark, path):
         return spark.read.schema(LINES).parquet(path)
     line_id = F.monotonically_increasing_id() + 1
-    return _spread(spark.read.text(path).select(line_id.alias("line_id"), "value"), path)
+    lines = spark.read.text(path).select(line_id.alias("line_id"), "value")
+    return _spread(lines, path, "line_id") if spread else lines
 
 
 def read_reviews(

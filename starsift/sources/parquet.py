@@ -1,9 +1,14 @@
 """Plain Parquet tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(rows: DataFrame, path: str, *, overwrite: bool = False) -> DataFrame:
     """Write a table and return a DataFrame that reads it. Only `overwrite` replaces a folder."""
     rows.write.parquet(path, mode="overwrite" if overwrite else "errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def reopen(table: DataFrame, spark: SparkSession) -> DataFrame:
+    """The result of `write_table`, as a DataFrame of another session."""
+    return spark.read.schema(table.schema).parquet(*table.inputFiles())

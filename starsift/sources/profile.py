@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -17,7 +17,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from starsift.session import settings
+from starsift.session import side_session
+from starsift.sources.inputs import read_lines
 from starsift.sources.json_lines import REPEATED_KEYS, parse_objects
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -47,19 +48,19 @@ class DumpProfile:
         return "\n".join(lines)
 
 
-def profile_lines(lines: DataFrame) -> DumpProfile:
-    """Count the lines and derive the schema of all of them, in one pass.
+def read_profile(spark: SparkSession, path: str) -> DumpProfile:
+    """Count a dump's lines and derive the schema of all of them, in one pass.
 
     Keys are sorted, values of conflicting kinds are strings, and lines that are not a JSON object
     add the column `_corrupt_record`.
     """
-    shortened = lines.select(F.regexp_replace("value", _EXCESS_DIGITS, "$1").alias("value"))
-    with settings(lines.sparkSession, REPEATED_KEYS | {"spark.sql.caseSensitive": "true"}):
-        row_count, object_count, merged_type = (
-            parse_objects(shortened, VariantType())
-            .agg(F.count("*"), F.count("record"), F.schema_of_variant_agg("record"))
-            .first()
-        )
+    exact_keys = side_session(spark, REPEATED_KEYS | {"spark.sql.caseSensitive": "true"})
+    shortened = F.regexp_replace("value", _EXCESS_DIGITS, "$1").alias("value")
+    row_count, object_count, merged_type = (
+        parse_objects(read_lines(exact_keys, path).select(shortened), VariantType())
+        .agg(F.count("*"), F.count("record"), F.schema_of_variant_agg("record"))
+        .first()
+    )
     schema = _parse_variant_type(merged_type) if object_count else StructType()
     if object_count < row_count:
         fields = [field for field in schema if field.name != CORRUPT_COLUMN]

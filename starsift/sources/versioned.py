@@ -191,10 +191,9 @@ class KeyedTable:
         version = self.next_version() if version is None else version
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
-            gone = delete.select(*self.key).join(rows, self.key, "left_anti")
-            changes = changes.unionByName(
-                gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True
-            )
+            gone = delete.select(*self.key, F.lit(True).alias("_deleted"))
+            both = changes.unionByName(gone, allowMissingColumns=True)
+            changes = first_per_group(both, self.key, ["_deleted"])
         self.log.append(changes.withColumn("_version", F.lit(version)), version)
 
     def _latest(self, rows: DataFrame) -> DataFrame:

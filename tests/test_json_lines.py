@@ -5,10 +5,10 @@ import random
 
 import pytest
 
-from starsift.plans.profile import profile_lines
 from starsift.schema import LINES, RECORD
 from starsift.sources.json_lines import REPEATED_KEYS, parse_records
-from tests.helpers import frame
+from starsift.sources.profile import read_profile
+from tests.helpers import frame, write_lines
 
 
 def parse(spark, lines):
@@ -124,6 +124,8 @@ def test_string_fields_take_other_values_as_json_text(spark):
         ),
     ],
 )
-def test_a_profile_covers_every_line(spark, lines, row_count, schema):
-    profile = profile_lines(frame(spark, enumerate(lines), LINES).repartition(3))
+def test_a_profile_covers_every_line(spark, tmp_path, lines, row_count, schema):
+    for part in range(3):
+        write_lines(tmp_path / f"{part}.jsonl.gz", lines[part::3])
+    profile = read_profile(spark, str(tmp_path))
     assert (profile.row_count, profile.schema.simpleString()) == (row_count, schema)

@@ -8,11 +8,12 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
-from starsift.session import settings, unless_chosen
+from starsift.session import settings, side_session, unless_chosen
 from starsift.sources import inputs, scratch
 from starsift.sources.csv_files import write_csv
-from tests.helpers import TRICKY_TEXT, assert_same_rows, frame, part_files, write_lines
+from tests.helpers import TRICKY_TEXT, assert_same_rows, frame, part_files, review, write_lines
 
 
 @given(st.lists(st.none() | TRICKY_TEXT, min_size=40))
@@ -97,3 +98,19 @@ def test_default_settings_yield_to_the_caller_and_do_not_last(spark, configure):
     with settings(spark, unless_chosen(spark, {chosen: "1", unset: "2"})):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("7", "2")
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("7", None)
+
+
+def test_a_side_session_inherits_settings_and_keeps_its_own(spark, configure):
+    inherited, changed = "spark.sql.files.maxRecordsPerFile", "spark.sql.caseSensitive"
+    configure({inherited: "7"})
+    side = side_session(spark, {changed: "true"})
+    assert (side.conf.get(inherited), side.conf.get(changed)) == ("7", "true")
+    assert spark.conf.get(changed) == "false"
+    assert SparkSession.builder.getOrCreate() is spark
+    assert SparkSession.getActiveSession().conf.get(changed) == "false"
+
+
+def test_a_partitioned_table_is_recognised_as_parquet(spark, tmp_path):
+    reviews = frame(spark, [review(1, text="a", asin="A"), review(2, text="b", asin="B")])
+    reviews.write.parquet(str(tmp_path / "table"), partitionBy="asin")
+    assert_same_rows(inputs.read_reviews(spark, str(tmp_path / "table")), reviews.collect())
