@@ -20,7 +20,7 @@ from pyspark.ml.feature import (
     Tokenizer,
 )
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.text import PUNCTUATION, join_tokens
@@ -158,7 +158,7 @@ def term_rows(features: PipelineModel, examples: DataFrame, keep: Sequence[str])
         term=terms,
         idf=last.getScalingVec()[: len(terms)] if weighted else np.ones(len(terms)),
     )
-    counts = _sparse("term_counts")
+    counts = F.unwrap_udt("term_counts")
     entries = F.arrays_zip(counts["indices"].alias("term_index"), counts["values"].alias("count"))
     # The vocabulary is no larger than the size that it was fitted with.
     rows = (
@@ -178,7 +178,7 @@ def term_rows(features: PipelineModel, examples: DataFrame, keep: Sequence[str])
 
 def vocabulary_coverage(features: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """How many of each text's tokens, stop words aside, the fitted vocabulary knows."""
-    counts = _sparse("term_counts")["values"]
+    counts = F.unwrap_udt("term_counts")["values"]
     known = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count).cast("int")
     return (
         features.transform(rows)
@@ -220,8 +220,3 @@ def index_verified_flag(examples: DataFrame) -> DataFrame:
 def _punctuation_stripper() -> Transformer:
     cleaned = f"regexp_replace(text, r'{PUNCTUATION}', '')"
     return SQLTransformer(statement=f"SELECT *, {cleaned} AS clean_text FROM __THIS__")
-
-
-def _sparse(vector: str) -> Column:
-    """A sparse vector as a struct with its `indices` and `values`."""
-    return F.unwrap_udt(vector)

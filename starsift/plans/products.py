@@ -78,7 +78,7 @@ def product_ranking(reviews: DataFrame) -> DataFrame:
 
 
 def product_scorecard(reviews: DataFrame) -> DataFrame:
-    """Per product: volume, reviewers, verified reviews, ratings and the period of activity."""
+    """Per product: volume, customers, verified reviews, ratings and the period of activity."""
     return (
         drop_incomplete(reviews, ["parent_asin"])
         .groupBy("parent_asin")
@@ -235,7 +235,7 @@ def most_helpful_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def adjusted_product_ratings(reviews: DataFrame, penalty: float = 5.0) -> DataFrame:
-    """Product ratings corrected for harsh or generous reviewers and for having few reviews.
+    """Product ratings corrected for harsh or generous customers and for having few reviews.
 
     The penalty acts like that many extra reviews at the overall mean.
     """

@@ -27,9 +27,12 @@ def filter_rated_text(reviews: DataFrame) -> DataFrame:
 def drop_incomplete(
     reviews: DataFrame, columns: Sequence[str] = ("rating", "text", "verified_purchase")
 ) -> DataFrame:
-    """Reviews with a value in all the columns. Unlike `dropna`, this is pushed into the scan."""
+    """Reviews without a null or NaN in the columns. Unlike `dropna`, this reaches the scan."""
+    types = dict(reviews.dtypes)
     for name in columns:
         reviews = reviews.where(F.col(name).isNotNull())
+        if types.get(name) == "double":
+            reviews = reviews.where(~F.isnan(name))
     return reviews
 
 

@@ -22,7 +22,7 @@ def rating_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stars estimated from the text for unrated reviews, and for held-out ones to judge them by."""
+    """Stars estimated from the text for unrated reviews, and for held-out ones to check them by."""
     reviews = load_texts(spark, data_dir)
     return rating.estimate_missing_ratings(reviews, load_stop_words(spark, data_dir))
 

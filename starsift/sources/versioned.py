@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.functions.columns import sums
+from starsift.operators.lookups import broadcast_if_few
 from starsift.operators.ranking import first_per_group
 from starsift.session import empty_frame
 from starsift.sources import files
@@ -171,6 +172,7 @@ class KeyedTable:
         """
         first, later = self.log.read_first_and_later()
         if matching is not None:
+            matching = broadcast_if_few(matching)
             first = first.join(matching, matching.columns, "left_semi")
             later = later.join(matching, matching.columns, "left_semi")
         unchanged = first.join(later, self.key, "left_anti")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.times import period_number
+from starsift.operators.lookups import broadcast_if_few
 from starsift.plans.customers import SITTING_GAP_MS, sittings
 from starsift.plans.selection import drop_incomplete
 from starsift.session import cached
@@ -56,13 +57,17 @@ def _within_reach(table: KeyedTable, new: DataFrame) -> DataFrame:
     """The stored sittings in or next to a half-hour slot in which their customer is active anew."""
     slot = _slot("timestamp")
     near = new.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-    return _by_slot(table.read()).join(near, ["user_id", "slot"]).drop("slot").distinct()
+    return _in_slots_of(near, _by_slot(table.read())).distinct()
 
 
 def _events_of(chosen: DataFrame, activity: DataFrame) -> DataFrame:
     """The stored events of the chosen sittings. No two sittings of a customer share a slot."""
-    slotted = activity.withColumn("slot", _slot("timestamp"))
-    return slotted.join(_by_slot(chosen), ["user_id", "slot"], "left_semi").drop("slot")
+    return _in_slots_of(_by_slot(chosen), activity.withColumn("slot", _slot("timestamp")))
+
+
+def _in_slots_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    slots = broadcast_if_few(wanted.select("user_id", "slot"))
+    return rows.join(slots, slots.columns, "left_semi").drop("slot")
 
 
 def _by_slot(stored: DataFrame) -> DataFrame:

@@ -67,6 +67,8 @@ def as_if_large(configure, monkeypatch):
     """Make small inputs take the paths of large ones: many partitions, salts and no broadcasts."""
     monkeypatch.setattr("starsift.operators.skew.ROWS_PER_SALT", 3)
     monkeypatch.setattr("starsift.operators.overlaps.SETS_PER_PART", 3)
+    monkeypatch.setattr("starsift.operators.lookups.MAX_BROADCAST_KEYS", 3)
+    monkeypatch.setattr("starsift.operators.ranking.MAX_MERGED_ROWS", 3)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

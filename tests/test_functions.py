@@ -12,6 +12,7 @@ from starsift.functions import text, times
 from starsift.functions.ratings import sentiment_label
 from starsift.functions.records import record_digest
 from starsift.functions.tuple_text import format_count_line
+from starsift.plans.selection import filter_rated_text
 from starsift.sources.saved_counts import parse_count_lines
 from tests.helpers import TRICKY_TEXT, epoch_ms, frame, review, rows_of
 
@@ -85,6 +86,12 @@ def test_three_stars_are_negative(spark):
     assert evaluate(spark, ratings, sentiment_label("value"), "double") == [0, 0, 1, 1, None]
 
 
+def test_a_rating_that_is_not_a_number_is_incomplete(spark):
+    ratings = [0.0, float("nan"), None]
+    reviews = frame(spark, [review(i, rating=rating, text="") for i, rating in enumerate(ratings)])
+    assert rows_of(filter_rated_text(reviews).select("review_id")) == [(0,)]
+
+
 def test_digests_tell_nearly_equal_records_apart(spark):
     variants = [
         *[{}, {"text": ""}, {"title": ""}, {"text": "null"}, {"rating": 0.0}, {"helpful_vote": 0}],
