@@ -101,9 +101,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("starsift", description="Product review analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
         command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
+            name,
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            epilog=_query_list() if job is write_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
@@ -111,6 +114,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _query_list() -> str:
+    lines = (f"  {name}\n      {_summary(query)}" for name, query in all_queries().items())
+    return "\n".join(["queries:", *lines])
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option, default = "--" + parameter.name.replace("_", "-"), parameter.default
     shows_default = "default: %(default)s"

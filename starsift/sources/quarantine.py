@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.session import settings
 from starsift.sources import files
 
 _OUTCOME, _ACCEPTED, _QUARANTINED = "outcome", "accepted", "quarantined"
@@ -31,5 +32,7 @@ def write_with_quarantine(parsed: DataFrame, accepted: Column, path: str) -> Dat
     )
     # A dynamic overwrite would keep an earlier run's quarantine when this run has none.
     writer = routed.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=_OUTCOME)
+    # With a file open for each outcome, a task need not sort its rows before it writes them.
+    with settings(parsed.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        writer.parquet(path, mode="overwrite", partitionBy=_OUTCOME)
     return parsed.sparkSession.read.schema(routed.schema).parquet(path).drop(_OUTCOME)
