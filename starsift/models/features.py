@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.text import PUNCTUATION, join_tokens
-from starsift.operators.ranking import most_frequent
+from starsift.operators.ranking import most_frequent, rank_by_frequency
+from starsift.operators.skew import join_lookup
 from starsift.session import small_frame
 
 # No token can hold white space. So a space separates terms in transit, and a tab can fill the one
@@ -217,6 +218,21 @@ def index_verified_flag(examples: DataFrame) -> DataFrame:
     return indexer.fit(spelled).transform(spelled)
 
 
+def index_category(rows: DataFrame, column: str) -> DataFrame:
+    """Add `category_index`: 0 for the column's commonest value, ties by value, null for null.
+
+    Unlike `StringIndexer`, this collects no labels, so it suits columns with very many values.
+    The rows must be distinct, as they are if they have an id.
+    """
+    has_value = F.col(column).isNotNull()
+    counts = rows.where(has_value).groupBy(column).agg(F.count("*").alias("_rows"))
+    indexes = rank_by_frequency(counts, "_rows", column).select(
+        column, "_rows", F.col("keys_ahead").cast("double").alias("category_index")
+    )
+    indexed = join_lookup(rows, indexes, [column], "_rows").select(*rows.columns, "category_index")
+    return indexed.unionByName(rows.where(~has_value), allowMissingColumns=True)
+
+
 def _punctuation_stripper() -> Transformer:
     cleaned = f"regexp_replace(text, r'{PUNCTUATION}', '')"
     return SQLTransformer(statement=f"SELECT *, {cleaned} AS clean_text FROM __THIS__")

@@ -23,13 +23,21 @@ def most_frequent(counts: DataFrame, count: str, key: str, n: int) -> DataFrame:
     """
     if n * shuffle_width(counts.sparkSession) <= MAX_MERGED_ROWS:
         return counts.orderBy(F.desc(count), key).limit(n)
-    ranked = totals_before(
+    ranked = rank_by_frequency(counts, count, key)
+    return ranked.where(F.col("keys_ahead") < n).select(*counts.columns)
+
+
+def rank_by_frequency(counts: DataFrame, count: str, key: str) -> DataFrame:
+    """Add `keys_ahead` and `count_ahead`: how many keys are more frequent, and their total count.
+
+    Ties go by the unique `key`, null first. The table is never brought into one task.
+    """
+    return totals_before(
         counts.withColumns({"_descending": -F.col(count), "_one": F.lit(1)}),
         keys=[],
         order=["_descending", key],
-        totals={"_ahead": "_one"},
-    )
-    return ranked.where(F.col("_ahead") < n).select(*counts.columns)
+        totals={"keys_ahead": "_one", "count_ahead": count},
+    ).drop("_descending", "_one")
 
 
 def top_per_group(

@@ -11,7 +11,7 @@ from starsift.functions.columns import comparable, named
 from starsift.functions.ratings import mean_rating, rating_measures, rating_totals, sentiment_label
 from starsift.functions.times import review_date, review_year
 from starsift.operators.effects import fit_item_effects
-from starsift.operators.ranking import first_per_group, top_per_group
+from starsift.operators.ranking import first_per_group, rank_by_frequency, top_per_group
 from starsift.operators.running_totals import totals_before
 from starsift.operators.skew import with_group_totals
 from starsift.operators.totals import attach_total
@@ -59,20 +59,12 @@ def top_products_per_year(reviews: DataFrame, k: int = 10) -> DataFrame:
 
 def product_ranking(reviews: DataFrame) -> DataFrame:
     """Every product's place by number of reviews, and the share of all reviews down to it."""
-    counts = reviews_by_product(reviews).withColumns(
-        {"descending": -F.col("review_count"), "one": F.lit(1)}
-    )
-    ranked = totals_before(
-        counts,
-        keys=[],
-        order=["descending", "parent_asin"],
-        totals={"products_ahead": "one", "reviews_ahead": "review_count"},
-    )
-    reviews_so_far = F.col("reviews_ahead") + F.col("review_count")
+    ranked = rank_by_frequency(reviews_by_product(reviews), "review_count", "parent_asin")
+    reviews_so_far = F.col("count_ahead") + F.col("review_count")
     return attach_total(ranked, reviews.agg(F.count("*").alias("all_reviews"))).select(
         "parent_asin",
         "review_count",
-        (F.col("products_ahead") + 1).alias("place"),
+        (F.col("keys_ahead") + 1).alias("place"),
         (reviews_so_far / F.col("all_reviews")).alias("cumulative_share"),
     )
 

@@ -114,6 +114,22 @@ FROM (SELECT review_id, CAST(verified_purchase AS VARCHAR) AS verified_purchase_
 """
 
 
+def index_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's product as a numeric category, by falling frequency."""
+    products = load_reviews(spark, data_dir).select("review_id", "parent_asin")
+    return features.index_category(products, "parent_asin")
+
+
+INDEX_CATEGORY_SQL = """
+SELECT review_id, parent_asin, category_index
+FROM reviews LEFT JOIN (
+    SELECT parent_asin,
+           CAST(row_number() OVER (ORDER BY count(*) DESC, parent_asin) - 1 AS DOUBLE)
+               AS category_index
+    FROM reviews WHERE parent_asin IS NOT NULL GROUP BY parent_asin) USING (parent_asin)
+"""
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of the repeatable 80/20 split on which each review lies."""
     side = F.when(is_training(), "train").otherwise("test")

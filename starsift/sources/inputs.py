@@ -34,9 +34,10 @@ def read_lines(spark: SparkSession, path: str, *, spread: bool = True) -> DataFr
     Turn `spread` off to look at a few lines without unpacking such a file to its end.
     """
     if files.is_parquet(spark, path):
-        return spark.read.schema(LINES).parquet(path)
-    line_id = F.monotonically_increasing_id() + 1
-    lines = spark.read.text(path).select(line_id.alias("line_id"), "value")
+        lines = spark.read.parquet(path).select(*LINES.names)
+    else:
+        line_id = F.monotonically_increasing_id() + 1
+        lines = spark.read.text(path).select(line_id.alias("line_id"), "value")
     return _spread(lines, path, "line_id") if spread else lines
 
 
