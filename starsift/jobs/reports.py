@@ -105,6 +105,8 @@ def refresh_yearly_summary(
     """
     columns = {"year": review_year(), **timeline.yearly_measures()}
     totals = EditableTotals(spark, table_path, "year", columns)
-    totals.start_from(read_reviews(spark, reviews_path, ["review_id", *timeline.SUMMARY_COLUMNS]))
+    if not totals.is_started():
+        fields = ["review_id", *timeline.SUMMARY_COLUMNS]
+        totals.start_from(read_reviews(spark, reviews_path, fields))
     totals.apply(read_feed(spark, feed_path))
     return timeline.summarize_yearly_totals(totals.read())

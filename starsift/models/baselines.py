@@ -34,26 +34,19 @@ def rating_baseline_rmse(reviews: DataFrame) -> DataFrame:
         train_count=F.count(train_rating),
         train_sum=F.sum(train_rating),
         count=F.count(test_rating),
-        mean=F.avg(test_rating),
-        variance=F.var_pop(test_rating),
+        total=F.sum(test_rating),
+        squares=F.sum(test_rating * test_rating),
     )
-    count, mean = F.col("count"), F.col("mean")
+    moments = [F.col(name) for name in ("count", "total", "squares")]
     own_mean = F.when(F.col("key").isNotNull(), F.try_divide("train_sum", "train_count"))
+    own_errors = F.sum(F.coalesce(_squared_error(own_mean, *moments), F.lit(0)))
+    # The groups that fall back share one prediction, so their moments can be pooled.
+    pooled = [F.sum(F.when(own_mean.isNull(), moment).otherwise(0)) for moment in moments]
     overall_mean = F.try_divide(F.sum("train_sum"), F.sum("train_count"))
-
-    def over_fallbacks(value: Column) -> Column:
-        return F.sum(F.when(own_mean.isNull(), value).otherwise(0))
-
-    # A group's squared error is count * (variance + (mean - prediction)^2). For the groups that
-    # fall back, the square is multiplied out, because their prediction is itself an aggregate.
-    squared_error = (
-        F.sum(count * (F.col("variance") + F.pow(mean - F.coalesce(own_mean, F.lit(0)), 2)))
-        - 2 * overall_mean * over_fallbacks(count * mean)
-        + overall_mean * overall_mean * over_fallbacks(count)
-    )
+    squared_error = own_errors + _squared_error(overall_mean, *pooled)
     errors = groups.groupBy("baseline").agg(
-        F.sum(count).alias("test_count"),
-        F.sqrt(F.try_divide(F.abs(squared_error), F.sum(count))).alias("rmse"),
+        F.sum("count").alias("test_count"),
+        F.sqrt(F.try_divide(squared_error, F.sum("count"))).alias("rmse"),
     )
     return _for_every_baseline(errors, groupings).fillna(0, "test_count")
 
@@ -73,6 +66,14 @@ def product_score_roc_curve(reviews: DataFrame, bins: int = 1000) -> DataFrame:
     return thinned_roc_curve(_scored_groups(reviews, {"product": "parent_asin"}), bins)
 
 
+def _squared_error(prediction: Column, count: Column, total: Column, squares: Column) -> Column:
+    """The summed squared error of one prediction for ratings with this count, sum and square sum.
+
+    The absolute value keeps rounding from turning a perfect fit into a negative error.
+    """
+    return F.abs(squares - 2 * prediction * total + count * prediction * prediction)
+
+
 def _scored_groups(reviews: DataFrame, groupings: Mapping[str, str | None]) -> DataFrame:
     """Each group's test `positives` and `negatives`, and its smoothed training share as `score`."""
     training, positive = F.col("training"), sentiment_label() == 1

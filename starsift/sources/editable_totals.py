@@ -37,9 +37,13 @@ class EditableTotals:
             spark, files.child(path, "totals"), layout["adds"].dataType, group
         )
 
+    def is_started(self) -> bool:
+        """Whether the first reviews have been stored."""
+        return self._shares.next_version() > 0
+
     def start_from(self, reviews: DataFrame) -> None:
         """Store the totals of the reviews, unless the table has been started before."""
-        if self._shares.next_version() == 0:
+        if not self.is_started():
             shares = reviews.select("review_id", self._adds)
             self._shares.upsert(self._no_shares.unionByName(shares, allowMissingColumns=True))
         self._catch_up()

@@ -61,9 +61,12 @@ class VersionedTable:
         """Whether a commit with this label has ever finished."""
         return any(commit.label == label and self._finished(commit) for commit in self._attempts())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later commits do not change the returned DataFrame."""
-        return self._content(self._current_commits())
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now; later commits do not change the returned DataFrame.
+
+        With `matching`, which holds key columns, only the rows that equal one of its rows.
+        """
+        return self._content(self._current_commits(), matching)
 
     def read_first_and_later(self) -> tuple[DataFrame, DataFrame]:
         """The rows of the oldest commit, and the merged rows of all others."""
@@ -121,8 +124,10 @@ class VersionedTable:
                 current.append(commit)
         return current[::-1]
 
-    def _content(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _content(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
         rows = self._scan(commits)
+        if matching is not None:
+            rows = rows.join(broadcast_if_few(matching), matching.columns, "left_semi")
         return self._merge(rows) if len(commits) > 1 else rows
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
@@ -158,30 +163,26 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         stored = StructType([*self.schema]).add("_version", "long").add("_deleted", "boolean")
-        self.log = VersionedTable(spark, path, stored, merge=self._latest)
+        self._log = VersionedTable(spark, path, stored, merge=self._latest)
 
     def next_version(self) -> int:
         """The number after that of the last finished upsert; 0 for a new table."""
-        return self.log.next_version()
+        return self._log.next_version()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that equal a row of `matching` in its key columns.
-
-        The first commit is usually most of the table. It is only filtered by the keys of the
-        others, which needs no shuffle while Spark finds those small enough to broadcast.
-        """
-        first, later = self.log.read_first_and_later()
+        """The current rows, or those that equal a row of `matching` in its key columns."""
         if matching is not None:
-            matching = broadcast_if_few(matching)
-            first = first.join(matching, matching.columns, "left_semi")
-            later = later.join(matching, matching.columns, "left_semi")
+            return self._visible(self._log.read(matching))
+        # The first commit is usually most of the table. It is only filtered by the keys of the
+        # others, which needs no shuffle while Spark finds those small enough to broadcast.
+        first, later = self._log.read_first_and_later()
         unchanged = first.join(later, self.key, "left_anti")
         return self._visible(unchanged.unionByName(later))
 
     def last_upserted(self) -> DataFrame:
         """The rows that the last finished upsert wrote."""
         is_last = F.col("_version") == self.next_version() - 1
-        return self._visible(self.log.read_last().where(is_last))
+        return self._visible(self._log.read_last().where(is_last))
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete: DataFrame | None = None
@@ -196,7 +197,7 @@ class KeyedTable:
             gone = delete.select(*self.key, F.lit(True).alias("_deleted"))
             both = changes.unionByName(gone, allowMissingColumns=True)
             changes = first_per_group(both, self.key, ["_deleted"])
-        self.log.append(changes.withColumn("_version", F.lit(version)), version)
+        self._log.append(changes.withColumn("_version", F.lit(version)), version)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.key, [F.desc("_version")])

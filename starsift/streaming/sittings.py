@@ -57,7 +57,8 @@ def _within_reach(table: KeyedTable, new: DataFrame) -> DataFrame:
     """The stored sittings in or next to a half-hour slot in which their customer is active anew."""
     slot = _slot("timestamp")
     near = new.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-    return _in_slots_of(near, _by_slot(table.read())).distinct()
+    stored = table.read(matching=new.select("user_id").distinct())
+    return _in_slots_of(near, _by_slot(stored)).distinct()
 
 
 def _events_of(chosen: DataFrame, activity: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from starsift.plans import products, timeline, words
 from starsift.queries import all_queries
 from starsift.sources.inputs import read_reviews
+from starsift.sources.versioned import KeyedTable
 from tests.helpers import write_lines
 
 QUERIES = all_queries()
@@ -89,3 +90,12 @@ def test_no_window_takes_all_reviews_of_a_product(plan_of, reviews):
 
 def test_totals_are_attached_without_a_join(spark, tiny_dir, plan_of):
     assert not re.search("Join|Cartesian", plan_of(QUERIES["attach_total"](spark, tiny_dir)))
+
+
+def test_a_lookup_shuffles_only_the_rows_that_it_finds(spark, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
+    for size in (100, 50, 20):
+        table.upsert(spark.range(size))
+    plan = plan_of(table.read(matching=spark.range(3)))
+    narrowed = re.findall(r"Broadcast.*LeftSemi.*\n(?:.*(?:Project|Filter) .*\n)*.*FileScan", plan)
+    assert len(narrowed) == plan.count("FileScan"), plan
