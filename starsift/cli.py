@@ -6,33 +6,56 @@ A job's required parameters are its positional arguments, and the others are its
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starsift.jobs import exports, loading, reports, training, word_counts
-from starsift.queries import all_queries
+from starsift.queries import Query, all_queries
+from starsift.sources import files
 from starsift.sources.csv_files import write_csv
+from starsift.sources.inputs import read_reviews
+from starsift.sources.parquet import write_table
 from starsift.sources.versioned import VersionedTable
 from starsift.streaming import products, records, sittings, summaries
 from starsift.streaming.runtime import Pace
 
+# What `snapshot` can copy. Most results go by the name of the command that keeps them.
+STORED_RESULTS: dict[str, Query] = {
+    "upsert": read_reviews,
+    "refresh-summary": reports.read_refreshed_summary,
+    "merge-counts": word_counts.read_merged_counts,
+    "stream-summary": summaries.read_yearly_summary,
+    "stream-words": summaries.read_word_counts,
+    "broken-lines": summaries.read_broken_lines,
+    "stream-days": summaries.read_daily_ratings,
+    "set-aside-deliveries": summaries.read_set_aside_deliveries,
+    "stream-five-stars": records.read_five_star_export,
+    "stream-latest": records.read_latest_reviews,
+    "stream-sentiment": records.read_sentiment_scores,
+    "stream-top-products": products.read_top_products,
+    "stream-trending": products.read_trending_products,
+    "stream-sittings": sittings.read_sittings,
+}
+
 
 def write_query(
     spark: SparkSession, name: str, data_dir: str, output_path: str, csv: bool = False
 ) -> None:
     """Run a ready-made query over a folder of tables; write a new Parquet or CSV folder."""
-    queries = all_queries()
-    if name not in queries:
-        raise ValueError(f"Unknown query {name!r}. Choose from: {', '.join(queries)}")
-    result = queries[name](spark, data_dir)
-    if csv:
-        write_csv(result, output_path, overwrite=False)
-    else:
-        result.write.parquet(output_path)
+    _write(_choose(all_queries(), name)(spark, data_dir), output_path, csv)
+
+
+def write_snapshot(
+    spark: SparkSession, name: str, stored_path: str, output_path: str, csv: bool = False
+) -> None:
+    """Copy the current result of a stream or an updating job to a new Parquet or CSV folder."""
+    if not files.exists(spark, stored_path):
+        raise FileNotFoundError(f"Nothing is stored at {stored_path}")
+    _write(_choose(STORED_RESULTS, name)(spark, stored_path), output_path, csv)
 
 
 def list_superseded(spark: SparkSession, table_path: str) -> None:
@@ -76,6 +99,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-trending": products.start_trending_products,
     "stream-sittings": sittings.start_sittings,
     "query": write_query,
+    "snapshot": write_snapshot,
     "superseded": list_superseded,
 }
 
@@ -97,15 +121,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.awaitTermination()
 
 
+def _choose(choices: Mapping[str, Query], name: str) -> Query:
+    if name not in choices:
+        raise ValueError(f"Unknown name {name!r}. Choose from: {', '.join(choices)}")
+    return choices[name]
+
+
+def _write(result: DataFrame, path: str, csv: bool) -> None:
+    write = write_csv if csv else write_table
+    write(result, path, overwrite=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("starsift", description="Product review analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    names = {"query": _listing(all_queries()), "snapshot": _listing(STORED_RESULTS)}
     for name, job in COMMANDS.items():
         command = commands.add_parser(
             name,
             help=_summary(job),
             description=inspect.getdoc(job),
-            epilog=_query_list() if job is write_query else None,
+            epilog=names.get(name),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _, *parameters = inspect.signature(job).parameters.values()
@@ -118,9 +154,9 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _query_list() -> str:
-    lines = (f"  {name}\n      {_summary(query)}" for name, query in all_queries().items())
-    return "\n".join(["queries:", *lines])
+def _listing(choices: Mapping[str, Query]) -> str:
+    lines = (f"  {name}\n      {_summary(function)}" for name, function in choices.items())
+    return "\n".join(["names:", *lines])
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -26,3 +26,11 @@ def sums(*names: str) -> list[Column]:
 def comparable(score: ColumnOrName) -> Column:
     """A score at nine decimals, for ranking: scores that differ only in their last bits tie."""
     return F.rint(as_column(score) * 1e9)
+
+
+def evaluated_once(expensive: Column) -> Column:
+    """The same value, as a generator of one row, which the optimizer cannot see through.
+
+    Otherwise a later filter on the value is pushed down with a copy of the whole expression.
+    """
+    return F.explode(F.array(expensive))

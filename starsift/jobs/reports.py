@@ -103,10 +103,19 @@ def refresh_yearly_summary(
 
     The reviews are read only by the first run. Applying a feed again changes nothing.
     """
-    columns = {"year": review_year(), **timeline.yearly_measures()}
-    totals = EditableTotals(spark, table_path, "year", columns)
+    totals = _stored_yearly_totals(spark, table_path)
     if not totals.is_started():
         fields = ["review_id", *timeline.SUMMARY_COLUMNS]
         totals.start_from(read_reviews(spark, reviews_path, fields))
     totals.apply(read_feed(spark, feed_path))
-    return timeline.summarize_yearly_totals(totals.read())
+    return read_refreshed_summary(spark, table_path)
+
+
+def read_refreshed_summary(spark: SparkSession, table_path: str) -> DataFrame:
+    """The summary that `refresh_yearly_summary` has stored."""
+    return timeline.summarize_yearly_totals(_stored_yearly_totals(spark, table_path).read())
+
+
+def _stored_yearly_totals(spark: SparkSession, table_path: str) -> EditableTotals:
+    columns = {"year": review_year(), **timeline.yearly_measures()}
+    return EditableTotals(spark, table_path, "year", columns)

@@ -18,7 +18,7 @@ from starsift.sources.saved_counts import (
     valid_counts,
     write_word_counts,
 )
-from starsift.sources.versioned import totals_table
+from starsift.sources.versioned import VersionedTable, totals_table
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +90,7 @@ def merge_word_counts(
     The first run fills the table from the saved counts. A dump is recognised by what it adds, so
     merging it again, even under another name, changes nothing.
     """
-    table = totals_table(spark, table_path, "word string, saved_count long, new_count long", "word")
+    table = _merged_table(spark, table_path)
     count, nothing = F.col("count"), F.lit(0)
     if table.next_version() == 0:
         saved = trim_counts(read_word_counts(spark, saved_path), merge=True)
@@ -100,7 +100,17 @@ def merge_word_counts(
         if fingerprint and not table.has_label(fingerprint):
             added = new.withColumns({"saved_count": nothing, "new_count": count})
             table.append(added, label=fingerprint)
-    return table.read().withColumn("count", F.col("saved_count") + F.col("new_count"))
+    return read_merged_counts(spark, table_path)
+
+
+def read_merged_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Per word: its saved count, the count of all dumps merged since, and their sum."""
+    counts = _merged_table(spark, table_path).read()
+    return counts.withColumn("count", F.col("saved_count") + F.col("new_count"))
+
+
+def _merged_table(spark: SparkSession, table_path: str) -> VersionedTable:
+    return totals_table(spark, table_path, "word string, saved_count long, new_count long", "word")
 
 
 def _raw_word_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from starsift.functions.columns import evaluated_once
+
 OK, MISTYPED, MALFORMED = "ok", "mistyped", "malformed"
 
 # With this setting the last of two equal keys counts in nested objects too, as at the top level.
@@ -53,8 +55,7 @@ def parse_objects(lines: DataFrame, as_type: DataType) -> DataFrame:
             StructField("error", StringType()),
         ]
     )
-    # Exploding a one-element array stops later filters from each repeating the parse.
-    parsed = F.explode(F.array(F.from_json(enveloped, envelope, _OPTIONS)))
+    parsed = evaluated_once(F.from_json(enveloped, envelope, _OPTIONS))
     is_object = (
         F.col("parsed.error").isNull()
         & F.col("parsed.end_of_line")

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from starsift.functions.columns import evaluated_once
 from starsift.session import side_session
 from starsift.sources.inputs import read_lines
 from starsift.sources.json_lines import REPEATED_KEYS, parse_objects
@@ -55,7 +56,7 @@ def read_profile(spark: SparkSession, path: str) -> DumpProfile:
     add the column `_corrupt_record`.
     """
     exact_keys = side_session(spark, REPEATED_KEYS | {"spark.sql.caseSensitive": "true"})
-    shortened = F.regexp_replace("value", _EXCESS_DIGITS, "$1").alias("value")
+    shortened = evaluated_once(F.regexp_replace("value", _EXCESS_DIGITS, "$1")).alias("value")
     row_count, object_count, merged_type = (
         parse_objects(read_lines(exact_keys, path).select(shortened), VariantType())
         .agg(F.count("*"), F.count("record"), F.schema_of_variant_agg("record"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import evaluated_once
 from starsift.functions.tuple_text import format_count_line, saved_count, saved_word
 from starsift.sources import files
 from starsift.sources.inputs import read_lines
@@ -22,8 +23,7 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:
     """Every line with `valid`, and with its `word` and `count` if it is."""
-    # Exploding a one-element array stops a later filter on `valid` from repeating the match.
-    counted = lines.withColumn("count", F.explode(F.array(saved_count("value"))))
+    counted = lines.withColumn("count", evaluated_once(saved_count("value")))
     valid = F.col("count").isNotNull()
     word = F.when(valid, saved_word("value"))
     return counted.select(*lines.columns, valid.alias("valid"), word.alias("word"), "count")

@@ -4,7 +4,6 @@ import pytest
 
 from starsift.cli import COMMANDS, main
 from starsift.sources.versioned import VersionedTable
-from starsift.streaming.summaries import read_word_counts
 from tests.helpers import assert_same_rows, epoch_ms, write_lines, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -37,7 +36,13 @@ def test_a_stream_command_ends_when_it_has_caught_up(spark, tmp_path):
     for name in ("first", "second"):
         write_lines(tmp_path / "inbox" / name, [{"text": "word"}])
     main(["stream-words", str(tmp_path / "inbox"), str(tmp_path / "out"), "--max-files", "1"])
-    assert_same_rows(read_word_counts(spark, str(tmp_path / "out")), [("word", 2)])
+    main(["snapshot", "stream-words", str(tmp_path / "out"), str(tmp_path / "copy")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "copy")), [("word", 2)])
+
+
+def test_a_mistake_ends_with_a_plain_message(tmp_path):
+    with pytest.raises(SystemExit, match="starsift snapshot: Nothing is stored at"):
+        main(["snapshot", "upsert", str(tmp_path / "missing"), str(tmp_path / "copy")])
 
 
 def test_a_table_can_be_validated(tiny_dir, tmp_path):
