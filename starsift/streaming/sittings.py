@@ -38,11 +38,8 @@ def start_sittings(
             activity.append(new, batch_id)
             if batch_id == 0:
                 table.upsert(sittings(new), batch_id)
-                return
-            with cached(_within_reach(table, new)) as reopened:
-                earlier = _events_of(reopened, activity.read())
-                redone = sittings(new.unionByName(earlier).distinct())
-                table.upsert(redone, batch_id, delete=reopened)
+            else:
+                _redo_touched(table, activity.read(), new, batch_id)
 
     writer = events.writeStream.foreachBatch(once_per_batch(store, table))
     return start(spark, writer, output_path, pace)
@@ -53,22 +50,22 @@ def read_sittings(spark: SparkSession, output_path: str) -> DataFrame:
     return _sitting_table(spark, output_path).read()
 
 
-def _within_reach(table: KeyedTable, new: DataFrame) -> DataFrame:
-    """The stored sittings in or next to a half-hour slot in which their customer is active anew."""
+def _redo_touched(table: KeyedTable, activity: DataFrame, new: DataFrame, version: int) -> None:
+    """Replace the sittings that lie in or next to a half-hour slot with new activity.
+
+    No two sittings of a customer share a slot, so a sitting's slots select exactly its events.
+    """
     slot = _slot("timestamp")
     near = new.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
     stored = table.read(matching=new.select("user_id").distinct())
-    return _in_slots_of(near, _by_slot(stored)).distinct()
-
-
-def _events_of(chosen: DataFrame, activity: DataFrame) -> DataFrame:
-    """The stored events of the chosen sittings. No two sittings of a customer share a slot."""
-    return _in_slots_of(_by_slot(chosen), activity.withColumn("slot", _slot("timestamp")))
+    with cached(_in_slots(near, _by_slot(stored)).distinct()) as touched:
+        slots = near.unionByName(_by_slot(touched).select(*near.columns))
+        with cached(_in_slots(slots, activity.withColumn("slot", slot)).distinct()) as events:
+            table.upsert(sittings(events), version, delete=touched)
 
 
-def _in_slots_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:
-    slots = broadcast_if_few(wanted.select("user_id", "slot"))
-    return rows.join(slots, slots.columns, "left_semi").drop("slot")
+def _in_slots(slots: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_few(slots), slots.columns, "left_semi").drop("slot")
 
 
 def _by_slot(stored: DataFrame) -> DataFrame:
