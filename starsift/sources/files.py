@@ -17,6 +17,12 @@ def child(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with the scheme of its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _resolve(spark, path)
@@ -31,13 +37,9 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def require_apart(spark: SparkSession, output_path: str, *other_paths: str | None) -> None:
     """Fail if replacing an output would destroy one of the job's other paths."""
-
-    def qualified(path: str) -> str:
-        file_system, location = _resolve(spark, path)
-        return child(file_system.makeQualified(location).toString(), "")
-
+    output_folder = child(qualified(spark, output_path), "")
     for path in filter(None, other_paths):
-        if qualified(path).startswith(qualified(output_path)):
+        if child(qualified(spark, path), "").startswith(output_folder):
             raise ValueError(f"The output {output_path} would replace {path}")
 
 
