@@ -2,7 +2,7 @@
 
 The patterns need a telltale keyword, prefix or length. The learned formats also find a credential
 that stands alone: every token of the text is scored by how much likelier its best format makes it
-than the corpus's ordinary tokens or plain noise do.
+than the corpus's ordinary tokens, a number or plain noise do.
 """
 
 import json
@@ -49,6 +49,8 @@ _ARROW_SPANS = pa.list_(
 )
 _SYMBOLS = bytes(ALPHABET.index(chr(byte)) if chr(byte) in ALPHABET else END for byte in range(256))
 _DOT = ALPHABET.index(".")
+# The log-probability of each symbol, and of the end, in a number, date or network address.
+_AS_NUMBER = np.where([symbol.isalpha() for symbol in f"{ALPHABET} "], -np.inf, -np.log(16))
 
 
 class Span(NamedTuple):
@@ -135,16 +137,17 @@ class SecretScanner:
         tokens = _Tokens(text, self.min_length)
         ordinary = tokens.sums(self.background[tokens.bigrams()])
         noise = -np.log(END + 1) * (tokens.lengths + 1)
-        innocent = np.logaddexp(ordinary, noise) - np.log(2)
+        number = tokens.sums(_AS_NUMBER[tokens.symbols])
+        innocent = np.logaddexp.reduce([ordinary, noise, number]) - np.log(3)
         best: dict[int, Span] = {}
         for name, automaton in self.formats.items():
             # No path beats the best state for each symbol, which settles almost every token.
             ceiling = tokens.sums(np.max(automaton.log_probabilities, 0)[tokens.symbols])
-            for number in np.flatnonzero(ceiling - innocent >= self.min_score):
-                score = automaton.log_likelihood(tokens[number]) - float(innocent[number])
-                if score >= self.min_score and (number not in best or score > best[number].score):
-                    start = tokens.starts[number]
-                    best[number] = Span(LEARNED, start, start + tokens.lengths[number], name, score)
+            for token in np.flatnonzero(ceiling - innocent >= self.min_score):
+                score = automaton.log_likelihood(tokens[token]) - float(innocent[token])
+                if score >= self.min_score and (token not in best or score > best[token].score):
+                    start = tokens.starts[token]
+                    best[token] = Span(LEARNED, start, start + tokens.lengths[token], name, score)
         return list(best.values())
 
 
@@ -176,9 +179,9 @@ def fit_secret_scanner(
 
     By default the credentials are those that the patterns find in the corpus. Each automaton sees
     at most `examples_per_format` different ones of up to 256 characters; the background counts
-    every token of every text. A token of at least `min_length` characters is a secret if its log
-    likelihood ratio reaches `min_score`. Null texts, formats and credentials are ignored. Without
-    any credentials the scanner has the patterns alone.
+    every token that no pattern matches. A token of at least `min_length` characters is a secret if
+    its log-likelihood ratio reaches `min_score`. Null texts, formats and credentials are ignored.
+    Without any credentials the scanner has the patterns alone.
     """
     credentials = matched_credentials(corpus) if credentials is None else credentials
     labelled = credentials.select(F.col("format").alias("label"), F.col("credential").alias("text"))
@@ -192,11 +195,13 @@ def fit_secret_scanner(
 
     def count_bigrams(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         for texts in text_slices(batch[0]):
-            tokens = _Tokens("\n".join(texts.to_pylist()), min_length)
+            ordinary = map(partial(_redact, mark=" "), texts.to_pylist(), _pattern_spans(texts))
+            tokens = _Tokens("\n".join(ordinary), min_length)
             totals += np.bincount(tokens.bigrams(), minlength=len(totals))
 
     counts = summed_counts(corpus.select("text"), (END + 1) ** 2, count_bigrams)
-    counts = counts.reshape(END + 1, END + 1) + 0.5
+    # A bigram's only sighting may be in the very token that is scored, so one does not count.
+    counts = np.maximum(counts.reshape(END + 1, END + 1) - 1, 0) + 0.5
     return SecretScanner(
         formats={row.label: Automaton(**json.loads(row.automaton)) for row in rows},
         background=np.log(counts / counts.sum(1, keepdims=True)).ravel(),
