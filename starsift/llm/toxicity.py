@@ -3,10 +3,10 @@
 Every text, in training too, is first restored by `deobfuscation`. The score then rests on *cues*:
 words, and beginnings and ends of words, that are clearly commoner in toxic documents. Their
 strengths come from a noisy-OR model, in which one cue is enough and clean text never outweighs it.
-A small logistic regression turns the cues' strength, their repeats and the length into a score.
+A small logistic regression then weighs the cues that a text has, with and without their repeats,
+against those that a clean text of its length has by chance.
 """
 
-import math
 from collections import Counter
 from dataclasses import dataclass
 
@@ -61,15 +61,16 @@ class CueMatcher:
 
 @dataclass(frozen=True)
 class CueScorer:
-    """The `strengths` of a matcher's cues, and the `coefficients` of the final regression."""
+    """The cues' `strengths`, their sum per word of clean text, and the final regression."""
 
     matcher: CueMatcher
     strengths: np.ndarray
+    chance_rate: float
     coefficients: np.ndarray
 
     def scores(self, restored: list[str]) -> np.ndarray:
         """The probability that each text is toxic. It stays below one half without a cue."""
-        features = _features(self.matcher.match(restored), self.strengths)
+        features = _features(self.matcher.match(restored), self.strengths, self.chance_rate)
         return np.minimum(_sigmoid(features @ self.coefficients), 0.49 + features[:, 1])
 
 
@@ -131,8 +132,10 @@ def fit_toxicity_model(
     labels, matches = rows["label"].to_numpy(), rows["matches"].combine_chunks()
     weights = _sampling_weights(labels, dict(labelled.groupBy("label").count().collect()))
     strengths = fit_noisy_or(matches.field("cues"), labels, weights, len(matcher.cues))
-    coefficients = _fit_logistic(_features(matches, strengths), labels, weights)
-    return ToxicityModel(restorer, CueScorer(matcher, strengths, coefficients))
+    _, in_clean_text, clean_words = (sum(a[labels == 0]) for a in _amounts(matches, strengths))
+    chance_rate = in_clean_text / max(clean_words, 1)
+    coefficients = _fit_logistic(_features(matches, strengths, chance_rate), labels, weights)
+    return ToxicityModel(restorer, CueScorer(matcher, strengths, chance_rate, coefficients))
 
 
 def fit_noisy_or(
@@ -199,18 +202,18 @@ def _sampling_weights(labels: np.ndarray, rows_by_label: dict[int, int]) -> np.n
     return weights * len(labels) / max(weights.sum(), 1)
 
 
-def _features(matches: pa.StructArray, strengths: np.ndarray) -> np.ndarray:
-    """A constant, and the logarithms of the cues' strength without and with repeats and the size."""
+def _amounts(matches: pa.StructArray, strengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """By text: the summed strength of its cues, the same with their repeats, and its words."""
     owner = pc.list_parent_indices(matches.field("cues")).to_numpy()
     strength = strengths[matches.field("cues").flatten().to_numpy()]
     repeats = matches.field("counts").flatten().to_numpy()
-    amounts = [
-        np.full(len(matches), math.e - 1),
-        np.bincount(owner, strength, len(matches)),
-        np.bincount(owner, strength * repeats, len(matches)),
-        matches.field("words").to_numpy(),
-    ]
-    return np.log1p(np.column_stack(amounts))
+    distinct, repeated = (np.bincount(owner, s, len(matches)) for s in (strength, strength * repeats))
+    return distinct, repeated, matches.field("words").to_numpy()
+
+
+def _features(matches: pa.StructArray, strengths: np.ndarray, chance_rate: float) -> np.ndarray:
+    distinct, repeated, words = _amounts(matches, strengths)
+    return np.column_stack([np.ones(len(words)), *np.log1p([distinct, repeated, words * chance_rate])])
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
