@@ -20,19 +20,25 @@ def export_rated_reviews(
     legacy_path: str | None = None,
     rating: float = 5.0,
     pattern: str = ".*",
+    keep_ids: bool = False,
 ) -> DataFrame:
     """Export the five-star reviews that have text, from either layout or both, as JSON Lines.
 
-    Another `rating` or a `pattern` that the text must contain selects other reviews.
+    Another `rating` or a `pattern` that the text must contain selects other reviews. Records are
+    named by their `layout` and `record_id`; with `keep_ids` they keep their `review_id` instead, so
+    that other jobs read the export like the original.
     """
     files.require_apart(spark, output_path, reviews_path, legacy_path)
-    inputs = []
-    if reviews_path:
-        inputs.append(with_origin(read_reviews(spark, reviews_path), CURRENT))
-    if legacy_path:
-        inputs.append(with_origin(read_legacy_reviews(spark, legacy_path), LEGACY))
-    if not inputs:
+    if not reviews_path and not legacy_path:
         raise ValueError("Give a reviews_path, a legacy_path or both")
+    if keep_ids and reviews_path and legacy_path:
+        raise ValueError("The two layouts number their records independently; keep the ids of one")
+    sources = (reviews_path, read_reviews, CURRENT), (legacy_path, read_legacy_reviews, LEGACY)
+    inputs = [
+        read(spark, path) if keep_ids else with_origin(read(spark, path), layout)
+        for path, read, layout in sources
+        if path
+    ]
     selected = filter_rating(reduce(DataFrame.unionByName, inputs), rating, pattern)
     return write_json_lines(selected, output_path)
 
@@ -50,5 +56,4 @@ def export_reviews_csv(
     """
     files.require_apart(spark, output_path, input_path)
     reviews = read_reviews(spark, input_path, [name for name in REVIEWS.names if name != "images"])
-    file_count = 1 if single_file else None
-    return write_csv(reviews, output_path, overwrite=overwrite, file_count=file_count)
+    return write_csv(reviews, output_path, overwrite=overwrite, single_file=single_file)

@@ -1,12 +1,15 @@
 """Jobs that build review tables and keep them up to date."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.versions import VERSION_COLUMNS, newest_versions, superseding_versions
+from starsift.plans.history import HISTORY, as_of, first_versions, version_history
 from starsift.plans.layouts import merge_layouts
-from starsift.schema import RECORD
-from starsift.session import settings
+from starsift.schema import FEED, RECORD
+from starsift.session import cached
 from starsift.sources import files
 from starsift.sources.inputs import (
     read_feed,
@@ -15,9 +18,11 @@ from starsift.sources.inputs import (
     read_reviews,
     stored_reviews,
 )
-from starsift.sources.json_lines import OK, REPEATED_KEYS, parse_records
+from starsift.sources.json_lines import OK, parse_records
 from starsift.sources.parquet import write_table
 from starsift.sources.quarantine import write_with_quarantine
+from starsift.sources.scratch import scratch_tables
+from starsift.sources.versioned import KeyedTable, id_block
 
 
 def ingest_review_lines(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -32,8 +37,7 @@ def ingest_review_lines(spark: SparkSession, input_path: str, output_path: str)
     accepted = F.col("status") == OK
     fields = {name: F.when(accepted, F.col(name)) for name in RECORD.names}
     rows = records.withColumns(fields | {"review_id": F.when(accepted, F.col("line_id"))})
-    with settings(spark, REPEATED_KEYS):
-        return write_with_quarantine(rows, accepted, output_path)
+    return write_with_quarantine(rows, accepted, output_path)
 
 
 def merge_review_layouts(
@@ -63,11 +67,53 @@ def upsert_reviews(
     table = stored_reviews(spark, table_path)
     if table.next_version() == 0:
         unversioned = {"delivery_id": F.lit(None), "published_at": F.lit(None)}
-        first_load = read_reviews(spark, reviews_path).withColumns(unversioned)
+        first_load = read_reviews(spark, reviews_path, reread=True).withColumns(unversioned)
         table.upsert(first_load.withColumn("action", F.lit("kept")))
-    newest = newest_versions(read_feed(spark, feed_path))
-    stored = table.read(matching=newest.select("review_id")).select(*VERSION_COLUMNS, "action")
     from_first_load = F.col("previous.action").isin("kept", "updated")
     action = F.when(from_first_load, "updated").otherwise("inserted")
-    table.upsert(superseding_versions(newest, stored).withColumn("action", action))
+    with cached(newest_versions(read_feed(spark, feed_path))) as newest:
+        stored = table.read(matching=newest.select("review_id")).select(*VERSION_COLUMNS, "action")
+        with cached(superseding_versions(newest, stored).withColumn("action", action)) as changes:
+            table.upsert(changes)
+    return table.read()
+
+
+def record_review_history(
+    spark: SparkSession, reviews_path: str, feed_path: str, table_path: str
+) -> DataFrame:
+    """Add a feed to a stored table that keeps every version of every review.
+
+    The first run fills the table from the reviews; later runs redo only the reviews in their feed.
+    Feeds can be applied again and in any order. `plans.history` describes the columns.
+    """
+    table = _history_table(spark, table_path)
+    if table.next_version() == 0:
+        table.upsert(first_versions(read_reviews(spark, reviews_path, reread=True)))
+    with scratch_tables(spark, "history") as scratch:
+        delivered = scratch.write(read_feed(spark, feed_path).dropDuplicates(["delivery_id"]))
+        known = table.read(matching=delivered.select("review_id")).select(*FEED.names)
+        versions = known.unionByName(delivered).dropDuplicates(["review_id", "delivery_id"])
+        table.upsert(scratch.write(version_history(scratch.write(versions))))
     return table.read()
+
+
+def read_review_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """All versions that `record_review_history` has stored."""
+    return _history_table(spark, table_path).read()
+
+
+def write_reviews_as_of(
+    spark: SparkSession, table_path: str, moment: str, output_path: str
+) -> DataFrame:
+    """Write, from a stored history, the review table as it stood at an ISO 8601 moment.
+
+    A moment without a zone is UTC. The output is new, and any job can read it.
+    """
+    parsed = datetime.fromisoformat(moment)
+    history = read_review_history(spark, table_path)
+    reviews = as_of(history, parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc))
+    return write_table(reviews, output_path)
+
+
+def _history_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, HISTORY, ["review_id", "version"], id_block())

@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starsift.functions.times import review_year
 from starsift.plans import products, timeline, words
@@ -16,7 +15,7 @@ from starsift.sources import files
 from starsift.sources.csv_files import write_csv
 from starsift.sources.editable_totals import EditableTotals
 from starsift.sources.inputs import read_feed, read_lines, read_reviews
-from starsift.sources.json_lines import parse_objects
+from starsift.sources.json_lines import is_object
 from starsift.sources.profile import DumpProfile, read_profile
 
 log = logging.getLogger(__name__)
@@ -33,8 +32,8 @@ class ProductReports(NamedTuple):
 def profile_dump(spark: SparkSession, input_path: str, output_path: str) -> DumpProfile:
     """Write a text report of a dump's size and schema to a new folder, and log five records."""
     files.require_absent(spark, output_path)
-    first_lines = parse_objects(read_lines(spark, input_path, spread=False), StructType())
-    for sample in preview_rows(first_lines.where(F.col("record").isNotNull())).collect():
+    first_lines = read_lines(spark, input_path, numbered=False, spread=False)
+    for sample in preview_rows(first_lines.where(is_object(F.col("value")))).collect():
         log.info("Sample record: %s", sample.value)
     profile = read_profile(spark, input_path)
     spark.range(1, numPartitions=1).select(F.lit(profile.report())).write.text(output_path)

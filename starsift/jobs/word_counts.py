@@ -1,13 +1,11 @@
 """Jobs around word counts of unparsed lines, which are handed on as `('word', 3)` text files."""
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.plans.words import top_words, trim_counts, word_frequencies
-from starsift.session import cached
 from starsift.sources import files
 from starsift.sources.csv_files import write_csv
 from starsift.sources.inputs import read_lines
@@ -45,7 +43,7 @@ def rank_saved_words(
     files.require_apart(spark, output_path, input_path)
     if not overwrite:
         files.require_absent(spark, output_path)
-    parsed = parse_count_lines(read_lines(spark, input_path))
+    parsed = parse_count_lines(read_lines(spark, input_path, numbered=False))
     unusable, example = parsed.where(~F.col("valid")).agg(F.count("*"), F.max("value")).first()
     if unusable:
         log.warning("Skipping %d unusable lines, such as %.200r", unusable, example)
@@ -58,12 +56,12 @@ def count_and_rank_words(
 ) -> DataFrame:
     """Count a dump's raw words, save all counts, and rank them from the saved files.
 
-    A restart reuses counts that were finished for the same input path and redoes any others.
+    A restart reuses counts that were finished for the same files, as told by their names, lengths
+    and modification times, and redoes any others.
     """
     files.require_apart(spark, counts_path, input_path)
     files.require_apart(spark, output_path, input_path, counts_path)
-    source = hashlib.sha256(input_path.encode()).hexdigest()[:16]
-    finished = files.child(counts_path, f"_COUNTED-{source}")
+    finished = files.child(counts_path, f"_COUNTED-{files.listing_digest(spark, input_path)}")
     if files.exists(spark, finished):
         log.info("Reusing the finished counts in %s", counts_path)
     else:
@@ -87,19 +85,19 @@ def merge_word_counts(
 ) -> DataFrame:
     """Add a dump's word counts to a stored table, summing the variants of each trimmed word.
 
-    The first run fills the table from the saved counts. A dump is recognised by what it adds, so
-    merging it again, even under another name, changes nothing.
+    The first run fills the table from the saved counts. A dump is recognised by its lines, so
+    merging it again, even under another name or cut into other files, changes nothing.
     """
     table = _merged_table(spark, table_path)
     count, nothing = F.col("count"), F.lit(0)
     if table.next_version() == 0:
         saved = trim_counts(read_word_counts(spark, saved_path), merge=True)
         table.append(saved.withColumns({"saved_count": count, "new_count": nothing}))
-    with cached(trim_counts(_raw_word_counts(spark, dump_path), merge=True)) as new:
-        fingerprint = new.agg(F.hex(F.bit_xor(F.xxhash64("word", count)))).first()[0]
-        if fingerprint and not table.has_label(fingerprint):
-            added = new.withColumns({"saved_count": nothing, "new_count": count})
-            table.append(added, label=fingerprint)
+    fingerprint = _fingerprint(read_lines(spark, dump_path, numbered=False, spread=False))
+    if not table.has_label(fingerprint):
+        new = trim_counts(_raw_word_counts(spark, dump_path), merge=True)
+        added = new.withColumns({"saved_count": nothing, "new_count": count})
+        table.append(added, label=fingerprint)
     return read_merged_counts(spark, table_path)
 
 
@@ -114,4 +112,10 @@ def _merged_table(spark: SparkSession, table_path: str) -> VersionedTable:
 
 
 def _raw_word_counts(spark: SparkSession, path: str) -> DataFrame:
-    return word_frequencies(read_lines(spark, path), "value")
+    return word_frequencies(read_lines(spark, path, numbered=False), "value")
+
+
+def _fingerprint(lines: DataFrame) -> str:
+    """The number of lines and two sums of their hashes. Repeats count, and the order does not."""
+    totals = (F.sum(F.xxhash64(F.lit(seed), "value").cast("decimal(38)")) for seed in (1, 2))
+    return ":".join(map(str, lines.agg(F.count("*"), *totals).first()))

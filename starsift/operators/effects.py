@@ -21,7 +21,7 @@ from starsift.operators.skew import (
 )
 from starsift.session import cached, shuffle_width, side_session
 from starsift.sources.parquet import reopen
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import ScratchTables, materialize
 
 _MIN_CELLS_PER_TASK = 25_000
 
@@ -142,15 +142,16 @@ def _solve(
 ) -> DataFrame:
     """Jacobi-preconditioned conjugate gradients, in Chronopoulos and Gear's one-reduction form.
 
-    Each iteration stores the vectors as one table, which also cuts the lineage. A column named
-    `..._image` is the system's matrix times the vector of that name.
+    Each iteration stores the vectors as one table, which cuts the lineage and replaces the table
+    before it. A column named `..._image` is the system's matrix times the vector of that name.
     """
     residual, step = F.col("residual"), F.col("step")
     state = items.withColumns(dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0)))
     previous_energy = length = float("inf")
+    states = ScratchTables(items.sparkSession, "effects")
     for _ in range(max_iterations):
         state = state.withColumn("step", residual / F.col("diagonal"))
-        state = materialize(_multiply(state, by_item, by_rater), "effects")
+        state = states.advance(_multiply(state, by_item, by_rater))
         energy, curvature, error = state.agg(
             F.sum(residual * step),
             F.sum(F.col("step_image") * step),

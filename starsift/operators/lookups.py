@@ -2,14 +2,23 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a DataFrame of short keys for broadcast, if a count shows that there are few enough.
+    """Mark a DataFrame for broadcast, if a pass over it shows that it has few rows and bytes.
 
     Left to itself, Spark may shuffle the large side before it learns how small the other is. With
     more keys the join is an ordinary one, which adaptive execution splits where it is skewed.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    lengths = (
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in keys.schema
+        if not isinstance(field.dataType, NumericType)
+    )
+    rows, size = keys.agg(F.count("*"), F.sum(sum(lengths, F.lit(8 * len(keys.columns))))).first()
+    is_small = rows <= MAX_BROADCAST_KEYS and (size or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(keys) if is_small else keys

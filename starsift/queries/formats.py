@@ -28,7 +28,7 @@ SINK_CSV_SQL = sql.product_years("reviews")
 def sink_csv_single(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly summary, through a single CSV file."""
     summary = yearly_summary(load_reviews(spark, data_dir))
-    return write_csv(summary, scratch_path(spark, "csv"), overwrite=True, file_count=1)
+    return write_csv(summary, scratch_path(spark, "csv"), overwrite=True, single_file=True)
 
 
 SINK_CSV_SINGLE_SQL = sql.yearly_summary("reviews")

@@ -1,15 +1,20 @@
 """Profiling, loading, checking, searching and exporting whole review records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.functions.nested import scalar_entries
 from starsift.functions.records import flat_record
-from starsift.jobs import exports, loading, reports
+from starsift.jobs import dumps, exports, loading, reports
 from starsift.plans import quality, selection
 from starsift.queries import _sql as sql
 from starsift.queries._tables import load_reviews, table_path
-from starsift.schema import RECORD_FIELDS
+from starsift.schema import RECORD_FIELDS, REVIEWS
 from starsift.session import small_frame
-from starsift.sources.scratch import scratch_path
+from starsift.sources.inputs import select_fields
+from starsift.sources.json_lines import parse_records
+from starsift.sources.parquet import reopen
+from starsift.sources.scratch import materialize, scratch_path
 
 RETURNS_AND_FAILURES = "[Rr]efund|[Rr]eturned|stopped working"
 
@@ -46,6 +51,61 @@ UNION ALL BY NAME SELECT line_id, status FROM dump WHERE status <> 'ok'
 """
 
 
+def convert_unknown_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the raw dump, as stored under the dump's inferred schema."""
+    output = scratch_path(spark, "converted")
+    table = dumps.convert_dump(spark, table_path(data_dir, "review_lines"), output)
+    entries = scalar_entries(F.col("record"), table.schema["record"].dataType)
+    return reopen(materialize(table.select("line_id", F.inline(entries)), "values"), spark)
+
+
+def extract_review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-star records with text in an extract of the reviews and one of the raw dump."""
+
+    def extract(dump: str, table: str, fields: str | None) -> DataFrame:
+        output = scratch_path(spark, "extract")
+        lines = dumps.extract_dump(spark, table_path(data_dir, table), output, 5, fields)
+        return parse_records(lines, select_fields(REVIEWS, ["review_id", "text"])).select(
+            F.lit(dump).alias("dump"),
+            "review_id",
+            F.array_join(F.sort_array(F.json_object_keys("value")), ",").alias("field_names"),
+            "text",
+        )
+
+    reviews = extract("reviews", "reviews", "review_id,parent_asin,rating,text")
+    lines = extract("lines", "review_lines", None).drop("review_id")
+    return reviews.unionByName(lines, allowMissingColumns=True)
+
+
+EXTRACT_REVIEW_DUMP_SQL = f"""
+SELECT 'reviews' AS dump, review_id,
+       if(parent_asin IS NULL, '', 'parent_asin,') || 'rating,review_id,text' AS field_names, text
+FROM reviews WHERE rating = 5 AND text IS NOT NULL
+UNION ALL
+SELECT 'lines', NULL, array_to_string(list_sort(list_distinct(
+           [key FOR key IN json_keys(object) IF json_type(object, key) <> 'NULL'])), ','), text
+FROM {sql.PARSED_LINES} WHERE rating = 5 AND json_type(object, 'text') = 'VARCHAR'
+"""
+
+
+def split_raw_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw dump's records with stable numbers, as stored in a training and a test set."""
+    output = scratch_path(spark, "split")
+    return dumps.split_dump(spark, table_path(data_dir, "review_lines"), output)
+
+
+SPLIT_RAW_DUMP_SQL = f"""
+WITH positions AS (
+    SELECT line_id, row_number() OVER (ORDER BY line_id) AS line_number FROM review_lines
+), records AS (
+    SELECT row_number() OVER (ORDER BY line_id) AS review_id, *
+    FROM {sql.PARSED_LINES} JOIN positions USING (line_id) WHERE object IS NOT NULL)
+SELECT review_id, line_number, if({sql.IS_TRAINING}, 'train', 'test') AS split, rating,
+       if(json_type(object, 'text') = 'VARCHAR', text, NULL) AS text
+FROM records
+"""
+
+
 def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews have missing, implausible or repeated values, after a schema check."""
     return quality.validate_reviews(spark.read.parquet(table_path(data_dir, "reviews")))
@@ -106,6 +166,35 @@ FROM {sql.CURRENT_REVIEWS}
 """
 
 
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every review, with its period of validity and the fields that it changed."""
+    history = loading.record_review_history(
+        spark,
+        table_path(data_dir, "reviews"),
+        table_path(data_dir, "review_feed"),
+        scratch_path(spark, "review-history"),
+    )
+    period = F.col("published_at").alias("valid_from"), "valid_to"
+    return history.select(
+        "review_id", "version", "delivery_id", *period, "changed_fields", "parent_asin", "rating"
+    )
+
+
+_CHANGES = ", ".join(
+    f"CASE WHEN {name} IS DISTINCT FROM lag({name}) OVER in_order THEN '{name}' END"
+    for name in RECORD_FIELDS
+)
+REVIEW_HISTORY_SQL = f"""
+SELECT review_id, CAST(row_number() OVER in_order AS INTEGER) AS version, delivery_id,
+       CAST(published_at AS TIMESTAMPTZ) AS valid_from,
+       CAST(lead(published_at) OVER in_order AS TIMESTAMPTZ) AS valid_to,
+       CASE WHEN row_number() OVER in_order > 1 THEN concat_ws(',', {_CHANGES})
+       END AS changed_fields, parent_asin, rating
+FROM (SELECT * FROM {sql.DELIVERIES} UNION ALL BY NAME SELECT * FROM reviews)
+WINDOW in_order AS (PARTITION BY review_id ORDER BY published_at NULLS FIRST, delivery_id)
+"""
+
+
 def five_star_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-star reviews with text of both layouts, as read back from a JSON Lines export."""
     return exports.export_rated_reviews(

@@ -13,16 +13,16 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
 def write_csv(
-    rows: DataFrame, path: str, *, overwrite: bool, file_count: int | None = None
+    rows: DataFrame, path: str, *, overwrite: bool, single_file: bool = False
 ) -> DataFrame:
     """Write a CSV folder with headers and return the rows as read back from it.
 
     An existing folder is replaced if `overwrite` is set and is an error otherwise. By default
-    each task writes a file. A `file_count` shuffles the finished rows into that many files, in no
-    particular order, and leaves the work before the write parallel.
+    each task writes a file. A `single_file` is written by one task, in no particular order, and
+    leaves the work before the write parallel.
     """
-    if file_count is not None:
-        rows = rows.repartition(file_count)
+    if single_file:
+        rows = rows.repartition(1)
     rows.write.csv(
         path,
         mode="overwrite" if overwrite else "errorifexists",

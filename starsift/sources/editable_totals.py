@@ -1,24 +1,26 @@
 """Stored totals over reviews that stay right when reviews are added or edited."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import named
+from starsift.functions.columns import named, sums
 from starsift.operators.versions import VERSION_COLUMNS, newest_versions, superseding_versions
 from starsift.schema import FEED
 from starsift.session import cached, empty_frame
-from starsift.sources import files
-from starsift.sources.versioned import KeyedTable, totals_table
+from starsift.sources.versioned import KeyedTable, Versions, id_block
+
+# Is given the new totals of the changed groups, and prepares further tables for the same version.
+Follower = Callable[[DataFrame], dict]
 
 
 class EditableTotals:
     """Sums of per-review measures by group, updated from a feed without reading old texts again.
 
-    One narrow table remembers what each review currently `adds` and what that `replaces`. A change
-    is committed there first and then carried into the totals, so that a stop between the two is
-    repaired by the next call. A version that is not newer than the stored one changes nothing.
+    One narrow table remembers what each review currently `adds`, and another holds each group's
+    sums. A feed reads and rewrites only the parts of them that it touches, and both change in one
+    version. A review's version that is not newer than the stored one changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, group: str, columns: Mapping[str, Column]):
@@ -26,52 +28,41 @@ class EditableTotals:
         self._group = group
         self._measures = [name for name in columns if name != group]
         self._adds = F.struct(*named(columns)).alias("adds")
-        self._no_shares = (
-            empty_frame(spark, FEED)
-            .select(*VERSION_COLUMNS, self._adds)
-            .withColumn("replaces", F.col("adds"))
-        )
+        self._no_shares = empty_frame(spark, FEED).select(*VERSION_COLUMNS, self._adds)
         layout = self._no_shares.schema.toNullable()
-        self._shares = KeyedTable(spark, files.child(path, "shares"), layout, ["review_id"])
-        self._totals = totals_table(
-            spark, files.child(path, "totals"), layout["adds"].dataType, group
+        self._versions = Versions(spark, path)
+        self._shares = KeyedTable(spark, path, layout, ["review_id"], id_block(), "shares")
+        self._totals = KeyedTable(
+            spark, path, layout["adds"].dataType, [group], F.xxhash64(group), "totals"
         )
 
     def is_started(self) -> bool:
         """Whether the first reviews have been stored."""
-        return self._shares.next_version() > 0
+        return self._versions.next_number() > 0
 
-    def start_from(self, reviews: DataFrame) -> None:
+    def start_from(self, reviews: DataFrame, follower: Follower | None = None) -> None:
         """Store the totals of the reviews, unless the table has been started before."""
         if not self.is_started():
             shares = reviews.select("review_id", self._adds)
-            self._shares.upsert(self._no_shares.unionByName(shares, allowMissingColumns=True))
-        self._catch_up()
+            with cached(self._no_shares.unionByName(shares, allowMissingColumns=True)) as shares:
+                self._commit(shares, shares.select("adds.*"), follower)
 
-    def apply(self, feed: DataFrame) -> None:
+    def apply(self, feed: DataFrame, follower: Follower | None = None) -> None:
         """Count each review in the feed by its newest version, in place of any earlier one."""
-        self._catch_up()
         with cached(newest_versions(feed.select(*VERSION_COLUMNS, self._adds))) as newest:
             stored = self._shares.read(matching=newest.select("review_id"))
-            changes = superseding_versions(newest, stored)
-            self._shares.upsert(changes.withColumn("replaces", F.col("previous.adds")))
-        self._catch_up()
+            with cached(superseding_versions(newest, stored)) as changes:
+                replaced = changes.where(F.col("previous").isNotNull()).select("previous.adds.*")
+                withdrawn = replaced.withColumns({name: -F.col(name) for name in self._measures})
+                deltas = changes.select("adds.*").unionByName(withdrawn)
+                so_far = self._totals.read(matching=deltas.select(self._group).distinct())
+                self._commit(changes, so_far.unionByName(deltas), follower)
 
     def read(self) -> DataFrame:
         """One row per group with its sums. A group that edits have emptied keeps a row of zeros."""
         return self._totals.read()
 
-    def _catch_up(self) -> None:
-        version = self._shares.next_version() - 1
-        if version < self._totals.next_version():
-            return
-        signed = F.create_map(F.lit(1), "adds", F.lit(-1), "replaces")
-        deltas = {name: F.sum(F.col("sign") * F.col("share")[name]) for name in self._measures}
-        self._totals.append(
-            self._shares.last_upserted()
-            .select(F.explode(signed).alias("sign", "share"))
-            .where(F.col("share").isNotNull())
-            .groupBy(F.col("share")[self._group].alias(self._group))
-            .agg(*named(deltas)),
-            version,
-        )
+    def _commit(self, shares: DataFrame, summands: DataFrame, follower: Follower | None) -> None:
+        with cached(summands.groupBy(self._group).agg(*sums(*self._measures))) as totals:
+            tables = self._shares.prepare_upsert(shares) | self._totals.prepare_upsert(totals)
+            self._versions.publish(tables | (follower(totals) if follower else {}))

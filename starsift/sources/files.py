@@ -1,7 +1,9 @@
 """Questions about paths, answered by whichever Hadoop file system a path belongs to."""
 
+import hashlib
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,15 +19,21 @@ def child(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}"
 
 
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path, with the scheme of its file system."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
@@ -50,7 +58,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
@@ -58,34 +66,68 @@ def is_parquet(spark: SparkSession, pattern: str) -> bool:
     """Whether the path is named `*.parquet`, or the first data file under it is Parquet."""
     if pattern.rstrip("/").endswith(".parquet"):
         return True
-    file_system, _ = _resolve(spark, pattern)
-    first = next(_data_files(file_system, _matches(spark, pattern)), None)
+    file_system, _ = resolve(spark, pattern)
+    found = _data_files(file_system, _matches(spark, pattern))
+    first = next((file for file in found if file.getLen() >= len(_PARQUET_MAGIC)), None)
     if first is None:
         return False
-    stream = file_system.open(first)
-    try:
+    with closing(file_system.open(first.getPath())) as stream:
         return stream.readInt() == int.from_bytes(_PARQUET_MAGIC, "big")
-    finally:
-        stream.close()
 
 
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     """The stored size of everything under a path or glob pattern."""
-    file_system, _ = _resolve(spark, pattern)
+    file_system, _ = resolve(spark, pattern)
     matches = _matches(spark, pattern)
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
+def listing_digest(spark: SparkSession, pattern: str) -> str:
+    """A digest of the names, lengths and modification times of the data files under a path."""
+    file_system, _ = resolve(spark, pattern)
+    listing = sorted(
+        (file.getPath().toString(), file.getLen(), file.getModificationTime())
+        for file in _data_files(file_system, _matches(spark, pattern))
+    )
+    return hashlib.sha256(repr(listing).encode()).hexdigest()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if there is no such file."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in place. A reader may find it half-written."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file appear all at once."""
+    require_absent(spark, path)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    file_system, location = resolve(spark, path)
+    if not file_system.rename(resolve(spark, draft)[1], location):
+        raise OSError(f"Could not create {path}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, to record that a step has finished."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder in `parent`; it alone is removed when the application ends."""
     path = child(parent, f"starsift-{uuid.uuid4().hex}")
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
@@ -98,15 +140,10 @@ def _data_files(file_system, entries) -> Iterator:
             continue
         if entry.isDirectory():
             yield from _data_files(file_system, file_system.listStatus(location))
-        elif entry.getLen() >= len(_PARQUET_MAGIC):
-            yield location
+        else:
+            yield entry
 
 
 def _matches(spark: SparkSession, pattern: str):
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return file_system.globStatus(location) or []
-
-
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.operators.stop_words import StopWords
 from starsift.schema import FEED, LEGACY_REVIEWS, LINES, REVIEWS, STORED_REVIEWS
 from starsift.sources import files
 from starsift.sources.json_lines import parse_records
+from starsift.sources.line_numbers import numbered_lines
 from starsift.sources.scratch import materialize
-from starsift.sources.versioned import KeyedTable
-
-# A stop list travels inside query plans and saved models, so its length is checked.
-MAX_STOP_WORDS = 50_000
+from starsift.sources.versioned import KeyedTable, id_block
 
 # The stored bytes that a task should get when an input is spread over the cluster.
 _MIN_TASK_BYTES = 2**19
@@ -27,18 +26,29 @@ _MAX_TASK_BYTES = 64 * 2**20
 _STORED_REVIEWS = "stored-reviews"
 
 
-def read_lines(spark: SparkSession, path: str, *, spread: bool = True) -> DataFrame:
-    """One row per line, with its text as `value` and a unique `line_id`.
+def read_lines(
+    spark: SparkSession, path: str, *, numbered: bool = True, spread: bool = True
+) -> DataFrame:
+    """One row per line, with its text as `value` and, if `numbered`, a unique `line_id`.
 
-    The ids of text files rise in reading order. In a single gzip file they are the line numbers.
-    Turn `spread` off to look at a few lines without unpacking such a file to its end.
+    The ids of text files are the line numbers, running through the files in name order. Numbering
+    more than one split takes an extra pass. Turn `spread` off to look at a few lines without
+    unpacking a gzip file to its end.
     """
     if files.is_parquet(spark, path):
-        lines = spark.read.parquet(path).select(*LINES.names)
+        lines = scan = spark.read.parquet(path).select(*LINES.names)
     else:
-        line_id = F.monotonically_increasing_id() + 1
-        lines = spark.read.text(path).select(line_id.alias("line_id"), "value")
-    return _spread(lines, path, "line_id") if spread else lines
+        scan = spark.read.text(path)
+        any_id = F.monotonically_increasing_id()
+        lines = numbered_lines(scan) if numbered else scan.withColumn("line_id", any_id)
+    if spread and (tasks := _tasks_to_spread_over(scan, path)):
+        lines = lines.repartition(tasks, "line_id")
+    return lines if numbered else lines.select("value")
+
+
+def is_record_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds typed records, rather than lines that are still to be parsed."""
+    return files.is_parquet(spark, path) and spark.read.parquet(path).columns != LINES.names
 
 
 def read_reviews(
@@ -78,21 +88,18 @@ def addressed_deliveries(feed: DataFrame) -> DataFrame:
     return feed.dropna(subset=["delivery_id", "review_id", "published_at"])
 
 
-def read_stop_words(spark: SparkSession, path: str | None = None) -> list[str]:
+def read_stop_words(spark: SparkSession, path: str | None = None) -> StopWords:
     """The stop list in a table's `word` column or a text file; Spark's English one by default."""
     if path is None:
-        return sorted(StopWordsRemover.loadDefaultStopWords("english"))
+        return StopWordsRemover.loadDefaultStopWords("english")
     source_format = "parquet" if files.is_parquet(spark, path) else "text"
-    words = spark.read.load(path, source_format, "word string").dropna()
-    rows = words.take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"A stop list may hold at most {MAX_STOP_WORDS} words: {path}")
-    return sorted({row.word for row in rows})
+    return spark.read.load(path, source_format, "word string").dropna()
 
 
 def stored_reviews(spark: SparkSession, path: str) -> KeyedTable:
     """The review table at `path` to which feeds are applied."""
-    return KeyedTable(spark, files.child(path, _STORED_REVIEWS), STORED_REVIEWS, ["review_id"])
+    folder = files.child(path, _STORED_REVIEWS)
+    return KeyedTable(spark, folder, STORED_REVIEWS, ["review_id"], id_block())
 
 
 def select_fields(schema: StructType, names: Sequence[str] | None) -> StructType:
@@ -112,24 +119,25 @@ def _read_records(
         table = spark.read.parquet(path)
         if table.columns != LINES.names:
             records = table.select(*schema.names).to(schema)
-            return _spread(records, path) if spread else records
-    records = parse_records(read_lines(spark, path), schema)
+            tasks = spread and _tasks_to_spread_over(table, path)
+            return records.repartition(tasks) if tasks else records
+    records = parse_records(read_lines(spark, path, numbered=id_column in schema.names), schema)
     if id_column in schema.names:
         records = records.withColumn(id_column, F.coalesce(id_column, -F.col("line_id")))
     records = records.select(*schema.names)
     return materialize(records, "records") if reread else records
 
 
-def _spread(rows: DataFrame, path: str, *keys: str) -> DataFrame:
-    """Deal out the rows of an input that has far fewer splits than there are cores.
+def _tasks_to_spread_over(scan: DataFrame, path: str) -> int | None:
+    """Over how many tasks to deal out an input that has far fewer splits than there are cores.
 
     That is a small table, or a few gzip files of any size, of which then only the unpacking is
     serial. Any other input is left as it is.
     """
-    spark = rows.sparkSession
-    cores, splits = spark.sparkContext.defaultParallelism, rows.select().rdd.getNumPartitions()
+    spark = scan.sparkSession
+    cores, splits = spark.sparkContext.defaultParallelism, scan.select().rdd.getNumPartitions()
     if splits >= cores:
-        return rows
+        return None
     size = files.size_in_bytes(spark, path)
     wanted = max(min(cores, size // _MIN_TASK_BYTES), size // _MAX_TASK_BYTES)
-    return rows.repartition(wanted, *keys) if wanted > 2 * splits else rows
+    return wanted if wanted > 2 * splits else None

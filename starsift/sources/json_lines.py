@@ -1,32 +1,21 @@
 """Strict parsing of JSON Lines, in which every line is one record or is broken as a whole.
 
 Spark's own JSON reader accepts text after the closing brace and turns a line with an array into
-several rows, and it cannot tell a broken line from a field of the wrong type.
+several rows, and it cannot tell a broken line from a field of the wrong type. Here each line is
+parsed once with the declared types, and only a line that fails is taken apart field by field. Of a
+key that is given twice the last counts, at any depth and whatever the session's settings.
 """
 
-from functools import reduce
-from operator import or_
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from starsift.functions.columns import evaluated_once
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
 OK, MISTYPED, MALFORMED = "ok", "mistyped", "malformed"
 
-# With this setting the last of two equal keys counts in nested objects too, as at the top level.
-REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -35,68 +24,92 @@ _OPTIONS = {
     "timeZone": "UTC",
 }
 
-# The JSON values that a field of each type accepts, as `schema_of_variant` names them.
-_ACCEPTED_KINDS = {
-    LongType: r"\ABIGINT",
-    DoubleType: r"\A(BIGINT|DECIMAL|DOUBLE)",
-    BooleanType: r"\ABOOLEAN",
-    ArrayType: r"\AARRAY<(OBJECT|VOID)",
-}
+# A line is parsed as the first item of a list, and is whole only if the second is the end mark.
+# The list's name and the mark are this key, which no line can know, so none can forge them.
+_SEAL = f"_{uuid.uuid4().hex[:16]}"
 
 
-def parse_objects(lines: DataFrame, as_type: DataType) -> DataFrame:
-    """The non-blank lines, each with its `record`: null unless `value` is one JSON object."""
-    # Inside an envelope, anything that follows the object breaks the syntax or hides the end mark.
-    enveloped = F.concat(F.lit('{"items":['), "value", F.lit('],"end_of_line":true}'))
-    envelope = StructType(
-        [
-            StructField("items", ArrayType(as_type)),
-            StructField("end_of_line", BooleanType()),
-            StructField("error", StringType()),
-        ]
-    )
-    parsed = evaluated_once(F.from_json(enveloped, envelope, _OPTIONS))
-    is_object = (
-        F.col("parsed.error").isNull()
-        & F.col("parsed.end_of_line")
-        & (F.array_size("parsed.items") == 1)
-        & F.col("value").rlike(r"\A[ \t]*\{")
-    )
-    return (
-        lines.where(F.col("value").rlike(r"[^ \t]"))
-        .withColumn("parsed", parsed)
-        .select(*lines.columns, F.when(is_object, F.get("parsed.items", 0)).alias("record"))
-    )
+def parse_objects(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The non-blank lines, each with a `status` and a `record`, which is null if it is malformed.
+
+    A line is malformed unless its `value` is one JSON object. In a mistyped line, the fields of the
+    wrong type are null and the others are kept. Unknown keys are ignored, and a string field takes
+    any other value as its JSON text.
+    """
+    line = F.col("value")
+
+    def outcome(record: Column) -> Column:
+        return (
+            F.when(record.isNotNull(), _outcome(F.lit(OK), record, schema))
+            .when(is_object(line), _let(members(line), lambda found: _retyped(found, schema)))
+            .otherwise(F.struct(F.lit(MALFORMED).alias("status"), F.lit(None).alias("record")))
+        )
+
+    # Through a generator, so that a later filter is not pushed down with a copy of the parser.
+    parsed = F.inline(F.transform(F.array(_strict_object(line, schema)), outcome))
+    return non_blank(lines).select(*lines.columns, parsed)
 
 
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The non-blank lines, each with a `status` and a column for every field of the schema.
+    """Like `parse_objects`, with a column for each field in place of the `record`."""
+    return parse_objects(lines, schema).select(*lines.columns, "status", "record.*")
 
-    A malformed line has only nulls. In a mistyped line, the fields of the wrong type are null and
-    the others are kept. Unknown keys are ignored, and a string field takes any value as its text.
-    """
-    checked = [field for field in schema if type(field.dataType) in _ACCEPTED_KINDS]
-    as_written = StructType(
-        [StructField(field.name, VariantType()) if field in checked else field for field in schema]
-    )
-    record = F.col("record")
-    values = {
-        field.name: _typed(record[field.name], field.dataType)
-        if field in checked
-        else record[field.name]
-        for field in schema
-    }
-    rejected = (F.col(field.name).isNull() & _is_given(record[field.name]) for field in checked)
-    status = (
-        F.when(record.isNull(), MALFORMED)
-        .when(reduce(or_, rejected, F.lit(False)), MISTYPED)
-        .otherwise(OK)
-    )
-    return (
-        parse_objects(lines, as_written)
-        .withColumns(values)
-        .select(*lines.columns, status.alias("status"), *values)
+
+def non_blank(lines: DataFrame) -> DataFrame:
+    """The lines whose `value` holds more than spaces and tabs."""
+    return lines.where(F.col("value").startswith("{") | F.col("value").rlike(r"[^ \t]"))
+
+
+def is_object(line: Column) -> Column:
+    """Whether a line is one complete JSON object."""
+    return _strict_object(line, StructType()).isNotNull()
+
+
+def members(line: Column) -> Column:
+    """For a line that is an object, a map from each key to its value's JSON text, nulls aside."""
+    # Spark gives a string's content and any other value's text alike. A second parse, of the line
+    # with all its string values emptied, tells which is which.
+    emptied = F.regexp_replace(line, rf'({JSON_STRING}\s*+:)|(?=(")){JSON_STRING}', "$1$2$2")
+    values, kinds = (F.from_json(text, "map<string, string>", _OPTIONS) for text in (line, emptied))
+
+    def as_written(entry: Column, kind: Column) -> Column:
+        text = F.when(kind == "", _quoted(entry["value"])).otherwise(entry["value"])
+        return entry.withField("value", text)
+
+    def last_of_each_key(entries: Column) -> Column:
+        def counts(entry: Column, place: Column) -> Column:
+            later = F.slice(entries, place + 2, F.size(entries))["key"]
+            return entry["value"].isNotNull() & ~F.array_contains(later, entry["key"])
+
+        return F.map_from_entries(F.filter(entries, counts))
+
+    entries = F.zip_with(F.map_entries(values), F.map_values(kinds), as_written)
+    return _let(entries, last_of_each_key)
+
+
+def if_string(line: Column, key: str, parsed: Column) -> Column:
+    """A parsed string field if the line really has a string there, and otherwise null."""
+    surely_a_string = ~F.contains(F.lit("{[-0123456789"), F.left(parsed, F.lit(1)))
+    surely_a_string &= ~parsed.isin("true", "false")
+    return F.when(parsed.isNull() | surely_a_string | members(line)[key].startswith('"'), parsed)
+
+
+def rewritten(line: Column, keys: Sequence[str] | None = None) -> Column:
+    """An object without its null and overridden keys and, if they are given, with only `keys`."""
+    kept = members(line)
+    if keys is not None:
+        kept = F.map_filter(kept, lambda key, _: key.isin(*keys))
+    pairs = F.transform(
+        F.map_entries(kept), lambda entry: F.concat_ws(":", _quoted(entry["key"]), entry["value"])
     )
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
+def with_number(line: Column, key: str, number: Column) -> Column:
+    """An object with a number added under a plain key, which overrides an equal one."""
+    body = F.regexp_replace(line, r"\}[ \t]*+\z", "")
+    comma = F.when(body.rlike(r"\A[ \t]*+\{[ \t]*+\z"), "").otherwise(",")
+    return F.concat(body, comma, F.lit(f'"{key}":'), number.cast("string"), F.lit("}"))
 
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
@@ -105,10 +118,44 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
-def _typed(value: Column, data_type: DataType) -> Column:
-    fits = F.schema_of_variant(value).rlike(_ACCEPTED_KINDS[type(data_type)])
-    return F.when(fits, value.try_cast(data_type))
+def _strict_object(text: Column, schema: StructType) -> Column:
+    """The fields of a text that is one object with values of the declared types; otherwise null."""
+    items = ArrayType(StructType([*schema]).add(_SEAL, BooleanType()))
+    envelope = StructType().add(_SEAL, items).add("error", StringType())
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+    def content(parsed: Column) -> Column:
+        is_whole = parsed["error"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL]
+        return F.when(is_whole, F.get(parsed[_SEAL], 0))
+
+    return _let(F.from_json(sealed, envelope, _OPTIONS), content)
+
+
+def _retyped(found: Column, schema: StructType) -> Column:
+    """The outcome for an object whose `members` are each parsed on their own."""
+
+    def typed(text: Column, data_type: DataType) -> Column:
+        alone = F.concat(F.lit('{"value":'), text, F.lit("}"))
+        return _strict_object(alone, StructType().add("value", data_type))["value"]
+
+    def outcome(record: Column) -> Column:
+        rejected = [found[name].isNotNull() & record[name].isNull() for name in schema.names]
+        status = F.when(F.array_max(F.array(F.lit(False), *rejected)), MISTYPED).otherwise(OK)
+        return _outcome(status, record, schema)
+
+    fields = (typed(found[field.name], field.dataType).alias(field.name) for field in schema)
+    return _let(F.struct(*fields), outcome)
+
+
+def _outcome(status: Column, record: Column, schema: StructType) -> Column:
+    fields = F.struct(*(record[name].alias(name) for name in schema.names))
+    return F.struct(status.alias("status"), fields.alias("record"))
+
+
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def _is_given(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -3,13 +3,14 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
     DecimalType,
     DoubleType,
+    MapType,
     NullType,
     StringType,
     StructField,
@@ -17,15 +18,19 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from starsift.functions.columns import evaluated_once
+from starsift.functions.columns import evaluated_once, named
 from starsift.session import side_session
 from starsift.sources.inputs import read_lines
-from starsift.sources.json_lines import REPEATED_KEYS, parse_objects
+from starsift.sources.json_lines import JSON_STRING, MALFORMED, is_object, non_blank, parse_objects
 
 CORRUPT_COLUMN = "_corrupt_record"
 
+# Keys that differ in case are different keys, and of two equal ones the last counts.
+_EXACT_KEYS = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Digits beyond the 18th of a number. Without them every integer literal is typed as an integer.
-_EXCESS_DIGITS = r"(\d{18})\d++(?=\s*[,\]}])"
+# Strings are matched too, so that the digits in them stay.
+_EXCESS_DIGITS = rf"({JSON_STRING})|(\d{{18}})\d++"
 
 
 @dataclass(frozen=True)
@@ -55,10 +60,12 @@ def read_profile(spark: SparkSession, path: str) -> DumpProfile:
     Keys are sorted, values of conflicting kinds are strings, and lines that are not a JSON object
     add the column `_corrupt_record`.
     """
-    exact_keys = side_session(spark, REPEATED_KEYS | {"spark.sql.caseSensitive": "true"})
-    shortened = evaluated_once(F.regexp_replace("value", _EXCESS_DIGITS, "$1")).alias("value")
+    line = F.col("value")
+    shortened = F.when(line.rlike(r"\d{19}"), F.regexp_replace(line, _EXCESS_DIGITS, "$1$2"))
+    record = F.when(is_object(line), F.try_parse_json(shortened.otherwise(line)))
     row_count, object_count, merged_type = (
-        parse_objects(read_lines(exact_keys, path).select(shortened), VariantType())
+        non_blank(read_lines(side_session(spark, _EXACT_KEYS), path, numbered=False))
+        .select(evaluated_once(record).alias("record"))
         .agg(F.count("*"), F.count("record"), F.schema_of_variant_agg("record"))
         .first()
     )
@@ -69,6 +76,34 @@ def read_profile(spark: SparkSession, path: str) -> DumpProfile:
     return DumpProfile(row_count, _as_json_type(schema))
 
 
+def read_inferred(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Each non-blank line's `line_id`, and its `record` under the schema of the dump's profile.
+
+    Every key is kept. A line that is not a JSON object has its text as `_corrupt_record`. Objects
+    that never have a key are read as maps, because Parquet cannot store an empty struct. The result
+    belongs to a session in which names are case-sensitive.
+    """
+    fields = [StructField(field.name, _storable(field.dataType)) for field in schema]
+    parsed = parse_objects(read_lines(side_session(spark, _EXACT_KEYS), path), StructType(fields))
+    values = {name: F.col("record")[name] for name in schema.names}
+    if StructField(CORRUPT_COLUMN, StringType()) in schema.fields:
+        broken = F.when(F.col("status") == MALFORMED, F.col("value"))
+        values[CORRUPT_COLUMN] = broken.otherwise(values[CORRUPT_COLUMN])
+    record = F.struct(*named(values)) if values else F.create_map().cast(_storable(schema))
+    return parsed.select("line_id", record.alias("record"))
+
+
+def _storable(data_type: DataType) -> DataType:
+    match data_type:
+        case StructType(fields=[]):
+            return MapType(StringType(), StringType())
+        case StructType(fields=fields):
+            return StructType([StructField(f.name, _storable(f.dataType)) for f in fields])
+        case ArrayType(elementType=element):
+            return ArrayType(_storable(element))
+    return data_type
+
+
 def _parse_variant_type(text: str) -> DataType:
     """Read `OBJECT<...>` as a struct, leaving quoted field names as they are."""
     as_struct = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT< ", text)

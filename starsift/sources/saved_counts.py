@@ -18,7 +18,7 @@ def write_word_counts(counts: DataFrame, path: str, *, overwrite: bool = False)
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     """The `word` and `count` of every valid line in every file of a saved word count."""
-    return valid_counts(parse_count_lines(read_lines(spark, path)))
+    return valid_counts(parse_count_lines(read_lines(spark, path, numbered=False)))
 
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path that all executors can reach and that lasts as long as the application."""
-    return files.child(_own_folder(spark, _shared_folder(spark)), f"{purpose}-{uuid.uuid4().hex}")
+    return files.child(_own_folder(_shared_folder(spark)), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -22,6 +24,41 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
+class ScratchTables:
+    """Scratch tables that are needed only for a while. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._purpose = spark, purpose
+        self._paths: list[str] = []
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`."""
+        self._paths.append(scratch_path(self._spark, self._purpose))
+        return write_table(rows, self._paths[-1])
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the next state of an iteration, and then remove the earlier ones."""
+        state = self.write(rows)
+        self.release(keep_last=1)
+        return state
+
+    def release(self, keep_last: int = 0) -> None:
+        """Remove the tables that were written so far."""
+        while len(self._paths) > keep_last:
+            file_system, location = files.resolve(self._spark, self._paths.pop(0))
+            file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[ScratchTables]:
+    """Scratch tables for the length of the block."""
+    tables = ScratchTables(spark, purpose)
+    try:
+        yield tables
+    finally:
+        tables.release()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -29,10 +66,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starsift-"))
-    return context.getCheckpointDir()
+    # With a local master, this machine is the whole cluster.
+    return f"file://{tempfile.gettempdir()}"
 
 
 @cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    return files.create_temporary_folder(spark, shared_folder)
+def _own_folder(shared_folder: str) -> str:
+    return files.create_temporary_folder(SparkSession.active(), shared_folder)

@@ -1,44 +1,128 @@
 """Parquet tables that incremental jobs can change all at once and exactly once.
 
-Each change is an ordinary Spark write to a new folder, which counts only when Spark has marked it
-successful. A stopped job therefore leaves the previous version in place, and a change costs what
-it holds, not what the table holds. Nothing is overwritten or deleted. A table has one writer.
+A change is an ordinary Spark write to a new folder, followed by one small file that names the
+folders of the new version. A stopped job therefore leaves the previous version in place. No data is
+overwritten or deleted. A table has one writer.
 """
 
-import re
+import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.functions.columns import sums
 from starsift.operators.lookups import broadcast_if_few
-from starsift.operators.ranking import first_per_group
 from starsift.session import empty_frame
 from starsift.sources import files
 
-# Every 16th commit absorbs the 15 before it, every 256th the 255 before it, and so on. Readers
+# Every 16th append absorbs the 15 before it, every 256th the 255 before it, and so on. Readers
 # then open few folders, while a row is rewritten only a logarithmic number of times.
 FOLD_EVERY = 16
 
-_COMMIT_NAME = re.compile(r"commit-(\d+)-from-(\d+)-(\w*)-[0-9a-f]+")
+ROWS_PER_PART = 2**18
+MAX_PARTS = 2**16
+_IDS_PER_BLOCK = 2**14
+_PART = "stored_part"
 
 
-class _Commit(NamedTuple):
-    version: int
-    first_version: int
-    label: str
-    path: str
+class Versions:
+    """The numbered files that say which folders hold each of the tables under a path."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
-class VersionedTable:
-    """A table whose content is the union of its commits, passed through `merge` if one is given.
+    def current(self) -> dict:
+        """The newest version's `number`, and its entry for each table; -1 if there is none.
 
-    `merge` must give the same result however the rows are grouped into commits, as summing does,
-    and the rows of one commit must already be merged.
+        A hint says where to look, so the cost does not depend on the number of old versions.
+        """
+        try:
+            number = int(files.read_text(self.spark, self._hint()) or "")
+        except (ValueError, Py4JJavaError):
+            # The hint is missing, or its writer is at work or was stopped.
+            number = max(self._numbers(), default=-1)
+        while files.exists(self.spark, self._file(number + 1)):
+            number += 1
+        if number < 0:
+            return {"number": number, "tables": {}}
+        return json.loads(files.read_text(self.spark, self._file(number)))
+
+    def next_number(self) -> int:
+        """The number that the next version will get; 0 if there is none yet."""
+        return self.current()["number"] + 1
+
+    def new_folder(self) -> str:
+        """An unused folder for data of the next version, relative to the path."""
+        return f"data/{self.next_number():010d}-{uuid.uuid4().hex[:12]}"
+
+    def publish(self, tables: dict[str, dict]) -> None:
+        """Make a new version with new entries for some tables. An entry names its `folders`."""
+        last = self.current()
+        version = {"number": last["number"] + 1, "tables": last["tables"] | tables}
+        files.publish_text(self.spark, self._file(version["number"]), json.dumps(version))
+        files.write_text(self.spark, self._hint(), str(version["number"]))
+
+    def superseded(self) -> list[str]:
+        """The paths that a retention policy may remove once no reader is still using them."""
+        current, unused = self.current(), []
+        entries = current["tables"].values()
+        used = {folder for entry in entries for folder in entry["folders"].values()}
+        for name in files.child_names(self.spark, files.child(self.path, "data")):
+            folder = f"data/{name}"
+            if folder not in used and int(name.partition("-")[0]) <= current["number"]:
+                names = files.child_names(self.spark, files.child(self.path, folder))
+                parts = {f"{folder}/{part}" for part in names if part.startswith(_PART)}
+                unused += parts - used if parts & used else [folder]
+        old = [self._file(number) for number in self._numbers() if number < current["number"]]
+        return sorted([*(files.child(self.path, folder) for folder in unused), *old])
+
+    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of some folders."""
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(files.child(self.path, f) for f in folders))
+
+    def _numbers(self) -> list[int]:
+        names = files.child_names(self.spark, files.child(self.path, "versions"))
+        return [int(name) for name in names if name.isdigit()]
+
+    def _file(self, number: int) -> str:
+        return files.child(self.path, f"versions/{number:010d}")
+
+    def _hint(self) -> str:
+        return files.child(self.path, "versions/latest")
+
+
+class _Table:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, name: str):
+        self.versions = Versions(spark, path)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._name = name
+
+    def next_version(self) -> int:
+        """The number of finished changes. A change for a lower `version` is a retry and ignored."""
+        return self.versions.next_number()
+
+    def _is_retry(self, version: int | None) -> bool:
+        return version is not None and version < self.next_version()
+
+    def _entry(self) -> dict:
+        return self.versions.current()["tables"].get(self._name, {"folders": {}})
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+
+
+class VersionedTable(_Table):
+    """A table that is appended to, and read through `merge` if one is given.
+
+    An append costs what it holds. `merge` must give the same result however the rows are grouped
+    into appends, as summing does, and the rows of one append must already be merged.
     """
 
     def __init__(
@@ -48,170 +132,157 @@ class VersionedTable:
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        super().__init__(spark, path, schema, "rows")
         self._merge = merge or (lambda rows: rows)
 
-    def next_version(self) -> int:
-        """The number after that of the last finished commit; 0 for a new table."""
-        return _version_after(self._current_commits())
-
     def has_label(self, label: str) -> bool:
-        """Whether a commit with this label has ever finished."""
-        return any(commit.label == label and self._finished(commit) for commit in self._attempts())
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now; later commits do not change the returned DataFrame.
-
-        With `matching`, which holds key columns, only the rows that equal one of its rows.
-        """
-        return self._content(self._current_commits(), matching)
-
-    def read_first_and_later(self) -> tuple[DataFrame, DataFrame]:
-        """The rows of the oldest commit, and the merged rows of all others."""
-        commits = self._current_commits()
-        return self._content(commits[:1]), self._content(commits[1:])
-
-    def read_last(self) -> DataFrame:
-        """The rows of the newest commit, with those of any commits that it has absorbed."""
-        return self._content(self._current_commits()[-1:])
-
-    def append(self, rows: DataFrame, version: int | None = None, label: str = "") -> None:
-        """Add rows. A `version` that the table has reached is a retry and is ignored."""
-        commits = self._current_commits()
-        version = _version_after(commits) if version is None else version
-        if version < _version_after(commits):
+        """Whether an append with this label has ever finished."""
+        return label in self._entry().get("labels", [])
+
+    def read(self) -> DataFrame:
+        """The rows as they are now; later changes do not affect the returned DataFrame."""
+        folders = list(self._entry()["folders"].values())
+        rows = self.versions.scan(folders, self.schema)
+        return self._merge(rows) if len(folders) > 1 else rows
+
+    def append(self, rows: DataFrame, version: int | None = None, label: str | None = None) -> None:
+        """Add rows."""
+        if self._is_retry(version):
             return
-        absorbed = [c for c in commits if c.first_version > version - _fold_span(version)]
-        rows = rows.select(*self.schema.names)
+        # Each folder goes by the first version that it covers.
+        entry, version = self._entry(), self.next_version()
+        folders = entry["folders"]
+        absorbed = [first for first in folders if int(first) > version - _fold_span(version)]
+        rows = self._typed(rows)
         if absorbed:
-            rows = self._merge(self._scan(absorbed).unionByName(rows))
-        self._write(rows, version, absorbed[0].first_version if absorbed else version, label)
+            earlier = self.versions.scan([folders.pop(first) for first in absorbed], self.schema)
+            rows = self._merge(earlier.unionByName(rows))
+        folders[absorbed[0] if absorbed else str(version)] = self._write(rows)
+        if label:
+            entry.setdefault("labels", []).append(label)
+        self.versions.publish({self._name: entry})
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._write(rows, self.next_version(), first_version=0, label="")
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that a retention policy may remove once no reader is still using them."""
-        current = self._current_commits()
-        return [
-            commit.path
-            for commit in self._attempts()
-            if commit not in current
-            and commit.version < _version_after(current)
-            and not commit.label
-        ]
-
-    def _attempts(self) -> list[_Commit]:
-        names = map(_COMMIT_NAME.fullmatch, files.child_names(self.spark, self.path))
-        return [
-            _Commit(int(name[1]), int(name[2]), name[3], files.child(self.path, name[0]))
-            for name in names
-            if name
-        ]
-
-    def _finished(self, commit: _Commit) -> bool:
-        return files.exists(self.spark, files.child(commit.path, files.SUCCESS_MARKER))
-
-    def _current_commits(self) -> list[_Commit]:
-        """The finished commits that no later one has absorbed, oldest first."""
-        current: list[_Commit] = []
-        for commit in sorted(self._attempts(), reverse=True):
-            absorbed = current and commit.version >= current[-1].first_version
-            if not absorbed and self._finished(commit):
-                current.append(commit)
-        return current[::-1]
-
-    def _content(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(commits)
-        if matching is not None:
-            rows = rows.join(broadcast_if_few(matching), matching.columns, "left_semi")
-        return self._merge(rows) if len(commits) > 1 else rows
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
-
-    def _write(self, rows: DataFrame, version: int, first_version: int, label: str) -> None:
-        name = f"commit-{version:010d}-from-{first_version}-{label}-{uuid.uuid4().hex[:12]}"
-        if not _COMMIT_NAME.fullmatch(name):
-            raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        typed.write.options(**files.MARK_SUCCESS).parquet(files.child(self.path, name))
-
+        self.versions.publish(self.prepare_replacement(rows))
 
-def totals_table(
-    spark: SparkSession, path: str, schema: StructType | str, key: str
-) -> VersionedTable:
-    """A table of running totals: what is appended under a key is added to what it already has."""
+    def prepare_replacement(self, rows: DataFrame) -> dict:
+        """Write what `replace` would, and return it for `Versions.publish`."""
+        return {self._name: {"folders": {"0": self._write(rows)}}}
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(*sums(*(name for name in rows.columns if name != key)))
+    def _write(self, rows: DataFrame) -> str:
+        folder = self.versions.new_folder()
+        self._typed(rows).write.parquet(files.child(self.versions.path, folder))
+        return folder
 
-    return VersionedTable(spark, path, schema, merge=add_up)
 
+class KeyedTable(_Table):
+    """A table with one row per key, stored in parts of which a change rewrites those it touches.
 
-class KeyedTable:
-    """A table with one row per non-null key, in which a later row replaces an earlier one."""
+    Reading is a plain scan. `block` is a bigint that follows from the key and is equal for keys
+    that tend to change together, such as a range of ids or an hour. Blocks are dealt out in turn
+    to the parts, whose number doubles, with a full rewrite, as the table grows. Null keys are
+    equal. Tables with different names can share a path, and then be changed in one version.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        block: Column,
+        name: str = "keyed",
     ):
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.key = list(key)
-        stored = StructType([*self.schema]).add("_version", "long").add("_deleted", "boolean")
-        self._log = VersionedTable(spark, path, stored, merge=self._latest)
-
-    def next_version(self) -> int:
-        """The number after that of the last finished upsert; 0 for a new table."""
-        return self._log.next_version()
+        super().__init__(spark, path, schema, name)
+        self._key, self._block = list(key), block
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that equal a row of `matching` in its key columns."""
-        if matching is not None:
-            return self._visible(self._log.read(matching))
-        # The first commit is usually most of the table. It is only filtered by the keys of the
-        # others, which needs no shuffle while Spark finds those small enough to broadcast.
-        first, later = self._log.read_first_and_later()
-        unchanged = first.join(later, self.key, "left_anti")
-        return self._visible(unchanged.unionByName(later))
-
-    def last_upserted(self) -> DataFrame:
-        """The rows that the last finished upsert wrote."""
-        is_last = F.col("_version") == self.next_version() - 1
-        return self._visible(self._log.read_last().where(is_last))
+        """The current rows, or just those that equal a row of `matching`, from just their parts.
+
+        `matching` holds key columns, among them those that the block follows from.
+        """
+        entry = self._entry()
+        parts = entry["folders"] if matching is None else self._parts_of(matching, entry)
+        rows = self.versions.scan([entry["folders"][part] for part in parts], self.schema)
+        return rows if matching is None else _join_on_all(rows, matching, "left_semi")
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete: DataFrame | None = None
     ) -> None:
         """Insert or replace rows, and remove the keys in `delete` that are not among them.
 
-        A `version` that the table has reached is a retry and is ignored.
+        Both are read several times, so they should be stored or cached.
         """
-        version = self.next_version() if version is None else version
-        changes = rows.withColumn("_deleted", F.lit(False))
+        if not self._is_retry(version):
+            self.versions.publish(self.prepare_upsert(rows, delete))
+
+    def prepare_upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> dict:
+        """Write what `upsert` would, and return it for `Versions.publish`."""
+        entry, rows = {"parts": 1, "rows": 0} | self._entry(), self._typed(rows)
+        keys = rows.select(*self._key)
         if delete is not None:
-            gone = delete.select(*self.key, F.lit(True).alias("_deleted"))
-            both = changes.unionByName(gone, allowMissingColumns=True)
-            changes = first_per_group(both, self.key, ["_deleted"])
-        self._log.append(changes.withColumn("_version", F.lit(version)), version)
+            keys = keys.unionByName(delete.select(*self._key))
+        folders = entry["folders"]
+        parts = max(entry["parts"], _parts_for(entry["rows"] + rows.count()))
+        touched = list(folders) if parts > entry["parts"] else self._parts_of(keys, entry)
+        if touched:
+            stored = self.versions.scan([folders.pop(part) for part in touched], self.schema)
+            entry["rows"] -= stored.count()
+            rows = _join_on_all(stored, keys, "left_anti").unionByName(rows)
+        written = self._write(rows, parts)
+        entry["rows"] += self.versions.scan(list(written.values()), self.schema).count()
+        return {self._name: entry | {"parts": parts, "folders": folders | written}}
+
+    def _part(self, parts: int) -> Column:
+        return F.coalesce(F.pmod(self._block, F.lit(parts)), F.lit(0)).alias(_PART)
+
+    def _parts_of(self, keys: DataFrame, entry: dict) -> list[str]:
+        """The stored parts in which the keys could lie. There are at most `MAX_PARTS`."""
+        if entry.get("parts", 1) == 1:
+            return list(entry["folders"])
+        parts = keys.select(self._part(entry["parts"]).cast("string")).distinct().collect()
+        return [part for (part,) in parts if part in entry["folders"]]
+
+    def _write(self, rows: DataFrame, parts: int) -> dict[str, str]:
+        """Write a folder for each part that has rows."""
+        folder = self.versions.new_folder()
+        path = files.child(self.versions.path, folder)
+        # Rebalancing brings each part's rows together, and splits a part that is large.
+        parted = rows.select("*", self._part(parts)).hint("rebalance", _PART)
+        parted.write.parquet(path, partitionBy=_PART)
+        names = (name for name in files.child_names(rows.sparkSession, path) if _PART in name)
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
+
+
+def totals_table(
+    spark: SparkSession, path: str, schema: StructType | str, key: str
+) -> VersionedTable:
+    """A table of running totals: what is appended under a key is added to what it already has."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*sums(*(name for name in rows.columns if name != key)))
+
+    return VersionedTable(spark, path, schema, merge=add_up)
+
+
+def id_block(column: str = "review_id") -> Column:
+    """A block of neighbouring ids. New rows get rising ids, so they touch few parts."""
+    return F.call_function("div", F.col(column), F.lit(_IDS_PER_BLOCK))
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.key, [F.desc("_version")])
 
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_deleted")).select(*self.schema.names)
+def _join_on_all(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    names = keys.columns
+    keys = broadcast_if_few(keys.toDF(*(f"_{name}" for name in names)))
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names], how)
 
 
-def _version_after(commits: Sequence[_Commit]) -> int:
-    return commits[-1].version + 1 if commits else 0
+def _parts_for(rows: float) -> int:
+    return min(MAX_PARTS, 2 ** math.ceil(math.log2(max(rows / ROWS_PER_PART, 1))))
 
 
 def _fold_span(version: int) -> int:
-    """How many versions the commit with this number covers."""
+    """How many versions the append with this number covers."""
     span = 1
     while version > 0 and version % (span * FOLD_EVERY) == 0:
         span *= FOLD_EVERY

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.ratings import mean_rating, rating_measures
 from starsift.functions.times import review_date
+from starsift.operators.lookups import broadcast_if_few
 from starsift.operators.ranking import first_per_group, top_per_group
 from starsift.plans.selection import drop_incomplete
 from starsift.session import cached
@@ -16,7 +17,7 @@ from starsift.sources.versioned import KeyedTable, VersionedTable
 from starsift.streaming.runtime import Pace, first_deliveries, once_per_batch, start, stream_feed
 
 _FIELDS = ("parent_asin", "rating")
-_TOP_LIST = "place int, parent_asin string, review_count long, avg_rating double"
+_TOP_LIST = "place int, parent_asin string, review_count long, rating_count long, rating_sum double"
 _PERIOD_LISTS = (
     "period_start date, place int, parent_asin string, delivery_count long, avg_rating double"
 )
@@ -38,25 +39,22 @@ def start_top_products(
     totals = EditableTotals(spark, output_path, "parent_asin", columns | rating_measures())
     top_list = _top_list_table(spark, output_path)
 
-    def publish() -> None:
-        products = drop_incomplete(totals.read(), ["parent_asin"]).where(F.col("review_count") > 0)
-        leaders = top_per_group(products, [], [F.desc("review_count"), "parent_asin"], k)
-        top_list.replace(leaders.withColumn("avg_rating", mean_rating()))
+    def relist(changed: DataFrame) -> dict:
+        return top_list.prepare_replacement(_new_leaders(top_list.read(), changed, totals, k))
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        totals.apply(batch)
-        publish()
+        totals.apply(batch, relist)
 
-    if top_list.next_version() == 0:
-        totals.start_from(read_reviews(spark, reviews_path, ["review_id", *_FIELDS]))
-        publish()
+    if not totals.is_started():
+        totals.start_from(read_reviews(spark, reviews_path, ["review_id", *_FIELDS]), relist)
     feed = stream_feed(spark, feed_path, pace, _FIELDS)
     return start(spark, feed.writeStream.foreachBatch(store), output_path, pace)
 
 
 def read_top_products(spark: SparkSession, output_path: str) -> DataFrame:
     """The list that `start_top_products` has stored last."""
-    return _top_list_table(spark, output_path).read()
+    leaders = _top_list_table(spark, output_path).read()
+    return leaders.select("place", "parent_asin", "review_count", mean_rating().alias("avg_rating"))
 
 
 def start_trending_products(
@@ -89,7 +87,8 @@ def start_trending_products(
             contenders = first_per_group(
                 challengers.unionByName(holders), ["period_start", "parent_asin"], order
             )
-            lists.upsert(top_per_group(contenders, ["period_start"], order, k), batch_id)
+            with cached(top_per_group(contenders, ["period_start"], order, k)) as winners:
+                lists.upsert(winners, batch_id)
 
     writer = activity.writeStream.outputMode("update").foreachBatch(once_per_batch(store, lists))
     return start(spark, writer, output_path, pace)
@@ -100,9 +99,36 @@ def read_trending_products(spark: SparkSession, output_path: str) -> DataFrame:
     return _period_list_table(spark, output_path).read()
 
 
+def _new_leaders(
+    holders: DataFrame, changed: DataFrame, totals: EditableTotals, k: int
+) -> DataFrame:
+    """The top list after a batch, from the old list and the new totals of the `changed` products.
+
+    Every other product ranks below the old list's last place. So all totals are scanned only if
+    edits have pulled the new last place below that one.
+    """
+    changed_keys = broadcast_if_few(changed.select("parent_asin"))
+
+    def leaders(stored: DataFrame) -> DataFrame:
+        unchanged = stored.join(changed_keys, "parent_asin", "left_anti")
+        products = drop_incomplete(changed.unionByName(unchanged), ["parent_asin"])
+        order = [F.desc("review_count"), "parent_asin"]
+        return top_per_group(products.where(F.col("review_count") > 0), [], order, k)
+
+    def last_place(listed: DataFrame) -> tuple | None:
+        last = listed.where(F.col("place") == k).first()
+        return last and (-last.review_count, last.parent_asin)
+
+    nearby = leaders(holders.drop("place"))
+    old = last_place(holders)
+    is_settled = old and (new := last_place(nearby)) and new <= old
+    return nearby if is_settled else leaders(totals.read())
+
+
 def _top_list_table(spark: SparkSession, output_path: str) -> VersionedTable:
-    return VersionedTable(spark, child(output_path, "top-list"), _TOP_LIST)
+    return VersionedTable(spark, output_path, _TOP_LIST)
 
 
 def _period_list_table(spark: SparkSession, output_path: str) -> KeyedTable:
-    return KeyedTable(spark, child(output_path, "lists"), _PERIOD_LISTS, ["period_start", "place"])
+    key, day = ["period_start", "place"], F.unix_date("period_start")
+    return KeyedTable(spark, child(output_path, "lists"), _PERIOD_LISTS, key, day)

@@ -14,7 +14,7 @@ from starsift.schema import FEED, RECORD_FIELDS
 from starsift.session import settings, unless_chosen
 from starsift.sources import files
 from starsift.sources.inputs import addressed_deliveries, select_fields
-from starsift.sources.json_lines import REPEATED_KEYS, parse_records
+from starsift.sources.json_lines import parse_records
 from starsift.sources.versioned import KeyedTable, VersionedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -97,7 +97,7 @@ def start(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", files.child(output_path, "checkpoint"))
     # The query copies the session as it starts, so the settings need not outlast this call.
-    with settings(spark, unless_chosen(spark, _STATE_SETTINGS) | REPEATED_KEYS):
+    with settings(spark, unless_chosen(spark, _STATE_SETTINGS)):
         return writer.trigger(**trigger).start()
 
 

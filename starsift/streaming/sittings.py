@@ -2,6 +2,8 @@
 
 Spark's session windows need a watermark, which would drop late reviews, and cannot count distinct
 values. So the job stores the activity itself and redoes only the sittings that a batch touches.
+Both of its tables are laid out by half-hour slot, a sitting having a row for each of its slots, so
+a batch reads only the parts around the times at which its reviews were written.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,17 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.times import period_number
-from starsift.operators.lookups import broadcast_if_few
 from starsift.plans.customers import SITTING_GAP_MS, sittings
 from starsift.plans.selection import drop_incomplete
-from starsift.session import cached
-from starsift.sources.files import child
-from starsift.sources.versioned import KeyedTable, VersionedTable
+from starsift.sources.scratch import scratch_tables
+from starsift.sources.versioned import KeyedTable
 from starsift.streaming.runtime import Pace, once_per_batch, start, stream_feed
 
-_ACTIVITY = "user_id string, timestamp long, review_id long, parent_asin string"
+_EVENT = ["user_id", "slot", "timestamp", "review_id", "parent_asin"]
+_ACTIVITY = "user_id string, slot long, timestamp long, review_id long, parent_asin string"
 _SITTINGS = (
-    "user_id string, first_timestamp long, last_timestamp long, "
+    "user_id string, slot long, first_timestamp long, last_timestamp long, "
     "review_count long, product_count long"
 )
 
@@ -28,49 +29,42 @@ def start_sittings(
     spark: SparkSession, feed_path: str, output_path: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep a table of each customer's sittings current. A late review can join two of them."""
-    activity = VersionedTable(spark, child(output_path, "activity"), _ACTIVITY)
+    activity = KeyedTable(spark, output_path, _ACTIVITY, _EVENT, F.col("slot"), "activity")
     table = _sitting_table(spark, output_path)
     feed = stream_feed(spark, feed_path, pace, ("user_id", "timestamp", "parent_asin"))
-    events = drop_incomplete(feed, ["user_id", "timestamp"]).select(*activity.schema.names)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as new:
-            activity.append(new, batch_id)
-            if batch_id == 0:
-                table.upsert(sittings(new), batch_id)
-            else:
-                _redo_touched(table, activity.read(), new, batch_id)
-
-    writer = events.writeStream.foreachBatch(once_per_batch(store, table))
+    events = drop_incomplete(feed, ["user_id", "timestamp"]).withColumn("slot", _slot("timestamp"))
+    around = F.sequence(F.col("slot") - 1, F.col("slot") + 1)
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        """Replace the sittings that lie in or next to a slot with new activity.
+
+        No two sittings of a customer share a slot, so a sitting's slots select exactly its events.
+        """
+        with scratch_tables(spark, "sittings") as scratch:
+            new = scratch.write(batch.distinct())
+            touched, affected = None, new
+            if table.next_version() > 0:
+                near = new.select("user_id", F.explode(around).alias("slot"))
+                touched = scratch.write(_by_slot(table.read(matching=near).drop("slot").distinct()))
+                slots = near.unionByName(touched.select(*near.columns))
+                affected = scratch.write(activity.read(matching=slots).unionByName(new).distinct())
+            redone = scratch.write(_by_slot(sittings(affected)))
+            changes = activity.prepare_upsert(new) | table.prepare_upsert(redone, delete=touched)
+            table.versions.publish(changes)
+
+    writer = events.select(*_EVENT).writeStream.foreachBatch(once_per_batch(store, table))
     return start(spark, writer, output_path, pace)
 
 
 def read_sittings(spark: SparkSession, output_path: str) -> DataFrame:
     """The sittings that `start_sittings` has stored so far, open ones included."""
-    return _sitting_table(spark, output_path).read()
-
-
-def _redo_touched(table: KeyedTable, activity: DataFrame, new: DataFrame, version: int) -> None:
-    """Replace the sittings that lie in or next to a half-hour slot with new activity.
-
-    No two sittings of a customer share a slot, so a sitting's slots select exactly its events.
-    """
-    slot = _slot("timestamp")
-    near = new.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-    stored = table.read(matching=new.select("user_id").distinct())
-    with cached(_in_slots(near, _by_slot(stored)).distinct()) as touched:
-        slots = near.unionByName(_by_slot(touched).select(*near.columns))
-        with cached(_in_slots(slots, activity.withColumn("slot", slot)).distinct()) as events:
-            table.upsert(sittings(events), version, delete=touched)
-
-
-def _in_slots(slots: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_few(slots), slots.columns, "left_semi").drop("slot")
+    by_slot = _sitting_table(spark, output_path).read()
+    return by_slot.where(F.col("slot") == _slot("first_timestamp")).drop("slot")
 
 
-def _by_slot(stored: DataFrame) -> DataFrame:
+def _by_slot(found: DataFrame) -> DataFrame:
     slots = F.sequence(_slot("first_timestamp"), _slot("last_timestamp"))
-    return stored.withColumn("slot", F.explode(slots))
+    return found.withColumn("slot", F.explode(slots))
 
 
 def _slot(time: str) -> Column:
@@ -78,5 +72,4 @@ def _slot(time: str) -> Column:
 
 
 def _sitting_table(spark: SparkSession, output_path: str) -> KeyedTable:
-    key = ["user_id", "first_timestamp"]
-    return KeyedTable(spark, child(output_path, "sittings"), _SITTINGS, key)
+    return KeyedTable(spark, output_path, _SITTINGS, ["user_id", "slot"], F.col("slot"), "sittings")

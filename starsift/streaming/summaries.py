@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import StructType
 
 from starsift.functions.ratings import mean_rating, rating_totals
 from starsift.functions.times import DAY_MS, review_date
@@ -13,7 +13,7 @@ from starsift.schema import FEED, REVIEWS
 from starsift.session import cached
 from starsift.sources.files import child
 from starsift.sources.inputs import select_fields
-from starsift.sources.json_lines import parse_objects
+from starsift.sources.json_lines import if_string, parse_objects
 from starsift.sources.versioned import VersionedTable, totals_table
 from starsift.streaming.runtime import (
     Pace,
@@ -58,13 +58,10 @@ def start_word_counts(
     Each batch adds only its own counts to the table, so the vocabulary is never held as state.
     """
     counts, broken = _word_table(spark, output_path), _broken_line_table(spark, output_path)
-    lines = parse_objects(
-        stream_lines(spark, input_path, pace), StructType().add("text", VariantType())
-    )
-    text = F.col("record.text")
+    lines = parse_objects(stream_lines(spark, input_path, pace), select_fields(REVIEWS, ["text"]))
     parsed = lines.select(
         F.when(F.col("record").isNull(), F.col("value")).alias("value"),
-        F.when(F.schema_of_variant(text) == "STRING", text.cast("string")).alias("text"),
+        if_string(F.col("value"), "text", F.col("record.text")).alias("text"),
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:

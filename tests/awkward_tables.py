@@ -45,6 +45,8 @@ _ODD_LINES = [
     *['{"rating": "five", "text": "kept words"}', '{"timestamp": 1.5}', '{"helpful_vote": "3"}'],
     *['{"verified_purchase": 1}', '{"images": "[]"}', '{"images": {}}', '{"text": 12}'],
     *['{"timestamp": 99999999999999999999}', '{"title": {"a": [1, true]}}', '{"Text": "other"}'],
+    *['{"rating":5,"text":"a"}],"x":[1', '{"rating":5,"text":"a"}],"end_of_line":true} junk'],
+    '{"rating":5,"text":"dup","images":[{"attachment_type":"a","attachment_type":"b"}]}',
     '  {"rating": 5, "style": {"size": 2}} \t',
 ]
 _SAVED_COUNTS = [

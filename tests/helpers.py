@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.schema import RECORD_FIELDS, REVIEWS
-from starsift.sources.versioned import VersionedTable
+from starsift.sources.versioned import Versions
 
 TABLES = ("reviews", "review_lines", "legacy_reviews", "review_feed", "saved_counts", "stop_words")
 
@@ -37,6 +37,7 @@ _SPARK_TYPES = {
     "DATE": "date",
     "DOUBLE": "double",
     "INTEGER": "int",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
     "VARCHAR": "string",
 }
 
@@ -48,7 +49,7 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at_commit(number: int, written: bool = False) -> Iterator[None]:
     """Stop a job at its n-th commit to a stored table, just before or after it is `written`."""
-    write, commits = VersionedTable._write, count(1)
+    write, commits = Versions.publish, count(1)
 
     def write_or_stop(*arguments, **options) -> None:
         stops = next(commits) == number
@@ -57,7 +58,7 @@ def stopping_at_commit(number: int, written: bool = False) -> Iterator[None]:
         if stops:
             raise Stopped
 
-    with mock.patch.object(VersionedTable, "_write", write_or_stop):
+    with mock.patch.object(Versions, "publish", write_or_stop):
         yield
 
 
@@ -140,6 +141,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The typed columns and the rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         result = database.sql(statement)
@@ -158,4 +160,7 @@ def _in_order(rows: Iterable) -> list[tuple]:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [value for value in row if isinstance(value, float)]
 
-    return sorted(map(tuple, rows), key=exact_values_first)
+    def in_utc(value):
+        return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
+
+    return sorted((tuple(map(in_utc, row)) for row in rows), key=exact_values_first)

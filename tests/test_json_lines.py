@@ -5,10 +5,17 @@ import random
 
 import pytest
 
+from starsift.jobs import exports, loading, reports
 from starsift.schema import LINES, RECORD
-from starsift.sources.json_lines import REPEATED_KEYS, parse_records
+from starsift.sources.json_lines import parse_records
 from starsift.sources.profile import read_profile
-from tests.helpers import frame, write_lines
+from starsift.streaming import summaries
+from tests.helpers import assert_same_rows, frame, write_lines
+
+FORGED = [
+    '{"rating":5,"text":"a"}' + ending
+    for ending in ('],"x":[1', '],"end_of_line":true} junk', ",{}]} junk", '],"items":[{}', ",null")
+]
 
 
 def parse(spark, lines):
@@ -22,8 +29,7 @@ def is_json_object(line: str) -> bool:
         return False
 
 
-def test_damaged_lines_are_malformed_exactly_when_python_rejects_them(spark, configure):
-    configure(REPEATED_KEYS)
+def test_damaged_lines_are_malformed_exactly_when_python_rejects_them(spark):
     intact = json.dumps(
         {
             "rating": 4.5,
@@ -53,6 +59,31 @@ def test_lenient_json_is_malformed(spark):
     assert {row.status for row in parse(spark, lines)} == {"malformed"}
 
 
+def test_no_line_can_close_its_own_envelope(spark):
+    assert {row.status for row in parse(spark, FORGED)} == {"malformed"}
+
+
+def test_all_jobs_agree_on_which_lines_are_records(spark, tmp_path):
+    def folder(name):
+        return str(tmp_path / name)
+
+    repeated_key = '"images":[{"attachment_type":"a","attachment_type":"b"}]'
+    write_lines(
+        tmp_path / "in" / "dump.gz", [*FORGED, f'{{"rating":5,"text":"dup",{repeated_key}}}']
+    )
+    dump = folder("in")
+    loaded = loading.ingest_review_lines(spark, dump, folder("load")).where("status = 'ok'")
+    exported = exports.export_rated_reviews(spark, folder("export"), dump)
+    for found in (loaded, exported):
+        assert_same_rows(found.select("text", "images.attachment_type"), [("dup", ["b"])])
+    assert read_profile(spark, dump).schema.names == ["_corrupt_record", "images", "rating", "text"]
+    summary = reports.write_product_reports(spark, dump, *map(folder, "abc")).summary
+    assert_same_rows(summary.select("rating_count", "total_word_count"), [(1, 1)])
+    summaries.start_word_counts(spark, dump, folder("words")).awaitTermination()
+    assert_same_rows(summaries.read_word_counts(spark, folder("words")), [("dup", 1)])
+    assert_same_rows(summaries.read_broken_lines(spark, folder("words")), zip(FORGED))
+
+
 def test_a_mistyped_field_is_null_and_the_others_are_kept(spark):
     wrong = [
         *['"rating": "5"', '"rating": "NaN"', '"rating": true', '"rating": ""', '"rating": [5]'],
@@ -69,9 +100,17 @@ def test_the_last_of_two_equal_keys_counts(spark):
         '{"rating": "x", "rating": 4}',
         '{"rating": 4, "rating": "x"}',
         '{"text": "a", "text": null}',
+        '{"rating": 4, "rating": "4"}',
+        '{"rating": {"a": 1, "a": 2}, "text": "b"}',
     ]
     results = [(row.status, row.rating, row.text) for row in parse(spark, lines)]
-    assert results == [("ok", 4.0, None), ("mistyped", None, None), ("ok", None, None)]
+    assert results == [
+        ("ok", 4.0, None),
+        ("mistyped", None, None),
+        ("ok", None, None),
+        ("mistyped", None, None),
+        ("mistyped", None, "b"),
+    ]
 
 
 def test_numbers_keep_their_exact_value(spark):
@@ -92,6 +131,7 @@ def test_string_fields_take_other_values_as_json_text(spark):
     ("lines", "row_count", "schema"),
     [
         ([], 0, "struct<>"),
+        (['{"k1234567890123456789012,": 1}'], 1, "struct<k1234567890123456789012,:bigint>"),
         (["", " \t", "{}"], 1, "struct<>"),
         (["[{}]", "x", "x"], 3, "struct<_corrupt_record:string>"),
         (

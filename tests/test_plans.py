@@ -7,7 +7,7 @@ import pytest
 from starsift.plans import products, timeline, words
 from starsift.queries import all_queries
 from starsift.sources.inputs import read_reviews
-from starsift.sources.versioned import KeyedTable
+from starsift.sources.versioned import KeyedTable, id_block
 from tests.helpers import write_lines
 
 QUERIES = all_queries()
@@ -55,7 +55,8 @@ def test_filters_reach_the_scan(spark, tiny_dir, plan_of):
 
 def test_a_filter_does_not_make_a_dump_be_parsed_twice(spark, tmp_path, plan_of):
     dump = read_reviews(spark, write_lines(tmp_path / "dump.gz", [{}]))
-    assert plan_of(dump.where("rating = 5 AND text IS NOT NULL")).count("from_json") == 1
+    filtered = dump.where("rating = 5 AND text IS NOT NULL")
+    assert plan_of(filtered).count("from_json") == plan_of(dump).count("from_json")
 
 
 @pytest.mark.parametrize(
@@ -92,10 +93,12 @@ def test_totals_are_attached_without_a_join(spark, tiny_dir, plan_of):
     assert not re.search("Join|Cartesian", plan_of(QUERIES["attach_total"](spark, tiny_dir)))
 
 
-def test_a_lookup_shuffles_only_the_rows_that_it_finds(spark, tmp_path, plan_of):
-    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
+def test_a_lookup_shuffles_no_stored_row(spark, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], id_block("id"))
     for size in (100, 50, 20):
         table.upsert(spark.range(size))
-    plan = plan_of(table.read(matching=spark.range(3)))
-    narrowed = re.findall(r"Broadcast.*LeftSemi.*\n(?:.*(?:Project|Filter) .*\n)*.*FileScan", plan)
-    assert len(narrowed) == plan.count("FileScan"), plan
+    assert not re.search(r"\bExchange", plan_of(table.read(matching=spark.range(3))))
+
+
+def test_the_upserted_table_is_read_by_a_plain_scan(spark, tiny_dir, plan_of):
+    assert not re.search("Exchange|Join", plan_of(QUERIES["upsert_reviews"](spark, tiny_dir)))

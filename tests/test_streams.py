@@ -2,6 +2,7 @@
 
 import random
 import time
+from functools import partial
 from itertools import count
 
 import pytest
@@ -178,6 +179,18 @@ def test_an_edit_can_take_a_product_off_the_top_list(spark, inbox, tmp_path):
     assert_same_rows(products.read_top_products(spark, inbox.output), [(1, "new", 2, 3.5)])
 
 
+def test_an_unchanged_product_moves_up_when_a_leader_falls(spark, inbox, tmp_path):
+    stored = write_table(
+        tmp_path / "reviews.parquet", [review(n, parent_asin=p) for n, p in enumerate("aaabbc")]
+    )
+    for number, (review_id, product, leader) in enumerate(
+        [(9, "a", ("a", 4)), (0, "z", ("a", 3)), (1, None, ("a", 2)), (2, None, ("b", 2))]
+    ):
+        inbox.receive([delivery(number, review_id, parent_asin=product)])
+        inbox.run(partial(products.start_top_products, k=1), before=[stored])
+        assert_same_rows(products.read_top_products(spark, inbox.output), [(1, *leader, None)])
+
+
 def test_scoring_resumes_with_the_model_that_it_started_with(spark, awkward_dir, inbox, tmp_path):
     model_path = str(tmp_path / "model")
     train_sentiment_model(spark, f"{awkward_dir}/reviews.parquet", model_path)

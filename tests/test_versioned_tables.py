@@ -1,14 +1,15 @@
-"""Stored tables change all at once and exactly once."""
+"""Stored tables change all at once and exactly once, at a cost that follows the change."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.sources import versioned
-from starsift.sources.versioned import KeyedTable, VersionedTable, totals_table
-from tests.helpers import assert_same_rows, frame, write_table
+from starsift.sources import files, versioned
+from starsift.sources.versioned import KeyedTable, VersionedTable, Versions, totals_table
+from tests.helpers import Stopped, assert_same_rows, frame, stopping_at_commit
 
 SCHEMA = "key string, amount long"
 
@@ -18,6 +19,19 @@ def folding_often(monkeypatch):
     monkeypatch.setattr(versioned, "FOLD_EVERY", 2)
 
 
+@pytest.fixture
+def by_tens(spark, tmp_path, monkeypatch):
+    """The ids 0 to 79, ten to a part."""
+    monkeypatch.setattr(versioned, "ROWS_PER_PART", 11)
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], F.floor(F.col("id") / 10))
+    table.upsert(spark.range(80))
+    return table
+
+
+def folders_of(rows):
+    return {Path(file.removeprefix("file://")).parent for file in rows.inputFiles()}
+
+
 def test_a_new_table_is_empty(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"), SCHEMA)
     assert (table.next_version(), table.read().collect()) == (0, [])
@@ -33,8 +47,8 @@ def test_a_retried_version_is_ignored(spark, tmp_path):
 def test_unfinished_commits_are_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     table.append(frame(spark, [("a", 1)], SCHEMA))
-    half_written = tmp_path / "commit-0000000001-from-1-dump-abc" / "part-0.parquet"
-    write_table(half_written, [("half", 1)], table.schema)
+    with stopping_at_commit(1), pytest.raises(Stopped):
+        table.append(frame(spark, [("unpublished", 1)], SCHEMA), label="dump")
     failing = spark.range(2).toDF("amount").withColumn("key", F.raise_error("stopped"))
     with pytest.raises(Exception, match="stopped"):
         table.append(failing)
@@ -55,28 +69,73 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
     assert_same_rows(table.read(), [("new", 2)])
 
 
+def test_the_current_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    versions = Versions(spark, str(tmp_path))
+    for _ in range(30):
+        versions.publish({})
+    monkeypatch.delattr(files, "child_names")
+    assert versions.next_number() == 30
+
+
+@pytest.mark.parametrize("hint", ["0", ""], ids=["stale", "half-written"])
+def test_a_bad_hint_hides_no_version(spark, tmp_path, hint):
+    versions = Versions(spark, str(tmp_path))
+    for _ in range(3):
+        versions.publish({})
+    files.write_text(spark, str(tmp_path / "versions" / "latest"), hint)
+    assert versions.next_number() == 3
+
+
 @pytest.mark.usefixtures("folding_often")
 def test_folding_keeps_totals_and_shortens_reads(spark, tmp_path):
     table = totals_table(spark, str(tmp_path), SCHEMA, "key")
     for number in range(10):
         table.append(frame(spark, [(None, 1), (f"k{number % 2}", number)], SCHEMA))
     assert_same_rows(table.read(), [(None, 10), ("k0", 20), ("k1", 25)])
-    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    in_use = folders_of(table.read())
+    superseded = {Path(path) for path in table.versions.superseded() if "/data/" in path}
     assert (len(in_use), len(superseded), in_use & superseded) == (3, 7, set())
 
 
-@pytest.mark.usefixtures("folding_often")
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    expected, chance = {}, random.Random(3)
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_PART", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.ascii("key"))
+    expected, chance, keys = {}, random.Random(3), [*"abcdefg", None]
     for number in range(7):
-        written = dict.fromkeys(chance.sample("abcdefg", 3), number)
-        deleted = chance.sample("abcdefg", 2)
+        written = dict.fromkeys(chance.sample(keys, 3), number)
+        deleted = chance.sample(keys, 2)
         deleted_keys = frame(spark, zip(deleted), "key string")
         table.upsert(frame(spark, written.items(), SCHEMA), delete=deleted_keys)
         expected = {key: value for key, value in expected.items() if key not in deleted} | written
         assert_same_rows(table.read(), expected.items())
-        assert_same_rows(table.last_upserted(), written.items())
-    some_keys = frame(spark, zip("abc"), "key string")
-    assert_same_rows(table.read(some_keys), [item for item in expected.items() if item[0] in "abc"])
+    some_keys = frame(spark, zip(keys[4:]), "key string")
+    wanted = [item for item in expected.items() if item[0] in keys[4:]]
+    assert_same_rows(table.read(some_keys), wanted)
+
+
+def test_lookups_and_changes_touch_only_their_parts(spark, by_tens):
+    before, few = folders_of(by_tens.read()), spark.range(28, 32)
+    assert (len(before), len(folders_of(by_tens.read(matching=few)))) == (8, 2)
+    by_tens.upsert(few)
+    assert len(folders_of(by_tens.read()) & before) == 6
+
+
+def test_a_growing_table_gets_more_parts(spark, by_tens):
+    by_tens.upsert(spark.range(80, 160))
+    assert len(folders_of(by_tens.read())) == 16
+    assert_same_rows(by_tens.read(matching=spark.range(75, 85)), zip(range(75, 85)))
+
+
+def test_the_table_needs_nothing_that_is_superseded(spark, by_tens, tmp_path_factory):
+    by_tens.upsert(spark.range(5), delete=spark.range(70, 80))
+    unused = set(by_tens.versions.superseded())
+    copy = tmp_path_factory.mktemp("copy") / "table"
+    shutil.copytree(
+        by_tens.versions.path,
+        copy,
+        ignore=lambda folder, names: [name for name in names if f"{folder}/{name}" in unused],
+    )
+    assert len(unused) == 3
+    assert_same_rows(
+        KeyedTable(spark, str(copy), "id long", ["id"], F.lit(0)).read(), zip(range(70))
+    )
