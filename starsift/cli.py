@@ -11,21 +11,21 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from starsift.jobs import exports, loading, reports, training, word_counts
+from starsift.jobs import dumps, exports, loading, reports, training, word_counts
 from starsift.queries import Query, all_queries
 from starsift.sources import files
 from starsift.sources.csv_files import write_csv
 from starsift.sources.inputs import read_reviews
 from starsift.sources.parquet import write_table
-from starsift.sources.versioned import VersionedTable
+from starsift.sources.versioned import Versions
 from starsift.streaming import products, records, sittings, summaries
 from starsift.streaming.runtime import Pace
 
 # What `snapshot` can copy. Most results go by the name of the command that keeps them.
 STORED_RESULTS: dict[str, Query] = {
     "upsert": read_reviews,
+    "history": loading.read_review_history,
     "refresh-summary": reports.read_refreshed_summary,
     "merge-counts": word_counts.read_merged_counts,
     "stream-summary": summaries.read_yearly_summary,
@@ -59,17 +59,22 @@ def write_snapshot(
 
 
 def list_superseded(spark: SparkSession, table_path: str) -> None:
-    """Print the commit folders that a stored table no longer needs, for a retention job."""
-    for folder in VersionedTable(spark, table_path, StructType()).superseded_folders():
-        print(folder)
+    """Print the folders and files that a stored table no longer needs, for a retention job."""
+    for path in Versions(spark, table_path).superseded():
+        print(path)
 
 
 COMMANDS: dict[str, Callable] = {
     "profile": reports.profile_dump,
+    "convert": dumps.convert_dump,
+    "extract": dumps.extract_dump,
+    "split": dumps.split_dump,
     "ingest": loading.ingest_review_lines,
     "validate": reports.check_review_table,
     "merge-layouts": loading.merge_review_layouts,
     "upsert": loading.upsert_reviews,
+    "history": loading.record_review_history,
+    "as-of": loading.write_reviews_as_of,
     "export-rated": exports.export_rated_reviews,
     "export-csv": exports.export_reviews_csv,
     "yearly-summary": reports.write_yearly_summary,
@@ -87,6 +92,7 @@ COMMANDS: dict[str, Callable] = {
     "train-rating": training.train_rating_model,
     "train-sentiment": training.train_sentiment_model,
     "score": training.score_reviews,
+    "recommend": training.recommend_products,
     "fit-features": training.fit_text_features,
     "feed-coverage": training.measure_feed_coverage,
     "stream-summary": summaries.start_yearly_summary,

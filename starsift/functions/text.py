@@ -28,9 +28,14 @@ def split_words(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, _OTHER_SPACE, " "), " "), "")
 
 
+def lowercase(text: ColumnOrName) -> Column:
+    """A text in lower case by Unicode's rules. Without the collation, the JVM's locale decides."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def lowercase_words(text: ColumnOrName) -> Column:
     """The words of a text, lower-cased by Unicode rules."""
-    return split_words(F.lower(text))
+    return split_words(lowercase(text))
 
 
 def word_count(text: ColumnOrName) -> Column:

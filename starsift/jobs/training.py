@@ -1,17 +1,18 @@
 """Jobs that fit, evaluate, save and apply the text models."""
 
 import logging
-import math
 from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.models import rating, sentiment
-from starsift.models.features import fit_features, index_verified_flag, vocabulary_coverage
+from starsift.models.features import fit_features, vocabulary_coverage, with_filtered_tokens
 from starsift.models.linear import load_model, save_model, term_weights
 from starsift.models.metrics import outcomes, rmse, roc_auc
+from starsift.models.recommendations import fit_recommender, with_hits
 from starsift.models.split import train_test_split
 from starsift.plans.selection import drop_incomplete, filter_rated_text
 from starsift.sources import files
@@ -43,12 +44,16 @@ def evaluate_rating_model(
     """Predict ratings from TF-IDF features, log the test RMSE and write a new CSV folder."""
     files.require_absent(spark, output_path)
     examples = drop_incomplete(_read_for_training(spark, input_path))
-    flags = index_verified_flag(examples).select("verified_purchase_str", "verified_index")
-    log.info("Indexed verified flags, not used as a feature: %s", list(map(tuple, flags.take(5))))
+    flags = dict(examples.groupBy(F.col("verified_purchase").cast("string")).count().collect())
+    by_frequency = sorted(flags, key=lambda flag: (-flags[flag], flag))
+    indexed = [(flag, float(index)) for index, flag in enumerate(by_frequency)]
+    log.info("Indexed verified flags, not used as a feature: %s", indexed)
 
     settings = replace(rating.FULL_FEATURES, size=vocabulary_size)
     stop_words = read_stop_words(spark, stop_words_path)
-    model = rating.fit_rating_model(examples, stop_words, penalty, settings)
+    model = rating.fit_rating_model(
+        examples, stop_words, penalty, settings, example_count=sum(flags.values())
+    )
     _, test = train_test_split(examples)
     predicted = rating.predict_rating(model, test).select("review_id", "rating", "prediction")
     predictions = materialize(predicted, "rating-predictions")
@@ -65,21 +70,21 @@ def evaluate_sentiment_model(
     output_path: str,
     stop_words_path: str | None = None,
     penalty: float = sentiment.PENALTY,
-    rows_per_file: int = 10_000_000,
+    single_file: bool = True,
 ) -> Evaluation:
     """Classify reviews as positive or negative, log the test AUC and write the test rows as CSV.
 
-    The export is a single file unless it exceeds `rows_per_file`, more than one task should write.
+    A `single_file` is written by one task; turn it off for an export that is too large for that.
     """
     files.require_apart(spark, output_path, input_path, stop_words_path)
     reviews = _read_for_training(spark, input_path)
     model = sentiment.fit_sentiment_model(reviews, read_stop_words(spark, stop_words_path), penalty)
-    predictions = materialize(sentiment.score_test_reviews(model, reviews), "sentiment-predictions")
+    scored = sentiment.score_test_reviews(model, reviews).drop("raw_score")
+    predictions = materialize(scored, "sentiment-predictions")
 
     result = roc_auc(outcomes(predictions)).first()
     log.info("Test AUC: %s", result.auc)
-    file_count = max(1, math.ceil(predictions.count() / rows_per_file))
-    write_csv(predictions, output_path, overwrite=True, file_count=file_count)
+    write_csv(predictions, output_path, overwrite=True, single_file=single_file)
     return Evaluation(predictions, result.auc)
 
 
@@ -137,8 +142,9 @@ def fit_text_features(
     """Fit the sentiment model's tokenizer, stop list and vocabulary, and save them as one unit."""
     files.require_absent(spark, features_path)
     examples = filter_rated_text(read_reviews(spark, input_path, ["rating", "text"], spread=True))
-    features = fit_features(examples, read_stop_words(spark, stop_words_path), sentiment.FEATURES)
-    save_model(spark, features, features_path)
+    stop_words = read_stop_words(spark, stop_words_path)
+    features = fit_features(examples, stop_words, sentiment.FEATURES)
+    save_model(spark, with_filtered_tokens(features, stop_words), features_path)
 
 
 def measure_feed_coverage(
@@ -153,6 +159,24 @@ def measure_feed_coverage(
     return write_table(coverage, output_path, overwrite=True)
 
 
+def recommend_products(
+    spark: SparkSession, input_path: str, output_path: str, n: int = 10
+) -> DataFrame:
+    """Suggest new products to every customer, and log how many held-out reviews they foresee.
+
+    The lists are made from the training reviews alone, and replace the table at the output path.
+    """
+    files.require_apart(spark, output_path, input_path)
+    columns = ["review_id", "user_id", "parent_asin", "rating", "timestamp"]
+    train, test = train_test_split(read_reviews(spark, input_path, columns, reread=True))
+    recommender = fit_recommender(train)
+    lists = write_table(with_hits(recommender.recommend(n), test), output_path, overwrite=True)
+    baseline = with_hits(recommender.most_popular(n), test)
+    hits = (suggested.where("hit").count() for suggested in (lists, baseline))
+    log.info("Hits: %d, against %d for the most popular products", *hits)
+    return lists
+
+
 def _read_for_training(spark: SparkSession, path: str) -> DataFrame:
     """The columns that the models use, ready for the several passes of a fit."""
     return read_reviews(spark, path, _TRAINING_COLUMNS, reread=True, spread=True)

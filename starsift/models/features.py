@@ -1,8 +1,8 @@
 """Turning review text into sparse term vectors.
 
-Fitted features are a plain `PipelineModel` that adds `tokens`, `filtered_tokens`, `term_counts`
-and perhaps `tf_idf` to rows with a non-null `text`. Applying one needs no shuffle, and Spark
-drops the stages whose columns go unused.
+Fitted features are a plain `PipelineModel` that adds `tokens`, `term_counts` and perhaps `tf_idf`
+to rows with a non-null `text`. Applying one needs no shuffle, and Spark drops the stages whose
+columns go unused.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,32 +26,34 @@ from pyspark.sql import functions as F
 from starsift.functions.text import PUNCTUATION, join_tokens
 from starsift.operators.ranking import most_frequent, rank_by_frequency
 from starsift.operators.skew import join_lookup
+from starsift.operators.stop_words import StopWords, listed, without_stop_words
 from starsift.session import small_frame
 
 # No token can hold white space. So a space separates terms in transit, and a tab can fill the one
 # feature that Spark's models need when no term qualifies; they then fit only an intercept.
 _SEPARATOR, _NO_TERM = " ", "\t"
+_LOWERED = "lowered_text"
 
 
 def whitespace_tokenizer() -> list[Transformer]:
     """Lower-case and split at each ASCII white space, so doubled spaces give empty tokens."""
-    return [Tokenizer(inputCol="text", outputCol="tokens")]
+    return [_lowering("text"), Tokenizer(inputCol=_LOWERED, outputCol="tokens")]
 
 
 def stripping_tokenizer() -> list[Transformer]:
     """Delete punctuation, giving `clean_text`, and split that like `whitespace_tokenizer`."""
-    return [_punctuation_stripper(), Tokenizer(inputCol="clean_text", outputCol="tokens")]
+    return [*_stripping(), Tokenizer(inputCol=_LOWERED, outputCol="tokens")]
 
 
 def term_tokenizer() -> list[Transformer]:
     """Like `stripping_tokenizer`, but without empty tokens."""
-    return [_punctuation_stripper(), RegexTokenizer(inputCol="clean_text", outputCol="tokens")]
+    return [*_stripping(), RegexTokenizer(inputCol=_LOWERED, outputCol="tokens", toLowercase=False)]
 
 
 def letter_tokenizer() -> list[Transformer]:
     """Take runs of letters in any script. Inner apostrophes stay, so "don't" is a stop word."""
-    pattern = r"\p{L}++(?:'\p{L}++)*+"
-    return [RegexTokenizer(inputCol="text", outputCol="tokens", pattern=pattern, gaps=False)]
+    letters = RegexTokenizer(pattern=r"\p{L}++(?:'\p{L}++)*+", gaps=False, toLowercase=False)
+    return [_lowering("text"), letters.setInputCol(_LOWERED).setOutputCol("tokens")]
 
 
 @dataclass(frozen=True)
@@ -70,21 +72,26 @@ class FeatureSettings:
 
 
 def token_stages(
-    tokenizer: Callable[[], list[Transformer]], stop_words: Sequence[str]
+    tokenizer: Callable[[], list[Transformer]], stop_words: StopWords
 ) -> PipelineModel:
     """The stages that need no fitting: they add `tokens` and `filtered_tokens`."""
+    return with_filtered_tokens(PipelineModel(tokenizer()), stop_words)
+
+
+def with_filtered_tokens(stages: PipelineModel, stop_words: StopWords) -> PipelineModel:
+    """The stages, and one more that adds the tokens without the stop words as `filtered_tokens`."""
     # Tokens are lower-case already, so they can be compared as they are.
     remover = StopWordsRemover(
         inputCol="tokens",
         outputCol="filtered_tokens",
-        stopWords=list(stop_words),
+        stopWords=listed(stop_words),
         caseSensitive=True,
     )
-    return PipelineModel([*tokenizer(), remover])
+    return PipelineModel([*stages.stages, remover])
 
 
 def fit_vocabulary(
-    examples: DataFrame, stop_words: Sequence[str], settings: FeatureSettings
+    examples: DataFrame, stop_words: StopWords, settings: FeatureSettings
 ) -> DataFrame:
     """The chosen terms with their `term_index`, occurrences and number of reviews.
 
@@ -100,7 +107,6 @@ def fit_vocabulary(
         tokenized.withColumn("distinct", F.array_distinct("tokens"))
         .withColumn("distinct_count", F.array_size("distinct"))
         .select("distinct_count", listing)
-        .where(~F.col("term").isin(*stop_words))
         .groupBy("term")
         .agg(
             F.count_if(~listed_ahead).alias("total_count"),
@@ -108,6 +114,7 @@ def fit_vocabulary(
         )
         .where(F.col("review_count") >= settings.min_df)
     )
+    counts = without_stop_words(counts, stop_words)
     term_index = F.row_number().over(Window.orderBy(F.desc("total_count"), "term")) - 1
     return most_frequent(counts, "total_count", "term", settings.size).select(
         "term", term_index.alias("term_index"), "total_count", "review_count"
@@ -115,18 +122,22 @@ def fit_vocabulary(
 
 
 def fit_features(
-    examples: DataFrame, stop_words: Sequence[str], settings: FeatureSettings
+    examples: DataFrame,
+    stop_words: StopWords,
+    settings: FeatureSettings,
+    example_count: int | None = None,
 ) -> PipelineModel:
-    """Fit the vocabulary and, if asked for, the term weights `ln((N + 1) / (df + 1))`."""
+    """Fit the vocabulary and, if asked for, the term weights `ln((N + 1) / (df + 1))`.
+
+    A caller that knows N saves a pass by giving it as `example_count`.
+    """
     at_most_size = fit_vocabulary(examples, stop_words, settings).toArrow().sort_by("term_index")
     terms = at_most_size["term"].to_pylist()
-    stages = [
-        *token_stages(settings.tokenizer, stop_words).stages,
-        term_counter(examples.sparkSession, terms),
-    ]
+    stages = [*settings.tokenizer(), term_counter(examples.sparkSession, terms)]
     if settings.idf:
         review_counts = np.array(at_most_size["review_count"].to_pylist() or [0])
-        weights = Vectors.dense(np.log((examples.count() + 1) / (review_counts + 1)))
+        example_count = examples.count() if example_count is None else example_count
+        weights = Vectors.dense(np.log((example_count + 1) / (review_counts + 1)))
         stages.append(
             ElementwiseProduct(scalingVec=weights, inputCol="term_counts", outputCol="tf_idf")
         )
@@ -178,7 +189,10 @@ def term_rows(features: PipelineModel, examples: DataFrame, keep: Sequence[str])
 
 
 def vocabulary_coverage(features: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """How many of each text's tokens, stop words aside, the fitted vocabulary knows."""
+    """How many of each text's tokens, stop words aside, the fitted vocabulary knows.
+
+    The features must come from `with_filtered_tokens`.
+    """
     counts = F.unwrap_udt("term_counts")["values"]
     known = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count).cast("int")
     return (
@@ -193,7 +207,7 @@ def vocabulary_coverage(features: PipelineModel, rows: DataFrame, keep: Sequence
     )
 
 
-def cleaned_tokens(examples: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def cleaned_tokens(examples: DataFrame, stop_words: StopWords) -> DataFrame:
     """Each text as the rating model sees it: without punctuation, then without stop words."""
     return (
         token_stages(stripping_tokenizer, stop_words)
@@ -233,6 +247,13 @@ def index_category(rows: DataFrame, column: str) -> DataFrame:
     return indexed.unionByName(rows.where(~has_value), allowMissingColumns=True)
 
 
-def _punctuation_stripper() -> Transformer:
+def _stripping() -> list[Transformer]:
     cleaned = f"regexp_replace(text, r'{PUNCTUATION}', '')"
-    return SQLTransformer(statement=f"SELECT *, {cleaned} AS clean_text FROM __THIS__")
+    statement = f"SELECT *, {cleaned} AS clean_text FROM __THIS__"
+    return [SQLTransformer(statement=statement), _lowering("clean_text")]
+
+
+def _lowering(column: str) -> Transformer:
+    """Spark's tokenizers lower-case by the JVM's locale, under which Turkish turns I into ı."""
+    lowered = f"CAST(lower({column} COLLATE UNICODE) AS STRING)"
+    return SQLTransformer(statement=f"SELECT *, {lowered} AS {_LOWERED} FROM __THIS__")

@@ -1,7 +1,5 @@
 """Predicting the star rating from the text, with linear regression."""
 
-from collections.abc import Sequence
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -17,6 +15,7 @@ from starsift.models.features import (
 )
 from starsift.models.linear import AGGREGATION_DEPTH, fit_on_features
 from starsift.models.split import is_training, train_test_split
+from starsift.operators.stop_words import StopWords
 from starsift.plans.selection import drop_incomplete, filter_rated_text
 
 # Nearly every token is a feature. Without a penalty this overfits all but very large inputs.
@@ -31,19 +30,21 @@ MAX_ITERATIONS = 100
 
 def fit_rating_model(
     examples: DataFrame,
-    stop_words: Sequence[str],
+    stop_words: StopWords,
     penalty: float = 0.0,
     settings: FeatureSettings = FULL_FEATURES,
     hide_test_texts: bool = False,
+    example_count: int | None = None,
 ) -> PipelineModel:
     """Fit the features and a least-squares model on the training part of rated texts.
 
     The model minimises half the mean squared error plus `penalty / 2` times the squared weights of
     the standardised features. Test ratings are never used. Test texts do count towards the
-    vocabulary and the term weights, unless hidden.
+    vocabulary and the term weights, unless hidden. Giving the `example_count` saves a pass.
     """
     train, _ = train_test_split(examples)
-    features = fit_features(train if hide_test_texts else examples, stop_words, settings)
+    seen, seen_count = (train, None) if hide_test_texts else (examples, example_count)
+    features = fit_features(seen, stop_words, settings, seen_count)
     if penalty:
         # Spark divides the penalty by the standard deviation of the ratings.
         penalty *= train.agg(F.stddev("rating")).first()[0] or 0.0
@@ -64,7 +65,7 @@ def predict_rating(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, "prediction")
 
 
-def estimate_missing_ratings(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def estimate_missing_ratings(reviews: DataFrame, stop_words: StopWords) -> DataFrame:
     """Stars estimated from the text, for `unrated` reviews and for held-out `test` reviews."""
     model = fit_rating_model(
         filter_rated_text(reviews),

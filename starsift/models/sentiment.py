@@ -8,19 +8,27 @@ from multiprocessing.pool import ThreadPool
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.ratings import sentiment_label
 from starsift.functions.text import join_tokens
 from starsift.functions.times import review_year
-from starsift.models.features import FeatureSettings, fit_features, whitespace_tokenizer
+from starsift.models.features import (
+    FeatureSettings,
+    fit_features,
+    vocabulary_of,
+    whitespace_tokenizer,
+)
 from starsift.models.linear import AGGREGATION_DEPTH, fit_on_features, fit_weights
 from starsift.models.metrics import outcomes, roc_auc
 from starsift.models.split import hash_bucket, train_test_split
+from starsift.operators.stop_words import StopWords
 from starsift.plans.selection import filter_rated_text
-from starsift.session import cached
+from starsift.session import cached, small_frame
 
 FEATURES = FeatureSettings(whitespace_tokenizer, size=5000, min_df=5)
 PENALTY = 0.1
@@ -35,7 +43,7 @@ def sentiment_examples(reviews: DataFrame) -> DataFrame:
 
 def fit_sentiment_model(
     reviews: DataFrame,
-    stop_words: Sequence[str],
+    stop_words: StopWords,
     penalty: float = PENALTY,
     settings: FeatureSettings = FEATURES,
     hide_test_texts: bool = False,
@@ -51,13 +59,14 @@ def fit_sentiment_model(
 
 
 def predict_sentiment(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the tokens as `words`, the `probability` of being positive and the `prediction`.
+    """Add the tokens as `words`, the `raw_score`, its `probability` and the `prediction`.
 
-    The rows need a non-null `text` and may be a stream.
+    The raw score is the log odds of being positive. The rows need a non-null `text` and may be a
+    stream.
     """
     return (
         model.transform(rows)
-        .select(*rows.columns, join_tokens("tokens").alias("words"), _probability())
+        .select(*rows.columns, join_tokens("tokens").alias("words"), _raw_score(), _probability())
         .withColumn("prediction", (F.col("probability") > THRESHOLD).cast("int"))
     )
 
@@ -68,6 +77,36 @@ def score_test_reviews(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     return predict_sentiment(model, test)
 
 
+def explain_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the `raw_score`, and the `top_term` that moves it most with that `contribution`.
+
+    A term contributes its count times its weight. Ties go to the commoner term, and a text without
+    a known term has neither.
+    """
+    terms = vocabulary_of(model)
+    weigh = ElementwiseProduct(
+        scalingVec=Vectors.dense(model.stages[-1].coefficients.toArray()),
+        inputCol=model.stages[-1].getFeaturesCol(),
+        outputCol="contributions",
+    )
+    vector = F.unwrap_udt("contributions")
+
+    def by_strength(index: Column, value: Column) -> Column:
+        return F.struct(-F.abs(value), index.alias("term_index"), value.alias("contribution"))
+
+    strongest = F.array_min(F.zip_with(vector["indices"], vector["values"], by_strength))
+    # The vocabulary is no larger than the size that it was fitted with.
+    names = small_frame(
+        rows.sparkSession, "index int, top_term string", index=range(len(terms)), top_term=terms
+    )
+    return (
+        weigh.transform(model.transform(rows))
+        .select(*rows.columns, _raw_score(), strongest.alias("top"))
+        .join(F.broadcast(names), F.col("top.term_index") == names["index"], "left")
+        .select(*rows.columns, "raw_score", "top_term", "top.contribution")
+    )
+
+
 def yearly_report(scored: DataFrame) -> DataFrame:
     """Per year: the reviews of each class, how many of them were recognised, and the AUC."""
     says_positive = F.col("score") > THRESHOLD
@@ -91,7 +130,7 @@ def strongest_mismatches(scored: DataFrame, n: int = 100) -> DataFrame:
 
 def cross_validate_penalties(
     reviews: DataFrame,
-    stop_words: Sequence[str],
+    stop_words: StopWords,
     penalties: Sequence[float] = (0.01, 0.1, 1.0),
     folds: int = 3,
     concurrent_fits: int = 3,
@@ -133,5 +172,9 @@ def _classifier(settings: FeatureSettings, penalty: float) -> LogisticRegression
     )
 
 
+def _raw_score() -> Column:
+    return vector_to_array(F.col("rawPrediction"))[1].alias("raw_score")
+
+
 def _probability() -> Column:
     return vector_to_array(F.col("probability"))[1].alias("probability")

@@ -1,11 +1,9 @@
 """Recurring themes in negative reviews, found with latent Dirichlet allocation.
 
-Fitted on all terms, the themes come out as kinds of product and as small talk. So the model sees
-only the terms that are clearly more common in negative reviews than in positive ones.
+The model is fitted on the sentiment model's term counts. On all of those terms the themes come out
+as kinds of product and as small talk, so it is given the ones that lean to negative reviews.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
@@ -13,99 +11,84 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.models.features import letter_tokenizer, term_counter
+from starsift.models.features import fit_features, term_counter, term_rows
 from starsift.models.linear import for_iterating
-from starsift.models.sentiment import sentiment_examples
+from starsift.models.sentiment import FEATURES, sentiment_examples
 from starsift.models.split import SEED
-from starsift.session import cached, empty_frame, small_frame
+from starsift.operators.stop_words import StopWords
+from starsift.session import cached, small_frame
 
 _TOPICS = "topic int, terms string, review_count long, review_share double, avg_rating double"
 
-VOCABULARY_SIZE = 2000
-MIN_REVIEWS = 5
-# How many times likelier a term must be in a negative review than in a positive one.
-MIN_LIFT = 1.5
-
-# The model learns from a series of random batches, which together are as large as the data or, if
-# that is small, pass over it several times.
-BATCHES = 20
-MIN_BATCH_REVIEWS = 1000
-
 
 def complaint_topics(
-    reviews: DataFrame, stop_words: Sequence[str], topics: int = 10, leading_terms: int = 8
+    reviews: DataFrame,
+    stop_words: StopWords,
+    topics: int = 10,
+    leading_terms: int = 8,
+    min_lift: float = 1.5,
+    passes: int = 20,
 ) -> DataFrame:
     """One row per theme, commonest first: its leading `terms`, and the reviews mainly about it.
 
-    `review_share` is their share of all negative reviews with a text. The shares add up to less
-    than 1, because a review without any complaint term has no theme.
+    A complaint term is at least `min_lift` times likelier in a negative review than in a positive
+    one; 0 keeps every term. The negative reviews without any such term get a last row, with a null
+    topic, so the shares add up to 1. Each of the `passes` is as large as the data, at any size.
     """
     spark = reviews.sparkSession
     examples = sentiment_examples(reviews).select("rating", "label", "text")
-    label = F.col("label")
-    negatives, positives = examples.agg(F.count_if(label == 0), F.count_if(label == 1)).first()
-    tokenized = PipelineModel(letter_tokenizer()).transform(examples)
-    terms = _complaint_terms(tokenized, stop_words, negatives / max(positives, 1))
-    if not terms:
-        return empty_frame(spark, _TOPICS)
+    terms = _complaint_terms(examples, stop_words, min_lift)
+    counter = PipelineModel([*FEATURES.tokenizer(), term_counter(spark, terms)])
+    complaints = counter.transform(examples.where("label = 0")).select("rating", "term_counts")
 
-    complaints = (
-        term_counter(spark, terms)
-        .transform(tokenized.where(label == 0))
-        .select("rating", "term_counts")
-    )
+    has_term = F.array_size(F.unwrap_udt("term_counts")["indices"]) > 0
+    assigned, names = complaints.withColumn("theme", F.lit(None).cast("long")), {None: None}
     with cached(complaints):
-        themed = complaints.where(F.array_size(F.unwrap_udt("term_counts")["indices"]) > 0)
-        model = _allocation(topics, negatives).fit(for_iterating(themed))
-        mixture = vector_to_array(F.col("topicDistribution"))
-        main_theme = F.array_position("mixture", F.array_max("mixture")) - 1
-        themes = (
-            model.transform(themed)
-            .select("rating", mixture.alias("mixture"))
-            .groupBy(main_theme.alias("theme"))
-            .agg(F.count("*").alias("reviews"), F.avg("rating").alias("rating"))
-            .collect()
-        )
-
-    themes.sort(key=lambda row: (-row.reviews, row.theme))
-    leaders = np.argsort(-model.topicsMatrix().toArray(), axis=0)[:leading_terms]
+        if terms:
+            model = _allocation(topics, passes).fit(for_iterating(complaints.where(has_term)))
+            leaders = np.argsort(-model.topicsMatrix().toArray(), axis=0)[:leading_terms].T
+            names |= {theme: " ".join(terms[i] for i in top) for theme, top in enumerate(leaders)}
+            main_theme = F.array_position("mixture", F.array_max("mixture")) - 1
+            assigned = (
+                model.transform(complaints)
+                .withColumn("mixture", vector_to_array(F.col("topicDistribution")))
+                .withColumn("theme", F.when(has_term, main_theme))
+            )
+        figures = F.count("*").alias("reviews"), F.avg("rating").alias("rating")
+        themes = assigned.groupBy("theme").agg(*figures).collect()
+
+    themes.sort(key=lambda row: (row.theme is None, -row.reviews, row.theme))
+    negatives = sum(row.reviews for row in themes)
     return small_frame(
         spark,
         _TOPICS,
-        topic=list(range(1, len(themes) + 1)),
-        terms=[" ".join(terms[index] for index in leaders[:, row.theme]) for row in themes],
+        topic=[None if row.theme is None else place for place, row in enumerate(themes, 1)],
+        terms=[names[row.theme] for row in themes],
         review_count=[row.reviews for row in themes],
         review_share=[row.reviews / negatives for row in themes],
         avg_rating=[row.rating for row in themes],
     )
 
 
-def _complaint_terms(
-    tokenized: DataFrame, stop_words: Sequence[str], negatives_per_positive: float
-) -> list[str]:
-    """The terms found in most negative reviews beyond what the positive ones lead one to expect."""
-    found, expected = F.col("found"), F.col("expected")
-    chosen = (
-        tokenized.select("label", F.explode(F.array_distinct("tokens")).alias("term"))
-        .where(~F.col("term").isin(*stop_words))
-        .groupBy("term")
-        .agg(
-            F.count_if(F.col("label") == 0).alias("found"),
-            (F.count_if(F.col("label") == 1) * negatives_per_positive).alias("expected"),
-        )
-        .where((found >= MIN_REVIEWS) & (found >= MIN_LIFT * expected))
-        .orderBy(F.desc(found - expected), "term")
+def _complaint_terms(examples: DataFrame, stop_words: StopWords, min_lift: float) -> list[str]:
+    """Those terms of the sentiment vocabulary that lean to negative reviews."""
+    by_label = F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)
+    negatives, positives = examples.agg(*by_label).first()
+    used = term_rows(fit_features(examples, stop_words, FEATURES), examples, ["label"])
+    return sorted(
+        term
+        for term, negative, positive in used.groupBy("term").agg(*by_label).collect()
+        if term and negative and negative * positives >= min_lift * positive * negatives
     )
-    return [row.term for row in chosen.take(VOCABULARY_SIZE)]
 
 
-def _allocation(topics: int, review_count: int) -> LDA:
+def _allocation(topics: int, passes: int) -> LDA:
     return LDA(
         featuresCol="term_counts",
         k=topics,
-        maxIter=BATCHES,
-        subsamplingRate=min(1.0, max(1 / BATCHES, MIN_BATCH_REVIEWS / review_count)),
-        # The default offset suits thousands of batches; with few, it would hardly learn at all.
+        maxIter=passes,
+        subsamplingRate=1.0,
+        # The default offset suits thousands of small batches; with few it would hardly learn.
         learningOffset=1.0,
         seed=SEED,
     )

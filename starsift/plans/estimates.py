@@ -1,5 +1,9 @@
 """Approximate answers from mergeable sketches, whose size does not grow with the data."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,13 +12,12 @@ from starsift.functions.text import lowercase_words, word_count
 from starsift.functions.times import review_year
 from starsift.operators.quantiles import describe_counts
 from starsift.plans.selection import drop_incomplete
-from starsift.plans.words import top_words, word_frequencies
-from starsift.session import small_frame
+from starsift.plans.words import top_words
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six standard errors away.
 DISTINCT_PRECISION = 14
-# This selects a table of 2^16 counters, whose error is at most 3.5 / 2^16 of all occurrences.
-TRACKED_WORDS = 40_000
+# With so many counters, a count is short by less than 1 / 20,000 of all occurrences.
+TRACKED_WORDS = 20_000
 # Sketches are merged in two steps, so that no task has to take those of all the scan's tasks.
 TASKS_PER_MERGE = 256
 
@@ -72,25 +75,31 @@ def approx_length_quantiles(reviews: DataFrame) -> DataFrame:
 def approx_top_words(reviews: DataFrame, n: int = 100) -> DataFrame:
     """The `n` commonest words, each `estimate` within 0.01% of all word occurrences.
 
-    The sketch vouches only for words that stand out from its error. If fewer than `n` do, the
-    words are counted exactly instead.
+    Each task keeps a Misra-Gries summary with a fixed number of counters, and only those are
+    shuffled, however large the vocabulary is. An estimate is never above the true count.
     """
-    leaders = (
-        reviews.select(F.explode(lowercase_words("text")).alias("word"))
-        .groupBy(_merge_group())
-        .agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch"))
-        # Without a key, a task that gets no sketch would emit an empty one, on which Spark fails.
-        .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS})").alias("sketch"))
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(n)})")))
-        .collect()
-    )
-    if len(leaders) < n:
-        return top_words(word_frequencies(reviews), n).toDF("word", "estimate")
-    words, estimates = zip(*leaders)
-    return small_frame(
-        reviews.sparkSession, "word string, estimate long", word=words, estimate=estimates
-    )
+    counters = max(n, TRACKED_WORDS)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # `count` is what was seen of a word since it entered the summary. Its `credit` is that
+        # less what it has paid for the evictions of others, and decides whether it stays.
+        names, summary = ["word", "count", "credit"], []
+        for batch in batches:
+            words, counts = pc.value_counts(batch[0].flatten()).flatten()
+            merged = pa.concat_tables([*summary, pa.table([words, counts, counts], names)])
+            totals = merged.group_by("word", use_threads=False).aggregate(
+                [("count", "sum"), ("credit", "sum")]
+            )
+            totals = totals.sort_by([("credit_sum", "descending")])
+            price = totals["credit_sum"][counters] if len(totals) > counters else 0
+            credit = pc.subtract(totals["credit_sum"], price)
+            summary = [pa.table([totals["word"], totals["count_sum"], credit], names)[:counters]]
+        for table in summary:
+            yield from table.drop_columns("credit").to_batches()
+
+    words = reviews.select(lowercase_words("text").alias("words"))
+    summaries = words.mapInArrow(summarize, "word string, count long")
+    return top_words(summaries.groupBy("word").agg(*sums("count")), n).toDF("word", "estimate")
 
 
 def _distinct_sketch(column: str) -> Column:

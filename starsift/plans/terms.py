@@ -11,12 +11,13 @@ from starsift.functions.text import split_terms
 from starsift.functions.times import review_year
 from starsift.operators.ranking import top_per_group
 from starsift.operators.skew import join_lookup, with_group_totals
+from starsift.operators.stop_words import StopWords, without_stop_words
 from starsift.operators.totals import attach_total
 from starsift.plans.selection import drop_incomplete, filter_rated_text
 from starsift.sources.scratch import materialize
 
 
-def top_terms_by_rating(reviews: DataFrame, stop_words: Sequence[str], n: int = 100) -> DataFrame:
+def top_terms_by_rating(reviews: DataFrame, stop_words: StopWords, n: int = 100) -> DataFrame:
     """The `n` commonest terms at each star level, with their share of the level's terms."""
     starred = reviews.where(F.col("rating").isin(*STARS)).withColumn(
         "stars", F.col("rating").cast("int")
@@ -30,7 +31,7 @@ def top_terms_by_rating(reviews: DataFrame, stop_words: Sequence[str], n: int =
     )
 
 
-def product_keywords(reviews: DataFrame, stop_words: Sequence[str], n: int = 10) -> DataFrame:
+def product_keywords(reviews: DataFrame, stop_words: StopWords, n: int = 10) -> DataFrame:
     """Each product's `n` most distinctive terms, by TF-IDF over the products' pooled reviews."""
     with_product = drop_incomplete(reviews, ["parent_asin"])
     counts, products = _aggregate_terms(
@@ -49,7 +50,7 @@ def product_keywords(reviews: DataFrame, stop_words: Sequence[str], n: int = 10)
 
 
 def product_pros_and_cons(
-    reviews: DataFrame, stop_words: Sequence[str], n: int = 3, min_reviews: int = 5
+    reviews: DataFrame, stop_words: StopWords, n: int = 3, min_reviews: int = 5
 ) -> DataFrame:
     """Each product's `n` terms whose reviews rate it most above (`pro`) and below (`con`) its mean.
 
@@ -80,7 +81,7 @@ def product_pros_and_cons(
 
 
 def sentiment_term_lift(
-    reviews: DataFrame, stop_words: Sequence[str], min_reviews: int = 5
+    reviews: DataFrame, stop_words: StopWords, min_reviews: int = 5
 ) -> DataFrame:
     """How many times likelier each term is in a positive review than in a negative one.
 
@@ -104,7 +105,7 @@ def sentiment_term_lift(
 
 
 def rising_terms(
-    reviews: DataFrame, stop_words: Sequence[str], n: int = 10, min_reviews: int = 5
+    reviews: DataFrame, stop_words: StopWords, n: int = 10, min_reviews: int = 5
 ) -> DataFrame:
     """Each year's `n` terms whose number of reviews grew most against the year before."""
     dated = drop_incomplete(reviews, ["timestamp"]).withColumn("year", review_year())
@@ -129,7 +130,7 @@ def rising_terms(
 def _aggregate_terms(
     reviews: DataFrame,
     keys: Sequence[str],
-    stop_words: Sequence[str],
+    stop_words: StopWords,
     aggregates: Sequence[Column],
     once_per_review: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
@@ -141,12 +142,11 @@ def _aggregate_terms(
     if once_per_review:
         terms = F.array_distinct(terms)
     term = F.col("term")
-    aggregated = materialize(
+    counts = (
         drop_incomplete(reviews, ["text"])
         .withColumn("term", F.explode(F.array_append(terms, F.lit(None).cast("string"))))
-        .where(term.isNull() | ~term.isin(*stop_words))
         .groupBy(*keys, term)
-        .agg(*aggregates),
-        "terms",
+        .agg(*aggregates)
     )
+    aggregated = materialize(without_stop_words(counts, stop_words), "terms")
     return aggregated.where(term.isNotNull()), aggregated.where(term.isNull()).drop("term")

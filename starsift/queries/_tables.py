@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.operators.stop_words import StopWords
 from starsift.sources.files import child
 from starsift.sources.inputs import read_reviews, read_stop_words
 
@@ -21,6 +22,6 @@ def load_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reviews(spark, table_path(data_dir, "reviews"), spread=True)
 
 
-def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The words of the `stop_words` table."""
+def load_stop_words(spark: SparkSession, data_dir: str) -> StopWords:
+    """The `stop_words` table."""
     return read_stop_words(spark, table_path(data_dir, "stop_words"))

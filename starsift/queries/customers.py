@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.jobs import training
 from starsift.plans import customers
 from starsift.queries import _sql as sql
 from starsift.queries._tables import load_reviews, table_path
 from starsift.sources.inputs import read_feed
+from starsift.sources.scratch import scratch_path
 
 
 def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,12 @@ GROUP BY product_a, product_b, a.audience, b.audience HAVING shared_reviewers >=
 """
 
 
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new products for every customer, each tested against the held-out reviews."""
+    output = scratch_path(spark, "recommendations")
+    return training.recommend_products(spark, table_path(data_dir, "reviews"), output)
+
+
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each year's new customers write again in later years, and how they rate."""
     return customers.customer_cohorts(load_reviews(spark, data_dir))

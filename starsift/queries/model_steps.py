@@ -42,8 +42,10 @@ WHERE NOT {sql.IS_TRAINING} GROUP BY review_id, term
 def featurize(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each test review the features of the training reviews cover."""
     train, test = _sentiment_split(spark, data_dir)
-    fitted = features.fit_features(train, load_stop_words(spark, data_dir), sentiment.FEATURES)
-    return features.vocabulary_coverage(fitted, test, ["review_id"])
+    stop_words = load_stop_words(spark, data_dir)
+    fitted = features.fit_features(train, stop_words, sentiment.FEATURES)
+    filtering = features.with_filtered_tokens(fitted, stop_words)
+    return features.vocabulary_coverage(filtering, test, ["review_id"])
 
 
 FEATURIZE_SQL = f"""
@@ -99,10 +101,10 @@ def fit_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test reviews' probabilities and predictions under the training-only sentiment model."""
+    """The test reviews' scores and predictions under the training-only sentiment model."""
     model = _sentiment_model(spark, data_dir)
     scored = sentiment.score_test_reviews(model, load_texts(spark, data_dir))
-    return scored.select("review_id", "label", "probability", "prediction")
+    return scored.select("review_id", "label", "raw_score", "probability", "prediction")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

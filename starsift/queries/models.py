@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.jobs import training
 from starsift.models import baselines, metrics, rating, sentiment, topics
+from starsift.models.split import train_test_split
 from starsift.queries import _sql as sql
 from starsift.queries._tables import load_reviews, load_stop_words, load_texts, table_path
 from starsift.sources.scratch import scratch_path
@@ -60,6 +61,15 @@ def rating_text_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.strongest_mismatches(_scored_test_reviews(spark, data_dir))
 
 
+def explain_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test review's raw sentiment score, and the term that moved it most."""
+    reviews = load_texts(spark, data_dir)
+    model = sentiment.fit_sentiment_model(reviews, load_stop_words(spark, data_dir))
+    _, test = train_test_split(sentiment.sentiment_examples(reviews))
+    explained = sentiment.explain_scores(model, test)
+    return explained.select("review_id", "label", "raw_score", "top_term", "contribution")
+
+
 def tune_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment model's penalty, chosen by three-fold cross-validation."""
     reviews = load_texts(spark, data_dir)

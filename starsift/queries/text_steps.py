@@ -29,7 +29,7 @@ FROM (SELECT review_id, {sql.split_words("text")} AS words FROM reviews)
 
 def lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text in lower case, as the word counts see it."""
-    return _per_review(spark, data_dir, F.lower("text"), "text")
+    return _per_review(spark, data_dir, text.lowercase("text"), "text")
 
 
 LOWERCASE_SQL = f"SELECT review_id, {sql.lower('text')} AS text FROM reviews"

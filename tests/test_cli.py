@@ -60,7 +60,7 @@ def test_any_query_can_be_written(tiny_dir, tmp_path):
 def test_superseded_commits_are_listed(spark, tmp_path, capsys):
     table = VersionedTable(spark, str(tmp_path), "id long")
     table.replace(spark.range(1))
-    (first,) = tmp_path.iterdir()
+    (first,) = (tmp_path / "data").iterdir()
     table.replace(spark.range(2))
     main(["superseded", str(tmp_path)])
-    assert capsys.readouterr().out == f"{first}\n"
+    assert capsys.readouterr().out == f"{first}\n{tmp_path}/versions/0000000000\n"

@@ -238,11 +238,30 @@ def test_a_stopped_upsert_leaves_the_earlier_table(spark, dumps, awkward_dir, ou
     assert_same_rows(table.select(*dict(columns)), expected)
 
 
-@pytest.mark.parametrize("commit", [2, 3, 4])
+def test_a_history_repeats_an_earlier_table_whatever_the_order_of_feeds(spark, tmp_path, output):
+    stored = write_table(tmp_path / "reviews.parquet", [review(1, text="first", rating=1.0)])
+    feeds = {
+        "late": [delivery(5, 1, hours=9, text="third")],
+        "early": [delivery(7, 1, hours=2, text="second"), delivery(8, 2, hours=3, text="new")],
+    }
+    for name in ("late", "early", "late"):
+        feed = write_table(tmp_path / f"{name}.parquet", feeds[name], FEED)
+        history = loading.record_review_history(spark, stored, feed, str(output))
+    assert_same_rows(
+        history.select("review_id", "version", "changed_fields"),
+        [(1, 1, None), (1, 2, "rating,text"), (1, 3, "text"), (2, 1, None)],
+    )
+    for hour, texts in {"01": ["first"], "02": ["second"], "09": ["third", "new"]}.items():
+        moment, path = f"2024-01-01T{hour}:00", str(tmp_path / hour)
+        loading.write_reviews_as_of(spark, str(output), moment, path)
+        assert_same_rows(read_reviews(spark, path, ["text"]), zip(texts))
+
+
+@pytest.mark.parametrize("commit", [(1, False), (2, False), (2, True)])
 def test_a_refresh_survives_stops_and_repeats(spark, dumps, awkward_dir, tmp_path, commit):
     table = str(tmp_path / "table")
     part = write_lines(tmp_path / "part.jsonl", table_rows(awkward_dir, "review_feed")[::2])
-    with stopping_at_commit(commit), pytest.raises(Stopped):
+    with stopping_at_commit(*commit), pytest.raises(Stopped):
         reports.refresh_yearly_summary(spark, dumps.reviews, part, table)
     for feed in (dumps.feed, part):
         summary = reports.refresh_yearly_summary(spark, dumps.reviews, feed, table)
@@ -268,17 +287,19 @@ def test_ranking_can_merge_the_variants_of_a_word(spark, dumps, output):
     assert_same_rows(top, [("big", 5_000_000_000), ("great", 16)])
 
 
-def test_the_handoff_reuses_only_finished_counts_of_the_same_dump(spark, tmp_path, output):
-    counts = tmp_path / "counts"
+def test_the_handoff_reuses_only_finished_counts_of_the_same_dump(spark, tmp_path, output, log):
+    counts, dump = tmp_path / "counts", tmp_path / "dump"
 
-    def ranked(dump, text):
-        path = write_lines(tmp_path / dump, [text])
-        return word_counts.count_and_rank_words(spark, path, str(counts), str(output))
+    def ranked():
+        return word_counts.count_and_rank_words(spark, str(dump), str(counts), str(output))
 
     write_lines(counts / "part-00000", ["('half-written', 99)"])
-    assert_same_rows(ranked("monday", "a a b"), [("a", 2), ("b", 1)])
-    assert_same_rows(ranked("monday", "not read again"), [("a", 2), ("b", 1)])
-    assert_same_rows(ranked("tuesday", "c"), [("c", 1)])
+    write_lines(dump, ["a a b"])
+    for _ in range(2):
+        assert_same_rows(ranked(), [("a", 2), ("b", 1)])
+    write_lines(dump, ["z z z"])
+    assert_same_rows(ranked(), [("z", 3)])
+    assert log.text.count("Reusing the finished counts") == 1
 
 
 def test_unusable_count_lines_keep_their_text(spark, tmp_path, output):
@@ -301,6 +322,16 @@ def test_each_dump_is_merged_into_the_counts_once(spark, tmp_path, output):
     assert_same_rows(merged, [("a", 6, 1, 7), ("b", 1, 0, 1), ("c", 0, 3, 3)])
 
 
+def test_different_dumps_with_equal_counts_are_both_merged(spark, tmp_path, output):
+    saved = write_lines(tmp_path / "saved", [])
+    for lines in (["good not bad"], ["BAD, not good"], ["x", "x"], ["x"] * 4):
+        dump = write_lines(tmp_path / "dump", lines)
+        merged = word_counts.merge_word_counts(spark, saved, dump, str(output))
+    assert_same_rows(
+        merged.select("word", "count"), [("good", 2), ("not", 2), ("bad", 2), ("x", 6)]
+    )
+
+
 def test_the_rating_job_reports_and_exports(spark, dumps, output, log):
     predictions, error = training.evaluate_rating_model(spark, dumps.reviews, str(output))
     header, *rows = csv_records(output)
@@ -327,6 +358,14 @@ def test_the_sentiment_job_works_on_a_dump_without_ids(spark, dumps, output, log
     assert f"Test AUC: {area}" in log.text
 
 
-def test_an_oversized_sentiment_export_is_split(spark, dumps, output):
-    result = training.evaluate_sentiment_model(spark, dumps.reviews, str(output), rows_per_file=20)
-    assert len(part_files(output)) == -(-result.predictions.count() // 20)
+@pytest.mark.parametrize("single_file", [True, False])
+def test_only_the_caller_decides_on_a_single_sentiment_file(
+    spark, awkward_dir, tmp_path, single_file
+):
+    for part in range(3):
+        write_table(
+            tmp_path / "in" / f"{part}.parquet", table_rows(awkward_dir, "reviews")[part::3]
+        )
+    reviews, output = str(tmp_path / "in"), tmp_path / "out"
+    training.evaluate_sentiment_model(spark, reviews, str(output), single_file=single_file)
+    assert (len(part_files(output)) == 1) == single_file

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from starsift.functions.text import lowercase
 from starsift.models import features, metrics, rating, sentiment
 from starsift.models.linear import NoTrainingData, load_model, save_model, term_weights
 from starsift.models.split import train_test_split
@@ -88,6 +89,35 @@ def test_sentiment_classification(spark, sample_dir, best):
     assert result.auc.unique() == pytest.approx([exact.auc(result.probability, result.label)])
 
 
+def test_explanations(spark, sample_dir, best):
+    result = by_id(models.explain_sentiment_scores(spark, sample_dir))
+    *weights, intercept = best.objective.minimiser()
+    counts = best.vectorizer.counts(best.test.text)
+    contributions = pd.DataFrame(counts * weights, best.test.index, best.vectorizer.terms)
+    assert list(result.raw_score) == pytest.approx(
+        list(contributions.sum(axis=1) + intercept), abs=0.03
+    )
+    assert list(result.top_term.notna()) == list(counts.any(axis=1))
+    for review_id, row in result.dropna().iterrows():
+        own = contributions.loc[review_id]
+        assert row.contribution == pytest.approx(own[row.top_term], abs=0.03)
+        assert abs(row.contribution) == pytest.approx(own.abs().max(), abs=0.03)
+
+
+def test_tokens_do_not_depend_on_the_locale(spark):
+    locale, icu = spark._jvm.java.util.Locale, spark._jvm.com.ibm.icu.util.ULocale
+    usual, texts = icu.getDefault(), frame(spark, [("I LIKE IT",), ("CAFÉ II",)], "text string")
+    icu.setDefault(icu.forLanguageTag("tr-TR"))
+    try:
+        assert locale.getDefault().getLanguage() == "tr"
+        for tokenizer in (features.whitespace_tokenizer, features.letter_tokenizer):
+            tokens = features.token_stages(tokenizer, ["i", "it"]).transform(texts)
+            assert rows_of(tokens.select("filtered_tokens")) == [(["like"],), (["café", "ii"],)]
+        assert rows_of(texts.select(lowercase("text"))) == [("i like it",), ("café ii",)]
+    finally:
+        icu.setDefault(usual)
+
+
 def test_sentiment_weights(spark, sample_dir, best):
     listed = models.sentiment_model_weights(spark, sample_dir)
     assert_nearly_minimal(listed, best.vectorizer.terms, best.objective)
@@ -165,6 +195,7 @@ def test_sentiment_without_test_texts(spark, sample_dir, best, stop_words):
     assert_nearly_minimal(listed, strict.vectorizer.terms, strict.objective)
     predicted = by_id(model_steps.predict_sentiment(spark, sample_dir))
     pd.testing.assert_series_equal(predicted.probability, strict.test.probability, atol=0.005)
+    assert list(exact.sigmoid(predicted.raw_score)) == pytest.approx(list(predicted.probability))
     area = model_steps.roc_auc(spark, sample_dir).first().auc
     assert area == pytest.approx(exact.auc(predicted.probability, predicted.label))
 
@@ -226,24 +257,25 @@ def test_estimates_ignore_case_stop_words_and_held_out_ratings(spark):
     assert_same_rows(first, second.collect())
 
 
-def test_topics_separate_two_kinds_of_complaint(spark):
+def test_topics_recover_planted_complaints_and_count_every_review(spark):
     # Made-up reviews: two complaints, and small talk that positive reviews share.
     themes = [["battery", "drains", "dead", "charge"], ["parcel", "late", "crushed", "lost"]]
     chance = random.Random(5)
-    complaints = [chance.choices(themes[n % 3 == 0], k=8) for n in range(300)]
+    complaints = [chance.choices(themes[n % 3 == 0], k=8) for n in range(21_000)]
     texts = [(" ".join(["my phone", *words]), 1.0) for words in complaints]
-    texts += [("my phone", 2.0)] * 100 + [("my phone rocks", 5.0)] * 400
+    texts += [("my phone", 2.0)] * 7000 + [("my phone rocks", 5.0)] * 400
     rows = [review(n, text=text, rating=stars) for n, (text, stars) in enumerate(texts)]
     found = complaint_topics(frame(spark, rows), ["my"], topics=2, leading_terms=4).collect()
-    assert [set(row.terms.split()) for row in found] == [set(theme) for theme in themes]
+    assert [set(row.terms.split()) for row in found[:2]] == [set(theme) for theme in themes]
     sizes = [(row.topic, row.review_count, row.review_share) for row in found]
-    assert sizes == [(1, 200, 0.5), (2, 100, 0.25)]
+    assert sizes == [(1, 14_000, 0.5), (2, 7000, 0.25), (None, 7000, 0.25)]
 
 
-def test_topics_cover_most_complaints_of_the_sample(spark, sample_dir):
+def test_topics_cover_all_complaints_of_the_sample(spark, sample_dir, best):
     found = models.complaint_topics(spark, sample_dir).collect()
     assert len({row.terms for row in found}) == len(found) > 5
-    assert 0.8 < sum(row.review_share for row in found) <= 1
+    assert sum(row.review_count for row in found) == (best.examples.label == 0).sum()
+    assert sum(row.review_share for row in found if row.topic) > 0.8
 
 
 def test_no_complaints_give_no_topics(spark, empty_dir):

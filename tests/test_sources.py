@@ -10,8 +10,10 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from starsift.operators import stop_words
+from starsift.queries import features, words
 from starsift.session import settings, side_session, unless_chosen
-from starsift.sources import inputs, scratch
+from starsift.sources import files, inputs, scratch
 from starsift.sources.csv_files import write_csv
 from tests.helpers import TRICKY_TEXT, assert_same_rows, frame, part_files, review, write_lines
 
@@ -29,7 +31,7 @@ def test_csv_loses_nothing(spark, tmp_path, values):
 def test_other_tools_can_read_the_csv(spark, tmp_path):
     rows = [("1", ' say "hi",\r\nthen \\ go '), ("2", "\r")]
     table = frame(spark, rows, "id string, text string")
-    write_csv(table, str(tmp_path), overwrite=True, file_count=1)
+    write_csv(table, str(tmp_path), overwrite=True, single_file=True)
     (part,) = part_files(tmp_path)
     with part.open(newline="") as file:
         header, *records = csv.reader(file)
@@ -65,23 +67,52 @@ def test_a_table_in_another_layout_is_refused(spark, tiny_dir):
         inputs.read_reviews(spark, f"{tiny_dir}/legacy_reviews.parquet")
 
 
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_line_ids_do_not_depend_on_the_splits(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    lines = [f"line {number}" * (number % 3) for number in range(300)]
+    for name, part in {"a b": lines[:10], "a#.gz": lines[10:50], "a+": lines[50:], "z": []}.items():
+        write_lines(tmp_path / "folder" / name, part)
+    for path in (write_lines(tmp_path / "file", lines), str(tmp_path / "folder")):
+        assert_same_rows(inputs.read_lines(spark, path), enumerate(lines, 1))
+
+
 def test_stop_words_come_from_spark_a_table_or_a_file(spark, tiny_dir, tmp_path):
-    from_table = inputs.read_stop_words(spark, f"{tiny_dir}/stop_words.parquet")
-    assert inputs.read_stop_words(spark) == from_table
-    assert inputs.read_stop_words(spark, write_lines(tmp_path / "stop.txt", "bab")) == ["a", "b"]
+    def read(*path):
+        return stop_words.listed(inputs.read_stop_words(spark, *path))
 
+    assert read() == read(f"{tiny_dir}/stop_words.parquet")
+    assert read(write_lines(tmp_path / "stop.txt", "bab")) == ["a", "b"]
 
-def test_an_oversized_stop_list_is_refused(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(inputs, "MAX_STOP_WORDS", 10)
+
+def test_only_a_stop_list_inside_a_model_has_a_limit(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(stop_words, "MAX_LISTED_STOP_WORDS", 10)
+    assert words.top_terms_by_rating(spark, tiny_dir).where("term = 'the'").isEmpty()
+    assert features.review_term_counts(spark, tiny_dir).where("term = 'the'").isEmpty()
     with pytest.raises(ValueError, match="at most 10 words"):
-        inputs.read_stop_words(spark, f"{tiny_dir}/stop_words.parquet")
+        features.cleaned_review_tokens(spark, tiny_dir)
 
 
-def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
-    first, second = scratch.scratch_path(spark, "test"), scratch.scratch_path(spark, "test")
-    configured = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
+def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, tmp_path):
+    cluster = SimpleNamespace(conf={scratch.CHECKPOINT_SETTING: str(tmp_path)}, sparkContext=None)
+    first, second = scratch.scratch_path(cluster, "test"), scratch.scratch_path(cluster, "test")
     assert first != second
-    assert first.startswith(configured or spark.sparkContext.getCheckpointDir())
+    assert first.startswith(str(tmp_path))
+
+
+def test_local_scratch_space_leaves_the_session_alone(spark):
+    earlier = spark.sparkContext.getCheckpointDir()
+    scratch.materialize(spark.range(1), "test")
+    assert spark.sparkContext.getCheckpointDir() == earlier
+
+
+def test_an_iteration_keeps_only_its_last_state(spark):
+    with scratch.scratch_tables(spark, "test") as states:
+        first = states.advance(spark.range(3))
+        second = states.advance(first.selectExpr("id + 1 AS id"))
+        assert not files.exists(spark, first.inputFiles()[0])
+        assert_same_rows(second, [(1,), (2,), (3,)])
+    assert not files.exists(spark, second.inputFiles()[0])
 
 
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
