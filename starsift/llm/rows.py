@@ -29,13 +29,22 @@ def sample_per_label(examples: DataFrame, per_label: int, seed: int = 42) -> Dat
     """
     labelled = examples.select("label", "text").where(F.col("label").isNotNull())
     counts = broadcast_if_few(labelled.groupBy("label").count())
+    return _draw(labelled.join(counts, "label"), ["label"], per_label, seed)
+
+
+def sample_texts(corpus: DataFrame, size: int, seed: int = 42) -> DataFrame:
+    """At most `size` different texts, drawn like those of one label."""
+    return _draw(corpus.select("text", F.lit(corpus.count()).alias("count")), [], size, seed)
+
+
+def _draw(rows: DataFrame, keys: list[str], size: int, seed: int) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11)
-    drawn = labelled.dropna().join(counts, "label").withColumn("draw", draw)
-    plenty = F.col("count") > per_label
+    slot = F.when(F.col("count") > size, F.col("draw") % size).otherwise(F.col("draw"))
     return (
-        drawn.where(F.col("draw") / 2**53 * F.col("count") < 3 * per_label)
-        .withColumn("slot", F.when(plenty, F.col("draw") % per_label).otherwise(F.col("draw")))
-        .groupBy("label", "slot")
+        rows.where(F.col("text").isNotNull())
+        .withColumn("draw", draw)
+        .where(F.col("draw") / 2**53 * F.col("count") < 3 * size)
+        .groupBy(*keys, slot.alias("slot"))
         .agg(F.min_by("text", "draw").alias("text"))
     )
 

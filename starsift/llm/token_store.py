@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm.rows import sample_per_label
+from starsift.llm.rows import sample_texts
 from starsift.llm.tokenizing import load_encoder, pack_ids, share_tokenizer
 from starsift.llm.workers import Batches, map_batches, map_texts, text_slices
 from starsift.operators.lookups import broadcast_if_few
@@ -165,7 +165,7 @@ def _train_dictionary(
     def arrays(texts: pa.Array) -> pa.Array:
         return pa.array([serialize(text)[:_SAMPLE_BYTES] for text in texts.to_pylist()])
 
-    sample = sample_per_label(corpus.select(F.lit(0).alias("label"), "text"), documents)
+    sample = sample_texts(corpus, documents)
     samples = sorted(sample.select(map_texts("text", arrays, "binary")).toArrow()[0].to_pylist())
     if sum(map(len, samples)) <= size:
         # Too little to train on. Plain content is a valid dictionary too.
