@@ -2,8 +2,9 @@
 
 import os
 import re
+import string
 import struct
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 from pyspark import Broadcast
@@ -13,11 +14,11 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 
 _CACHED_WORDS = 400_000
+_CACHED_ENDINGS = 4096
 _LONGEST_CACHED_WORD = 40
 
 _WORD_START = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?!\S)")
-_CLOSING_MARKS = ".,;:!?"
 # The Latin, Greek and Cyrillic letters. No two of them combine under Unicode normalisation.
 _PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 # A tokenizer is applied word by word only if that gives its own result on this text.
@@ -79,7 +80,7 @@ class _WordIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._merge = tokenizer.model.tokenize
-        self._marks = {mark: _encode_whole(tokenizer, mark) for mark in _CLOSING_MARKS}
+        self._ending = lru_cache(_CACHED_ENDINGS)(partial(_encode_whole, tokenizer))
         # How the tokenizer spells the start of a word, and each letter that continues one.
         start = "".join(_pieces(tokenizer, " a"))
         self._start = start.removesuffix("a")
@@ -91,17 +92,19 @@ class _WordIds(dict):
         self._is_plain = frozenset(map(chr, self._spelling)).issuperset
 
     def __missing__(self, word: str) -> bytes:
-        if self._is_plain(word):
+        if len(word) > _LONGEST_CACHED_WORD:
+            return _encode_whole(self._tokenizer, " " + word)
+        stem = word.rstrip(string.punctuation)
+        if not stem or not self._is_plain(stem):
+            ids = _encode_whole(self._tokenizer, " " + word)
+        elif stem != word:
+            ids = self[stem] + self._ending(word[len(stem) :])
+        else:
             tokens = self._merge(self._start + word.translate(self._spelling))
             ids = pack_ids([token.id for token in tokens])
-        elif len(word) > 1 and word[-1] in self._marks and self._is_plain(word[:-1]):
-            ids = self[word[:-1]] + self._marks[word[-1]]
-        else:
-            ids = _encode_whole(self._tokenizer, " " + word)
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
+        self[word] = ids
         return ids
 
 
