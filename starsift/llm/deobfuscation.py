@@ -9,8 +9,8 @@ stretches the lattice has one path, so most of a text needs no decoding.
 import math
 import sys
 import unicodedata
-from collections.abc import Iterator
-from functools import cache, lru_cache
+from collections.abc import Callable, Iterator
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,7 @@ _HASH_MULTIPLIER = 0x9E3779B1
 # How many observations the shorter context's prediction is worth, and the guess without any.
 _BACKOFF_WEIGHT = 20.0
 _BLIND_GUESS = 1 / 64
+_CACHE_ENTRIES = 2**16
 _LONGEST_CACHED_STRETCH = 64
 
 # A word break is a space, or a hyphen if it was one sign with no space, as in `i.d.i.o.t`.
@@ -76,9 +77,10 @@ class Restorer:
     """The decoder for the language model that `count_ngrams` gives."""
 
     def __init__(self, counts: np.ndarray):
+        # The caches do not refer back to this object, so they are freed the moment that it is.
         self._counts = counts
-        self._step = lru_cache(2**17)(self._step)
-        self._decode_short = lru_cache(2**17)(self.decode)
+        self._step = lru_cache(_CACHE_ENTRIES)(partial(_step, counts))
+        self._decode_short = lru_cache(_CACHE_ENTRIES)(partial(_viterbi, self._step))
 
     def __reduce__(self) -> tuple:
         return Restorer, (self._counts,)
@@ -89,29 +91,15 @@ class Restorer:
         observed, plain = _string(codes), _string(np.where(kinds == _LETTER, codes, _SPACE))
         pieces, position = [], 0
         for start, end in _suspicious_stretches(codes, kinds):
-            decode = self._decode_short if end - start <= _LONGEST_CACHED_STRETCH else self.decode
-            pieces += [plain[position:start], decode(observed[start:end])]
+            pieces += [plain[position:start], self.decode(observed[start:end])]
             position = end
         restored = "".join([*pieces, plain[position:]]).strip()
         return " ".join(restored.split()) if "  " in restored else restored
 
     def decode(self, stretch: str) -> str:
-        """The cheapest reading of a stretch. A state is the language model's context."""
-        paths = {" ": (0.0, None)}
-        for readings in lattice(stretch):
-            extended = {}
-            for context, (cost, trail) in paths.items():
-                for letter, channel_cost in readings:
-                    following, surprise = self._step(context, letter)
-                    total = cost + channel_cost + surprise
-                    if following not in extended or total < extended[following][0]:
-                        extended[following] = total, (trail, letter)
-            paths = extended
-        letters, (_, trail) = [], paths[" "]
-        while trail:
-            trail, letter = trail
-            letters.append(letter)
-        return " ".join("".join(reversed(letters)).split())
+        """The cheapest reading of a stretch."""
+        is_short = len(stretch) <= _LONGEST_CACHED_STRETCH
+        return self._decode_short(stretch) if is_short else _viterbi(self._step, stretch)
 
     def surprise(self, words: str) -> float:
         """The language model's cost of some words and the break after them, in nats."""
@@ -121,23 +109,6 @@ class Restorer:
             total += surprise
         return total
 
-    def _step(self, context: str, letter: str) -> tuple[str, float]:
-        """The context after a letter, and the letter's cost. A word break clears the context."""
-        if not letter or letter == context:
-            return context, 0.0
-        probability = _BLIND_GUESS
-        for start in reversed(range(len(context))):
-            before = self._count(context[start:])
-            together = min(self._count(context[start:] + letter), before)
-            probability = (together + _BACKOFF_WEIGHT * probability) / (before + _BACKOFF_WEIGHT)
-        return letter if letter == " " else (context + letter)[1 - _ORDER :], -math.log(probability)
-
-    def _count(self, ngram: str) -> float:
-        hashed = 0
-        for character in ngram:
-            hashed = (hashed + ord(character)) * _HASH_MULTIPLIER % 2**32
-        return self._counts.item(hashed >> (32 - _SLOT_BITS))
-
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each character of a stretch, and for its end, the readings and their channel costs."""
@@ -161,6 +132,44 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     yield [(" ", 0.0)]
 
 
+def _viterbi(step: Callable[[str, str], tuple[str, float]], stretch: str) -> str:
+    """Keep, at each place in the lattice, the cheapest path to each context of the model."""
+    paths = {" ": (0.0, None)}
+    for readings in lattice(stretch):
+        extended = {}
+        for context, (cost, trail) in paths.items():
+            for letter, channel_cost in readings:
+                following, surprise = step(context, letter)
+                total = cost + channel_cost + surprise
+                if following not in extended or total < extended[following][0]:
+                    extended[following] = total, (trail, letter)
+        paths = extended
+    letters, (_, trail) = [], paths[" "]
+    while trail:
+        trail, letter = trail
+        letters.append(letter)
+    return " ".join("".join(reversed(letters)).split())
+
+
+def _step(counts: np.ndarray, context: str, letter: str) -> tuple[str, float]:
+    """The context after a letter, and the letter's cost. A word break clears the context."""
+    if not letter or letter == context:
+        return context, 0.0
+    probability = _BLIND_GUESS
+    for start in reversed(range(len(context))):
+        before = counts.item(_slot(context[start:]))
+        together = min(counts.item(_slot(context[start:] + letter)), before)
+        probability = (together + _BACKOFF_WEIGHT * probability) / (before + _BACKOFF_WEIGHT)
+    return letter if letter == " " else (context + letter)[1 - _ORDER :], -math.log(probability)
+
+
+def _slot(ngram: str) -> int:
+    hashed = 0
+    for character in ngram:
+        hashed = (hashed + ord(character)) * _HASH_MULTIPLIER % 2**32
+    return hashed >> (32 - _SLOT_BITS)
+
+
 def _suspicious_stretches(codes: np.ndarray, kinds: np.ndarray) -> Iterator[tuple[int, int]]:
     """Words with an imitation, a joiner or a tripled letter, and runs of three lone characters."""
     letter = kinds == _LETTER

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.sharding import external_shuffle
-from starsift.llm.tokenizing import ID_BYTES, load_encoder, pack_ids, share_tokenizer
+from starsift.llm.tokenizing import ID_BYTES, pack_ids, share_encoder
 from starsift.llm.workers import Batches, map_batches, text_slices
 
 _PIECES = "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary"
@@ -94,10 +94,10 @@ def pack_documents(
     """
     if capacity < 1 or max_open < 1:
         raise ValueError("capacity and max_open must be at least 1")
-    tokenizer = share_tokenizer(corpus.sparkSession, tokenizer_path)
+    shared = share_encoder(corpus.sparkSession, tokenizer_path)
 
     def pack(batches: Batches) -> Batches:
-        encoder, end = load_encoder(tokenizer.value), pack_ids([end_id])
+        encoder, end = shared.value, pack_ids([end_id])
         buckets = defaultdict(lambda: BestFit(capacity, max_open))
         for batch in batches:
             owners = zip(batch["bucket"].to_pylist(), batch["doc_id"].to_pylist())

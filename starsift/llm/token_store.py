@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.rows import sample_texts
-from starsift.llm.tokenizing import load_encoder, pack_ids, share_tokenizer
+from starsift.llm.tokenizing import pack_ids, share_encoder
 from starsift.llm.workers import Batches, map_batches, map_texts, text_slices
 from starsift.operators.lookups import broadcast_if_few
 from starsift.operators.running_totals import totals_before
@@ -74,7 +74,7 @@ def write_token_store(
     spark = corpus.sparkSession
     files.require_absent(spark, path)
     folder = _Folder(files.qualified(spark, path))
-    serializer = _Serializer(share_tokenizer(spark, tokenizer_path), end_id)
+    serializer = _Serializer(share_encoder(spark, tokenizer_path), end_id)
     dictionary = _train_dictionary(corpus, serializer, dictionary_bytes, sample_documents, level)
     folder.create(dictionary)
     digest = hashlib.sha256(dictionary)
@@ -150,12 +150,12 @@ class _Folder:
 class _Serializer:
     """Turns a text into its ids and the end id, as the narrowest integers that hold every id."""
 
-    def __init__(self, tokenizer: Broadcast, end_id: int):
-        self._tokenizer, self._end = tokenizer, pack_ids([end_id])
-        self.width = 2 if max(load_encoder(tokenizer.value).largest_id, end_id) < 2**16 else 4
+    def __init__(self, encoder: Broadcast, end_id: int):
+        self._encoder, self._end = encoder, pack_ids([end_id])
+        self.width = 2 if max(encoder.value.largest_id, end_id) < 2**16 else 4
 
     def __call__(self, text: str) -> bytes:
-        ids = load_encoder(self._tokenizer.value).encode(text) + self._end
+        ids = self._encoder.value.encode(text) + self._end
         return np.frombuffer(ids, "<u4").astype(f"<u{self.width}").tobytes()
 
 

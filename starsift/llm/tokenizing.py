@@ -5,7 +5,6 @@ import re
 import string
 import struct
 from functools import lru_cache, partial
-from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -30,15 +29,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's file to the executors, for `load_encoder`."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def share_encoder(spark: SparkSession, path: str) -> Broadcast:
+    """Broadcast the `Encoder` for a tokenizer's file.
 
-
-@lru_cache(maxsize=1)
-def load_encoder(definition: str) -> "Encoder":
-    """The worker's encoder for a tokenizer's JSON. It outlives tasks, and so does its cache."""
-    return Encoder(Tokenizer.from_str(definition))
+    A worker keeps it, with its cache, from task to task, and frees it when it turns to other work.
+    """
+    return spark.sparkContext.broadcast(Encoder(Tokenizer.from_file(path)))
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -60,6 +56,9 @@ class Encoder:
         self._words = _WordIds(tokenizer)
         self.by_word = self._encode_words(_PROBE) == _encode_whole(tokenizer, _PROBE)
 
+    def __reduce__(self) -> tuple:
+        return Encoder, (self._tokenizer,)
+
     @property
     def largest_id(self) -> int:
         """The largest id that a text can get."""

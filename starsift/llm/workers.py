@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName
+from starsift.session import unless_chosen
 
 Batches = Iterator[pa.RecordBatch]
 
+# Each task holds several copies of a batch outside the JVM's heap, and the default is 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _SLICE_BYTES = 2**20
 _SLICE_ROWS = 512
 _COUNT_BLOCKS = 256
@@ -21,7 +24,7 @@ _COUNT_BLOCKS = 256
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition through a function of Arrow batches."""
-    _share_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -29,7 +32,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply a function to each group as one Arrow table. The caller bounds the groups' size."""
-    _share_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def apply(group: pa.Table) -> pa.Table:
         return function(group)
@@ -39,7 +42,7 @@ def map_groups(
 
 def map_texts(text: ColumnOrName, function: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """A column of type `result`, computed from slices of a text column. Null is the empty text."""
-    _share_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
     @F.arrow_udf(result)
     def apply(texts: pa.Array) -> pa.Array:
@@ -110,8 +113,11 @@ def _add_blocks(totals: np.ndarray, blocks: pa.RecordBatch) -> None:
     np.add.at(totals, blocks["slots"].flatten().to_numpy(), blocks["counts"].flatten().to_numpy())
 
 
-def _share_library(spark: SparkSession) -> None:
-    """Let local workers import this package from where it lies. Clusters get it by `--py-files`."""
+def _prepare(spark: SparkSession) -> None:
+    """Bound the batches, unless the session has its own bound, and let local workers find us."""
+    for setting, value in unless_chosen(spark, _SMALL_BATCHES).items():
+        spark.conf.set(setting, value)
+    # A cluster gets this package through `--py-files`.
     context = spark.sparkContext
     root = str(Path(__file__).resolve().parents[2])
     paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
