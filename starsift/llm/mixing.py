@@ -72,7 +72,9 @@ class Mix:
 
         The row at a source's cut keeps its text up to the last word that is taken.
         """
-        text, size = F.col("record.text"), _word_count(F.col("record.text"))
+        text = F.col("record.text")
+        # The size only breaks ties with the cut, so no other text's words are counted again.
+        size = F.when(F.col("key") == F.col("cut.key"), _word_count(text))
         records = self.corpus.where(F.col("text").rlike(_NOT_SPACE)).select(
             "source", _order_key(self.seed), F.struct("*").alias("record")
         )
