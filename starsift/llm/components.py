@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.workers import map_groups
 from starsift.operators.lookups import broadcast_if_few
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import ScratchTables
 
 EDGES_PER_PART = 1_000_000
 
@@ -24,13 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     cores = edges.sparkSession.sparkContext.defaultParallelism
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
-    links = materialize(edges.select(*ends).where("node != root"), "links")
+    rounds = ScratchTables(edges.sparkSession, "components")
+    links = rounds.write(edges.select(*ends).where("node != root"))
     parts = max(cores, math.ceil(links.count() / EDGES_PER_PART))
     while True:
         part = F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int").alias("part")
         dealt = links.select(part, "node", "root").repartitionById(parts, "part")
         stars = map_groups(dealt, ["part"], _contract, "node long, root long, home boolean")
-        stars = materialize(stars, "stars")
+        stars = rounds.advance(stars)
         onward = stars.where("home").select(F.col("node").alias("root"), F.col("root").alias("next"))
         followed = stars.join(broadcast_if_few(onward), "root", "left")
         if followed.where(~F.col("home") | F.col("next").isNotNull()).isEmpty():
