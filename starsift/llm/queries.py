@@ -107,6 +107,28 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_packing(tables.read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest integer inner products of every fiftieth embedding, exactly."""
+    embeddings = tables.read_table(spark, data_dir, "embeddings")
+    return exact_top_k(embeddings, _search_queries(embeddings), NEIGHBOURS)
+
+
+TOP_INNER_PRODUCTS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * CAST(x AS DOUBLE)) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           CAST(list_dot_product(query.vector, other.vector) AS BIGINT) AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % {QUERY_EVERY} = 0)
+SELECT query_id,
+       CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= {NEIGHBOURS}
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes."""
     return standard_mix(tables.read_table(spark, data_dir, "documents")).allocation()
@@ -125,12 +147,6 @@ def standard_packing(corpus: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
-def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest integer inner products of every fiftieth embedding, exactly."""
-    embeddings = tables.read_table(spark, data_dir, "embeddings")
-    return exact_top_k(embeddings, _search_queries(embeddings), NEIGHBOURS)
-
-
 def _search_queries(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
 
