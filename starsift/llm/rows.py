@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from starsift.operators.lookups import broadcast_if_few
+from starsift.sources.scratch import materialize
 
 
 def row_hash(rows: DataFrame, seed: int = 42) -> Column:
@@ -28,8 +29,10 @@ def sample_per_label(examples: DataFrame, per_label: int, seed: int = 42) -> Dat
     text are ignored. The sample depends only on the rows and the seed.
     """
     labelled = examples.select("label", "text").where(F.col("label").isNotNull())
-    counts = broadcast_if_few(labelled.groupBy("label").count())
-    return _draw(labelled.join(counts, "label"), ["label"], per_label, seed)
+    counts = materialize(labelled.groupBy("label").count(), "label-counts")
+    # This first cut needs no label, so it is made before any join that brings the labels.
+    likely = labelled.where(_may_win(counts.agg(F.min("count")).first()[0] or 0, per_label, seed))
+    return _draw(likely.join(broadcast_if_few(counts), "label"), ["label"], per_label, seed)
 
 
 def sample_texts(corpus: DataFrame, size: int, seed: int = 42) -> DataFrame:
@@ -38,17 +41,23 @@ def sample_texts(corpus: DataFrame, size: int, seed: int = 42) -> DataFrame:
 
 
 def _draw(rows: DataFrame, keys: list[str], size: int, seed: int) -> DataFrame:
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11)
-    slot = F.when(F.col("count") > size, F.col("draw") % size).otherwise(F.col("draw"))
+    slot = F.when(F.col("count") > size, _lot(seed) % size).otherwise(_lot(seed))
     return (
-        rows.where(F.col("text").isNotNull())
-        .withColumn("draw", draw)
-        .where(F.col("draw") / 2**53 * F.col("count") < 3 * size)
+        rows.where(_may_win(F.col("count"), size, seed))
         .groupBy(*keys, slot.alias("slot"))
-        .agg(F.min_by("text", "draw").alias("text"))
+        .agg(F.min_by("text", _lot(seed)).alias("text"))
     )
 
 
+def _may_win(rows: Column | int, size: int, seed: int) -> Column:
+    """True for about three times `size` out of so many rows."""
+    return F.col("text").isNotNull() & (_lot(seed) / 2**53 * rows < 3 * size)
+
+
+def _lot(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11)
+
+
 def _printed(rows: DataFrame) -> list[Column]:
     """Each column as text that does not depend on the session's time zone."""
     values = []

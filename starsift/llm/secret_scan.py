@@ -185,7 +185,7 @@ def fit_secret_scanner(
     """
     credentials = matched_credentials(corpus) if credentials is None else credentials
     labelled = credentials.select(F.col("format").alias("label"), F.col("credential").alias("text"))
-    labelled = labelled.where(F.length("text").between(min_length, LONGEST_EXAMPLE))
+    labelled = labelled.where(F.length("text").between(min_length, LONGEST_EXAMPLE)).distinct()
     sample = sample_per_label(materialize(labelled, "credentials"), examples_per_format, seed)
     infer = partial(_infer_format, min_length=min_length)
     inferred = map_groups(sample, ["label"], infer, "label string, automaton string")
