@@ -7,6 +7,7 @@ new sequence is opened, and the fullest is closed to make room for it.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -94,21 +95,21 @@ def pack_documents(
     """
     if capacity < 1 or max_open < 1:
         raise ValueError("capacity and max_open must be at least 1")
-    shared = share_encoder(corpus.sparkSession, tokenizer_path)
+    encoder = share_encoder(corpus.sparkSession, tokenizer_path)
 
     def pack(batches: Batches) -> Batches:
-        encoder, end = shared.value, pack_ids([end_id])
-        buckets = defaultdict(lambda: BestFit(capacity, max_open))
+        end, buckets = pack_ids([end_id]), defaultdict(lambda: BestFit(capacity, max_open))
+
+        def placed(document: bytes, bucket: int, doc_id: int | None) -> Iterator[tuple]:
+            for piece, ids in enumerate(_cut(document + end, capacity)):
+                length = len(ids) // ID_BYTES
+                number, offset = buckets[bucket].place(length)
+                yield doc_id, piece, piece * capacity, length, bucket << 32 | number, offset, ids
+
         for batch in batches:
-            owners = zip(batch["bucket"].to_pylist(), batch["doc_id"].to_pylist())
+            owners = [iter(batch[name].to_pylist()) for name in ("bucket", "doc_id")]
             for texts in text_slices(batch["text"]):
-                rows = []
-                for text, (bucket, doc_id) in zip(texts.to_pylist(), owners):
-                    for piece, ids in enumerate(_cut(encoder.encode(text) + end, capacity)):
-                        length = len(ids) // ID_BYTES
-                        number, offset = buckets[bucket].place(length)
-                        sequence = bucket << 32 | number
-                        rows.append((doc_id, piece, piece * capacity, length, sequence, offset, ids))
+                rows = chain.from_iterable(map(placed, encoder.value.encode(texts), *owners))
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_PIECES))
 
     shuffle = external_shuffle(corpus.select("doc_id", "text"), seed=seed, bucket_bytes=bucket_bytes)

@@ -148,22 +148,22 @@ class _Folder:
 
 
 class _Serializer:
-    """Turns a text into its ids and the end id, as the narrowest integers that hold every id."""
+    """Turns texts into their ids and the end id, as the narrowest integers that hold every id."""
 
     def __init__(self, encoder: Broadcast, end_id: int):
         self._encoder, self._end = encoder, pack_ids([end_id])
         self.width = 2 if max(encoder.value.largest_id, end_id) < 2**16 else 4
 
-    def __call__(self, text: str) -> bytes:
-        ids = self._encoder.value.encode(text) + self._end
-        return np.frombuffer(ids, "<u4").astype(f"<u{self.width}").tobytes()
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        for ids in chain.from_iterable(map(self._encoder.value.encode, text_slices(texts))):
+            yield np.frombuffer(ids + self._end, "<u4").astype(f"<u{self.width}").tobytes()
 
 
 def _train_dictionary(
     corpus: DataFrame, serialize: _Serializer, size: int, documents: int, level: int
 ) -> bytes:
     def arrays(texts: pa.Array) -> pa.Array:
-        return pa.array([serialize(text)[:_SAMPLE_BYTES] for text in texts.to_pylist()])
+        return pa.array([ids[:_SAMPLE_BYTES] for ids in serialize(texts)])
 
     sample = sample_texts(corpus, documents)
     samples = sorted(sample.select(map_texts("text", arrays, "binary")).toArrow()[0].to_pylist())
@@ -193,8 +193,7 @@ def _write_part(
         file.write(header)
         for batch in chain([first], batches):
             entries = []
-            for text in chain.from_iterable(part.to_pylist() for part in text_slices(batch["text"])):
-                ids = serialize(text)
+            for ids in serialize(batch["text"]):
                 frame, n_tokens = compressor.compress(ids), len(ids) // serialize.width
                 file.write(frame)
                 entries.append((offset, len(frame), start, n_tokens))

@@ -1,27 +1,35 @@
 """Token ids from a `tokenizers` file, with a bounded cache of the words that a worker has seen."""
 
 import os
-import re
 import string
 import struct
-from functools import lru_cache, partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 400_000
-_CACHED_ENDINGS = 4096
+_CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 40
 
-_WORD_START = re.compile(r" (?=\S)")
-_OTHER_SPACE = re.compile(r" (?!\S)")
+# Signs that end a word. Those that special tokens are made of are not among them.
+_CLOSING_SIGNS = "!#$%&*,.:;?"
 # The Latin, Greek and Cyrillic letters. No two of them combine under Unicode normalisation.
 _PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 # A tokenizer is applied word by word only if that gives its own result on this text.
-_PROBE = "It's  a CamelCase, naïve ΟΔΟΣ.\n\n Don't:\t12345 (x)! a? b;\n  c  \n d... 語 e_f  "
+_PROBE = "It's  a CamelCase, naïve ΟΔΟΣ.\n\n Don't:\t12345 (x)! a?b;\nc\n  c  \n d... 語 e_f  "
+
+# The kinds of bytes. From `_VISIBLE` on, none can belong to white space.
+_UNKNOWN, _SPACE, _NEWLINE, _VISIBLE, _CLOSING, _LETTER = range(6)
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[0x21:0x7F] = _KINDS[0xC3:0xE1] = _KINDS[0xE4:] = _VISIBLE
+_KINDS[list(_CLOSING_SIGNS.encode())] = _CLOSING
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_KINDS[list(b" \n")] = _SPACE, _NEWLINE
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,7 +53,7 @@ def pack_ids(ids: list[int]) -> bytes:
 class Encoder:
     """Gives the ids of `tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
-    The usual BPE tokenizers start a new piece at the space before each word, so a text's ids are
+    The usual BPE tokenizers never merge across the start or end of a word, so a text's ids are
     those of its words, and most words have been seen before. Other tokenizers get whole texts.
     """
 
@@ -54,7 +62,9 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._words = _WordIds(tokenizer)
-        self.by_word = self._encode_words(_PROBE) == _encode_whole(tokenizer, _PROBE)
+        special = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = " a ".join([_PROBE, *special, ""])
+        self.by_word = self._encode_words(pa.array([probe])) == [_encode_whole(tokenizer, probe)]
 
     def __reduce__(self) -> tuple:
         return Encoder, (self._tokenizer,)
@@ -64,49 +74,67 @@ class Encoder:
         """The largest id that a text can get."""
         return max(self._tokenizer.get_vocab().values())
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text, as `pack_ids` gives them."""
-        return self._encode_words(text) if self.by_word else _encode_whole(self._tokenizer, text)
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of some whole texts, each as `pack_ids` gives them."""
+        if self.by_word:
+            return self._encode_words(texts)
+        return [_encode_whole(self._tokenizer, text) for text in texts.to_pylist()]
 
-    def _encode_words(self, text: str) -> bytes:
-        first, *words = _WORD_START.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
-        return _encode_whole(self._tokenizer, first) + b"".join(map(self._words.__getitem__, words))
+    def _encode_words(self, texts: pa.Array) -> list[bytes]:
+        words = _split(texts)
+        distinct = words.values.dictionary_encode()
+        known = map(self._words.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))
+        ids = pa.array(list(known), pa.binary()).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
 
 class _WordIds(dict):
-    """The packed ids of each word that follows a space."""
+    """The packed ids of each word, which may begin with a space."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._merge = tokenizer.model.tokenize
-        self._ending = lru_cache(_CACHED_ENDINGS)(partial(_encode_whole, tokenizer))
-        # How the tokenizer spells the start of a word, and each letter that continues one.
+        # How the tokenizer spells the space before a word, and each letter that continues one.
         start = "".join(_pieces(tokenizer, " a"))
-        self._start = start.removesuffix("a")
-        self._spelling = {
-            ord(letter): pieces[0].removeprefix(start)
+        letters = {
+            letter: pieces[0].removeprefix(start)
             for letter in _PLAIN_LETTERS
             if len(pieces := _pieces(tokenizer, f" a{letter}")) == 1 and pieces[0].startswith(start)
         }
-        self._is_plain = frozenset(map(chr, self._spelling)).issuperset
+        self._is_plain = frozenset(letters).issuperset
+        self._spelling = str.maketrans(letters | {" ": start.removesuffix("a") or None})
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > _LONGEST_CACHED_WORD:
-            return _encode_whole(self._tokenizer, " " + word)
-        stem = word.rstrip(string.punctuation)
-        if not stem or not self._is_plain(stem):
-            ids = _encode_whole(self._tokenizer, " " + word)
-        elif stem != word:
-            ids = self[stem] + self._ending(word[len(stem) :])
+        if self._is_plain(word.removeprefix(" ")):
+            ids = pack_ids([token.id for token in self._merge(word.translate(self._spelling))])
         else:
-            tokens = self._merge(self._start + word.translate(self._spelling))
-            ids = pack_ids([token.id for token in tokens])
+            ids = _encode_whole(self._tokenizer, word)
         if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[word] = ids
+            # Common words turn up early, so it is the later half that goes.
+            for _ in range(_CACHED_WORDS // 2):
+                self.popitem()
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self[word] = ids
         return ids
 
 
+def _split(texts: pa.Array) -> pa.ListArray:
+    """Cut texts before the space of a word, before a closing sign, and after a lone line break.
+
+    Other white space is left together, because how it is tokenized depends on what follows it.
+    """
+    encoded = texts.cast(pa.binary()).to_pylist()
+    content, bounds = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+    kinds = np.frombuffer((b"\0\0" + content + b"\0\0").translate(_KINDS), np.uint8)
+    earlier, before, here, after = kinds[:-3], kinds[1:-2], kinds[2:-1], kinds[3:]
+    cut = (here == _SPACE) & (after >= _VISIBLE) | (before == _LETTER) & (here == _CLOSING)
+    cut |= (earlier >= _VISIBLE) & (before == _NEWLINE) & (here >= _VISIBLE)
+    cut[bounds] = True
+    cuts = np.flatnonzero(cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
+
+
 def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
     return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
