@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         dealt = links.select(part, "node", "root").repartitionById(parts, "part")
         stars = map_groups(dealt, ["part"], _contract, "node long, root long, home boolean")
         stars = rounds.advance(stars)
-        onward = stars.where("home").select(F.col("node").alias("root"), F.col("root").alias("next"))
+        onward = stars.where("home").select("node", "root").toDF("root", "next")
         followed = stars.join(broadcast_if_few(onward), "root", "left")
         if followed.where(~F.col("home") | F.col("next").isNotNull()).isEmpty():
             return stars.select("node", "root")

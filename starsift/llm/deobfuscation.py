@@ -190,7 +190,7 @@ def _suspicious_stretches(codes: np.ndarray, kinds: np.ndarray) -> Iterator[tupl
 
 
 def _code_points(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The visible characters, folded to plain lower case and between two spaces, and their kinds."""
+    """The visible characters in plain lower case, between two spaces, and their kinds."""
     folded = unicodedata.normalize("NFKC", f" {text} ").lower()
     codes = np.frombuffer(folded.encode("utf-32-le"), np.uint32)
     kinds = _kinds().take(codes)

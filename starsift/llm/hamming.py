@@ -62,9 +62,8 @@ class Partition:
 
         It is exact for one chunk. Several chunks are taken to be independent.
         """
-        first, *others = (
-            shares[:, _gather(fingerprints, chunk)] for chunk, shares in zip(self.chunks, self.shares)
-        )
+        values = (_gather(fingerprints, chunk) for chunk in self.chunks)
+        first, *others = (shares[:, value] for shares, value in zip(self.shares, values))
         for other in others:
             first = np.stack([(first[: d + 1] * other[d::-1]).sum(0) for d in range(len(first))])
         return first.cumsum(0)

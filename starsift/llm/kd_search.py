@@ -131,4 +131,5 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, leaf_rows: int) -> I
 def _quantized(rows: DataFrame, scale: int) -> DataFrame:
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (F.abs(x * scale) + 1) ** 2)
     fitting = finite_vectors(rows).where(square < 0.999 * 2.0**63)
-    return one_per_id(fitting).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
+    integers = F.transform("vector", lambda x: F.floor(x * scale))
+    return one_per_id(fitting).withColumn("vector", integers)

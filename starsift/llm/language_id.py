@@ -20,7 +20,6 @@ from starsift.functions.columns import ColumnOrName
 from starsift.llm.rows import sample_per_label
 from starsift.llm.workers import map_groups, map_texts
 from starsift.operators.ranking import top_per_group
-from starsift.session import small_frame
 from starsift.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -44,7 +43,7 @@ FAMILIES = {code: family for family, codes in RELATED_LANGUAGES.items() for code
 MAX_LANGUAGES = 1000
 MAX_MODEL_BYTES = 256 * 2**20
 
-_PREDICTION = "struct<lang: string, family: string, score: double>"
+_PREDICTION = pa.struct({"lang": pa.string(), "family": pa.string(), "score": pa.float64()})
 _LONGEST_NGRAM = 3
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 # Every ASCII character but the letters reads as a space.
@@ -69,7 +68,8 @@ class Vote:
         margins -= margins.T
         winner = np.lexsort((-margins.sum(1), -(margins > 0).sum(1)))[0]
         margins[winner, winner] = np.inf
-        return self.classes[winner], (1 + np.tanh(_CONFIDENCE_SLOPE * margins[winner].min() / 2)) / 2
+        closest = margins[winner].min()
+        return self.classes[winner], (1 + np.tanh(_CONFIDENCE_SLOPE * closest / 2)) / 2
 
 
 @dataclass(frozen=True)
@@ -90,14 +90,12 @@ class LanguageModel:
         shared = SparkSession.active().sparkContext.broadcast(self)
         return map_texts(text, lambda texts: shared.value._identify(texts), _PREDICTION)
 
-    def _identify(self, texts: pa.Array) -> pa.Array:
+    def _identify(self, texts: pa.Array) -> list[tuple]:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_pylist()
-        found = [
+        return [
             self._decide(text) if readable and self.languages else (UNDETERMINED, None, 0.0)
             for text, readable in zip(texts.to_pylist(), has_letter)
         ]
-        fields = {"lang": pa.string(), "family": pa.string(), "score": pa.float64()}
-        return pa.array(found, pa.struct(fields))
 
     def _decide(self, text: str) -> tuple[str, str, float]:
         features = ngram_features(text, self.hash_bits)
@@ -121,10 +119,9 @@ def fit_language_model(
     whose text is null or has no letter, are ignored, and a repeated text counts once. `cost` is the
     machines' penalty for an example inside the margin.
     """
-    spark = examples.sparkSession
     labelled = examples.select(F.col("lang").alias("label"), "text")
     sample = sample_per_label(labelled, examples_per_class, seed).where(F.col("text").rlike(r"\pL"))
-    features = map_texts("text", partial(_packed_features, hash_bits=hash_bits), "binary")
+    features = map_texts("text", partial(_packed_features, hash_bits=hash_bits), pa.binary())
     order = F.xxhash64("text", "label").alias("order")
     sample = materialize(sample.select("label", order, features.alias("features")), "examples")
 
@@ -138,13 +135,14 @@ def fit_language_model(
     if too_many or len(duels) * 4 * 2**hash_bits > MAX_MODEL_BYTES:
         raise ValueError("Too many languages or families for a model of this many features")
 
-    weights = iter(_train_duels(spark, sample, duels, examples_per_class, cost))
+    weights = iter(_train_duels(sample, duels, examples_per_class, cost))
 
     def vote(classes: list[str]) -> Vote:
         return Vote(classes, np.array([next(weights) for _ in combinations(classes, 2)]))
 
     among_families = vote(list(members))
-    return LanguageModel(among_families, {f: vote(codes) for f, codes in members.items()}, hash_bits)
+    within = {family: vote(related) for family, related in members.items()}
+    return LanguageModel(among_families, within, hash_bits)
 
 
 def ngram_features(text: str, hash_bits: int) -> np.ndarray:
@@ -184,28 +182,25 @@ def train_svm(
     return weights
 
 
-def _train_duels(
-    spark: SparkSession, sample: DataFrame, duels: list, per_side: int, cost: float
-) -> list[np.ndarray]:
+def _train_duels(sample: DataFrame, duels: list, per_side: int, cost: float) -> list[np.ndarray]:
     """The weights of each duel's machine, from at most `per_side` examples of each side."""
     if not duels:
         return []
-    duel, sign, label = zip(
-        *(
-            (number, sign, language)
-            for number, sides in enumerate(duels)
-            for sign, side in zip((1, -1), sides)
-            for language in side
-        )
-    )
-    roles = small_frame(spark, "duel int, sign int, label string", duel=duel, sign=sign, label=label)
+    roles = [
+        {"duel": duel, "sign": sign, "label": language}
+        for duel, sides in enumerate(duels)
+        for sign, side in zip((1, -1), sides)
+        for language in side
+    ]
+    roles = sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles))
+    roles = roles.withColumn("duel", F.col("duel").cast("int"))
     entrants = sample.join(F.broadcast(roles), "label")
     entrants = top_per_group(entrants, ["duel", "sign"], ["order"], per_side)
 
     def train(group: pa.Table) -> pa.Table:
         group = group.sort_by("order")
-        features = np.stack([np.frombuffer(row.as_buffer(), np.float32) for row in group["features"]])
-        weights = train_svm(features, group["sign"].to_numpy(), cost)
+        features = [np.frombuffer(row.as_buffer(), np.float32) for row in group["features"]]
+        weights = train_svm(np.stack(features), group["sign"].to_numpy(), cost)
         return pa.table({"duel": group["duel"][:1], "weights": [weights.tobytes()]})
 
     dealt = entrants.repartitionById(len(duels), "duel")
@@ -213,5 +208,5 @@ def _train_duels(
     return [np.frombuffer(machine.weights, np.float32) for machine in sorted(machines)]
 
 
-def _packed_features(texts: pa.Array, hash_bits: int) -> pa.Array:
-    return pa.array([ngram_features(text, hash_bits).tobytes() for text in texts.to_pylist()])
+def _packed_features(texts: pa.Array, hash_bits: int) -> list[bytes]:
+    return [ngram_features(text, hash_bits).tobytes() for text in texts.to_pylist()]

@@ -156,7 +156,7 @@ def perturbation_sets(projections: int, count: int) -> np.ndarray:
         if (following := chosen[-1] + 1) < borders:
             for grown in ((*chosen[:-1], following), (*chosen, following)):
                 heapq.heappush(frontier, (expected[list(grown)].sum(), grown))
-    return np.array([[border in chosen for border in range(borders)] for chosen in found], np.uint64)
+    return np.array([np.isin(range(borders), chosen) for chosen in found], np.uint64)
 
 
 def _ask(shards: Shards, queries: DataFrame, search: Search, k: int) -> DataFrame:

@@ -12,13 +12,13 @@ from itertools import chain
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from starsift.llm.sharding import external_shuffle
 from starsift.llm.tokenizing import ID_BYTES, pack_ids, share_encoder
 from starsift.llm.workers import Batches, map_batches, text_slices
 
-_PIECES = "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary"
-_ARROW_PIECES = pa.struct(
+_PIECE = pa.struct(
     {
         "doc_id": pa.int64(),
         "piece": pa.int32(),
@@ -110,10 +110,11 @@ def pack_documents(
             owners = [iter(batch[name].to_pylist()) for name in ("bucket", "doc_id")]
             for texts in text_slices(batch["text"]):
                 rows = chain.from_iterable(map(placed, encoder.value.encode(texts), *owners))
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_PIECES))
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, _PIECE))
 
-    shuffle = external_shuffle(corpus.select("doc_id", "text"), seed=seed, bucket_bytes=bucket_bytes)
-    return map_batches(shuffle.records.select("bucket", "record.*"), pack, _PIECES)
+    documents = corpus.select("doc_id", "text")
+    shuffled = external_shuffle(documents, seed=seed, bucket_bytes=bucket_bytes).records
+    return map_batches(shuffled.select("bucket", "record.*"), pack, from_arrow_type(_PIECE))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

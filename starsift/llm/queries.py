@@ -52,7 +52,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, as learned from two thirds of them."""
-    documents, held_out = tables.read_table(spark, data_dir, "documents"), tables.held_out_for_language()
+    documents = tables.read_table(spark, data_dir, "documents")
+    held_out = tables.held_out_for_language()
     model = fit_language_model(documents.where(~held_out))
     found = documents.select("doc_id", model.identify("text").alias("found"))
     return found.select(
@@ -96,9 +97,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, as learned from four fifths of the labels."""
     documents = tables.read_table(spark, data_dir, "documents")
     model = fit_toxicity_model(documents, tables.toxicity_examples(spark, data_dir))
-    scored = documents.select(
-        "doc_id", tables.held_out_for_toxicity().alias("held_out"), model.score("text").alias("score")
-    )
+    held_out = tables.held_out_for_toxicity().alias("held_out")
+    scored = documents.select("doc_id", held_out, model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -122,10 +122,9 @@ WITH vectors AS (
            CAST(list_dot_product(query.vector, other.vector) AS BIGINT) AS score
     FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
     WHERE query.vec_id % {QUERY_EVERY} = 0)
-SELECT query_id,
-       CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
-       vec_id, score
-FROM scored QUALIFY rank <= {NEIGHBOURS}
+SELECT query_id, CAST(row_number() OVER best_first AS INTEGER) AS rank, vec_id, score FROM scored
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= {NEIGHBOURS}
 """
 
 
@@ -135,7 +134,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_mix(corpus: DataFrame) -> Mix:
-    """One and a half times the corpus, from sources weighted 3, 1, 2 in turn, in up to two epochs."""
+    """150% of the corpus, from sources weighted 3, 1, 2 in turn, in up to two epochs."""
     return plan_mix(corpus, rotating_weights([3, 1, 2]), volume=1.5, max_epochs=2)
 
 
@@ -144,7 +143,9 @@ def standard_packing(corpus: DataFrame) -> DataFrame:
     tokenizer = tokenizer_file("word_bpe_49k.json")
     pieces = pack_documents(corpus, tokenizer, capacity=SEQUENCE_TOKENS, end_id=1)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    return pieces.select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
+    )
 
 
 def _search_queries(embeddings: DataFrame) -> DataFrame:

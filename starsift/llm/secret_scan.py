@@ -35,8 +35,7 @@ LEARNED = "grammar"
 MAX_FORMATS = 256
 LONGEST_EXAMPLE = 256
 
-_SPANS = "array<struct<kind: string, start: long, end: long, format: string, score: double>>"
-_ARROW_SPANS = pa.list_(
+_SPANS = pa.list_(
     pa.struct(
         {
             "kind": pa.string(),
@@ -71,7 +70,8 @@ class _Tokens:
 
     def __init__(self, text: str, min_length: int):
         # One byte for each code point keeps the positions those of the text.
-        symbols = np.frombuffer(f" {text} ".encode("ascii", "replace").translate(_SYMBOLS), np.uint8)
+        narrow = f" {text} ".encode("ascii", "replace")
+        symbols = np.frombuffer(narrow.translate(_SYMBOLS), np.uint8)
         inside = (symbols != END) & (symbols != _DOT)
         inside[1:-1] |= (symbols[1:-1] == _DOT) & inside[:-2] & inside[2:]
         starts, ends = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
@@ -110,18 +110,17 @@ class SecretScanner:
         kind: in the order of `PATTERNS`, and the learned last.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
-        return map_texts(text, lambda texts: pa.array(shared.value.scan(texts), _ARROW_SPANS), _SPANS)
+        return map_texts(text, lambda texts: shared.value.scan(texts), _SPANS)
 
     def redacted(self, text: ColumnOrName, mark: str = "[REDACTED]") -> Column:
         """The text with `mark` in place of each run of spans. Other texts, and null, stay."""
         shared = SparkSession.active().sparkContext.broadcast(self)
 
-        def redact(texts: pa.Array) -> pa.Array:
+        def redact(texts: pa.Array) -> list[str | None]:
             found = zip(texts, shared.value.scan(texts))
-            changed = [_redact(text.as_py(), spans, mark) if spans else None for text, spans in found]
-            return pa.array(changed, pa.string())
+            return [_redact(text.as_py(), spans, mark) if spans else None for text, spans in found]
 
-        return F.coalesce(map_texts(text, redact, "string"), text)
+        return F.coalesce(map_texts(text, redact, pa.string()), text)
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each of some texts."""
@@ -154,15 +153,15 @@ class SecretScanner:
 def matched_credentials(corpus: DataFrame) -> DataFrame:
     """What the patterns find in a corpus, as the `format` and `credential` to learn from."""
 
-    def matches(texts: pa.Array) -> pa.Array:
+    def matches(texts: pa.Array) -> list[list[tuple]]:
         found = []
         for text, spans in zip(texts, _pattern_spans(texts)):
             whole = text.as_py() if spans else ""
             found.append([(span.kind, whole[span.start : span.end]) for span in spans])
-        return pa.array(found, pa.list_(pa.struct(dict.fromkeys(names, pa.string()))))
+        return found
 
-    names = "format", "credential"
-    found = map_texts("text", matches, "array<struct<format: string, credential: string>>")
+    credential = pa.struct({"format": pa.string(), "credential": pa.string()})
+    found = map_texts("text", matches, pa.list_(credential))
     return corpus.select(F.inline_outer(found)).dropna()
 
 

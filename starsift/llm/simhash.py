@@ -34,7 +34,7 @@ def simhash(text: ColumnOrName, shingle_words: int = 3) -> Column:
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
-    return map_texts(text, partial(_fingerprints, shingle_words=shingle_words), "long")
+    return map_texts(text, partial(_fingerprints, shingle_words=shingle_words), pa.int64())
 
 
 def near_duplicate_groups(
@@ -87,16 +87,17 @@ def _with_group_leader(prints: DataFrame, rank: Column, max_distance: int) -> Da
     )
     distinct = materialize(distinct, "distinct-fingerprints")
     roots = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(broadcast_if_few(roots.toDF("fingerprint", "root")), "fingerprint", "left")
+    roots = broadcast_if_few(roots.toDF("fingerprint", "root"))
+    rooted = distinct.join(roots, "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("prints"))
-    leaders = join_lookup(rooted, groups, ["root"], "prints").select("fingerprint", "rows", "leader")
+    groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("size"))
+    leaders = join_lookup(rooted, groups, ["root"], "size").select("fingerprint", "rows", "leader")
     return join_lookup(prints, materialize(leaders, "leaders"), ["fingerprint"], "rows")
 
 
-def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     bits = [_majority_bits(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
-    return pa.array(np.packbits(np.concatenate(bits)).view(np.int64))
+    return np.packbits(np.concatenate(bits)).view(np.int64)
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:

@@ -7,7 +7,7 @@ with the access of the former. A store is a folder:
     dictionary.zstd   the shared dictionary
     part-00000.bin    a header (magic, bytes per id, SHA-256 of the dictionary), then one zstandard
                       frame per document; the parts in order hold the documents by ascending id
-    index/            Parquet: doc_id, part, offset, bytes, and start (ids before it in the part)
+    index/            Parquet: doc_id, part, offset, bytes, start (in the part) and n_tokens
     parts/            Parquet: part, first_token, dictionary_sha256; written last
 
 Tasks write the parts through `pyarrow.fs`, so the folder must be on a file system that both Spark
@@ -41,7 +41,8 @@ from starsift.sources.parquet import write_table
 _MAGIC = b"TOKZSTD1"
 _HEADER = struct.Struct("<8sB32s")
 _DICTIONARY = "dictionary.zstd"
-_INDEX = "doc_id long, part long, offset long, bytes long, start long, n_tokens long"
+_INDEX_COLUMNS = ["doc_id", "part", "offset", "bytes", "start", "n_tokens"]
+_INDEX = ", ".join(f"{name} long" for name in _INDEX_COLUMNS)
 _PARTS = "part long, first_token long, dictionary_sha256 string"
 
 # What one sampled document may add to the dictionary's training data, and what is fetched at once.
@@ -162,11 +163,11 @@ class _Serializer:
 def _train_dictionary(
     corpus: DataFrame, serialize: _Serializer, size: int, documents: int, level: int
 ) -> bytes:
-    def arrays(texts: pa.Array) -> pa.Array:
-        return pa.array([ids[:_SAMPLE_BYTES] for ids in serialize(texts)])
+    def serialized(texts: pa.Array) -> list[bytes]:
+        return [ids[:_SAMPLE_BYTES] for ids in serialize(texts)]
 
-    sample = sample_texts(corpus, documents)
-    samples = sorted(sample.select(map_texts("text", arrays, "binary")).toArrow()[0].to_pylist())
+    sample = sample_texts(corpus, documents).select(map_texts("text", serialized, pa.binary()))
+    samples = sorted(sample.toArrow()[0].to_pylist())
     if sum(map(len, samples)) <= size:
         # Too little to train on. Plain content is a valid dictionary too.
         return b"".join(samples)
@@ -199,7 +200,7 @@ def _write_part(
                 entries.append((offset, len(frame), start, n_tokens))
                 offset, start = offset + len(frame), start + n_tokens
             columns = [batch["doc_id"], batch["part"], *map(pa.array, zip(*entries))]
-            yield pa.record_batch(columns, ["doc_id", "part", "offset", "bytes", "start", "n_tokens"])
+            yield pa.record_batch(columns, _INDEX_COLUMNS)
     file_system.move(draft, path)
 
 

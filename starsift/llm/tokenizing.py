@@ -25,7 +25,7 @@ _PROBE = "It's  a CamelCase, naïve ΟΔΟΣ.\n\n Don't:\t12345 (x)! a?b;\nc\n
 
 # The kinds of bytes. From `_VISIBLE` on, none can belong to white space.
 _UNKNOWN, _SPACE, _NEWLINE, _VISIBLE, _CLOSING, _LETTER = range(6)
-_KINDS = np.zeros(256, np.uint8)
+_KINDS = np.full(256, _UNKNOWN, np.uint8)
 _KINDS[0x21:0x7F] = _KINDS[0xC3:0xE1] = _KINDS[0xE4:] = _VISIBLE
 _KINDS[list(_CLOSING_SIGNS.encode())] = _CLOSING
 _KINDS[list(string.ascii_letters.encode())] = _LETTER

@@ -9,6 +9,7 @@ against those that a clean text of its length has by chance.
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -30,6 +31,9 @@ _MIN_EVIDENCE = 6.0
 _PREFIX_LETTERS = range(3, 9)
 _SUFFIX_LETTERS = range(4, 9)
 
+_NUMBERS = pa.list_(pa.int32())
+_MATCHES = pa.struct({"words": pa.int64(), "cues": _NUMBERS, "counts": _NUMBERS})
+
 _EM_STEPS = 200
 _NEWTON_STEPS = 30
 _RIDGE = 1.0
@@ -55,8 +59,7 @@ class CueMatcher:
             hits = self._automaton.iter(f" {text} ") if self.cues else ()
             counts = Counter(number for _, number in hits)
             rows.append((text.count(" ") + bool(text), list(counts), list(counts.values())))
-        numbers = pa.list_(pa.int32())
-        return pa.array(rows, pa.struct({"words": pa.int64(), "cues": numbers, "counts": numbers}))
+        return pa.array(rows, _MATCHES)
 
 
 @dataclass(frozen=True)
@@ -90,10 +93,10 @@ class ToxicityModel:
         restorer = self.restorer
         scorer = SparkSession.active().sparkContext.broadcast(self.scorer)
 
-        def score(texts: pa.Array) -> pa.Array:
-            return pa.array(scorer.value.scores(list(map(restorer.value.restore, texts.to_pylist()))))
+        def score(texts: pa.Array) -> np.ndarray:
+            return scorer.value.scores(_restore(restorer, texts))
 
-        return map_texts(text, score, "double")
+        return map_texts(text, score, pa.float64())
 
     def drop_toxic(self, corpus: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows whose `text` scores below the threshold, with all their columns and repeats."""
@@ -112,7 +115,7 @@ def fit_toxicity_model(
 
     The classifier sees at most `examples_per_label` different texts of each label and has at most
     `max_cues` cues; only those texts' cue counts are collected. Examples with a null text or any
-    other label are ignored. Unless both labels occur there are no cues, and nothing counts as toxic.
+    other label are ignored. Unless both labels occur, nothing counts as toxic.
     """
     spark = corpus.sparkSession
     restorer = spark.sparkContext.broadcast(Restorer(count_ngrams(corpus)))
@@ -122,11 +125,7 @@ def fit_toxicity_model(
     sample = materialize(sample.withColumn("text", _restored("text", restorer)), "restored")
 
     matcher = CueMatcher(_select_cues(sample, max_cues))
-    matched = map_texts(
-        "text",
-        lambda texts: matcher.match(texts.to_pylist()),
-        "struct<words: long, cues: array<int>, counts: array<int>>",
-    )
+    matched = map_texts("text", lambda texts: matcher.match(texts.to_pylist()), _MATCHES)
     rows = sample.select("label", "slot", matched.alias("matches")).toArrow()
     rows = rows.sort_by([("label", "ascending"), ("slot", "ascending")])
     labels, matches = rows["label"].to_numpy(), rows["matches"].combine_chunks()
@@ -158,10 +157,11 @@ def fit_noisy_or(
 
 
 def _restored(text: ColumnOrName, restorer: Broadcast) -> Column:
-    def restore(texts: pa.Array) -> pa.Array:
-        return pa.array(map(restorer.value.restore, texts.to_pylist()), pa.string())
+    return map_texts(text, partial(_restore, restorer), pa.string())
+
 
-    return map_texts(text, restore, "string")
+def _restore(restorer: Broadcast, texts: pa.Array) -> list[str]:
+    return [restorer.value.restore(text) for text in texts.to_pylist()]
 
 
 def _select_cues(sample: DataFrame, limit: int) -> list[str]:
@@ -207,13 +207,15 @@ def _amounts(matches: pa.StructArray, strengths: np.ndarray) -> tuple[np.ndarray
     owner = pc.list_parent_indices(matches.field("cues")).to_numpy()
     strength = strengths[matches.field("cues").flatten().to_numpy()]
     repeats = matches.field("counts").flatten().to_numpy()
-    distinct, repeated = (np.bincount(owner, s, len(matches)) for s in (strength, strength * repeats))
+    distinct = np.bincount(owner, strength, len(matches))
+    repeated = np.bincount(owner, strength * repeats, len(matches))
     return distinct, repeated, matches.field("words").to_numpy()
 
 
 def _features(matches: pa.StructArray, strengths: np.ndarray, chance_rate: float) -> np.ndarray:
     distinct, repeated, words = _amounts(matches, strengths)
-    return np.column_stack([np.ones(len(words)), *np.log1p([distinct, repeated, words * chance_rate])])
+    logarithms = np.log1p([distinct, repeated, words * chance_rate])
+    return np.column_stack([np.ones(len(words)), *logarithms])
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -9,8 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from starsift.functions.columns import ColumnOrName
+from starsift.functions.columns import ColumnOrName, as_column
 from starsift.session import unless_chosen
 
 Batches = Iterator[pa.RecordBatch]
@@ -22,7 +24,9 @@ _SLICE_ROWS = 512
 _COUNT_BLOCKS = 256
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """Stream each partition through a function of Arrow batches."""
     _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
@@ -40,15 +44,17 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
-def map_texts(text: ColumnOrName, function: Callable[[pa.Array], pa.Array], result: str) -> Column:
+def map_texts(
+    text: ColumnOrName, function: Callable[[pa.Array], Sequence], result: pa.DataType
+) -> Column:
     """A column of type `result`, computed from slices of a text column. Null is the empty text."""
     _prepare(SparkSession.active())
 
-    @F.arrow_udf(result)
+    @F.arrow_udf(from_arrow_type(result))
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in text_slices(texts)])
+        return pa.concat_arrays([pa.array(function(part), result) for part in text_slices(texts)])
 
-    return apply(text)
+    return apply(as_column(text).cast("string"))
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
