@@ -19,15 +19,15 @@ log = logging.getLogger(__name__)
 
 
 def convert_dump(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Load a dump of unknown layout into a Parquet table of `line_id` and a typed `record`.
+    """Load a dump of unknown layout into a new Parquet table of `line_id` and a typed `record`.
 
     The schema covers all lines, as in `profile`, and is logged with five records. A line that is
-    not a JSON object is kept as `_corrupt_record`. A rerun replaces the table.
+    not a JSON object is kept as `_corrupt_record`.
     """
-    files.require_apart(spark, output_path, input_path)
+    files.require_absent(spark, output_path)
     schema = read_profile(spark, input_path).schema
     log.info("Schema: %s", schema.simpleString())
-    table = write_table(read_inferred(spark, input_path, schema), output_path, overwrite=True)
+    table = write_table(read_inferred(spark, input_path, schema), output_path)
     for (record,) in preview_rows(table.select(F.to_json("record"))).collect():
         log.info("Parsed record: %s", record)
     return table
@@ -63,10 +63,10 @@ def split_dump(spark: SparkSession, input_path: str, output_path: str) -> DataFr
 
     A record's `review_id` is its position among the records, through the files in name order, so
     it depends neither on how the dump is cut or compressed nor on the cluster. The sets are the
-    JSON Lines folders `split=train` and `split=test`, divided as the model jobs divide them. A
-    rerun replaces both. Returns each record's id, `line_number`, `split`, rating and text.
+    JSON Lines folders `split=train` and `split=test` of a new output, divided as the model jobs
+    divide them. Returns each record's id, `line_number`, `split`, rating and text.
     """
-    files.require_apart(spark, output_path, input_path)
+    files.require_absent(spark, output_path)
     flags = {"line": F.lit(1), "record": json_lines.is_object(F.col("value")).cast("int")}
     lines = materialize(read_lines(spark, input_path).withColumns(flags), "lines")
     # Only the ids and flags are sorted. The texts join them afterwards.
@@ -81,8 +81,7 @@ def split_dump(spark: SparkSession, input_path: str, output_path: str) -> DataFr
         json_lines.with_number(F.col("value"), "review_id", F.col("review_id")).alias("value"),
         F.when(is_training(), "train").otherwise("test").alias("split"),
     )
-    writer = records.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("split").text(output_path)
+    records.write.partitionBy("split").text(output_path)
     written = _rated_texts(spark.read.schema(records.schema).text(output_path))
     return numbers.join(written, "review_id").select(
         "review_id", "line_number", "split", "rating", "text"

@@ -164,13 +164,13 @@ def recommend_products(
 ) -> DataFrame:
     """Suggest new products to every customer, and log how many held-out reviews they foresee.
 
-    The lists are made from the training reviews alone, and replace the table at the output path.
+    The lists are made from the training reviews alone, and written as a new table.
     """
-    files.require_apart(spark, output_path, input_path)
+    files.require_absent(spark, output_path)
     columns = ["review_id", "user_id", "parent_asin", "rating", "timestamp"]
     train, test = train_test_split(read_reviews(spark, input_path, columns, reread=True))
     recommender = fit_recommender(train)
-    lists = write_table(with_hits(recommender.recommend(n), test), output_path, overwrite=True)
+    lists = write_table(with_hits(recommender.recommend(n), test), output_path)
     baseline = with_hits(recommender.most_popular(n), test)
     hits = (suggested.where("hit").count() for suggested in (lists, baseline))
     log.info("Hits: %d, against %d for the most popular products", *hits)

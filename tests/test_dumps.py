@@ -104,8 +104,8 @@ def test_a_split_does_not_depend_on_how_the_dump_is_cut(spark, tmp_path):
     side = {n: "train" if exact.bucket(n) < 80 else "test" for n in range(1, 40)}
     expected = [(1, 2, side[1], None, None)]
     expected += [(n, n + 2, side[n], None, f"t{n}") for n in range(2, 40)]
-    output = tmp_path / "sets"
     for dump in ("whole", "cut"):
+        output = tmp_path / f"{dump}-sets"
         assert_same_rows(dumps.split_dump(spark, str(tmp_path / dump), str(output)), expected)
 
     test_set = read_reviews(spark, str(output / "split=test"), ["review_id", "text"])

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starsift.jobs import exports, loading, reports, training, word_counts
+from starsift.jobs.dumps import convert_dump, split_dump
 from starsift.plans.quality import validate_reviews
 from starsift.queries import products, records, saved_counts, timeline
 from starsift.schema import FEED, RECORD_FIELDS, SchemaError
@@ -130,6 +131,9 @@ def test_the_sample_dump_has_the_schema_that_spark_infers(spark, sample_dir, tmp
         training.train_rating_model,
         training.train_sentiment_model,
         training.fit_text_features,
+        training.recommend_products,
+        convert_dump,
+        split_dump,
     ],
 )
 def test_some_outputs_are_never_replaced(spark, dumps, output, job):
