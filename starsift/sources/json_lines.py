@@ -8,10 +8,11 @@ key that is given twice the last counts, at any depth and whatever the session's
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 OK, MISTYPED, MALFORMED = "ok", "mistyped", "malformed"
 
@@ -36,18 +37,8 @@ def parse_objects(lines: DataFrame, schema: StructType) -> DataFrame:
     wrong type are null and the others are kept. Unknown keys are ignored, and a string field takes
     any other value as its JSON text.
     """
-    line = F.col("value")
-
-    def outcome(record: Column) -> Column:
-        return (
-            F.when(record.isNotNull(), _outcome(F.lit(OK), record, schema))
-            .when(is_object(line), _let(members(line), lambda found: _retyped(found, schema)))
-            .otherwise(F.struct(F.lit(MALFORMED).alias("status"), F.lit(None).alias("record")))
-        )
-
-    # Through a generator, so that a later filter is not pushed down with a copy of the parser.
-    parsed = F.inline(F.transform(F.array(_strict_object(line, schema)), outcome))
-    return non_blank(lines).select(*lines.columns, parsed)
+    parsed = non_blank(lines).select(*lines.columns, _parser(schema))
+    return parsed.withColumn("record", F.col("record").dropFields(_SEAL)) if schema else parsed
 
 
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -99,10 +90,7 @@ def rewritten(line: Column, keys: Sequence[str] | None = None) -> Column:
     kept = members(line)
     if keys is not None:
         kept = F.map_filter(kept, lambda key, _: key.isin(*keys))
-    pairs = F.transform(
-        F.map_entries(kept), lambda entry: F.concat_ws(":", _quoted(entry["key"]), entry["value"])
-    )
-    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+    return _braced(_pairs(kept))
 
 
 def with_number(line: Column, key: str, number: Column) -> Column:
@@ -118,38 +106,60 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
+@lru_cache(maxsize=64)
+def _parser(schema: StructType) -> Column:
+    """A generator of `status` and `record`, so that no filter is pushed down with a copy of it."""
+    line = F.col("value")
+
+    def outcome(status: Column, record: Column) -> Column:
+        return F.struct(status.alias("status"), record.alias("record"))
+
+    def fits(pair: Column) -> Column:
+        return _strict_object(_braced(F.array(pair)), schema).isNotNull()
+
+    def without_misfits(pairs: Column) -> Column:
+        def reparsed(fitting: Column) -> Column:
+            status = F.when(F.size(fitting) == F.size(pairs), OK).otherwise(MISTYPED)
+            return outcome(status, _strict_object(_braced(fitting), schema))
+
+        return _let(F.filter(pairs, fits), reparsed)
+
+    def first_try(parsed: Column) -> Column:
+        return (
+            F.when(_content(parsed).isNotNull(), outcome(F.lit(OK), _content(parsed)))
+            .when(is_object(line), _let(_pairs(members(line)), without_misfits))
+            .otherwise(outcome(F.lit(MALFORMED), F.lit(None)))
+        )
+
+    return F.inline(F.transform(F.array(_in_envelope(line, schema)), first_try))
+
+
 def _strict_object(text: Column, schema: StructType) -> Column:
     """The fields of a text that is one object with values of the declared types; otherwise null."""
+    return _let(_in_envelope(text, schema), _content)
+
+
+def _in_envelope(text: Column, schema: StructType) -> Column:
     items = ArrayType(StructType([*schema]).add(_SEAL, BooleanType()))
     envelope = StructType().add(_SEAL, items).add("error", StringType())
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
-
-    def content(parsed: Column) -> Column:
-        is_whole = parsed["error"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL]
-        return F.when(is_whole, F.get(parsed[_SEAL], 0))
-
-    return _let(F.from_json(sealed, envelope, _OPTIONS), content)
+    return F.from_json(sealed, envelope, _OPTIONS)
 
 
-def _retyped(found: Column, schema: StructType) -> Column:
-    """The outcome for an object whose `members` are each parsed on their own."""
+def _content(envelope: Column) -> Column:
+    items = envelope[_SEAL]
+    return F.when(envelope["error"].isNull() & F.get(items, 1)[_SEAL], F.get(items, 0))
 
-    def typed(text: Column, data_type: DataType) -> Column:
-        alone = F.concat(F.lit('{"value":'), text, F.lit("}"))
-        return _strict_object(alone, StructType().add("value", data_type))["value"]
 
-    def outcome(record: Column) -> Column:
-        rejected = [found[name].isNotNull() & record[name].isNull() for name in schema.names]
-        status = F.when(F.array_max(F.array(F.lit(False), *rejected)), MISTYPED).otherwise(OK)
-        return _outcome(status, record, schema)
-
-    fields = (typed(found[field.name], field.dataType).alias(field.name) for field in schema)
-    return _let(F.struct(*fields), outcome)
+def _pairs(found: Column) -> Column:
+    """Each of some `members` as the text `"key":value`."""
+    return F.transform(
+        F.map_entries(found), lambda entry: F.concat_ws(":", _quoted(entry["key"]), entry["value"])
+    )
 
 
-def _outcome(status: Column, record: Column, schema: StructType) -> Column:
-    fields = F.struct(*(record[name].alias(name) for name in schema.names))
-    return F.struct(status.alias("status"), fields.alias("record"))
+def _braced(pairs: Column) -> Column:
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
 
 
 def _quoted(text: Column) -> Column:
