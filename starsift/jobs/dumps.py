@@ -82,8 +82,9 @@ def split_dump(spark: SparkSession, input_path: str, output_path: str) -> DataFr
         F.when(is_training(), "train").otherwise("test").alias("split"),
     )
     records.write.partitionBy("split").text(output_path)
-    written = _rated_texts(spark.read.schema(records.schema).text(output_path))
-    return numbers.join(written, "review_id").select(
+    # Without any record there is no folder from which the reader could learn of `split`.
+    written = spark.read.text(output_path).unionByName(records.limit(0), allowMissingColumns=True)
+    return numbers.join(_rated_texts(written), "review_id").select(
         "review_id", "line_number", "split", "rating", "text"
     )
 
