@@ -17,7 +17,7 @@ and Arrow can open: a shared mount, HDFS, S3 or GCS.
 import hashlib
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from urllib.parse import quote
 
@@ -62,12 +62,13 @@ def write_token_store(
     end_id: int,
     dictionary_bytes: int = 2**17,
     sample_documents: int = 2000,
-    level: int = 3,
+    levels: Sequence[int] = (3, 4, 5, 6),
 ) -> None:
     """Tokenize whole texts, end each with `end_id`, and write them as a new store.
 
-    The dictionary is trained on up to 8 KiB from each of at most `sample_documents` documents. That
-    sample decides only how well the store compresses. There is one part per shuffle partition.
+    The dictionary is trained on up to 8 KiB from each of at most `sample_documents` documents, and
+    the store gets whichever of the `levels` packs that sample best. The sample decides only how
+    well the store compresses. There is one part per shuffle partition.
 
     A null text is empty, so it is stored as the end id. A null `doc_id` comes first. Rows with the
     same id are all stored, in the order of their texts' hashes. No rows give an empty store.
@@ -76,7 +77,9 @@ def write_token_store(
     files.require_absent(spark, path)
     folder = _Folder(files.qualified(spark, path))
     serializer = _Serializer(share_encoder(spark, tokenizer_path), end_id)
-    dictionary = _train_dictionary(corpus, serializer, dictionary_bytes, sample_documents, level)
+    samples = _sampled_arrays(corpus, serializer, sample_documents)
+    dictionary = _train_dictionary(samples, dictionary_bytes)
+    level = _best_level(samples, dictionary, levels)
     folder.create(dictionary)
     digest = hashlib.sha256(dictionary)
     header = _HEADER.pack(_MAGIC, serializer.width, digest.digest())
@@ -160,18 +163,29 @@ class _Serializer:
             yield np.frombuffer(ids + self._end, "<u4").astype(f"<u{self.width}").tobytes()
 
 
-def _train_dictionary(
-    corpus: DataFrame, serialize: _Serializer, size: int, documents: int, level: int
-) -> bytes:
+def _sampled_arrays(corpus: DataFrame, serialize: _Serializer, documents: int) -> list[bytes]:
     def serialized(texts: pa.Array) -> list[bytes]:
         return [ids[:_SAMPLE_BYTES] for ids in serialize(texts)]
 
     sample = sample_texts(corpus, documents).select(map_texts("text", serialized, pa.binary()))
-    samples = sorted(sample.toArrow()[0].to_pylist())
+    return sorted(sample.toArrow()[0].to_pylist())
+
+
+def _train_dictionary(samples: list[bytes], size: int) -> bytes:
     if sum(map(len, samples)) <= size:
         # Too little to train on. Plain content is a valid dictionary too.
         return b"".join(samples)
-    return zstandard.train_dictionary(size, samples, k=256, d=8, level=level).as_bytes()
+    return zstandard.train_dictionary(size, samples, k=256, d=8).as_bytes()
+
+
+def _best_level(samples: list[bytes], dictionary: bytes, levels: Sequence[int]) -> int:
+    """On id arrays a higher level can pack worse, depending on how long the documents are."""
+
+    def packed_size(level: int) -> int:
+        compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary))
+        return sum(len(compressor.compress(sample)) for sample in samples)
+
+    return min(levels, key=packed_size)
 
 
 def _write_part(
