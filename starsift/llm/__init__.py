@@ -1,5 +1,6 @@
 """Operators that turn a raw corpus into training data for language models.
 
 A *corpus* is a DataFrame with a `doc_id` (bigint) and a `text`; *vectors* have a `vec_id` (bigint)
-and an `embedding`. Other columns are ignored or passed on untouched, whatever their names.
+and an `embedding`. Other columns are ignored or passed on untouched, whatever their names. Bytes
+of a text that are not valid UTF-8 are read as U+FFFD, the replacement character.
 """

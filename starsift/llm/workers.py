@@ -1,4 +1,7 @@
-"""Running numpy code inside tasks, on pieces of bounded size."""
+"""Running numpy code inside tasks, on pieces of bounded size.
+
+Spark's strings may hold any bytes, so texts are made valid UTF-8 before Python decodes them.
+"""
 
 import os
 from collections.abc import Callable, Iterator, Sequence
@@ -10,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from starsift.functions.columns import ColumnOrName, as_column
 from starsift.session import unless_chosen
@@ -29,7 +32,9 @@ def map_batches(
 ) -> DataFrame:
     """Stream each partition through a function of Arrow batches."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    readable = rows.withColumns({name: F.make_valid_utf8(name) for name in texts})
+    return readable.mapInArrow(function, schema)
 
 
 def map_groups(
@@ -54,7 +59,7 @@ def map_texts(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array(function(part), result) for part in text_slices(texts)])
 
-    return apply(as_column(text).cast("string"))
+    return apply(F.make_valid_utf8(as_column(text).cast("string")))
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
