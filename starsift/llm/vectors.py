@@ -20,8 +20,12 @@ from starsift.operators.ranking import top_per_group
 from starsift.session import shuffle_width
 from starsift.sources.scratch import materialize
 
-SHARD_ROWS = 32_768
-BLOCK_ROWS = 8_192
+# The size of a shard and of a block, in bytes, so that a task's memory does not grow with the
+# vectors' length. Each shard is shuffled once per block and each block once per shard, which for a
+# given memory is least if the two are equally large.
+SHARD_BYTES = BLOCK_BYTES = 48 * 2**20
+# What a row takes in a task beside its components: its id, its index entries and its results.
+_ROW_OVERHEAD = 256
 
 # Takes a shard and a block, both sorted by `vec_id`, and gives the ids and scores for each query.
 Search = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -42,7 +46,7 @@ class Shards:
         lengths = stored.groupBy(F.size("vector").alias("length")).count()
         dimensions, rows = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (1, 0)
         cores = stored.sparkSession.sparkContext.defaultParallelism
-        count = max(math.ceil(rows / SHARD_ROWS), math.isqrt(cores))
+        count = max(math.ceil(rows * row_size(dimensions) / SHARD_BYTES), math.isqrt(cores))
         return cls(stored.where(F.size("vector") == dimensions), dimensions, count)
 
     def comparable(self, queries: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ class Shards:
         """Answer each query from the `shard` that it names: `query_id`, `vec_id` and `score`."""
         spark = queries.sparkSession
         blocks = max(
-            math.ceil(queries.count() / self.count / BLOCK_ROWS),
+            math.ceil(queries.count() / self.count * row_size(self.dimensions) / BLOCK_BYTES),
             math.ceil(spark.sparkContext.defaultParallelism / self.count),
         )
         every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
@@ -88,6 +92,11 @@ class Shards:
         return map_groups(dealt.repartitionById(tasks, "task"), ["task", "tile"], answer, schema)
 
 
+def row_size(dimensions: int) -> int:
+    """The bytes that a vector of so many doubles counts for in a shard or block."""
+    return 8 * dimensions + _ROW_OVERHEAD
+
+
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """`vec_id` and the `embedding` as a `vector` of doubles, where both are there and finite."""
     vectors = rows.select(

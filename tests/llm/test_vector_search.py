@@ -43,8 +43,20 @@ def brute_force(points, k=5):
 
 @pytest.fixture
 def in_small_tiles(monkeypatch):
-    monkeypatch.setattr(vectors, "SHARD_ROWS", 400)
-    monkeypatch.setattr(vectors, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(vectors, "row_size", lambda dimensions: 1)
+    monkeypatch.setattr(vectors, "SHARD_BYTES", 400)
+    monkeypatch.setattr(vectors, "BLOCK_BYTES", 60)
+
+
+@pytest.mark.parametrize("dimensions", [64, 1024])
+def test_a_shard_holds_as_many_bytes_whatever_the_vectors_length(spark, monkeypatch, dimensions):
+    monkeypatch.setattr(vectors, "SHARD_BYTES", 2**20)
+    copies = spark.range(3000).select(
+        F.col("id").alias("vec_id"), F.array_repeat(F.lit(1.0), dimensions).alias("vector")
+    )
+    shards = vectors.Shards.of(copies)
+    fullest = shards.vectors.groupBy(shards.home()).count().agg(F.max("count")).first()[0]
+    assert fullest * 8 * dimensions < 1.3 * 2**20
 
 
 @pytest.mark.usefixtures("in_small_tiles")
