@@ -1,5 +1,7 @@
 """What the rating and the sentiment model share: features followed by one weight per term."""
 
+import math
+
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +14,9 @@ from starsift.sources.scratch import materialize
 # root of the number of partitions.
 AGGREGATION_DEPTH = 3
 
-_MIN_TASKS = 4
-_MIN_VECTORS_PER_TASK = 50_000
+# Every task returns a dense gradient, which takes longer to send and add than to compute from
+# fewer vectors than these.
+_VECTORS_PER_TASK = 50_000
 
 
 class NoTrainingData(ValueError):
@@ -42,12 +45,12 @@ def fit_weights(estimator: Estimator, vectors: DataFrame) -> Model:
     return model
 
 
-def for_iterating(vectors: DataFrame) -> DataFrame:
+def for_iterating(vectors: DataFrame, min_tasks: int = 1) -> DataFrame:
     """Stored or cached vectors, in tasks large enough to be worth starting in every iteration."""
     count = vectors.count()
     if count == 0:
         raise NoTrainingData("No review with the needed fields is in the training set")
-    return vectors.coalesce(max(_MIN_TASKS, count // _MIN_VECTORS_PER_TASK))
+    return vectors.coalesce(max(min_tasks, math.ceil(count / _VECTORS_PER_TASK)))
 
 
 def term_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:

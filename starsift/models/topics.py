@@ -45,7 +45,9 @@ def complaint_topics(
     assigned, names = complaints.withColumn("theme", F.lit(None).cast("long")), {None: None}
     with cached(complaints):
         if terms:
-            model = _allocation(topics, passes).fit(for_iterating(complaints.where(has_term)))
+            # Inferring a review's themes costs far more than a gradient, so small tasks pay.
+            vectors = for_iterating(complaints.where(has_term), min_tasks=4)
+            model = _allocation(topics, passes).fit(vectors)
             leaders = np.argsort(-model.topicsMatrix().toArray(), axis=0)[:leading_terms].T
             names |= {theme: " ".join(terms[i] for i in top) for theme, top in enumerate(leaders)}
             main_theme = F.array_position("mixture", F.array_max("mixture")) - 1
