@@ -2,12 +2,12 @@
 
 A product leads on to those that its reviewers wrote about just before or after it. Where little is
 known about a product, it leads on to the popular ones instead. Only neighbours in a customer's
-sequence are paired, so the work is linear however many reviews one customer has.
+sequence are paired, so fitting is linear however many reviews one customer has.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import comparable, sums
@@ -19,6 +19,8 @@ from starsift.plans.selection import drop_incomplete
 from starsift.sources.scratch import materialize
 
 _PAIR = ["user_id", "parent_asin"]
+# Keeps a bound above its score in whatever order the two were summed.
+_HEADROOM = 1 + 1e-9
 
 
 @dataclass(frozen=True)
@@ -26,31 +28,64 @@ class Recommender:
     """Each customer's `reviewed` products in order, the `products`, and the `leads` among them.
 
     A product's `doubt` is the part of its weight that goes to all products by their `share` of the
-    reviews. The rest goes to its leads.
+    reviews. The rest goes to its strongest `leads` and to all its `weaker_leads`.
     """
 
     reviewed: DataFrame
     products: DataFrame
     leads: DataFrame
+    weaker_leads: DataFrame
 
     def recommend(self, n: int = 10) -> DataFrame:
-        """Each customer's `n` likeliest products among those that they have not reviewed."""
-        led_to = self.reviewed.join(broadcast_if_few(self.leads), "parent_asin").select(
-            "user_id", F.col("next").alias("parent_asin"), "lead"
-        )
-        candidates = led_to.unionByName(self._popular(n).withColumn("lead", F.lit(0.0)))
-        by_customer = self._with_figures(self.reviewed).groupBy("user_id")
-        doubts = by_customer.agg(F.sum("doubt").alias("all_doubt"))
-        scored = self._with_figures(candidates.groupBy(*_PAIR).agg(*sums("lead"))).join(
-            materialize(doubts, "doubts"), "user_id"
-        )
-        score = comparable(F.col("lead") + F.col("all_doubt") * F.col("share"))
-        return self._best_unseen(scored, [score.desc(), "rank"], n)
+        """Each customer's `n` likeliest products among those that they have not reviewed.
+
+        A first pass over the strongest leads gives a `floor` under each customer's last place.
+        Their weaker leads add at most `slack` to any score. Those leads are looked up for the
+        candidates that can reach the floor, and all are followed if any other product can too.
+        """
+        customers = self._customers(n)
+        popular = self._popular(n).withColumn("lead", F.lit(0.0))
+        candidates = _summed(_led_to(self.reviewed, self.leads).unionByName(popular))
+        candidates = materialize(candidates, "candidates")
+        first = self._with_figures(candidates).join(broadcast_if_few(customers), "user_id")
+        order = [_score().desc(), "rank"]
+        floors = self._top_unseen(first, order, n).groupBy("user_id")
+        floors = floors.agg(F.min(_score()).alias("floor")).join(customers, "user_id")
+        is_open = _can_reach_floor(F.col("slack"), "other_share").eqNullSafe(True)
+        customers = materialize(floors.withColumn("open", is_open), "floors")
+        customers = broadcast_if_few(customers)
+
+        contenders = self._with_figures(candidates).join(customers, "user_id")
+        contenders = contenders.where(_can_reach_floor(F.col("lead") + F.col("slack"), "share"))
+        contenders = materialize(contenders.select(*_PAIR, "lead"), "contenders")
+        complete = _summed(contenders.unionByName(self._weaker(contenders, customers)))
+        return self._best_unseen(self._with_figures(complete).join(customers, "user_id"), order, n)
 
     def most_popular(self, n: int = 10) -> DataFrame:
         """The baseline: each customer's `n` unreviewed products with the most reviewers."""
         return self._best_unseen(self._with_figures(self._popular(n)), ["rank"], n)
 
+    def _customers(self, n: int) -> DataFrame:
+        """Each customer's `all_doubt`, `slack`, and the best share that `_popular` leaves out."""
+        by_customer = self._with_figures(self.reviewed).groupBy("user_id")
+        totals = by_customer.agg(
+            F.sum("doubt").alias("all_doubt"),
+            F.sum("best_weaker_lead").alias("slack"),
+            (F.count("*") + n).alias("rank"),
+        )
+        shares = self.products.select("rank", F.col("share").alias("other_share"))
+        totals = totals.join(broadcast_if_few(shares), "rank", "left")
+        return materialize(totals.drop("rank"), "doubts")
+
+    def _weaker(self, contenders: DataFrame, customers: DataFrame) -> DataFrame:
+        """All weaker leads of the `open` customers, and the others' to their contenders."""
+        sources = self._with_figures(self.reviewed).where(F.col("best_weaker_lead") > 0)
+        sources = sources.join(customers, "user_id").select(*_PAIR, "open")
+        targets = contenders.select("user_id", F.col("parent_asin").alias("next"))
+        asked = sources.where(~F.col("open")).join(targets, "user_id")
+        followed = _led_to(sources.where("open"), self.weaker_leads)
+        return followed.unionByName(_led_to(asked, self.weaker_leads, "next"))
+
     def _popular(self, n: int) -> DataFrame:
         """For each customer the `n` most popular products, and one more for each of their own."""
         last = F.col("position") + n
@@ -62,9 +97,11 @@ class Recommender:
         return rows.join(broadcast_if_few(self.products), "parent_asin")
 
     def _best_unseen(self, candidates: DataFrame, order: list, n: int) -> DataFrame:
+        return self._top_unseen(candidates, order, n).select("user_id", "place", "parent_asin")
+
+    def _top_unseen(self, candidates: DataFrame, order: list, n: int) -> DataFrame:
         unseen = candidates.join(self.reviewed, _PAIR, "left_anti")
-        best = top_per_group(unseen, ["user_id"], order, n)
-        return best.select("user_id", "place", "parent_asin")
+        return top_per_group(unseen, ["user_id"], order, n)
 
 
 def fit_recommender(
@@ -72,8 +109,9 @@ def fit_recommender(
 ) -> Recommender:
     """Learn from the reviews that have a customer and a product, rated or not.
 
-    Products are paired if at most `window` places lie between them in a customer's sequence. Each
-    product keeps its `neighbours` strongest leads, and popularity counts like `prior_pairs` more.
+    Products are paired if at most `window` places lie between them in a customer's sequence, and
+    popularity counts like `prior_pairs` more pairs. Each product's `neighbours` strongest leads are
+    tried first, which affects the work but not the suggestions.
     """
     firsts = drop_incomplete(reviews, _PAIR).groupBy(*_PAIR).agg(F.min("timestamp").alias("time"))
     counted = firsts.withColumn("one", F.lit(1))
@@ -86,22 +124,33 @@ def fit_recommender(
     pairs = reviewed.join(others, ["user_id", "position"]).groupBy("parent_asin", "next").count()
     pairs = materialize(pairs, "pairs")
 
+    strongest = top_per_group(pairs, ["parent_asin"], [F.desc("count"), "next"], neighbours)
+    strongest = materialize(strongest, "strongest")
+    weaker = materialize(pairs.join(strongest, ["parent_asin", "next"], "left_anti"), "weaker")
+    best_weaker = weaker.groupBy("parent_asin").agg(F.max("count").alias("weaker"))
+    all_pairs = F.coalesce("count", F.lit(0)) + prior_pairs
+
     popularity = reviewed.groupBy("parent_asin").agg(F.count("*").alias("reviewers"))
     products = (
         rank_by_frequency(popularity, "reviewers", "parent_asin")
         .join(pairs.groupBy("parent_asin").agg(*sums("count")), "parent_asin", "left")
+        .join(best_weaker, "parent_asin", "left")
         .select(
             "parent_asin",
             F.col("keys_ahead").alias("rank"),
             (F.col("reviewers") / max(reviewed.count(), 1)).alias("share"),
-            (prior_pairs / (F.coalesce("count", F.lit(0)) + prior_pairs)).alias("doubt"),
+            (prior_pairs / all_pairs).alias("doubt"),
+            (F.coalesce("weaker", F.lit(0)) / all_pairs).alias("best_weaker_lead"),
         )
     )
     products = materialize(products, "products")
-    strongest = top_per_group(pairs, ["parent_asin"], [F.desc("count"), "next"], neighbours)
-    lead = (F.col("count") * F.col("doubt") / prior_pairs).alias("lead")
-    leads = strongest.join(products, "parent_asin").select("parent_asin", "next", lead)
-    return Recommender(reviewed, products, materialize(leads, "leads"))
+
+    def as_leads(some_pairs: DataFrame) -> DataFrame:
+        lead = (F.col("count") * F.col("doubt") / prior_pairs).alias("lead")
+        leads = some_pairs.join(products, "parent_asin").select("parent_asin", "next", lead)
+        return materialize(leads, "leads")
+
+    return Recommender(reviewed, products, as_leads(strongest), as_leads(weaker))
 
 
 def with_hits(lists: DataFrame, later_reviews: DataFrame) -> DataFrame:
@@ -109,3 +158,20 @@ def with_hits(lists: DataFrame, later_reviews: DataFrame) -> DataFrame:
     liked = later_reviews.where(sentiment_label() == 1).select(*_PAIR).distinct()
     marked = lists.join(liked.withColumn("hit", F.lit(True)), _PAIR, "left")
     return marked.select(*lists.columns, F.col("hit").isNotNull().alias("hit"))
+
+
+def _led_to(reviewed: DataFrame, leads: DataFrame, *more_keys: str) -> DataFrame:
+    followed = reviewed.join(broadcast_if_few(leads), ["parent_asin", *more_keys])
+    return followed.select("user_id", F.col("next").alias("parent_asin"), "lead")
+
+
+def _summed(leads: DataFrame) -> DataFrame:
+    return leads.groupBy(*_PAIR).agg(*sums("lead"))
+
+
+def _score() -> Column:
+    return comparable(F.col("lead") + F.col("all_doubt") * F.col("share"))
+
+
+def _can_reach_floor(lead: Column, share: str) -> Column:
+    return comparable((lead + F.col("all_doubt") * F.col(share)) * _HEADROOM) >= F.col("floor")

@@ -44,6 +44,19 @@ def test_everyone_gets_ten_new_products_or_all_that_are_left(spark, request, tab
         assert sorted(places.values()) == list(range(1, min(10, len(left)) + 1))
 
 
+@pytest.mark.parametrize("neighbours", [1, 12])
+def test_weaker_leads_count_as_if_all_were_followed(spark, neighbours):
+    chance = random.Random(2)
+    items = chance.choices(range(60), [1 / (1 + item) for item in range(60)], k=900)
+    rows = [
+        review(n, user_id=f"u{chance.randrange(300)}", parent_asin=f"p{item}")
+        for n, item in enumerate(items)
+    ]
+    reviews = frame(spark, rows)
+    wanted = fit_recommender(reviews, neighbours=60).recommend(3).collect()
+    assert_same_rows(fit_recommender(reviews, neighbours=neighbours).recommend(3), wanted)
+
+
 def test_the_baseline_counts_reviewers_and_breaks_ties_by_product(spark):
     pairs = ["xc", "xc", "xc", "yb", "za", "wb"]
     rows = [review(n, user_id=user, parent_asin=item) for n, (user, item) in enumerate(pairs)]
