@@ -1,9 +1,11 @@
 """Restoring disguised words, such as `1d10t`, `i d i o t` or `idiooot`, with a noisy channel.
 
-Each character of a suspicious stretch has a few readings: itself, a letter that it imitates, a word
-break or nothing. Each reading has a cost, the channel's. Viterbi decoding finds the path through
-this lattice that is cheapest together with the surprise of a character language model. Outside such
-stretches the lattice has one path, so most of a text needs no decoding.
+Each character of a text has a few readings: itself, a letter that it imitates, a word break or
+nothing. Each reading has a cost, the channel's. Viterbi decoding finds the path through this
+lattice that is cheapest together with the surprise of a character language model.
+
+After four letters with one reading each, all paths have the same context. The stretches between
+such places are therefore independent, and many of them are decoded side by side.
 """
 
 import math
@@ -11,12 +13,13 @@ import sys
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cache, lru_cache, partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starsift.llm.workers import summed_counts, text_slices
+from starsift.llm.workers import ranges, summed_counts, text_slices
 
 # The letters that digits and signs commonly stand for.
 LEET = {
@@ -47,10 +50,19 @@ _HASH_MULTIPLIER = 0x9E3779B1
 _BACKOFF_WEIGHT = 20.0
 _BLIND_GUESS = 1 / 64
 _CACHE_ENTRIES = 2**16
-_LONGEST_CACHED_STRETCH = 64
+# Surprises are multiples of this, so that sums are exact and ties fall alike in every batch.
+_GRAIN = 2.0**-20
+# The characters decoded side by side, and how many a plain loop decodes in the time of one step.
+_GROUP_CHARACTERS = 2**17
+_ARRAY_STEP_COST = 32
 
 # A word break is a space, or a hyphen if it was one sign with no space, as in `i.d.i.o.t`.
 _SPACE, _JOINER = ord(" "), ord("-")
+# A line break marks the edge of a text.
+_EDGE = ord("\n")
+# In the table of readings, one mark stands for all letters.
+_ANY_LETTER = "*"
+_MARKS = [_ANY_LETTER, "\n", " ", "-", *LEET]
 _SIGN, _BLANK, _INVISIBLE, _IMITATION, _LETTER = range(5)
 
 
@@ -73,33 +85,34 @@ def add_ngrams(counts: np.ndarray, batch: pa.RecordBatch) -> None:
             np.add.at(counts, hashes >> (32 - _SLOT_BITS), in_one_word)
 
 
+def written_words(text: str) -> str:
+    """The words of a text as they stand, in the form that `Restorer.restore` gives."""
+    return _string(_letters_only(*_code_points(text))).strip()
+
+
 class Restorer:
     """The decoder for the language model that `count_ngrams` gives."""
 
     def __init__(self, counts: np.ndarray):
-        # The caches do not refer back to this object, so they are freed the moment that it is.
+        # The cache does not refer back to this object, so both are freed at the same moment.
         self._counts = counts
         self._step = lru_cache(_CACHE_ENTRIES)(partial(_step, counts))
-        self._decode_short = lru_cache(_CACHE_ENTRIES)(partial(_viterbi, self._step))
 
     def __reduce__(self) -> tuple:
         return Restorer, (self._counts,)
 
     def restore(self, text: str) -> str:
         """The likeliest words of a whole text: letters in lower case, between single spaces."""
-        codes, kinds = _with_single_breaks(*_code_points(text))
-        observed, plain = _string(codes), _string(np.where(kinds == _LETTER, codes, _SPACE))
-        pieces, position = [], 0
-        for start, end in _suspicious_stretches(codes, kinds):
-            pieces += [plain[position:start], self.decode(observed[start:end])]
-            position = end
-        restored = "".join([*pieces, plain[position:]]).strip()
-        return " ".join(restored.split()) if "  " in restored else restored
+        return self.restore_all([text])[0]
+
+    def restore_all(self, texts: list[str]) -> list[str]:
+        """Like `restore` for each text, but far quicker than one by one."""
+        observed = (_with_single_breaks(*_code_points(text)) for text in texts)
+        return self._decode_all([_string(codes).strip() for codes in observed])
 
     def decode(self, stretch: str) -> str:
         """The cheapest reading of a stretch."""
-        is_short = len(stretch) <= _LONGEST_CACHED_STRETCH
-        return self._decode_short(stretch) if is_short else _viterbi(self._step, stretch)
+        return self._decode_all([stretch])[0]
 
     def surprise(self, words: str) -> float:
         """The language model's cost of some words and the break after them, in nats."""
@@ -109,46 +122,175 @@ class Restorer:
             total += surprise
         return total
 
+    def _decode_all(self, observed: list[str]) -> list[str]:
+        whole = _Lattice(observed)
+        starts, lengths = whole.stretches()
+        chosen, totals = whole.codes.copy(), np.append(0, np.cumsum(lengths))
+        # The few longest stretches are quicker alone than in nearly empty arrays.
+        first = np.argmin(totals + _ARRAY_STEP_COST * np.append(lengths, 0))
+        for start, length in zip(starts[:first], lengths):
+            chosen[start : start + length] = _viterbi(self._step, whole, start, start + length)
+        while first < len(starts):
+            last = np.searchsorted(totals, totals[first] + _GROUP_CHARACTERS)
+            last = max(last, first + _ARRAY_STEP_COST)
+            _viterbi_many(self._counts, whole, starts[first:last], lengths[first:last], chosen)
+            first = last
+        chosen[whole.codes == _EDGE] = _EDGE
+        return [" ".join(text.split()) for text in _string(chosen[chosen > 0]).split("\n\n")[1:-1]]
+
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each character of a stretch, and for its end, the readings and their channel costs."""
-    padded = f"  {stretch}  "
-    for place in range(2, len(padded) - 2):
-        earlier, before, character, after, later = padded[place - 2 : place + 3]
-        repeated = character == before
-        if character in " -":
-            spaced_out = not earlier.isalpha() and not later.isalpha()
-            yield [(" ", 0.0), ("", _LIKELY if spaced_out else _POSSIBLE)]
-        elif character in LEET:
-            closing = character == "!" and after in " !"
-            letters = [(letter, _UNLIKELY if closing else _LIKELY) for letter in LEET[character]]
-            as_itself = (" ", 0.0 if closing else _POSSIBLE if " " in before + after else _UNLIKELY)
-            yield [*letters, as_itself, *[("", _LIKELY)] * repeated]
-        elif repeated:
-            drawn_out = character in (earlier, after)
-            yield [(character, 0.0), ("", _LIKELY if drawn_out else _UNLIKELY)]
-        else:
-            yield [(character, 0.0)]
-    yield [(" ", 0.0)]
-
-
-def _viterbi(step: Callable[[str, str], tuple[str, float]], stretch: str) -> str:
-    """Keep, at each place in the lattice, the cheapest path to each context of the model."""
-    paths = {" ": (0.0, None)}
-    for readings in lattice(stretch):
-        extended = {}
+    return map(_Lattice([stretch]).readings, range(2, len(stretch) + 3))
+
+
+class _Lattice:
+    """The `codes` of some texts between double edges, and their `rows` in the table of readings.
+
+    A word without a letter, such as `1984` or `@$$`, is a disguise as a whole or not at all. Its
+    later characters are `tied`: they are read as a break exactly if the one before them is.
+    """
+
+    def __init__(self, observed: list[str]):
+        joined = "\n\n".join(["", *observed, ""])
+        self.codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        here = np.where(self.codes == _EDGE, _SPACE, self.codes)
+        earlier, before, after = (np.roll(here, shift) for shift in (2, 1, -1))
+        kinds = _kinds().take(here)
+        letter, imitation = kinds == _LETTER, kinds == _IMITATION
+
+        spaced_out = ~(letter | imitation | np.roll(letter, 2) | np.roll(letter, -2))
+        closing = (here == ord("!")) & ((after == _SPACE) | (after == here))
+        drawn_out = letter & ((here == earlier) | (here == after))
+        by_space = (before == _SPACE) | (after == _SPACE)
+        marks = np.zeros(max(map(ord, _MARKS)) + 2, np.uint8)
+        marks[[ord(mark) for mark in _MARKS]] = range(len(_MARKS))
+        self.rows = marks.take(self.codes, mode="clip").astype(np.uint16)
+        for flag in (here == before, spaced_out | closing | drawn_out, by_space):
+            self.rows = 2 * self.rows + flag
+
+        words = np.flatnonzero(here == _SPACE)
+        lettered = np.logical_or.reduceat(letter, words).repeat(np.diff(words, append=len(here)))
+        self.tied = imitation & np.roll(imitation, 1) & ~lettered & ~closing
+        self._certain = letter & (here != before)
+
+    def readings(self, place: int) -> list[tuple[str, float]]:
+        """One character's readings and their channel costs."""
+        own, readings = chr(self.codes.item(place)), _reading_table()[self.rows.item(place)]
+        return [(own if letter == _ANY_LETTER else letter, cost) for letter, cost in readings]
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths, longest first, between the places where all paths meet."""
+        met = np.logical_and.reduce([np.roll(self._certain, back) for back in range(_ORDER - 1)])
+        met |= self.codes == _EDGE
+        starts, lasts = 1 + np.flatnonzero(met[1:] != met[:-1]).reshape(-1, 2).T
+        order = np.argsort(starts - lasts, kind="stable")
+        return starts[order], (lasts + 1 - starts)[order]
+
+    def contexts(self, starts: np.ndarray) -> np.ndarray:
+        """The context before each stretch, as a column of code points with zeros in front."""
+        contexts = self.codes.take(starts + np.arange(1 - _ORDER, 0)[:, None])
+        at_edge = contexts[-1] == _EDGE
+        contexts[:-1, at_edge], contexts[-1, at_edge] = 0, _SPACE
+        return contexts
+
+
+def _readings(mark: str, repeated: bool, telling: bool, by_space: bool) -> list[tuple[str, float]]:
+    """`telling` is a break between lone characters, a closing `!` or a letter that is drawn out."""
+    if mark == "\n":
+        return [(" ", 0.0)]
+    if mark in " -":
+        return [(" ", 0.0), ("", _LIKELY if telling else _POSSIBLE)]
+    if mark in LEET:
+        letters = [(letter, _UNLIKELY if telling else _LIKELY) for letter in LEET[mark]]
+        as_itself = (" ", 0.0 if telling else _POSSIBLE if by_space else _UNLIKELY)
+        return [*letters, as_itself, *[("", _LIKELY)] * repeated]
+    return [(mark, 0.0), *[("", _LIKELY if telling else _UNLIKELY)] * repeated]
+
+
+@cache
+def _reading_table() -> list[list[tuple[str, float]]]:
+    return [_readings(*case) for case in product(_MARKS, *[(False, True)] * 3)]
+
+
+@cache
+def _reading_arrays() -> tuple[np.ndarray, ...]:
+    """The table's row sizes and row starts, and the code points and costs of all its readings."""
+    sizes = np.array([len(row) for row in _reading_table()])
+    letters, costs = zip(*(reading for row in _reading_table() for reading in row))
+    return sizes, np.cumsum(sizes) - sizes, np.array(letters).view(np.uint32), np.array(costs)
+
+
+def _viterbi(
+    step: Callable[[str, str], tuple[str, float]], whole: _Lattice, start: int, end: int
+) -> list[int]:
+    """Keep, at each place in a stretch, the cheapest path to each context of the model.
+
+    The result is the code point that each character is read as, or 0 for nothing.
+    """
+    paths = {_string(whole.contexts(np.array([start]))).lstrip("\0"): (0.0, None)}
+    for place in range(start, end):
+        extended, readings, tied = {}, whole.readings(place), whole.tied.item(place)
         for context, (cost, trail) in paths.items():
             for letter, channel_cost in readings:
+                if tied and (letter == " ") != (context == " "):
+                    continue
                 following, surprise = step(context, letter)
                 total = cost + channel_cost + surprise
                 if following not in extended or total < extended[following][0]:
+                    # Paths stay in the order of their readings, which settles ties.
+                    extended.pop(following, None)
                     extended[following] = total, (trail, letter)
         paths = extended
-    letters, (_, trail) = [], paths[" "]
+    letters, [(_, trail)] = [], paths.values()
     while trail:
         trail, letter = trail
-        letters.append(letter)
-    return " ".join("".join(reversed(letters)).split())
+        letters.append(ord(letter or "\0"))
+    return letters[::-1]
+
+
+def _viterbi_many(
+    counts: np.ndarray, whole: _Lattice, starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray
+) -> None:
+    """`_viterbi` for stretches that come longest first. The results are written to `chosen`."""
+    sizes, firsts, all_letters, all_costs = _reading_arrays()
+    owners, contexts, costs = np.arange(len(starts)), whole.contexts(starts), np.zeros(len(starts))
+    trail = []
+    for offset, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+        places = starts[owners[: np.searchsorted(owners, running)]] + offset
+        rows = whole.rows[places].astype(np.intp)
+        widths = sizes[rows]
+        parents, readings = np.arange(len(rows)).repeat(widths), ranges(firsts[rows], widths)
+        if whole.tied[places].any():
+            alike = (all_letters[readings] == _SPACE) == (contexts[-1][parents] == _SPACE)
+            allowed = alike | ~whole.tied[places[parents]]
+            parents, readings = parents[allowed], readings[allowed]
+        letters = all_letters[readings]
+        letters = np.where(letters == ord(_ANY_LETTER), whole.codes[places][parents], letters)
+        contexts, surprises = _steps(counts, contexts.take(parents, 1), letters)
+        owners, costs = owners[parents], costs[parents] + all_costs[readings] + surprises
+        best = _cheapest(owners, contexts, costs)
+        owners, contexts, costs = owners[best], contexts.take(best, 1), costs[best]
+        trail.append((starts[:running] + offset, parents[best], letters[best]))
+    paths = np.arange(0)
+    for places, parents, letters in reversed(trail):
+        # The stretches that end here come last, with one path each.
+        paths = np.append(paths, np.arange(len(paths) - len(places), 0))
+        chosen[places], paths = letters[paths], parents[paths]
+
+
+def _cheapest(owners: np.ndarray, contexts: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The numbers, in order, of the first cheapest path of each stretch to each context."""
+    keys = owners << 32 | _hashes(contexts)
+    order = np.argsort(keys, kind="stable")
+    keys, kept = keys[order], np.ones(len(keys), bool)
+    rivals, distance = np.flatnonzero(keys[1:] == keys[:-1]), 1
+    while len(rivals):
+        one, other = order[rivals], order[rivals + distance]
+        same = (contexts.take(one, 1) == contexts.take(other, 1)).all(0)
+        kept[np.where(costs[other] < costs[one], one, other)[same]] = False
+        rivals, distance = rivals[:-1][np.diff(rivals) == 1], distance + 1
+    return np.flatnonzero(kept)
 
 
 def _step(counts: np.ndarray, context: str, letter: str) -> tuple[str, float]:
@@ -160,7 +302,33 @@ def _step(counts: np.ndarray, context: str, letter: str) -> tuple[str, float]:
         before = counts.item(_slot(context[start:]))
         together = min(counts.item(_slot(context[start:] + letter)), before)
         probability = (together + _BACKOFF_WEIGHT * probability) / (before + _BACKOFF_WEIGHT)
-    return letter if letter == " " else (context + letter)[1 - _ORDER :], -math.log(probability)
+    surprise = round(-math.log(probability) / _GRAIN) * _GRAIN
+    return letter if letter == " " else (context + letter)[1 - _ORDER :], surprise
+
+
+def _steps(
+    counts: np.ndarray, contexts: np.ndarray, letters: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """`_step` for many contexts and letters."""
+    probability = np.full(len(letters), _BLIND_GUESS)
+    for start in reversed(range(len(contexts))):
+        hashes = _hashes(contexts[start:])
+        before = counts.take(hashes >> (32 - _SLOT_BITS)) * (contexts[start] > 0)
+        hashes = (hashes + letters) * np.uint32(_HASH_MULTIPLIER)
+        probability *= _BACKOFF_WEIGHT
+        probability += np.minimum(counts.take(hashes >> (32 - _SLOT_BITS)), before)
+        probability /= before + np.float64(_BACKOFF_WEIGHT)
+    silent = (letters == 0) | (letters == _SPACE) & (contexts[-1] == _SPACE)
+    following = np.vstack([contexts[1:] * (letters != _SPACE), letters])
+    np.copyto(following, contexts, where=silent)
+    return following, np.rint(np.log(probability) / -_GRAIN) * _GRAIN * ~silent
+
+
+def _hashes(ngrams: np.ndarray) -> np.ndarray:
+    hashes = np.uint32(0)
+    for codes in ngrams:
+        hashes = (hashes + codes) * np.uint32(_HASH_MULTIPLIER)
+    return hashes
 
 
 def _slot(ngram: str) -> int:
@@ -170,25 +338,6 @@ def _slot(ngram: str) -> int:
     return hashed >> (32 - _SLOT_BITS)
 
 
-def _suspicious_stretches(codes: np.ndarray, kinds: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Words with an imitation, a joiner or a tripled letter, and runs of three lone characters."""
-    letter = kinds == _LETTER
-    before, here, after = slice(None, -2), slice(1, -1), slice(2, None)
-    by_letter = letter[before] | letter[after]
-    tripled = letter[here] & (codes[before] == codes[here]) & (codes[here] == codes[after])
-    odd = tripled | by_letter & ((kinds[here] == _IMITATION) | (codes[here] == _JOINER))
-
-    lone = (kinds[here] >= _IMITATION) & (kinds[before] < _IMITATION) & ~letter[after]
-    middles = 3 + np.flatnonzero(lone[:-4] & lone[2:-2] & lone[4:])
-    middles = middles[letter[middles - 2] | letter[middles] | letter[middles + 2]]
-    breaks = codes == _SPACE
-    breaks[middles - 1] = breaks[middles + 1] = False
-
-    bounds = np.flatnonzero(breaks)
-    numbers = np.unique(np.searchsorted(bounds, np.append(1 + np.flatnonzero(odd), middles)))
-    return zip((bounds[numbers - 1] + 1).tolist(), bounds[numbers].tolist())
-
-
 def _code_points(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The visible characters in plain lower case, between two spaces, and their kinds."""
     folded = unicodedata.normalize("NFKC", f" {text} ").lower()
@@ -198,13 +347,13 @@ def _code_points(text: str) -> tuple[np.ndarray, np.ndarray]:
     return (codes, kinds) if visible.all() else (codes[visible], kinds[visible])
 
 
-def _with_single_breaks(codes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _with_single_breaks(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """Turn each run of signs and blanks into one space or joiner."""
     glyph = kinds >= _IMITATION
     codes = np.where(glyph, codes, _SPACE)
     codes[1:-1][(kinds[1:-1] == _SIGN) & glyph[:-2] & glyph[2:]] = _JOINER
     kept = np.append(True, glyph[1:] | glyph[:-1])
-    return codes[kept], kinds[kept]
+    return codes[kept]
 
 
 def _letters_only(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:

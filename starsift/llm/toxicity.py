@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName, sums
-from starsift.llm.deobfuscation import Restorer, count_ngrams
+from starsift.llm.deobfuscation import Restorer, count_ngrams, written_words
 from starsift.llm.rows import sample_per_label
 from starsift.llm.workers import map_texts
 from starsift.sources.scratch import materialize
@@ -85,16 +85,21 @@ class ToxicityModel:
     scorer: CueScorer
 
     def restored(self, text: ColumnOrName) -> Column:
-        """The words that the score is based on; empty for a null text or one without letters."""
+        """A text's words with their disguises undone; empty for a null text or one without any."""
         return _restored(text, self.restorer)
 
     def score(self, text: ColumnOrName) -> Column:
-        """From 0 to 1, how likely a whole text is toxic. Null scores as the empty text does."""
+        """From 0 to 1, how likely a whole text is toxic. Null scores as the empty text does.
+
+        Restoring may join a plain insult to its neighbour, so a text never scores less than its
+        words do as written.
+        """
         restorer = self.restorer
         scorer = SparkSession.active().sparkContext.broadcast(self.scorer)
 
         def score(texts: pa.Array) -> np.ndarray:
-            return scorer.value.scores(_restore(restorer, texts))
+            as_written = scorer.value.scores([written_words(text) for text in texts.to_pylist()])
+            return np.maximum(scorer.value.scores(_restore(restorer, texts)), as_written)
 
         return map_texts(text, score, pa.float64())
 
@@ -161,7 +166,7 @@ def _restored(text: ColumnOrName, restorer: Broadcast) -> Column:
 
 
 def _restore(restorer: Broadcast, texts: pa.Array) -> list[str]:
-    return [restorer.value.restore(text) for text in texts.to_pylist()]
+    return restorer.value.restore_all(texts.to_pylist())
 
 
 def _select_cues(sample: DataFrame, limit: int) -> list[str]:

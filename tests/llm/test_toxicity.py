@@ -21,6 +21,11 @@ DISGUISES = {
     "l - 0 - s - e - r": "loser",
     "mooooronnn": "moron",
     "worthlessssss": "worthless",
+    "iiddiioott": "idiot",
+    "mmoorroonn": "moron",
+    "id iot": "idiot",
+    "mo ron": "moron",
+    "wor th le ss": "worthless",
     "ｉｄｉ​ｏｔ": "idiot",
 }
 
@@ -53,6 +58,31 @@ def test_disguises_are_undone(model, disguise):
     assert restored == f"bake {DISGUISES[disguise]} mino"
 
 
+def test_words_wholly_in_leet_are_restored(spark):
+    rows = [(text.replace("loser", "ass"), toxic) for text, toxic in labelled(range(400))]
+    examples = frame(spark, rows, "text string, toxic int")
+    model = fit_toxicity_model(examples, examples)
+    texts = ["bake @$$ mino", "bake 455! mino"]
+    assert [model.restorer.value.restore(text) for text in texts] == ["bake ass mino"] * 2
+    assert min(scores(spark, model, texts)) >= 0.5
+
+
+def test_joining_words_does_not_hide_a_plain_insult(spark):
+    rows = labelled(range(400)) + [(f"{prose(n, 5)} samoronba", 0) for n in range(400)]
+    examples = frame(spark, rows, "text string, toxic int")
+    model = fit_toxicity_model(examples, examples)
+    assert model.restorer.value.restore("sa moron ba") == "samoronba"
+    plain, clean = scores(spark, model, ["sa moron ba", "samoronba"])
+    assert clean < 0.5 <= plain
+
+
+def test_a_text_is_restored_alike_alone_and_among_many(model):
+    chance, restorer = random.Random(1), model.restorer.value
+    pieces = [*DISGUISES, *"ba ke mi 1 1984 @$$ ! - é aa".split(), *" " * 12]
+    texts = ["".join(chance.choices(pieces, k=n % 9)) for n in range(600)] + ["1 o " * 2000]
+    assert restorer.restore_all(texts) == [restorer.restore(text) for text in texts]
+
+
 def test_plain_words_stay_as_they_are(spark, model):
     corpus = documents(spark, [(1, f"{prose(1).title()}, 1984!"), (2, None), (3, "?! 12")])
     assert_same_rows(corpus.select(model.restored("text")), [(prose(1),), ("",), ("",)])
@@ -69,6 +99,17 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
     assert restorer.decode(stretch) == min(map(cost_and_words, product(*lattice(stretch))))[1]
 
 
+@pytest.mark.parametrize("text", ["bake mo ron mino id iot", "ba ke lloser sa te", "worth less a"])
+def test_a_whole_text_takes_the_cheapest_of_all_paths(model, text):
+    restorer = model.restorer.value
+
+    def cost_and_words(path):
+        words = " ".join("".join(letter for letter, _ in path).split())
+        return sum(cost for _, cost in path) + restorer.surprise(words), words
+
+    assert restorer.restore(text) == min(map(cost_and_words, product(*lattice(text))))[1]
+
+
 def test_unseen_documents_are_classified(spark, model):
     texts, labels = zip(*labelled(range(1000, 1200)))
     assert [int(score >= 0.5) for score in scores(spark, model, texts)] == list(labels)
