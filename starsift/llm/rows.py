@@ -24,12 +24,13 @@ def sample_per_label(examples: DataFrame, per_label: int, seed: int = 42) -> Dat
     """At most `per_label` different texts of each label, as `label`, `text` and a `slot`.
 
     Every text hashes to one of `per_label` slots, and each slot keeps the text with the smallest
-    hash, so no label is ever brought into one task. Where a label has rows to spare, those whose
-    hash is too large to be likely to win are left out before the shuffle. Rows with a null label or
-    text are ignored. The sample depends only on the rows and the seed.
+    hash, so no label is ever brought into one task. Where a label has different texts to spare,
+    those whose hash is too large to be likely to win are left out before the shuffle. Rows with a
+    null label or text are ignored. The sample depends only on the different rows and the seed.
     """
-    labelled = examples.select("label", "text").where(F.col("label").isNotNull())
-    counts = materialize(labelled.groupBy("label").count(), "label-counts")
+    labelled = examples.select("label", "text").dropna()
+    counts = labelled.groupBy("label").agg(F.count_distinct(_lot(seed)).alias("count"))
+    counts = materialize(counts, "label-counts")
     # This first cut needs no label, so it is made before any join that brings the labels.
     likely = labelled.where(_may_win(counts.agg(F.min("count")).first()[0] or 0, per_label, seed))
     return _draw(likely.join(broadcast_if_few(counts), "label"), ["label"], per_label, seed)

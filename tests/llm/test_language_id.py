@@ -65,6 +65,16 @@ def test_the_sample_is_bounded_and_counts_copies_once(spark):
     assert sizes.keys() == {"big", "small"} and 70 < sizes["big"] <= 100 and sizes["small"] == 1
 
 
+def test_copies_and_null_texts_do_not_shrink_the_sample(spark):
+    def sampled(rows):
+        examples = frame(spark, rows, "label string, text string")
+        return {row.text for row in sample_per_label(examples, 100).collect()}
+
+    rows = [("rare", str(n)) for n in range(200)]
+    crowded = sampled(rows + [("rare", "0"), ("rare", None)] * 10_000)
+    assert crowded == sampled(rows) and len(crowded) > 70
+
+
 def test_odd_rows(odd):
     for row in identified(fit_language_model(odd), odd):
         if (row.text or "").strip():
