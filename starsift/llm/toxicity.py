@@ -113,13 +113,12 @@ def fit_toxicity_model(
     examples: DataFrame,
     *,
     examples_per_label: int = 10_000,
-    max_cues: int = 5_000,
     seed: int = 42,
 ) -> ToxicityModel:
     """Learn spelling from every `text` of a corpus, and toxicity from `text` and `toxic` (0 or 1).
 
-    The classifier sees at most `examples_per_label` different texts of each label and has at most
-    `max_cues` cues; only those texts' cue counts are collected. Examples with a null text or any
+    The classifier sees at most `examples_per_label` different texts of each label and keeps every
+    cue that they give; only those texts' cue counts are collected. Examples with a null text or any
     other label are ignored. Unless both labels occur, nothing counts as toxic.
     """
     spark = corpus.sparkSession
@@ -129,7 +128,7 @@ def fit_toxicity_model(
     sample = sample_per_label(labelled, examples_per_label, seed)
     sample = materialize(sample.withColumn("text", _restored("text", restorer)), "restored")
 
-    matcher = CueMatcher(_select_cues(sample, max_cues))
+    matcher = CueMatcher(_select_cues(sample))
     matched = map_texts("text", lambda texts: matcher.match(texts.to_pylist()), _MATCHES)
     rows = sample.select("label", "slot", matched.alias("matches")).toArrow()
     rows = rows.sort_by([("label", "ascending"), ("slot", "ascending")])
@@ -169,8 +168,8 @@ def _restore(restorer: Broadcast, texts: pa.Array) -> list[str]:
     return restorer.value.restore_all(texts.to_pylist())
 
 
-def _select_cues(sample: DataFrame, limit: int) -> list[str]:
-    """The candidates with the most evidence by a G-test. A word counts once in each document."""
+def _select_cues(sample: DataFrame) -> list[str]:
+    """All candidates with enough lift and G-test evidence. A word counts once in each document."""
     words = sample.select("label", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
     words = words.where(F.col("word") != "").groupBy("word")
     words = words.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
@@ -197,7 +196,7 @@ def _select_cues(sample: DataFrame, limit: int) -> list[str]:
         .where((toxic / all_toxic >= _MIN_LIFT * clean / all_clean) & (evidence >= _MIN_EVIDENCE))
         .orderBy(evidence.desc(), "cue")
     )
-    return [row.cue for row in chosen.take(limit)]
+    return [row.cue for row in chosen.collect()]
 
 
 def _sampling_weights(labels: np.ndarray, rows_by_label: dict[int, int]) -> np.ndarray:

@@ -115,6 +115,16 @@ def test_unseen_documents_are_classified(spark, model):
     assert [int(score >= 0.5) for score in scores(spark, model, texts)] == list(labels)
 
 
+def test_every_one_of_very_many_insults_gets_its_cue(spark):
+    chance = random.Random(3)
+    insults = ["".join(chance.sample("cdfghjpqwxyz", 9)) for _ in range(700)]
+    rows = [(f"{word} {prose(n, 1)} {n * '.'}", 1) for word in insults for n in range(6)]
+    rows += [(prose(n, 100), 0) for n in range(400)]
+    examples = frame(spark, rows, "text string, toxic int")
+    cues = fit_toxicity_model(examples, examples).scorer.matcher.cues
+    assert len(cues) > 5000 and {f" {word} " for word in insults} <= set(cues)
+
+
 def test_a_disguise_does_not_change_the_score(spark, model):
     plain, disguised = scores(spark, model, ["bake idiot sa moron", "bake 1d10t sa m o r o n"])
     assert disguised == pytest.approx(plain) and plain > 0.9
