@@ -12,7 +12,8 @@ dozen examples suffice.
 import math
 import string
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -40,10 +41,21 @@ class Automaton:
         return total + self.log_probabilities[state][END]
 
 
-@dataclass(eq=False)
 class _State:
-    counts: np.ndarray = field(default_factory=lambda: np.zeros(END + 1, np.int32))
-    children: dict[int, "_State"] = field(default_factory=dict)
+    """A node of the prefix tree. Children are made on demand, so long examples take little room."""
+
+    def __init__(self, examples: list[Sequence[int]], depth: int = 0):
+        self._examples, self._depth = examples, depth
+        following = [example[depth] if depth < len(example) else END for example in examples]
+        self.counts = np.bincount(following, minlength=END + 1)
+
+    @cached_property
+    def children(self) -> dict[int, "_State"]:
+        groups = {}
+        for example in self._examples:
+            if self._depth < len(example):
+                groups.setdefault(_CLASS_OF[example[self._depth]], []).append(example)
+        return {label: _State(group, self._depth + 1) for label, group in groups.items()}
 
 
 def symbols_of(credential: str) -> list[int]:
@@ -53,7 +65,7 @@ def symbols_of(credential: str) -> list[int]:
 
 def infer_automaton(examples: Iterable[Sequence[int]], significance: float = 0.2) -> Automaton:
     """Generalise one or more strings of symbols. A lower `significance` merges more states."""
-    kept = [_prefix_tree(examples)]
+    kept = [_State(list(examples))]
     while frontier := [
         (state, label, child)
         for state in kept
@@ -74,17 +86,6 @@ def infer_automaton(examples: Iterable[Sequence[int]], significance: float = 0.2
         )
 
 
-def _prefix_tree(examples: Iterable[Sequence[int]]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for symbol in example:
-            state.counts[symbol] += 1
-            state = state.children.setdefault(_CLASS_OF[symbol], _State())
-        state.counts[END] += 1
-    return root
-
-
 def _compatible(kept: _State, tree: _State, significance: float) -> bool:
     """Whether two states, and those that the same strings lead to, agree within chance.
 
@@ -120,6 +121,7 @@ def _fold(kept: _State, tree: _State) -> None:
         for label, child in other.children.items():
             if one.children.setdefault(label, child) is not child:
                 pending.append((one.children[label], child))
+        other.children.clear()
 
 
 def _probabilities(state: _State) -> np.ndarray:

@@ -2,13 +2,16 @@
 
 The patterns need a telltale keyword, prefix or length. The learned formats also find a credential
 that stands alone: every token of the text is scored by how much likelier its best format makes it
-than the corpus's ordinary tokens, a number or plain noise do.
+than the corpus's ordinary tokens, a number or plain noise do. So is every piece of a token between
+two of its separators, such as a key in the path of a URL.
 """
 
 import json
+import math
 import re
 from dataclasses import asdict, dataclass
 from functools import partial
+from operator import le
 from typing import NamedTuple
 
 import numpy as np
@@ -31,9 +34,8 @@ PATTERNS = {
 }
 LEARNED = "grammar"
 
-# The automata are broadcast. Their number and size follow from these and the sample's size.
+# The automata are broadcast. Their size follows from the sample, and their number is at most this.
 MAX_FORMATS = 256
-LONGEST_EXAMPLE = 256
 
 _SPANS = pa.list_(
     pa.struct(
@@ -48,6 +50,11 @@ _SPANS = pa.list_(
 )
 _SYMBOLS = bytes(ALPHABET.index(chr(byte)) if chr(byte) in ALPHABET else END for byte in range(256))
 _DOT = ALPHABET.index(".")
+# The symbols from this one on are separators, or the end.
+_FIRST_SEPARATOR = ALPHABET.index("+")
+_AS_NOISE = -math.log(END + 1)
+# Finite stand-ins for the logarithm of zero, where a bound subtracts it and where it adds it.
+_NEVER, _HARDLY = -1e12, -50.0
 # The log-probability of each symbol, and of the end, in a number, date or network address.
 _AS_NUMBER = np.where([symbol.isalpha() for symbol in f"{ALPHABET} "], -np.inf, -np.log(16))
 
@@ -135,7 +142,7 @@ class SecretScanner:
     def _learned_spans(self, text: str) -> list[Span]:
         tokens = _Tokens(text, self.min_length)
         ordinary = tokens.sums(self.background[tokens.bigrams()])
-        noise = -np.log(END + 1) * (tokens.lengths + 1)
+        noise = _AS_NOISE * (tokens.lengths + 1)
         number = tokens.sums(_AS_NUMBER[tokens.symbols])
         innocent = np.logaddexp.reduce([ordinary, noise, number]) - np.log(3)
         best: dict[int, Span] = {}
@@ -147,7 +154,72 @@ class SecretScanner:
                 if score >= self.min_score and (token not in best or score > best[token].score):
                     start = tokens.starts[token]
                     best[token] = Span(LEARNED, start, start + tokens.lengths[token], name, score)
-        return list(best.values())
+        return [*best.values(), *self._inner_spans(tokens, settled=list(best))]
+
+    def _inner_spans(self, tokens: _Tokens, settled: list[int]) -> list[Span]:
+        """The secrets inside the tokens that are none as a whole. Overlapping ones become one."""
+        divided = tokens.sums(tokens.symbols >= _FIRST_SEPARATOR) > 1
+        divided[settled] = False
+        found = []
+        for name, automaton in self.formats.items():
+            # No piece gains more over noise than all the symbols that can gain anything.
+            gains = np.maximum(np.max(automaton.log_probabilities, 0) - _AS_NOISE, 0)
+            ceiling = tokens.sums(gains[tokens.symbols]) + np.log(3)
+            for token in np.flatnonzero(divided & (ceiling >= self.min_score)):
+                offset = tokens.starts[token]
+                for start, end, score in self._secret_pieces(automaton, tokens[token]):
+                    found.append(Span(LEARNED, offset + start, offset + end, name, score))
+        return _merged(found)
+
+    def _secret_pieces(self, automaton: Automaton, token: bytes) -> list[tuple[int, int, float]]:
+        """The start, end and score of the best piece before each separator, if it is a secret.
+
+        A walk through the automaton sets out after every separator. It carries its state and its
+        log-odds of being ordinary, noise or a number rather than of the format.
+        """
+        found, walks, before, limits = [], [], END, self._odds_limits(automaton, token)
+        for place, symbol in enumerate([*token, END]):
+            if symbol >= _FIRST_SEPARATOR:
+                hopeful = [walk for walk in walks if all(map(le, walk[2], limits[place].tolist()))]
+                walks = _unbeaten(hopeful, place - self.min_length)
+                ended = [walk for walk in walks if place - walk[0] >= self.min_length]
+                scores = [
+                    (math.log(3) - float(np.logaddexp.reduce(odds)), start)
+                    for start, _, odds in self._advanced(automaton, ended, before, END)
+                ]
+                score, start = max(scores, default=(-math.inf, 0))
+                if score >= self.min_score:
+                    found.append((start, place, score))
+            walks = walks and self._advanced(automaton, walks, before, symbol)
+            if before >= _FIRST_SEPARATOR:
+                walks += self._advanced(automaton, [(place, 0, (0.0, 0.0, 0.0))], END, symbol)
+            before = symbol
+        return found
+
+    def _odds_limits(self, automaton: Automaton, token: bytes) -> np.ndarray:
+        """By place, the log-odds above which not even the best states lead on to a secret."""
+        symbols = np.array([*token, END])
+        before, ceiling = np.roll(symbols, 1) * (END + 1), np.max(automaton.log_probabilities, 0)
+
+        def gains(following: np.ndarray) -> np.ndarray:
+            innocent = self.background[before + following], _AS_NOISE, _AS_NUMBER[following]
+            innocent = np.maximum(np.broadcast_arrays(*innocent), _NEVER)
+            return (np.maximum(ceiling[following], _HARDLY) - innocent).T[::-1]
+
+        to_come = np.cumsum(gains(symbols), 0)
+        best_end = np.maximum.accumulate(gains(np.full_like(symbols, END)) - to_come)
+        return (to_come + best_end)[::-1] + math.log(3) - self.min_score
+
+    def _advanced(self, automaton: Automaton, walks: list, before: int, symbol: int) -> list:
+        """The walks that can produce a symbol, after they have."""
+        as_word = self.background.item(before * (END + 1) + symbol)
+        as_number, advanced = _AS_NUMBER.item(symbol), []
+        for start, state, (ordinary, noise, number) in walks:
+            fit = automaton.log_probabilities[state][symbol]
+            if fit > -math.inf:
+                odds = ordinary + as_word - fit, noise + _AS_NOISE - fit, number + as_number - fit
+                advanced.append((start, automaton.successors[state][symbol], odds))
+        return advanced
 
 
 def matched_credentials(corpus: DataFrame) -> DataFrame:
@@ -170,21 +242,21 @@ def fit_secret_scanner(
     credentials: DataFrame | None = None,
     *,
     examples_per_format: int = 500,
-    min_length: int = 12,
+    min_length: int = 8,
     min_score: float = 15.0,
     seed: int = 42,
 ) -> SecretScanner:
     """Learn an automaton for each `format` of the `credential`s, and the corpus's ordinary tokens.
 
     By default the credentials are those that the patterns find in the corpus. Each automaton sees
-    at most `examples_per_format` different ones of up to 256 characters; the background counts
+    at most `examples_per_format` different ones, however long they are; the background counts
     every token that no pattern matches. A token of at least `min_length` characters is a secret if
     its log-likelihood ratio reaches `min_score`. Null texts, formats and credentials are ignored.
     Without any credentials the scanner has the patterns alone.
     """
     credentials = matched_credentials(corpus) if credentials is None else credentials
     labelled = credentials.select(F.col("format").alias("label"), F.col("credential").alias("text"))
-    labelled = labelled.where(F.length("text").between(min_length, LONGEST_EXAMPLE)).distinct()
+    labelled = labelled.where(F.length("text") >= min_length).distinct()
     sample = sample_per_label(materialize(labelled, "credentials"), examples_per_format, seed)
     infer = partial(_infer_format, min_length=min_length)
     inferred = map_groups(sample, ["label"], infer, "label string, automaton string")
@@ -216,6 +288,29 @@ def _infer_format(examples: pa.Table, min_length: int) -> pa.Table:
     return pa.table({"label": label, "automaton": pa.array(automata, pa.string())})
 
 
+def _unbeaten(walks: list, latest_start: int) -> list:
+    """Drop each walk that a long enough one in its state outscores, whatever symbols follow."""
+    kept, rivals = [], {}
+    for start, state, odds in sorted(walks, key=lambda walk: walk[2]):
+        if state not in rivals or not all(map(le, rivals[state], odds)):
+            kept.append((start, state, odds))
+            if start <= latest_start:
+                rivals[state] = odds
+    return kept
+
+
+def _merged(spans: list[Span]) -> list[Span]:
+    """One span for each run of overlapping ones, with the format and score of its best."""
+    merged = []
+    for span in sorted(spans):
+        if merged and span.start < merged[-1].end:
+            last = merged.pop()
+            best = max(last, span, key=lambda span: span.score)
+            span = best._replace(start=last.start, end=max(last.end, span.end))
+        merged.append(span)
+    return merged
+
+
 def _pattern_spans(texts: pa.Array) -> list[list[Span]]:
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, min_length) in PATTERNS.items():

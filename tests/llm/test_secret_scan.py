@@ -69,6 +69,37 @@ def test_unseen_credentials_are_found_without_a_keyword(scanner, name):
     assert np.mean([[span[:4] for span in spans] == wanted for spans in found]) >= 0.97
 
 
+@pytest.mark.parametrize("name", FORMATS)
+def test_a_credential_inside_a_path_is_found(scanner, name):
+    before, secret = "see https://example.com/v1/my-keys/", credential(name, 1000)
+    (spans,) = scanner.scan(pa.array([f"{before}{secret}/all_items.json"]))
+    assert [span[:4] for span in spans] == [(LEARNED, len(before), len(before + secret), name)]
+
+
+def test_every_piece_that_is_a_secret_alone_is_covered_inside_a_token(scanner):
+    chance = random.Random(0)
+    for n in range(60):
+        pool = [credential(name, n)[: chance.randint(10, 30)] for name in FORMATS] + ["ba", "12"]
+        parts = chance.choices(pool, k=6)
+        (spans,) = scanner.scan(pa.array(["/".join(parts)]))
+        offset = 0
+        for part, alone in zip(parts, scanner.scan(pa.array(parts))):
+            for piece in alone:
+                start, end = offset + piece.start, offset + piece.end
+                assert any(span.start <= start and end <= span.end for span in spans)
+            offset += len(part) + 1
+
+
+@pytest.mark.parametrize("length", [8, 11, 1000])
+def test_short_and_long_credentials_are_learned(spark, length):
+    def key(seed):
+        return "QX_" + "".join(random.Random(seed).choices("GHJKLMNPRS", k=length - 3))
+
+    rows = [(n, f"{prose(n)} token={key(n)}") for n in range(200)]
+    (spans,) = fit_secret_scanner(documents(spark, rows)).scan(pa.array([f"try {key(999)} now"]))
+    assert [span[:3] for span in spans] == [(LEARNED, 4, 4 + length)]
+
+
 def test_clean_text_is_left_alone(scanner):
     clean = [prose(n, 200, "bake mino rusa teli") for n in range(500, 600)]
     clean += ["INTERNATIONALIZATION 4000123456789012 www.example.com/a_long-path 192.168.100.200"]
