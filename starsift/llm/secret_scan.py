@@ -112,26 +112,26 @@ class SecretScanner:
     def spans(self, text: ColumnOrName) -> Column:
         """The secrets of a whole text, as an array of `Span`; empty for a null or empty text.
 
-        Each pattern gives its leftmost matches that do not overlap, and the formats add spans of
-        the kind `grammar`. Spans of different kinds may overlap. They are ordered by start, then by
-        kind: in the order of `PATTERNS`, and the learned last.
+        Each pattern gives its leftmost matches that do not overlap, whole, so an assignment starts
+        at its keyword. The formats add spans of the kind `grammar`. Spans of different kinds may
+        overlap. They are ordered by start, then by kind: as in `PATTERNS`, and the learned last.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
         return map_texts(text, lambda texts: shared.value.scan(texts), _SPANS)
 
     def redacted(self, text: ColumnOrName, mark: str = "[REDACTED]") -> Column:
-        """The text with `mark` in place of each run of spans. Other texts, and null, stay."""
+        """The text with `mark` in place of each run of secrets. Keywords, and null, stay."""
         shared = SparkSession.active().sparkContext.broadcast(self)
 
         def redact(texts: pa.Array) -> list[str | None]:
-            found = zip(texts, shared.value.scan(texts))
+            found = zip(texts, shared.value.scan(texts, with_keywords=False))
             return [_redact(text.as_py(), spans, mark) if spans else None for text, spans in found]
 
         return F.coalesce(map_texts(text, redact, pa.string()), text)
 
-    def scan(self, texts: pa.Array) -> list[list[Span]]:
-        """The spans of each of some texts."""
-        found, strings = _pattern_spans(texts), texts.to_pylist()
+    def scan(self, texts: pa.Array, with_keywords: bool = True) -> list[list[Span]]:
+        """The spans of each of some texts. Without keywords, that of an assignment is its value."""
+        found, strings = _pattern_spans(texts, with_keywords), texts.to_pylist()
         offsets = np.cumsum([0, *(len(text) + 1 for text in strings)])
         for span in self._learned_spans("\n".join(strings)):
             number = np.searchsorted(offsets, span.start, "right") - 1
@@ -311,13 +311,13 @@ def _merged(spans: list[Span]) -> list[Span]:
     return merged
 
 
-def _pattern_spans(texts: pa.Array) -> list[list[Span]]:
-    found = [[] for _ in range(len(texts))]
+def _pattern_spans(texts: pa.Array, with_keywords: bool = False) -> list[list[Span]]:
+    found, part = [[] for _ in range(len(texts))], 0 if with_keywords else 1
     for kind, (pattern, min_length) in PATTERNS.items():
         # Arrow's engine is far quicker at ruling a text out, but does not give positions.
         for number in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             matches = re.finditer(pattern, texts[number].as_py(), re.ASCII)
-            found[number] += [Span(kind, *m.span(1)) for m in matches if len(m[1]) >= min_length]
+            found[number] += [Span(kind, *m.span(part)) for m in matches if len(m[1]) >= min_length]
     return found
 
 

@@ -33,7 +33,7 @@ def plain_spans(text):
     assign = re.compile(
         rf"""({keyword})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
     )
-    spans = [("assign", *m.span(2)) for m in assign.finditer(text) if len(m[2]) >= 8]
+    spans = [("assign", *m.span()) for m in assign.finditer(text) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -122,6 +122,14 @@ def test_the_patterns_give_their_leftmost_matches(scanner, pieces):
     assert [span[:3] for span in spans if span.kind != LEARNED] == plain_spans(text)
 
 
+def test_an_assignment_spans_its_keyword_and_only_its_value_is_redacted(spark, scanner):
+    corpus = documents(spark, [(1, f"é Token = '{'ab12' * 8}' password=short")])
+    spans, redacted = corpus.select(scanner.spans("text"), scanner.redacted("text")).first()
+    matched = [span[:3] for span in spans if span.kind != LEARNED]
+    assert matched == [("assign", 2, 43), ("hex", 11, 43)]
+    assert redacted == "é Token = '[REDACTED]' password=short"
+
+
 def test_formats_are_learned_from_what_the_patterns_find(spark):
     rows = [(n, f"{prose(n)} token={credential('forge', n)}") for n in range(40)]
     rows += [(40, f"try {credential('forge', 40)} instead"), (41, f"secret: '{'ab12' * 10}'")]
@@ -139,7 +147,7 @@ def test_formats_are_learned_from_what_the_patterns_find(spark):
 def test_a_secret_at_the_end_of_a_very_long_text(spark, scanner):
     corpus = documents(spark, [(1, "é " * 2_000_000 + "passwd=hunter2hunter2")])
     (span,) = corpus.select(scanner.spans("text")).first()[0]
-    assert span[:3] == ("assign", 4_000_007, 4_000_021)
+    assert span[:3] == ("assign", 4_000_000, 4_000_021)
 
 
 def test_odd_and_no_rows(odd, empty):
