@@ -3,10 +3,13 @@
 import logging
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.jobs.training import recommend_products
+from starsift.models import recommendations
 from starsift.models.recommendations import fit_recommender
 from starsift.queries import customers
 from tests import exact_models as exact
@@ -57,6 +60,58 @@ def test_weaker_leads_count_as_if_all_were_followed(spark, neighbours):
     assert_same_rows(fit_recommender(reviews, neighbours=neighbours).recommend(3), wanted)
 
 
+def reviews_of(spark, sequences):
+    rows = [(user, *at) for user, items in enumerate(sequences) for at in enumerate(items)]
+    return frame(
+        spark,
+        [
+            review(n, user_id=f"u{user}", timestamp=time, parent_asin=item)
+            for n, (user, time, item) in enumerate(rows)
+        ],
+    )
+
+
+def plain_lists(sequences, n):
+    reviewers = Counter(item for items in sequences for item in items)
+    pairs = {item: Counter() for item in reviewers}
+    for items in sequences:
+        for at, item in enumerate(items):
+            pairs[item].update(items[max(at - 5, 0) : at] + items[at + 1 : at + 6])
+    totals, everyone = {item: pairs[item].total() + 100 for item in pairs}, reviewers.total()
+
+    def order(items, other):
+        prior = 100 * reviewers[other] / everyone
+        score = sum((pairs[item][other] + prior) / totals[item] for item in items)
+        return -round(score * 1e9), -reviewers[other], other
+
+    for user, items in enumerate(sequences):
+        ranked = sorted(order(items, other) for other in reviewers.keys() - items)
+        yield from ((f"u{user}", place, row[2]) for place, row in enumerate(ranked[:n], 1))
+
+
+def test_lists_are_those_of_scoring_every_product(spark, as_if_large, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    chance, weights = random.Random(4), [1 / (1 + item) for item in range(200)]
+    drawn = (chance.choices(range(200), weights, k=k) for k in [1, 2, 2, 3, 9] * 120 + [300])
+    sequences = [[f"p{item}" for item in dict.fromkeys(items)] for items in drawn]
+    lists = fit_recommender(reviews_of(spark, sequences), neighbours=20).recommend(5)
+    assert_same_rows(lists, list(plain_lists(sequences, 5)))
+
+
+def test_a_bestseller_does_not_cost_its_reviewers_times_its_partners(spark, monkeypatch):
+    sequences, followed = [["bestseller", f"p{n}"] for n in range(600)], []
+    shortlists = recommendations.shortlists
+
+    def counting(sources, *arguments):
+        followed.append(sources.agg(F.sum(F.size("nexts"))).first()[0])
+        return shortlists(sources, *arguments)
+
+    monkeypatch.setattr(recommendations, "shortlists", counting)
+    lists = fit_recommender(reviews_of(spark, sequences)).recommend()
+    assert_same_rows(lists, list(plain_lists(sequences, 10)))
+    assert sum(followed) <= 51 * len(sequences)
+
+
 def test_the_baseline_counts_reviewers_and_breaks_ties_by_product(spark):
     pairs = ["xc", "xc", "xc", "yb", "za", "wb"]
     rows = [review(n, user_id=user, parent_asin=item) for n, (user, item) in enumerate(pairs)]
