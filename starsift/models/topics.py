@@ -6,11 +6,10 @@ as kinds of product and as small talk, so it is given the ones that lean to nega
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.models.allocation import fit_allocation
 from starsift.models.features import fit_features, term_counter, term_rows
 from starsift.models.linear import for_iterating
 from starsift.models.sentiment import FEATURES, sentiment_examples
@@ -47,15 +46,10 @@ def complaint_topics(
         if terms:
             # Inferring a review's themes costs far more than a gradient, so small tasks pay.
             vectors = for_iterating(complaints.where(has_term), min_tasks=4)
-            model = _allocation(topics, passes).fit(vectors)
-            leaders = np.argsort(-model.topicsMatrix().toArray(), axis=0)[:leading_terms].T
+            model = fit_allocation(vectors, len(terms), topics, passes, SEED)
+            leaders = np.argsort(-model.weights)[:, :leading_terms]
             names |= {theme: " ".join(terms[i] for i in top) for theme, top in enumerate(leaders)}
-            main_theme = F.array_position("mixture", F.array_max("mixture")) - 1
-            assigned = (
-                model.transform(complaints)
-                .withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-                .withColumn("theme", F.when(has_term, main_theme))
-            )
+            assigned = model.main_topics(complaints, "theme")
         figures = F.count("*").alias("reviews"), F.avg("rating").alias("rating")
         themes = assigned.groupBy("theme").agg(*figures).collect()
 
@@ -82,15 +76,3 @@ def _complaint_terms(examples: DataFrame, stop_words: StopWords, min_lift: float
         for term, negative, positive in used.groupBy("term").agg(*by_label).collect()
         if term and negative and negative * positives >= min_lift * positive * negatives
     )
-
-
-def _allocation(topics: int, passes: int) -> LDA:
-    return LDA(
-        featuresCol="term_counts",
-        k=topics,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        # The default offset suits thousands of small batches; with few it would hardly learn.
-        learningOffset=1.0,
-        seed=SEED,
-    )
