review_history: number and store each version once

Symptom: Building a history wrote all reviews only to rewrite them at once, and moved the feed's full records through eight shuffles.
Evidence: On 500,000 reviews and 120,000 deliveries the table was shuffled twice (108 and 135 MB), the feed was deduplicated twice, and two self-joins ran the numbering window three times.
Fix: Store the first reviews together with the first feed in one version, skip recorded deliveries by their ids, and compare neighbours with lag and lead in blocks of 1,024 versions, so a much-edited review still spreads over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 757 s, shuffle 4.62 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.24 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 2783 -> 2313 s, shuffle 40.31 -> 28.10 GB, spill 0.00 -> 0.00 GB, read 22.64 -> 13.35 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 252 -> 212 MB; with hot keys, at 1 GB of input CPU 943 -> 772 s, shuffle 4.58 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.22 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.lookups import broadcast_if_few
 from starsift.operators.versions import VERSION_COLUMNS, newest_versions, superseding_versions
 from starsift.plans.history import HISTORY, as_of, first_versions, version_history
 from starsift.plans.layouts import merge_layouts
@@ -88,12 +89,14 @@ def record_review_history(
     """
     table = _history_table(spark, table_path)
     if table.next_version() == 0:
-        table.upsert(first_versions(read_reviews(spark, reviews_path, reread=True)))
+        table.start_from(first_versions(read_reviews(spark, reviews_path, reread=True)))
+    ids = ["review_id", "delivery_id"]
     with scratch_tables(spark, "history") as scratch:
         delivered = scratch.write(read_feed(spark, feed_path).dropDuplicates(["delivery_id"]))
         known = table.read(matching=delivered.select("review_id")).select(*FEED.names)
-        versions = known.unionByName(delivered).dropDuplicates(["review_id", "delivery_id"])
-        table.upsert(scratch.write(version_history(scratch.write(versions))))
+        known = scratch.write(known.dropDuplicates(ids))
+        new = delivered.join(broadcast_if_few(known.select(*ids)), ids, "left_anti")
+        table.upsert(scratch.write(version_history(known.unionByName(new))))
     return table.read()
 
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,8 @@ HISTORY = StructType(
     [*FEED, *StructType().add("version", "integer").add("valid_to", "timestamp")]
 ).add("changed_fields", "string")
 
+VERSIONS_PER_BLOCK = 1024
+
 
 def first_versions(reviews: DataFrame) -> DataFrame:
     """The history of reviews that have never been edited."""
@@ -25,8 +27,8 @@ def first_versions(reviews: DataFrame) -> DataFrame:
 def version_history(versions: DataFrame) -> DataFrame:
     """The history of distinct versions in the feed's layout. One without a delivery comes first.
 
-    Versions are numbered by a running total and meet their neighbours in a join, so a review with
-    any number of versions is spread over all tasks.
+    Versions are numbered by a running total and meet their neighbours in blocks of bounded size,
+    so a review with any number of versions is spread over all tasks.
     """
     counted = totals_before(
         versions.withColumn("one", F.lit(1)),
@@ -36,20 +38,20 @@ def version_history(versions: DataFrame) -> DataFrame:
     )
     version = F.col("version")
     numbered = counted.withColumn("version", (F.col("earlier") + 1).cast("int"))
-    previous = numbered.select(
-        "review_id", (version + 1).alias("version"), F.struct(*RECORD_FIELDS).alias("previous")
-    )
-    following = numbered.select(
-        "review_id", (version - 1).alias("version"), F.col("published_at").alias("valid_to")
-    )
+    # A version at the edge of its block is also lent to the adjoining one, as a neighbour only.
+    blocks = F.sequence(_block(version - 1), _block(version + 1))
     changed = [
-        F.when(~F.col(name).eqNullSafe(F.col("previous")[name]), name)
+        F.when(~F.col(name).eqNullSafe(_neighbour(F.lag(name))), name)
         for name in sorted(RECORD_FIELDS)
     ]
+    compared = {
+        "valid_to": _neighbour(F.lead("published_at")),
+        "changed_fields": F.when(version > 1, F.concat_ws(",", *changed)),
+    }
     return (
-        numbered.join(previous, ["review_id", "version"], "left")
-        .join(following, ["review_id", "version"], "left")
-        .withColumn("changed_fields", F.when(version > 1, F.concat_ws(",", *changed)))
+        numbered.withColumn("block", F.explode(blocks))
+        .withColumns(compared)
+        .where(F.col("block") == _block(version))
         .select(*HISTORY.names)
     )
 
@@ -59,3 +61,13 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     begun = F.col("published_at").isNull() | (F.col("published_at") <= moment)
     ongoing = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
     return history.where(begun & ongoing).select(*REVIEWS.names)
+
+
+def _block(version: Column) -> Column:
+    return F.floor(version / VERSIONS_PER_BLOCK)
+
+
+def _neighbour(lag_or_lead: Column) -> Column:
+    """A value of an adjacent version of the same review. A row without an id has none."""
+    in_order = Window.partitionBy("review_id", "block").orderBy("version")
+    return F.when(F.col("review_id").isNotNull(), lag_or_lead.over(in_order))

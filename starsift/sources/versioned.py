@@ -196,15 +196,25 @@ class KeyedTable(_Table):
     ):
         super().__init__(spark, path, schema, name)
         self._key, self._block = list(key), block
+        self._first_rows: DataFrame | None = None
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Let a new table begin with these rows, and store them along with its first change.
+
+        That saves writing parts which the change would rewrite at once. Until then only this
+        object sees the rows. They are read several times, so they should come from a table.
+        """
+        self._first_rows = self._typed(rows)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that equal a row of `matching`, from just their parts.
 
         `matching` holds key columns, among them those that the block follows from.
         """
-        entry = self._entry()
+        entry, rows = self._entry(), self._unwritten()
         parts = entry["folders"] if matching is None else self._parts_of(matching, entry)
-        rows = self.versions.scan([entry["folders"][part] for part in parts], self.schema)
+        if rows is None:
+            rows = self.versions.scan([entry["folders"][part] for part in parts], self.schema)
         return rows if matching is None else _join_on_all(rows, matching, "left_semi")
 
     def upsert(
@@ -223,17 +233,25 @@ class KeyedTable(_Table):
         keys = rows.select(*self._key)
         if delete is not None:
             keys = keys.unionByName(delete.select(*self._key))
-        folders = entry["folders"]
-        parts = max(entry["parts"], _parts_for(entry["rows"] + rows.count()))
+        folders, stored = entry["folders"], self._unwritten()
+        rows_before = entry["rows"] if stored is None else stored.count()
+        parts = max(entry["parts"], _parts_for(rows_before + rows.count()))
         touched = list(folders) if parts > entry["parts"] else self._parts_of(keys, entry)
         if touched:
             stored = self.versions.scan([folders.pop(part) for part in touched], self.schema)
             entry["rows"] -= stored.count()
+        if stored is not None:
             rows = _join_on_all(stored, keys, "left_anti").unionByName(rows)
         written = self._write(rows, parts)
         entry["rows"] += self.versions.scan(list(written.values()), self.schema).count()
         return {self._name: entry | {"parts": parts, "folders": folders | written}}
 
+    def _unwritten(self) -> DataFrame | None:
+        """The rows given to `start_from`, as long as no change has stored them."""
+        if self._first_rows is None or self._name in self.versions.current()["tables"]:
+            return None
+        return self._first_rows
+
     def _part(self, parts: int) -> Column:
         return F.coalesce(F.pmod(self._block, F.lit(parts)), F.lit(0)).alias(_PART)
 

@@ -261,6 +261,34 @@ def test_a_history_repeats_an_earlier_table_whatever_the_order_of_feeds(spark, t
         assert_same_rows(read_reviews(spark, path, ["text"]), zip(texts))
 
 
+def test_a_new_history_is_written_once(spark, dumps, output):
+    loading.record_review_history(spark, dumps.reviews, dumps.feed, str(output))
+    assert len(list((output / "data").iterdir())) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_versions_meet_their_neighbours_across_blocks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("starsift.plans.history.VERSIONS_PER_BLOCK", 2)
+    history = records.review_history(spark, awkward_dir)
+    assert_matches_sql(history, records.REVIEW_HISTORY_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_a_history_with_null_and_repeated_ids_survives_a_stop(spark, tmp_path, output, written):
+    reviews = [review(None), review(1, text="old"), review(2)] * 2
+    deliveries = [delivery(5, 1), delivery(6, None), delivery(None, 2), delivery(7, 3)] * 2
+    stored = write_table(tmp_path / "reviews.parquet", reviews)
+    feed = write_table(tmp_path / "feed.parquet", deliveries, FEED)
+    with stopping_at_commit(1, written), pytest.raises(Stopped):
+        loading.record_review_history(spark, stored, feed, str(output))
+    history = loading.record_review_history(spark, stored, feed, str(output))
+    unedited = [(None, 1, None, None), (2, 1, None, None)] * 2
+    assert_same_rows(
+        history.select("review_id", "version", "delivery_id", "changed_fields"),
+        [*unedited, (1, 1, None, None), (1, 2, 5, "text"), (3, 1, 7, None)],
+    )
+
+
 @pytest.mark.parametrize("commit", [(1, False), (2, False), (2, True)])
 def test_a_refresh_survives_stops_and_repeats(spark, dumps, awkward_dir, tmp_path, commit):
     table = str(tmp_path / "table")

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from starsift.plans import products, timeline, words
+from starsift.plans import history, products, timeline, words
 from starsift.queries import all_queries
-from starsift.sources.inputs import read_reviews
+from starsift.sources.inputs import read_feed, read_reviews
 from starsift.sources.versioned import KeyedTable, id_block
 from tests.helpers import write_lines
 
@@ -89,6 +89,14 @@ def test_no_window_takes_all_reviews_of_a_product(plan_of, reviews):
     assert over_reviews and all("windowspecdefinition(_slice" in line for line in over_reviews)
 
 
+def test_versions_are_numbered_once_and_compared_in_blocks(spark, tiny_dir, plan_of):
+    versions = read_feed(spark, f"{tiny_dir}/review_feed.parquet").distinct()
+    plan = plan_of(history.version_history(versions))
+    assert sum("published_at" in columns for columns in scanned_columns(plan)) == 1
+    assert re.search(r"Exchange hashpartitioning\(review_id#\w+, block#", plan)
+    assert "SortMergeJoin" not in plan
+
+
 def test_totals_are_attached_without_a_join(spark, tiny_dir, plan_of):
     assert not re.search("Join|Cartesian", plan_of(QUERIES["attach_total"](spark, tiny_dir)))
 

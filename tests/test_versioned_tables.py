@@ -113,6 +113,17 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
     assert_same_rows(table.read(some_keys), wanted)
 
 
+def test_first_rows_are_stored_with_the_first_change_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_PART", 11)
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], F.floor(F.col("id") / 10))
+    table.start_from(spark.range(40))
+    assert_same_rows(table.read(matching=spark.range(39, 42)), [(39,)])
+    table.upsert(spark.range(39, 42), delete=spark.range(5))
+    table.upsert(spark.range(1))
+    assert_same_rows(table.read(), zip([0, *range(5, 42)]))
+    assert len(folders_of(table.read())) == 4
+
+
 def test_lookups_and_changes_touch_only_their_parts(spark, by_tens):
     before, few = folders_of(by_tens.read()), spark.range(28, 32)
     assert (len(before), len(folders_of(by_tens.read(matching=few)))) == (8, 2)
