@@ -75,7 +75,7 @@ def upsert_reviews(
     with cached(newest_versions(read_feed(spark, feed_path))) as newest:
         stored = table.read(matching=newest.select("review_id")).select(*VERSION_COLUMNS, "action")
         with cached(superseding_versions(newest, stored).withColumn("action", action)) as changes:
-            table.upsert(changes)
+            table.upsert(changes, added=changes.where(F.col("previous").isNull()).count())
     return table.read()
 
 
@@ -96,7 +96,7 @@ def record_review_history(
         known = table.read(matching=delivered.select("review_id")).select(*FEED.names)
         known = scratch.write(known.dropDuplicates(ids))
         new = delivered.join(broadcast_if_few(known.select(*ids)), ids, "left_anti")
-        table.upsert(scratch.write(version_history(known.unionByName(new))))
+        table.upsert(scratch.write(version_history(known.unionByName(new))), added=new.count())
     return table.read()
 
 

@@ -218,16 +218,24 @@ class KeyedTable(_Table):
         return rows if matching is None else _join_on_all(rows, matching, "left_semi")
 
     def upsert(
-        self, rows: DataFrame, version: int | None = None, delete: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        delete: DataFrame | None = None,
+        added: int | None = None,
     ) -> None:
         """Insert or replace rows, and remove the keys in `delete` that are not among them.
 
-        Both are read several times, so they should be stored or cached.
+        Both are read several times, so they should be stored or cached. `added` is the number of
+        rows by which the table grows, and only steers the number of parts. A caller that knows it
+        from a lookup saves counting the touched parts before and after the change.
         """
         if not self._is_retry(version):
-            self.versions.publish(self.prepare_upsert(rows, delete))
+            self.versions.publish(self.prepare_upsert(rows, delete, added))
 
-    def prepare_upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> dict:
+    def prepare_upsert(
+        self, rows: DataFrame, delete: DataFrame | None = None, added: int | None = None
+    ) -> dict:
         """Write what `upsert` would, and return it for `Versions.publish`."""
         entry, rows = {"parts": 1, "rows": 0} | self._entry(), self._typed(rows)
         keys = rows.select(*self._key)
@@ -235,16 +243,19 @@ class KeyedTable(_Table):
             keys = keys.unionByName(delete.select(*self._key))
         folders, stored = entry["folders"], self._unwritten()
         rows_before = entry["rows"] if stored is None else stored.count()
-        parts = max(entry["parts"], _parts_for(rows_before + rows.count()))
+        rows_after = rows_before + (rows.count() if added is None else added)
+        parts = max(entry["parts"], _parts_for(rows_after))
         touched = list(folders) if parts > entry["parts"] else self._parts_of(keys, entry)
         if touched:
             stored = self.versions.scan([folders.pop(part) for part in touched], self.schema)
-            entry["rows"] -= stored.count()
         if stored is not None:
             rows = _join_on_all(stored, keys, "left_anti").unionByName(rows)
         written = self._write(rows, parts)
-        entry["rows"] += self.versions.scan(list(written.values()), self.schema).count()
-        return {self._name: entry | {"parts": parts, "folders": folders | written}}
+        if added is None and stored is not None:
+            # Only counting can tell how many stored rows were replaced or removed.
+            untouched = rows_before - stored.count() if folders else 0
+            rows_after = untouched + self.versions.scan(list(written.values()), self.schema).count()
+        return {self._name: {"parts": parts, "rows": rows_after, "folders": folders | written}}
 
     def _unwritten(self) -> DataFrame | None:
         """The rows given to `start_from`, as long as no change has stored them."""

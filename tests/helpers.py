@@ -62,6 +62,19 @@ def stopping_at_commit(number: int, written: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def recording_scans() -> Iterator[list[str]]:
+    """List the folders of stored tables that are opened in the block, as often as they are."""
+    scan, opened = Versions.scan, []
+
+    def record_and_scan(versions: Versions, folders: list[str], schema: StructType) -> DataFrame:
+        opened.extend(folders)
+        return scan(versions, folders, schema)
+
+    with mock.patch.object(Versions, "scan", record_and_scan):
+        yield opened
+
+
 def epoch_ms(moment: str) -> int:
     return int(datetime.fromisoformat(moment).replace(tzinfo=timezone.utc).timestamp() * 1000)
 

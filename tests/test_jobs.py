@@ -14,7 +14,7 @@ from starsift.jobs.dumps import convert_dump, split_dump
 from starsift.plans.quality import validate_reviews
 from starsift.queries import products, records, saved_counts, timeline
 from starsift.schema import FEED, RECORD_FIELDS, SchemaError
-from starsift.sources.inputs import read_reviews
+from starsift.sources.inputs import read_reviews, stored_reviews
 from starsift.sources.quarantine import accepted_path, quarantine_path
 from tests.helpers import (
     Stopped,
@@ -23,6 +23,7 @@ from tests.helpers import (
     delivery,
     frame,
     part_files,
+    recording_scans,
     review,
     run_sql,
     stopping_at_commit,
@@ -242,6 +243,28 @@ def test_a_stopped_upsert_leaves_the_earlier_table(spark, dumps, awkward_dir, ou
     assert_same_rows(table.select(*dict(columns)), expected)
 
 
+def test_an_upsert_does_not_read_back_what_it_writes(spark, dumps, output):
+    with recording_scans() as opened:
+        loading.upsert_reviews(spark, dumps.reviews, dumps.feed, str(output))
+    first_load, merged = sorted(set(opened))
+    assert opened == [first_load, first_load, merged]
+
+
+def test_upserts_keep_count_of_null_and_repeated_ids(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("starsift.sources.versioned.ROWS_PER_PART", 3)
+    stored = write_table(tmp_path / "reviews.parquet", [review(None), review(1), review(2)] * 2)
+    deliveries = [delivery(5, 1), delivery(6, None), delivery(None, 2), delivery(7, 20_000)] * 2
+    twice = [(None, "kept", None), (1, "updated", 5), (2, "kept", None)] * 2
+    for number, rows in enumerate([deliveries, [], deliveries]):
+        feed = write_table(tmp_path / f"{number}.parquet", rows, FEED)
+        table = loading.upsert_reviews(spark, stored, feed, str(output))
+        assert_same_rows(
+            table.select("review_id", "action", "delivery_id"), [*twice, (20_000, "inserted", 7)]
+        )
+        entry = stored_reviews(spark, str(output)).versions.current()["tables"]["keyed"]
+        assert (entry["rows"], entry["parts"]) == (7, 4)
+
+
 def test_a_history_repeats_an_earlier_table_whatever_the_order_of_feeds(spark, tmp_path, output):
     stored = write_table(tmp_path / "reviews.parquet", [review(1, text="first", rating=1.0)])
     feeds = {

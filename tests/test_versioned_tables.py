@@ -131,6 +131,12 @@ def test_lookups_and_changes_touch_only_their_parts(spark, by_tens):
     assert len(folders_of(by_tens.read()) & before) == 6
 
 
+@pytest.mark.parametrize("added", [None, -3])
+def test_the_table_keeps_count_of_its_rows(spark, by_tens, added):
+    by_tens.upsert(spark.range(78, 82), delete=spark.range(5), added=added)
+    assert by_tens.versions.current()["tables"]["keyed"]["rows"] == by_tens.read().count() == 77
+
+
 def test_a_growing_table_gets_more_parts(spark, by_tens):
     by_tens.upsert(spark.range(80, 160))
     assert len(folders_of(by_tens.read())) == 16
