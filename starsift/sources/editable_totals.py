@@ -9,11 +9,14 @@ from starsift.functions.columns import named, sums
 from starsift.operators.versions import VERSION_COLUMNS, newest_versions, superseding_versions
 from starsift.schema import FEED
 from starsift.session import cached, empty_frame
+from starsift.sources.scratch import scratch_tables
 from starsift.sources.versioned import KeyedTable, Versions, id_block
 
 # Is given the new totals of the changed groups, and prepares further tables for the same version.
 Follower = Callable[[DataFrame], dict]
 
+_STORED = "_stored"
+
 
 class EditableTotals:
     """Sums of per-review measures by group, updated from a feed without reading old texts again.
@@ -45,24 +48,40 @@ class EditableTotals:
         if not self.is_started():
             shares = reviews.select("review_id", self._adds)
             with cached(self._no_shares.unionByName(shares, allowMissingColumns=True)) as shares:
-                self._commit(shares, shares.select("adds.*"), follower)
+                summands = shares.select("adds.*", F.lit(False).alias(_STORED))
+                self._commit(shares, shares.count(), summands, follower)
 
     def apply(self, feed: DataFrame, follower: Follower | None = None) -> None:
         """Count each review in the feed by its newest version, in place of any earlier one."""
         with cached(newest_versions(feed.select(*VERSION_COLUMNS, self._adds))) as newest:
             stored = self._shares.read(matching=newest.select("review_id"))
-            with cached(superseding_versions(newest, stored)) as changes:
-                replaced = changes.where(F.col("previous").isNotNull()).select("previous.adds.*")
-                withdrawn = replaced.withColumns({name: -F.col(name) for name in self._measures})
-                deltas = changes.select("adds.*").unionByName(withdrawn)
-                so_far = self._totals.read(matching=deltas.select(self._group).distinct())
-                self._commit(changes, so_far.unionByName(deltas), follower)
+            with (
+                cached(superseding_versions(newest, stored)) as changes,
+                scratch_tables(self._versions.spark, "deltas") as scratch,
+            ):
+                new_reviews = changes.where(F.col("previous").isNull()).count()
+                deltas = scratch.write(self._deltas(changes)).withColumn(_STORED, F.lit(False))
+                so_far = self._totals.read(matching=deltas.select(self._group))
+                summands = so_far.withColumn(_STORED, F.lit(True)).unionByName(deltas)
+                self._commit(changes, new_reviews, summands, follower)
 
     def read(self) -> DataFrame:
         """One row per group with its sums. A group that edits have emptied keeps a row of zeros."""
         return self._totals.read()
 
-    def _commit(self, shares: DataFrame, summands: DataFrame, follower: Follower | None) -> None:
-        with cached(summands.groupBy(self._group).agg(*sums(*self._measures))) as totals:
-            tables = self._shares.prepare_upsert(shares) | self._totals.prepare_upsert(totals)
-            self._versions.publish(tables | (follower(totals) if follower else {}))
+    def _deltas(self, changes: DataFrame) -> DataFrame:
+        """For each group, what the new versions add less what the replaced ones had added."""
+        replaced = changes.where(F.col("previous").isNotNull()).select("previous.adds.*")
+        withdrawn = replaced.withColumns({name: -F.col(name) for name in self._measures})
+        deltas = changes.select("adds.*").unionByName(withdrawn)
+        return deltas.groupBy(self._group).agg(*sums(*self._measures))
+
+    def _commit(
+        self, shares: DataFrame, new_reviews: int, summands: DataFrame, follower: Follower | None
+    ) -> None:
+        aggregates = *sums(*self._measures), F.bool_or(_STORED).alias(_STORED)
+        with cached(summands.groupBy(self._group).agg(*aggregates)) as totals:
+            new_groups = totals.where(~F.col(_STORED)).count()
+            tables = self._shares.prepare_upsert(shares, added=new_reviews)
+            tables |= self._totals.prepare_upsert(totals, added=new_groups)
+            self._versions.publish(tables | (follower(totals.drop(_STORED)) if follower else {}))

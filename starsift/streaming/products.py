@@ -1,5 +1,8 @@
 """Streams that keep lists of the leading products current."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,7 +43,8 @@ def start_top_products(
     top_list = _top_list_table(spark, output_path)
 
     def relist(changed: DataFrame) -> dict:
-        return top_list.prepare_replacement(_new_leaders(top_list.read(), changed, totals, k))
+        with _new_leaders(top_list.read(), changed, totals, k) as leaders:
+            return top_list.prepare_replacement(leaders)
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         totals.apply(batch, relist)
@@ -99,9 +103,10 @@ def read_trending_products(spark: SparkSession, output_path: str) -> DataFrame:
     return _period_list_table(spark, output_path).read()
 
 
+@contextmanager
 def _new_leaders(
     holders: DataFrame, changed: DataFrame, totals: EditableTotals, k: int
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """The top list after a batch, from the old list and the new totals of the `changed` products.
 
     Every other product ranks below the old list's last place. So all totals are scanned only if
@@ -119,10 +124,10 @@ def _new_leaders(
         last = listed.where(F.col("place") == k).first()
         return last and (-last.review_count, last.parent_asin)
 
-    nearby = leaders(holders.drop("place"))
     old = last_place(holders)
-    is_settled = old and (new := last_place(nearby)) and new <= old
-    return nearby if is_settled else leaders(totals.read())
+    with cached(leaders(holders.drop("place"))) as nearby:
+        is_settled = old and (new := last_place(nearby)) and new <= old
+        yield nearby if is_settled else leaders(totals.read())
 
 
 def _top_list_table(spark: SparkSession, output_path: str) -> VersionedTable:

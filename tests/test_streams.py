@@ -2,6 +2,7 @@
 
 import random
 import time
+from collections import Counter
 from functools import partial
 from itertools import count
 
@@ -13,12 +14,14 @@ from starsift.models.linear import load_model
 from starsift.models.sentiment import predict_sentiment
 from starsift.queries import streams
 from starsift.sources.inputs import read_feed
+from starsift.sources.versioned import Versions
 from starsift.streaming import products, records, sittings, summaries
 from starsift.streaming.runtime import Pace
 from tests.helpers import (
     assert_same_rows,
     delivery,
     epoch_ms,
+    recording_scans,
     review,
     run_sql,
     stopping_at_commit,
@@ -191,6 +194,28 @@ def test_an_unchanged_product_moves_up_when_a_leader_falls(spark, inbox, tmp_pat
         assert_same_rows(products.read_top_products(spark, inbox.output), [(1, *leader, None)])
 
 
+def test_a_batch_opens_stored_parts_only_to_look_up_and_rewrite(spark, inbox, tmp_path):
+    stored = write_table(tmp_path / "reviews.parquet", [review(1, parent_asin="a")])
+    inbox.receive([delivery(1, 2, parent_asin="a")])
+    with recording_scans() as opened:
+        inbox.run(partial(products.start_top_products, k=1), before=[stored])
+    # The old list once, and the reviews' shares and the products' totals twice each.
+    assert sorted(Counter(opened).values()) == [1, 2, 2]
+
+
+def test_top_products_with_null_and_repeated_keys(spark, inbox, tmp_path):
+    reviews = [review(None, parent_asin="a"), review(1, parent_asin="b", rating=1.0), review(2)]
+    stored = write_table(tmp_path / "reviews.parquet", reviews * 2)
+    edits = [delivery(1, 1), delivery(2, 2, parent_asin="", rating=4.0)]
+    inbox.receive([*edits, delivery(3, 3, parent_asin="a"), delivery(4, None, parent_asin="c")] * 2)
+    inbox.receive([])
+    inbox.run(products.start_top_products, before=[stored])
+    leaders = products.read_top_products(spark, inbox.output)
+    assert_same_rows(leaders, [(1, "a", 3, None), (2, "", 2, 4.0)])
+    tables = Versions(spark, inbox.output).current()["tables"]
+    assert (tables["shares"]["rows"], tables["totals"]["rows"]) == (7, 4)
+
+
 def test_scoring_resumes_with_the_model_that_it_started_with(spark, awkward_dir, inbox, tmp_path):
     model_path = str(tmp_path / "model")
     train_sentiment_model(spark, f"{awkward_dir}/reviews.parquet", model_path)
